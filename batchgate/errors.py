@@ -56,3 +56,12 @@ class FailedLoads(JobFailure):
     """Loads were recorded as failed."""
 
     heading = "Failed loads"
+
+
+def raise_together(failures: Sequence[JobFailure]) -> None:
+    """Raise the first of some failures, if there is one, with the others attached as notes."""
+    if failures:
+        first, *others = failures
+        for other in others:
+            first.add_note(str(other))
+        raise first

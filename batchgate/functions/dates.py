@@ -56,3 +56,8 @@ def sla_seconds(hour: Column | str, minute: Column | str) -> Column:
     minute = F.coalesce(minute, F.lit(DEFAULT_SLA_MINUTE))
     seconds = SECONDS_PER_DAY + (hour - SLA_UTC_OFFSET_HOURS) * 3600 + minute * 60
     return F.when(hour.between(0, 23) & minute.between(0, 59), seconds)
+
+
+def batch_deadline() -> Column:
+    """The deadline of a row's ``batch_date``, given its job's ``sla_seconds``."""
+    return after_utc_midnight("batch_date", F.col("sla_seconds"))

@@ -1,0 +1,15 @@
+"""Grouping keys that sort quickly."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same groups as ``keys``, for a window or an aggregate that Spark has to sort for.
+
+    Spark orders rows by the first eight bytes of the first key and compares whole rows on a tie.
+    Dates, and names that all begin with ``bronze_``, nearly always tie; a leading hash hardly ever.
+    """
+    return [F.xxhash64(*keys), *keys]

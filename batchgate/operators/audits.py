@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.operators.manifest import gated_jobs
-from batchgate.operators.readiness import arrived_inputs, succeeded, with_missing
+from batchgate.operators.day_sets import PERIOD
+from batchgate.operators.readiness import input_names, job_periods, succeeded
 from batchgate.schemas import (
     BATCH_KEY,
     COMPLETION_LEDGER,
@@ -82,17 +82,17 @@ def suspect_triggers(ledger: DataFrame, triggers: DataFrame, manifest: DataFrame
         .groupBy(*BATCH_KEY)
         .agg(F.count("*").alias("launches"), F.min("triggered_at").alias("first_triggered_at"))
     )
-    jobs = manifest.selectExpr("silver_job", "true AS is_listed").join(
-        gated_jobs(manifest).select("silver_job", "requires"), "silver_job", "left"
-    )
+    inputs = job_periods(ledger, manifest, triggers).select("silver_job", "period", "inputs")
     return (
-        with_missing(launches.join(jobs, "silver_job", "left"), arrived_inputs(ledger, manifest))
-        .selectExpr(
+        launches.join(manifest.selectExpr("silver_job", "true AS is_listed"), "silver_job", "left")
+        .withColumn("period", F.expr(PERIOD))
+        .join(inputs, ["silver_job", "period"], "left")
+        .select(
             *BATCH_KEY,
             "launches",
             "first_triggered_at",
-            "is_listed IS NOT NULL AS in_manifest",
-            "coalesce(missing, array()) AS unmet",
+            F.col("is_listed").isNotNull().alias("in_manifest"),
+            F.coalesce(input_names(met=False), F.array()).alias("unmet"),
         )
         .where("launches > 1 OR NOT in_manifest OR size(unmet) > 0")
     )

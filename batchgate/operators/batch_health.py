@@ -7,22 +7,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.dates import floor_div, seconds_between, MICROS_PER_SECOND
+from batchgate.functions.dates import MICROS_PER_SECOND, floor_div, seconds_between
 from batchgate.functions.quantiles import quantile_columns, quantile_sketch
-from batchgate.operators.gate import not_triggered, only_triggered
-from batchgate.operators.readiness import (
-    arrived_inputs,
-    batch_grid,
-    complete_batches,
-    for_dependents,
-    succeeded,
-)
-from batchgate.schemas import BATCH_KEY, LOAD_KEY, UPSTREAM_KEY
-
-
-def _completion_times(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
-    """``batch_grid`` with ``complete_at``, which is null for an incomplete batch."""
-    return batch_grid(manifest, ledger).join(complete_batches(ledger, manifest), BATCH_KEY, "left")
+from batchgate.functions.sorting import hash_first
+from batchgate.operators.arrivals import arrived_inputs, completion_times
+from batchgate.operators.day_sets import has_date, pack_dates, unpack_dates
+from batchgate.operators.gate import with_launched
+from batchgate.operators.manifest import for_dependents
+from batchgate.operators.readiness import batch_grid, job_periods, succeeded
+from batchgate.schemas import BATCH_KEY, TABLE_KEY, UPSTREAM_KEY
+from batchgate.storage.scratch import materialize
 
 
 def stranded_batches(
@@ -30,12 +24,13 @@ def stranded_batches(
 ) -> DataFrame:
     """Per job, the batches before the lookback that were never launched and now never will be."""
     too_old = F.col("batch_date") < since
+    periods = with_launched(job_periods(ledger.where(too_old), manifest), triggers.where(too_old))
     return (
-        not_triggered(_completion_times(ledger.where(too_old), manifest), triggers.where(too_old))
+        unpack_dates(periods, "known & ~launched")
         .groupBy("silver_job")
         .agg(
-            F.count("complete_at").alias("complete_batches"),
-            F.count_if(F.col("complete_at").isNull()).alias("incomplete_batches"),
+            F.expr(f"count_if({has_date('complete')}) AS complete_batches"),
+            F.expr(f"count_if(NOT {has_date('complete')}) AS incomplete_batches"),
             F.min("batch_date").alias("oldest_date"),
             F.max("batch_date").alias("newest_date"),
         )
@@ -44,35 +39,49 @@ def stranded_batches(
 
 def sla_attainment(ledger: DataFrame, manifest: DataFrame, as_of: datetime) -> DataFrame:
     """Per job, how many of the batches due by ``as_of`` were complete in time, late or never."""
-    return (
-        _completion_times(ledger, manifest)
-        .where(F.col("deadline") < as_of)
+    is_due = F.col("deadline") < as_of
+    due = batch_grid(manifest, ledger).where(is_due).groupBy("silver_job").count()
+    complete = (
+        completion_times(ledger, manifest)
+        .where(is_due)
         .groupBy("silver_job")
         .agg(
-            F.expr("count(*) AS due_batches"),
             F.expr("count_if(complete_at <= deadline) AS on_time"),
             F.expr("count_if(complete_at > deadline) AS late"),
-            F.expr("count_if(complete_at IS NULL) AS incomplete"),
         )
-        .withColumn("on_time_share", F.expr("on_time / due_batches"))
+    )
+    return (
+        due.join(complete, "silver_job", "left")
+        .fillna({"on_time": 0, "late": 0})
+        .selectExpr(
+            "silver_job",
+            "count AS due_batches",
+            "on_time",
+            "late",
+            "count - on_time - late AS incomplete",
+            "on_time / count AS on_time_share",
+        )
     )
 
 
 def masked_failures(ledger: DataFrame, triggers: DataFrame, manifest: DataFrame) -> DataFrame:
     """Jobs that passed the gate on one table while others failed, and the launches built on them."""
-    mixed = (
-        ledger.groupBy(*LOAD_KEY)
-        .agg(F.bool_or(succeeded()).alias("is_good"))
-        .groupBy(*UPSTREAM_KEY)
+    tables = pack_dates(ledger, TABLE_KEY, reported=True, good=succeeded())
+    is_good = has_date("good")
+    mixed = materialize(
+        unpack_dates(tables, "reported")
+        .groupBy(*hash_first(*UPSTREAM_KEY))
         .agg(
-            F.expr("count_if(is_good) AS good_tables"),
-            F.expr("count_if(NOT is_good) AS bad_tables"),
-            F.expr("min(table_name) FILTER (WHERE NOT is_good) AS first_bad_table"),
+            F.expr(f"count_if({is_good}) AS good_tables"),
+            F.expr(f"count_if(NOT {is_good}) AS bad_tables"),
+            F.expr(f"min(if({is_good}, NULL, table_name)) AS first_bad_table"),
         )
         .where("good_tables > 0 AND bad_tables > 0")
+        .select(*UPSTREAM_KEY, "good_tables", "bad_tables", "first_bad_table")
     )
-    launched = only_triggered(for_dependents(mixed.select(*UPSTREAM_KEY), manifest), triggers)
-    counts = launched.groupBy(*UPSTREAM_KEY).agg(F.count("*").alias("launched_dependents"))
+    exposed = for_dependents(pack_dates(mixed, ["job_name"], masked=True), manifest)
+    launches = unpack_dates(with_launched(exposed, triggers), "masked & launched")
+    counts = launches.groupBy(*UPSTREAM_KEY).agg(F.count("*").alias("launched_dependents"))
     return mixed.join(counts, UPSTREAM_KEY, "left").fillna({"launched_dependents": 0})
 
 
@@ -99,7 +108,7 @@ def critical_upstreams(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
     return (
         arrived_inputs(ledger, manifest)
         .where("required_jobs >= 2")
-        .groupBy(*BATCH_KEY, "required_jobs")
+        .groupBy(*hash_first(*BATCH_KEY), "required_jobs")
         .agg(F.sort_array(F.collect_list(arrival)).alias("arrivals"))
         .where("size(arrivals) = required_jobs")
         .select("silver_job", F.expr("arrivals[0].job_name AS job_name"), wait.alias("wait"))
@@ -117,7 +126,7 @@ def launch_delays(ledger: DataFrame, triggers: DataFrame, manifest: DataFrame) -
     """Per date, how long complete batches waited for their first launch."""
     launches = triggers.groupBy(*BATCH_KEY).agg(F.min("triggered_at").alias("launched_at"))
     return (
-        complete_batches(ledger, manifest)
+        completion_times(ledger, manifest)
         .join(launches, BATCH_KEY)
         .withColumn("delay", seconds_between("complete_at", "launched_at"))
         .where("delay >= 0")

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.dates import after_utc_midnight, floor_div, seconds_between
+from batchgate.functions.sorting import hash_first
+from batchgate.operators.arrivals import upstream_arrivals
 from batchgate.operators.load_health import daily_successes
 from batchgate.operators.manifest import requirements
-from batchgate.operators.readiness import upstream_arrivals
 from batchgate.operators.skew import lookup, use_all_cores
 from batchgate.schemas import BATCH_KEY, TABLE_KEY
 
@@ -57,7 +58,7 @@ def _series(daily: DataFrame, keys: Sequence[str], value: Column, start: date) -
     point = F.struct("batch_date", value.alias("value"))
     return (
         daily.where(day < start + timedelta(days=HORIZON_DAYS))
-        .groupBy(*keys)
+        .groupBy(*hash_first(*keys))
         .agg(
             F.collect_list(F.when(day < start, point)).alias("past"),
             F.map_from_entries(F.collect_list(F.when(day >= start, point))).alias("actual"),

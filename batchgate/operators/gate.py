@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from batchgate.clock import GateClock
 from batchgate.functions.dates import iso_text, seconds_between
 from batchgate.functions.messages import breach_line
-from batchgate.operators.readiness import complete_batches, readiness, within_lookback
+from batchgate.operators.day_sets import has_date, pack_dates, unpack_dates
+from batchgate.operators.readiness import batches_in, complete_periods, job_periods, within_lookback
 from batchgate.schemas import BATCH_KEY
 
 # The decisions, in order of precedence. Complete inputs are ready however late they are.
@@ -33,18 +34,32 @@ def not_triggered(batches: DataFrame, triggers: DataFrame) -> DataFrame:
     return batches.join(launched_batches(triggers), BATCH_KEY, "left_anti")
 
 
-def with_triggered(batches: DataFrame, triggers: DataFrame) -> DataFrame:
-    """Add ``was_triggered``. A trigger is final: it stands even if the inputs failed since."""
-    launched = launched_batches(triggers).withColumn("was_triggered", F.lit(True))
-    return batches.join(launched, BATCH_KEY, "left").fillna({"was_triggered": False})
+def with_launched(periods: DataFrame, triggers: DataFrame) -> DataFrame:
+    """Add the set of dates that were ``launched``. That stands even if their inputs failed since."""
+    launches = pack_dates(triggers, ["silver_job"], launched=True)
+    return periods.join(launches, ["silver_job", "period"], "left").fillna({"launched": 0})
+
+
+def _recent_periods(
+    ledger: DataFrame, triggers: DataFrame, manifest: DataFrame, since: date
+) -> DataFrame:
+    periods = job_periods(within_lookback(ledger, since), manifest)
+    return with_launched(periods, within_lookback(triggers, since))
 
 
 def pending_batches(
     ledger: DataFrame, triggers: DataFrame, manifest: DataFrame, since: date
 ) -> DataFrame:
-    """The readiness of the batches from ``since`` on that were not launched."""
-    ledger, triggers = within_lookback(ledger, since), within_lookback(triggers, since)
-    return not_triggered(readiness(ledger, manifest), triggers)
+    """The batches from ``since`` on that were not launched, with what they are ``missing``."""
+    return batches_in(_recent_periods(ledger, triggers, manifest, since), "known & ~launched")
+
+
+def held_up_batches(
+    ledger: DataFrame, triggers: DataFrame, manifest: DataFrame, since: date
+) -> DataFrame:
+    """The pending batches that lack an input."""
+    periods = _recent_periods(ledger, triggers, manifest, since)
+    return batches_in(periods, "known & ~launched & ~complete")
 
 
 def ready_batches(
@@ -53,26 +68,27 @@ def ready_batches(
     """The complete batches that were not launched, from ``since`` on or over the whole history."""
     if since is not None:
         ledger, triggers = within_lookback(ledger, since), within_lookback(triggers, since)
-    return not_triggered(complete_batches(ledger, manifest), triggers).select(*BATCH_KEY)
+    periods = with_launched(complete_periods(ledger, manifest), triggers)
+    return unpack_dates(periods, "complete & ~launched").select(*BATCH_KEY)
 
 
 def decide(
     ledger: DataFrame, triggers: DataFrame, manifest: DataFrame, clock: GateClock
 ) -> DataFrame:
     """The ``decision`` on each batch, its ``deadline``, and what it is ``missing`` if it waits."""
-    ledger, triggers = within_lookback(ledger, clock.since), within_lookback(triggers, clock.since)
+    was_launched = F.expr(has_date("launched"))
     decision = (
-        F.when(F.col("was_triggered"), ALREADY_TRIGGERED)
-        .when(F.size("missing") == 0, READY)
+        F.when(was_launched, ALREADY_TRIGGERED)
+        .when(F.expr(has_date("complete")), READY)
         .when(F.col("deadline") < clock.as_of, SLA_BREACH)
         .otherwise(WAITING)
     )
-    return with_triggered(readiness(ledger, manifest), triggers).select(
+    return batches_in(_recent_periods(ledger, triggers, manifest, clock.since), "known").select(
         *BATCH_KEY,
         "bundle",
         "entry_no",
         decision.alias("decision"),
-        F.expr("if(was_triggered, array(), missing) AS missing"),
+        F.when(was_launched, F.array()).otherwise(F.col("missing")).alias("missing"),
         "deadline",
     )
 
@@ -80,12 +96,12 @@ def decide(
 def breaches(
     ledger: DataFrame, triggers: DataFrame, manifest: DataFrame, clock: GateClock
 ) -> DataFrame:
-    """The pending, incomplete batches whose deadline has passed, with ``overdue_seconds``."""
+    """The held-up batches whose deadline has passed, with ``overdue_seconds``."""
+    overdue_seconds = seconds_between("deadline", F.lit(clock.as_of)).alias("overdue_seconds")
     return (
-        pending_batches(ledger, triggers, manifest, clock.since)
-        .where((F.size("missing") > 0) & (F.col("deadline") < clock.as_of))
-        .withColumn("overdue_seconds", seconds_between("deadline", F.lit(clock.as_of)))
-        .drop("requires")
+        held_up_batches(ledger, triggers, manifest, clock.since)
+        .where(F.col("deadline") < clock.as_of)
+        .select(*BATCH_KEY, "bundle", "entry_no", "missing", "deadline", overdue_seconds)
     )
 
 

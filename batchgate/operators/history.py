@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.functions.dates import MICROS_PER_DAY, floor_div, seconds_between
+from batchgate.functions.sorting import hash_first
 from batchgate.operators.calls import distinct_calls, valid_calls, winning_calls
-from batchgate.operators.gate import with_triggered
+from batchgate.operators.day_sets import has_date, pack_dates, unpack_dates
+from batchgate.operators.gate import with_launched
+from batchgate.operators.manifest import for_dependents
 from batchgate.operators.ordered import Next, Previous, Total, along
-from batchgate.operators.readiness import for_dependents, succeeded, within_lookback
+from batchgate.operators.readiness import met_by_all, succeeded, within_lookback
 from batchgate.schemas import BATCH_KEY, CALL_ORDER, FAILED, LOAD_KEY, SUCCESS, UPSTREAM_KEY
 from batchgate.storage.scratch import materialize
 
@@ -47,7 +50,7 @@ def change_feed(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """What merging the log would do to each load that it mentions."""
     incoming = (
         distinct_calls(log, "status")
-        .groupBy(*LOAD_KEY)
+        .groupBy(*hash_first(*LOAD_KEY))
         .agg(F.count("*").alias("calls"), F.max(F.struct(*CALL_ORDER, "status")).alias("winner"))
         .select(*LOAD_KEY, "calls", "winner.*")
     )
@@ -67,26 +70,21 @@ def readiness_changes(
 ) -> DataFrame:
     """The batches that merging the log would make complete (``gained``) or not (``lost``)."""
     incoming = winning_calls(valid_calls(log).select(*LOAD_KEY, *CALL_ORDER, "status"))
-    upstreams = (
-        _stored_loads(ledger)
-        .join(incoming, LOAD_KEY, "full")
-        .groupBy(*UPSTREAM_KEY)
-        .agg(
-            F.bool_or("stored_success").alias("met_before"),
-            F.bool_or(F.coalesce(succeeded(), "stored_success")).alias("met_after"),
-        )
+    loads = (
+        ledger.select(*LOAD_KEY, succeeded().alias("stored"))
+        .unionByName(incoming.select(*LOAD_KEY, succeeded().alias("new")), allowMissingColumns=True)
+        .groupBy(*LOAD_KEY)
+        .agg(F.bool_or("stored").alias("stored"), F.bool_or("new").alias("new"))
     )
-    changed = (
-        for_dependents(upstreams, manifest)
-        .groupBy(*BATCH_KEY, "required_jobs")
-        .agg(
-            F.expr("count_if(met_before) = required_jobs AS was_complete"),
-            F.expr("count_if(met_after) = required_jobs AS is_complete"),
-        )
-        .where("was_complete <> is_complete")
-        .selectExpr(*BATCH_KEY, "if(is_complete, 'gained', 'lost') AS change_type")
+    upstreams = pack_dates(
+        loads, ["job_name"], before=F.col("stored"), after=F.coalesce("new", "stored")
+    )
+    periods = with_launched(met_by_all(upstreams, manifest, "before", "after"), triggers)
+    return unpack_dates(periods, "before ^ after").selectExpr(
+        *BATCH_KEY,
+        f"if({has_date('after')}, 'gained', 'lost') AS change_type",
+        f"{has_date('launched')} AS was_triggered",
     )
-    return with_triggered(changed, triggers)
 
 
 def _upstream_steps(log: DataFrame) -> DataFrame:
@@ -115,7 +113,7 @@ def first_ready_calls(log: DataFrame, manifest: DataFrame) -> DataFrame:
     is_ready = F.expr("met_jobs = required_jobs")
     return (
         along(steps, BATCH_KEY, CALL_ORDER, met_jobs=Total("step"))
-        .groupBy(*BATCH_KEY, "required_jobs")
+        .groupBy(*hash_first(*BATCH_KEY), "required_jobs")
         .agg(
             F.min(F.when(is_ready, F.struct(*CALL_ORDER))).alias("first"),
             F.expr("sum(step) = required_jobs AS still_ready"),
@@ -147,10 +145,11 @@ def first_ready_runs(
     )
     states = (
         called.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*LOAD_KEY, "run_no")
+        .groupBy(*hash_first(*LOAD_KEY, "run_no"))
         .agg(F.max(F.struct(*CALL_ORDER, "good"))["good"].alias("good"))
     )
-    next_state = F.lead("run_no").over(Window.partitionBy(*LOAD_KEY).orderBy("run_no"))
+    run_by_run = Window.partitionBy(*hash_first(*LOAD_KEY)).orderBy("run_no")
+    next_state = F.lead("run_no").over(run_by_run)
     last_in_lookback = F.datediff("batch_date", F.lit(first_run.since))
     met = (
         states.withColumn("last_run", F.least(next_state - 1, last_in_lookback, F.lit(runs - 1)))

@@ -10,12 +10,13 @@ from batchgate.operators.sales import HAS_LINE_KEY
 from batchgate.operators.skew import lookup
 
 STOCK_KEY = ["batch_date", "warehouse_id", "sku_id"]
+BIN_KEY = ["sku_id", "batch_date", "warehouse_id", "bin_code"]
 SALES_WINDOW_DAYS = 7
 
 
 def inventory_levels(stock: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Each article's stock per date and known warehouse, from the latest count of every bin."""
-    bins = latest(stock.where("sku_id IS NOT NULL"), [*STOCK_KEY, "bin_code"], ["change_id"])
+    bins = latest(stock.where("sku_id IS NOT NULL"), BIN_KEY, ["change_id"])
     levels = bins.groupBy(*STOCK_KEY).agg(
         F.count("*").alias("bins"), F.sum("on_hand").alias("on_hand")
     )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchgate.functions.sorting import hash_first
 from batchgate.operators.skew import lookup
 
 
@@ -20,10 +21,12 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     """Keep each key's whole row with the greatest ``order``, nulls counting as least.
 
     This is an aggregate rather than a window, so a hot key shrinks to one row per task before the
-    shuffle. Remaining ties go to the other columns, which makes the choice repeatable.
+    shuffle. Remaining ties go to the other columns, which makes the choice repeatable. If a key
+    is a numeric id, name it first: it sorts fastest.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    newest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("newest"))
+    groups = keys if dict(rows.dtypes)[keys[0]] == "bigint" else hash_first(*keys)
+    newest = rows.groupBy(*groups).agg(F.max(F.struct(*order, *rest)).alias("newest"))
     return newest.select(*[name if name in keys else f"newest.{name}" for name in rows.columns])
 
 

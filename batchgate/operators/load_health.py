@@ -11,6 +11,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from batchgate.functions.sorting import hash_first
+from batchgate.operators.day_sets import first_date, from_this_date, pack_dates, unpack_dates
 from batchgate.operators.manifest import required_upstreams
 from batchgate.operators.readiness import succeeded
 from batchgate.schemas import FAILED, LOAD_KEY, TABLE_KEY
@@ -24,7 +26,7 @@ SKETCH_BITS = 14
 
 
 def _table_history() -> WindowSpec:
-    return Window.partitionBy(*TABLE_KEY).orderBy("batch_date")
+    return Window.partitionBy(*hash_first(*TABLE_KEY)).orderBy(F.unix_date("batch_date"))
 
 
 def daily_successes(ledger: DataFrame, measure: str) -> DataFrame:
@@ -38,7 +40,7 @@ def table_freshness(ledger: DataFrame, today: date) -> DataFrame:
     success = F.when(succeeded(), F.struct("batch_date", "completed_at"))
     return (
         ledger.where(F.col("batch_date") <= today)
-        .groupBy(*TABLE_KEY)
+        .groupBy(*hash_first(*TABLE_KEY))
         .agg(F.collect_set("batch_date").alias("dates"), F.max(success).alias("last"))
         .withColumn("days_behind", F.datediff(F.lit(today), "last.batch_date").cast("bigint"))
         .selectExpr(
@@ -55,12 +57,17 @@ def table_freshness(ledger: DataFrame, today: date) -> DataFrame:
 
 def failure_streaks(ledger: DataFrame, min_dates: int = MIN_STREAK_DATES) -> DataFrame:
     """Runs of dates on which a table reported but never succeeded. Silent days don't end a run."""
-    newest_first = Window.partitionBy(*TABLE_KEY).orderBy(F.desc("batch_date"))
+    later_periods = (
+        Window.partitionBy(*TABLE_KEY)
+        .orderBy(F.desc("period"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    periods = pack_dates(ledger, TABLE_KEY, reported=True, good=succeeded())
+    periods = periods.withColumn("good_later", F.min(F.expr(first_date("good"))).over(later_periods))
+    next_good = F.coalesce(F.expr(first_date(from_this_date("good"))), "good_later")
     return (
-        ledger.groupBy(*LOAD_KEY)
-        .agg(F.bool_or(succeeded()).alias("is_good"))
-        .withColumn("recovered_on", F.expr("min(if(is_good, batch_date, NULL))").over(newest_first))
-        .where("NOT is_good")
+        unpack_dates(periods, "reported & ~good")
+        .withColumn("recovered_on", next_good)
         .groupBy(*TABLE_KEY, "recovered_on")
         .agg(
             F.min("batch_date").alias("first_date"),
@@ -78,7 +85,7 @@ def silent_gaps(ledger: DataFrame, manifest: DataFrame, today: date) -> DataFram
     Gaps are read off between a job's reported dates; no calendar is generated.
     """
     ledger = ledger.where(F.col("batch_date") <= today)
-    reported = ledger.groupBy("job_name").agg(F.collect_set("batch_date").alias("dates"))
+    reported = ledger.groupBy(*hash_first("job_name")).agg(F.collect_set("batch_date").alias("dates"))
     before_first = F.date_sub(ledger.agg(F.min("batch_date")).scalar(), 1)
     after_last = F.lit(today + timedelta(days=1))
     dates = F.sort_array(F.coalesce("dates", F.array()))
@@ -99,11 +106,7 @@ def silent_gaps(ledger: DataFrame, manifest: DataFrame, today: date) -> DataFram
 
 def row_count_anomalies(ledger: DataFrame, factor: int = ANOMALY_FACTOR) -> DataFrame:
     """Successful loads over ``factor`` times smaller or larger than their table's recent median."""
-    recent = (
-        Window.partitionBy(*TABLE_KEY)
-        .orderBy(F.unix_date("batch_date"))
-        .rangeBetween(-BASELINE_DAYS, -1)
-    )
+    recent = _table_history().rangeBetween(-BASELINE_DAYS, -1)
     # Decimals keep the median and the comparisons exact for counts beyond a double's precision.
     median = """(
         CAST(get(counts, int((size(counts) - 1) / 2)) AS decimal(20)) + get(counts, int(size(counts) / 2))
@@ -127,19 +130,19 @@ def row_count_anomalies(ledger: DataFrame, factor: int = ANOMALY_FACTOR) -> Data
 def version_regressions(ledger: DataFrame) -> DataFrame:
     """Successful loads whose source version is no newer than one loaded for an earlier date."""
     earlier = _table_history().rowsBetween(Window.unboundedPreceding, -1)
-    sets_record = "highest_before IS NULL OR source_version > highest_before"
+    # The negated day number makes the earliest date win among equal versions.
+    record = F.struct("source_version", -F.unix_date("batch_date"), "batch_date")
     return (
         daily_successes(ledger, "source_version")
-        .withColumn("highest_before", F.max("source_version").over(earlier))
-        .withColumn("highest_date", F.expr(f"max(if({sets_record}, batch_date, NULL))").over(earlier))
-        .where("source_version <= highest_before")
+        .withColumn("highest", F.max(record).over(earlier))
+        .where("source_version <= highest.source_version")
         .selectExpr(
             *TABLE_KEY,
             "batch_date",
             "source_version",
-            "highest_before",
-            "highest_date",
-            "if(source_version < highest_before, 'went_back', 'unchanged') AS finding",
+            "highest.source_version AS highest_before",
+            "highest.batch_date AS highest_date",
+            "if(source_version < highest.source_version, 'went_back', 'unchanged') AS finding",
         )
     )
 

@@ -29,10 +29,17 @@ def gated_jobs(manifest: DataFrame) -> DataFrame:
 
 
 def requirements(manifest: DataFrame) -> DataFrame:
-    """One row per silver job and required ``job_name``; ``required_jobs`` counts the job's rows."""
-    return gated_jobs(manifest).selectExpr(
-        "silver_job", "sla_seconds", "size(requires) AS required_jobs", "requires"
-    ).selectExpr("silver_job", "sla_seconds", "required_jobs", "explode(requires) AS job_name")
+    """``gated_jobs`` with one row per required ``job_name``, of ``required_jobs`` in all."""
+    return (
+        gated_jobs(manifest)
+        .withColumn("required_jobs", F.size("requires"))
+        .selectExpr("* EXCEPT (requires)", "explode(requires) AS job_name")
+    )
+
+
+def for_dependents(upstreams: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Repeat each row about a bronze job for every silver job that requires it."""
+    return lookup(requirements(manifest), upstreams, ["job_name"], spread_by=["silver_job"])
 
 
 def required_upstreams(manifest: DataFrame) -> DataFrame:

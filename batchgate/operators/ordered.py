@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from batchgate.functions.sorting import hash_first
 from batchgate.operators.skew import hot_keys, shuffle_tasks
 from batchgate.storage.scratch import materialize
 
@@ -89,7 +90,7 @@ def along(
     for one.
     """
     if keys and not hot_keys(rows if sized_by is None else sized_by, keys):
-        window = Window.partitionBy(*keys).orderBy(*order)
+        window = Window.partitionBy(*hash_first(*keys)).orderBy(*order)
         return rows.withColumns({name: measure.over(window) for name, measure in measures.items()})
     return _along_slices(rows, keys, order, measures)
 

@@ -1,8 +1,9 @@
 """Which batches have all the loads that they require.
 
 A requirement is met on a date if any ledger row of that bronze job and date has the status
-``success``, even if other tables of the job failed. The ledger is always cut to one row per job
-and date before it meets the manifest, so a job with many tables weighs no more than any other.
+``success``, even if other tables of the job failed. The ledger is reduced to each job's set of met
+dates before it meets the manifest, so a job with many tables weighs no more than any other, and
+rows per batch appear only after the last shuffle.
 """
 
 from __future__ import annotations
@@ -12,10 +13,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.functions.dates import after_utc_midnight
-from batchgate.operators.manifest import gated_jobs, requirements
+from batchgate.functions.dates import batch_deadline
+from batchgate.operators.day_sets import has_date, pack_dates, unpack_dates
+from batchgate.operators.manifest import for_dependents, gated_jobs, requirements
 from batchgate.operators.skew import lookup, use_all_cores
-from batchgate.schemas import BATCH_KEY, SUCCESS, UPSTREAM_KEY
+from batchgate.schemas import BATCH_KEY, SUCCESS
 
 
 def succeeded() -> Column:
@@ -33,36 +35,6 @@ def candidate_dates(ledger: DataFrame) -> DataFrame:
     return ledger.select("batch_date").distinct()
 
 
-def upstream_arrivals(ledger: DataFrame) -> DataFrame:
-    """Each job and date that succeeded, with its first and its last successful report."""
-    return (
-        ledger.where(succeeded())
-        .groupBy(*UPSTREAM_KEY)
-        .agg(F.min("completed_at").alias("arrived_at"), F.max("completed_at").alias("changed_at"))
-    )
-
-
-def for_dependents(upstreams: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Repeat each row about a bronze job for every silver job that requires it."""
-    return lookup(requirements(manifest), upstreams, ["job_name"], spread_by=["silver_job"])
-
-
-def arrived_inputs(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
-    """One row per batch and met requirement."""
-    return for_dependents(upstream_arrivals(ledger), manifest)
-
-
-def complete_batches(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The batches whose requirements are all met, with the last arrival as ``complete_at``."""
-    return (
-        arrived_inputs(ledger, manifest)
-        .groupBy(*BATCH_KEY, "required_jobs")
-        .agg(F.count("*").alias("met_jobs"), F.max("arrived_at").alias("complete_at"))
-        .where("met_jobs = required_jobs")
-        .select(*BATCH_KEY, "complete_at")
-    )
-
-
 def batch_grid(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every gated job on every date of the ledger, with its ``deadline``.
 
@@ -72,48 +44,78 @@ def batch_grid(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
     return (
         use_all_cores(gated_jobs(manifest), "silver_job")
         .withColumn("batch_date", F.explode(calendar))
-        .withColumn("deadline", after_utc_midnight("batch_date", F.col("sla_seconds")))
-        .drop("sla_seconds")
+        .withColumn("deadline", batch_deadline())
     )
 
 
-def with_missing(batches: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Add ``missing``: the names in each batch's ``requires`` that it has no row for in ``inputs``.
+def _met_dates(ledger: DataFrame) -> DataFrame:
+    return pack_dates(ledger.where(succeeded()), ["job_name"], met=True)
 
-    The names gathered for a batch are a subset of its own list, so the manifest bounds them.
-    """
-    arrived = inputs.groupBy(*BATCH_KEY).agg(F.collect_list("job_name").alias("arrived"))
+
+def met_by_all(upstreams: DataFrame, manifest: DataFrame, *sets: str) -> DataFrame:
+    """From sets of dates per bronze job, the dates that all requirements of a silver job share."""
     return (
-        batches.join(arrived, BATCH_KEY, "left")
-        .withColumn("missing", F.coalesce(F.array_except("requires", "arrived"), "requires"))
-        .drop("arrived")
+        for_dependents(upstreams, manifest)
+        .groupBy("silver_job", "period", "required_jobs")
+        .agg(F.count("*").alias("jobs"), *[F.bit_and(name).alias(name) for name in sets])
+        .where("jobs = required_jobs")
+        .select("silver_job", "period", *sets)
     )
 
 
-def readiness(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
-    """``batch_grid`` with the sorted array of each batch's ``missing`` requirements."""
-    return with_missing(batch_grid(manifest, ledger), arrived_inputs(ledger, manifest))
+def complete_periods(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per silver job and period, the set of dates that are ``complete``."""
+    return met_by_all(_met_dates(ledger), manifest, "met").withColumnRenamed("met", "complete")
 
 
-def readiness_report(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Every batch's met and missing requirements, counted and listed."""
-    return readiness(ledger, manifest).selectExpr(
-        *BATCH_KEY,
-        "bigint(size(requires)) AS required_jobs",
-        "bigint(size(requires) - size(missing)) AS met_jobs",
-        "size(missing) = 0 AS is_ready",
-        "array_except(requires, missing) AS met",
-        "missing",
-    )
+def complete_batches(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The batches whose requirements are all met."""
+    return unpack_dates(complete_periods(ledger, manifest), "complete").select(*BATCH_KEY)
 
 
-def missed_deadlines(reports: DataFrame, manifest: DataFrame, now: Column) -> DataFrame:
-    """The batches due before ``now``, with the inputs that were ``missing`` at their deadline.
+def job_periods(ledger: DataFrame, manifest: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """Every gated job in every period that the ledger, or else ``dates``, has a batch date in.
 
-    Unlike a breach, a missed deadline is not undone by a later success or a launch.
+    ``known`` is the set of those dates and ``complete`` the set with all requirements met.
+    ``inputs`` lists the job's requirements by name, each with the set of dates on which it is
+    ``met``, so it is no longer than the job's entry in the manifest.
     """
-    deadline = after_utc_midnight("batch_date", F.col("sla_seconds"))
-    timely = arrived_inputs(reports, manifest).where(F.col("arrived_at") <= deadline)
-    due = batch_grid(manifest, reports).where(F.col("deadline") < now)
-    missed = with_missing(due, timely).where("size(missing) > 0")
-    return missed.select(*BATCH_KEY, "deadline", "missing")
+    periods = pack_dates(ledger if dates is None else dates, [], known=True)
+    calendar = periods.selectExpr("collect_list(struct(period, known))").scalar()
+    needs = requirements(manifest).select("*", F.inline(calendar))
+    return (
+        lookup(needs, _met_dates(ledger), ["job_name", "period"], "left", spread_by=["silver_job"])
+        .fillna({"met": 0})
+        .groupBy("silver_job", "bundle", "entry_no", "sla_seconds", "period", "known")
+        .agg(
+            F.expr("bit_and(met) AS complete"),
+            F.expr("sort_array(collect_list(struct(job_name, met))) AS inputs"),
+        )
+    )
+
+
+def input_names(met: bool) -> Column:
+    """For a batch with its period's ``inputs``, the sorted names that are met, or that are not."""
+    return F.expr(f"filter(inputs, input -> {has_date('input.met')} = {met}).job_name")
+
+
+def batches_in(periods: DataFrame, days: str) -> DataFrame:
+    """The batches of ``job_periods`` on a set of dates, with ``missing`` and ``deadline``."""
+    details = {"missing": input_names(met=False), "deadline": batch_deadline()}
+    return unpack_dates(periods, days).withColumns(details)
+
+
+def readiness(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Every batch's met and missing requirements, counted and listed."""
+    return (
+        batches_in(job_periods(ledger, manifest), "known")
+        .withColumn("met", input_names(met=True))
+        .selectExpr(
+            *BATCH_KEY,
+            "bigint(size(inputs)) AS required_jobs",
+            "bigint(size(met)) AS met_jobs",
+            f"{has_date('complete')} AS is_ready",
+            "met",
+            "missing",
+        )
+    )

@@ -22,7 +22,7 @@ _AMOUNT = "CAST(quantity * unit_price AS decimal(23,2))"
 
 def _daily_lines(lines: DataFrame, *columns: str) -> DataFrame:
     keyed = lines.where(HAS_LINE_KEY).select(*LINE_KEY, "change_id", *columns)
-    return latest(keyed, LINE_KEY, ["change_id"])
+    return latest(keyed, ["order_id", "line_no", "batch_date"], ["change_id"])
 
 
 def _inputs_of(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
-from batchgate.operators.gate import pending_batches
+from batchgate.operators.gate import held_up_batches
 from batchgate.operators.readiness import within_lookback
 from batchgate.schemas import UPSTREAM_KEY
 from batchgate.sources.literals import literal_rows
@@ -23,7 +23,7 @@ def blocking_upstreams(
 ) -> DataFrame:
     """Each missing load that holds up pending batches: how many, how urgently and why."""
     blockers = (
-        pending_batches(ledger, triggers, manifest, since)
+        held_up_batches(ledger, triggers, manifest, since)
         .withColumn("is_sole", F.size("missing") == 1)
         .withColumn("job_name", F.explode("missing"))
         .groupBy(*UPSTREAM_KEY)
@@ -57,7 +57,7 @@ def rerun_plan(
     stored once with their number. Every pick is one aggregation over those and returns one row.
     """
     ledger = ledger.where(F.col("batch_date") <= clock.today)
-    held_up = pending_batches(ledger, triggers, manifest, clock.since).where("size(missing) > 0")
+    held_up = held_up_batches(ledger, triggers, manifest, clock.since)
     picks: list[dict[str, object]] = []
     with frozen(held_up.groupBy("batch_date", "missing").agg(F.count("*").alias("batches"))) as needs:
         rerun = []

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
-from batchgate.errors import JobFailure, SlaBreach, UnmappedJobs, UnusableIdMaps
+from batchgate.errors import JobFailure, SlaBreach, UnmappedJobs, UnusableIdMaps, raise_together
 from batchgate.functions.messages import breach_line, triggered_line, unmapped_line
 from batchgate.operators import gate
 from batchgate.operators.job_ids import (
@@ -90,11 +90,7 @@ class GateRun:
         return [failure for failure in found if failure]
 
     def raise_on_failure(self) -> None:
-        """Raise the first failure, with any other attached as a note."""
-        if failures := self.failures():
-            for other in failures[1:]:
-                failures[0].add_note(str(other))
-            raise failures[0]
+        raise_together(self.failures())
 
     def log_failures(self) -> None:
         """Report failures without raising, as a gate that keeps running must."""
@@ -102,10 +98,15 @@ class GateRun:
             logger.error("%s", failure)
 
 
-def request_launches(ops: Namespace) -> Launcher:
-    """A launcher that writes each batch, once, to the table from which a scheduler starts jobs."""
+def request_launches(ops: Namespace, job_ids: DataFrame | None = None) -> Launcher:
+    """A launcher that writes each batch, once, to the table from which a scheduler starts jobs.
+
+    ``job_ids`` gives the ``job_id`` of each ``silver_job``, for launches that don't carry one.
+    """
 
     def write_requests(launches: DataFrame) -> None:
+        if job_ids is not None:
+            launches = launches.join(job_ids, "silver_job", "left")
         ops.table(LAUNCH_REQUESTS).append_new(gate.launch_requests(launches), BATCH_KEY)
 
     return write_requests

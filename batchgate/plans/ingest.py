@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
-from batchgate.errors import FailedLoads, UnreadableFiles
+from batchgate.errors import FailedLoads, JobFailure, UnreadableFiles, raise_together
 from batchgate.functions.messages import failed_load_line
 from batchgate.operators.keyed import distinct_dates
 from batchgate.operators.landing import (
@@ -21,7 +21,7 @@ from batchgate.operators.landing import (
     json_orders,
     unreadable_files,
 )
-from batchgate.operators.readiness import for_dependents
+from batchgate.operators.manifest import for_dependents
 from batchgate.operators.skew import lookup
 from batchgate.plans.gatekeeper import LAUNCH, GateRun, Launcher, run_gate
 from batchgate.schemas import (
@@ -58,16 +58,20 @@ class IngestRun:
 
     loads: DataFrame
 
-    def raise_on_failure(self) -> None:
+    def failures(self) -> list[JobFailure]:
         failed = self.loads.where("problem IS NOT NULL")
-        if failure := FailedLoads.of(failed, failed_load_line(), LOAD_KEY):
-            raise failure
+        failure = FailedLoads.of(failed, failed_load_line(), LOAD_KEY)
+        return [failure] if failure else []
+
+    def raise_on_failure(self) -> None:
+        raise_together(self.failures())
 
 
 def read_order_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     """The orders in a folder's ``json`` or ``csv`` files. Unreadable files are logged."""
     to_orders = {"json": json_orders, "csv": csv_orders}[file_format]
-    files = read_folder(spark, folder)
+    # Opening small files is the main cost, so they are packed once for both passes below.
+    files = materialize(read_folder(spark, folder).hint("rebalance"))
     line = F.concat_ws(": ", "file_name", "problem")
     if failure := UnreadableFiles.of(unreadable_files(files), line, ["file_name"]):
         logger.warning("%s", failure)

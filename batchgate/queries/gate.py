@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgate.clock import GateClock
 from batchgate.functions.messages import name_list
 from batchgate.operators import gate, readiness
+from batchgate.operators.arrivals import upstream_arrivals
 from batchgate.operators.job_ids import launchable_jobs, resolve_job_ids
 from batchgate.operators.manifest import required_upstreams
 from batchgate.queries.common import (
@@ -47,7 +48,7 @@ FROM batch WHERE batch_date >= {SINCE_SQL}
 
 def dependency_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every job and every ledger date which required loads succeeded and which did not."""
-    report = readiness.readiness_report(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+    report = readiness.readiness(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
     return report.withColumns({"met": name_list("met"), "missing": name_list("missing")})
 
 
@@ -114,7 +115,7 @@ CANDIDATE_BATCHES_SQL = f"SELECT DISTINCT batch_date FROM ({LOOKBACK_FILTER_SQL}
 def successful_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each required bronze job and date with a success, and when it first succeeded."""
     ledger, manifest = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST)
-    arrivals = readiness.upstream_arrivals(ledger).select(*UPSTREAM_KEY, "arrived_at")
+    arrivals = upstream_arrivals(ledger).select(*UPSTREAM_KEY, "arrived_at")
     return arrivals.join(required_upstreams(manifest), "job_name", "left_semi")
 
 

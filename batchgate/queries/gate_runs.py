@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.functions.messages import name_list
-from batchgate.operators.gate import not_triggered
 from batchgate.plans import backlog, builds
 from batchgate.plans.gatekeeper import BREACH, LAUNCH, run_gate
 from batchgate.queries.common import (
@@ -22,6 +21,7 @@ from batchgate.queries.common import (
     SINCE_SQL,
     UNMET_TEXT_SQL,
     complete_in_sql,
+    new_triggers,
     scratch_copy,
 )
 from batchgate.queries.manifest import JOB_ID_CTES
@@ -43,12 +43,6 @@ from batchgate.storage.namespace import Namespace
 CATCH_UP_RUNS = 11
 
 
-def new_triggers(ops: Namespace, data_dir: str) -> DataFrame:
-    """The stored trigger rows of the batches that the exported trigger ledger lacks."""
-    exported = read_export(ops.spark, data_dir, TRIGGER_LEDGER)
-    return not_triggered(ops.table(TRIGGER_LEDGER).read(), exported)
-
-
 def gatekeeper_run(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Run the gate of every bundle with a complete id map, and list its launches and breaches."""
     ledger, manifest, id_maps = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST, JOB_ID_MAPS)

@@ -24,9 +24,9 @@ from batchgate.queries.common import (
     SINCE_SQL,
     TODAY_SQL,
     complete_in_sql,
+    new_triggers,
     scratch_copy,
 )
-from batchgate.queries.gate_runs import new_triggers
 from batchgate.queries.landing import LANDING_CTES
 from batchgate.schemas import (
     BATCH_KEY,

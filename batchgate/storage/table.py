@@ -59,20 +59,22 @@ class StoredTable:
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> None:
-        """Replace all stored rows of each key in ``rows``, touching only their partitions.
+        """Replace all stored rows of each key in ``rows``, and insert the unknown keys.
 
+        Only the dates on which a stored row is replaced are rewritten; the others are appended to.
         ``keys`` must include the partition column. ``replacing`` names the keys instead, where
-        ``rows`` is costly to compute twice or some keys are to end up without rows.
+        ``rows`` is costly to compute or some keys are to end up without rows.
         """
+        partition = self.spec.partition_by
         replaced = (rows if replacing is None else replacing).select(*keys)
-        if stored_dates := self.dates():
-            dates = distinct_dates(replaced, self.spec.partition_by)
-            stored = self.read(stored_dates.intersection(dates))
-            if not stored.select(*keys).distinct().join(replaced, list(keys), "left_semi").isEmpty():
-                kept = without_keys(stored, replaced, keys)
-                self.rewrite(kept.unionByName(rows.select(*self.spec.columns)), dates)
-                return
-        self.append(rows)
+        dates = distinct_dates(replaced, partition) if self.dates() else []
+        matched = self._dates_holding(replaced, dates)
+        is_matched = F.col(partition).isin(*matched).eqNullSafe(True)
+        if matched:
+            kept = without_keys(self.read(matched), replaced.where(is_matched), keys)
+            self.rewrite(kept.unionByName(rows.where(is_matched).select(*kept.columns)), matched)
+        if not matched or matched != dates:
+            self.append(rows.where(~is_matched))
 
     def overwrite(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows``, which can be computed again after a stop, the content of some dates."""
@@ -99,6 +101,13 @@ class StoredTable:
         self._settled = True
         stage.remove()
 
+    def _dates_holding(self, keys: DataFrame, dates: Collection[date]) -> list[date]:
+        if not dates:
+            return []
+        stored = self.read(dates).select(*keys.columns).distinct()
+        found = stored.join(keys.distinct(), keys.columns, "left_semi")
+        return distinct_dates(found, self.spec.partition_by)
+
     def _finish_interrupted_rewrite(self) -> None:
         if self._settled:
             return

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.functions.dates import MICROS_PER_DAY
+from batchgate.operators.arrivals import missed_deadlines
 from batchgate.operators.calls import valid_calls
-from batchgate.operators.readiness import missed_deadlines, succeeded, within_lookback
+from batchgate.operators.readiness import succeeded, within_lookback
 from batchgate.schemas import FAILED, SUCCESS, UPSTREAM_KEY, TableSpec
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.namespace import Namespace
