@@ -10,10 +10,10 @@ from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock, parse_batch_date
 from batchgate.errors import raise_together
+from batchgate.functions.dates import on_dates
 from batchgate.operators.job_ids import launchable_jobs, resolve_job_ids
 from batchgate.plans import backlog, builds, gatekeeper, ingest, ledgers, silver, trips
 from batchgate.queries.catalog import QUERIES
@@ -194,7 +194,7 @@ def build_ready(run: Context) -> None:
 def upsert_orders(run: Context) -> None:
     """Apply the order changes of some dates to the table of current orders."""
     dates = [parse_batch_date(text) for text in run.args.batch_date]
-    silver.upsert_orders(run.ops, run.read(ORDERS).where(F.col("batch_date").isin(dates)))
+    silver.upsert_orders(run.ops, run.read(ORDERS).where(on_dates(dates)))
 
 
 def refresh_trips(run: Context) -> None:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,6 +35,12 @@ def iso_text(day: Column) -> Column:
     return day.cast("string")
 
 
+def on_dates(dates: Iterable[date], column: str = "batch_date") -> Column:
+    """Whether a column is one of some dates. SQL literals, unlike ``isin``, take any year."""
+    literals = ", ".join(f"DATE '{day.isoformat()}'" for day in sorted(dates))
+    return F.expr(f"{column} IN ({literals})" if literals else "false")
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))

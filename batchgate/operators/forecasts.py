@@ -6,26 +6,28 @@ in the past is its own backtest. The models are per-key aggregates over at most
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchgate.functions.dates import after_utc_midnight, floor_div, seconds_between
-from batchgate.functions.sorting import hash_first
+from batchgate.functions.dates import after_utc_midnight, batch_deadline, floor_div, seconds_between
 from batchgate.operators.arrivals import upstream_arrivals
 from batchgate.operators.load_health import daily_successes
 from batchgate.operators.manifest import requirements
 from batchgate.operators.skew import lookup, use_all_cores
 from batchgate.schemas import BATCH_KEY, TABLE_KEY
+from batchgate.storage.scratch import materialize
 
 HORIZON_DAYS = 7
 MIN_TRAINING_DATES = 14
 
+# Counts this many times above or below a table's median are mishaps and are not learned from.
+OUTLIER_FACTOR = 3
+# Pulls a table's daily growth towards zero; in squared days, so it fades as the history lengthens.
+GROWTH_SHRINKAGE = 300
+
 ARRIVAL_COVERAGE = 0.9
-# The width of the arrival limit, in spreads, when the history is too short to calibrate it.
-UNCALIBRATED_WIDTH = 3.0
 
 # The miss rate assumed for an input without history, and how many dates that assumption is worth.
 PRIOR_MISS_RATE = 0.05
@@ -34,83 +36,103 @@ PRIOR_DATES = 4.0
 WEEKDAY_PRIOR_DATES = 6.0
 
 
-def _median(values: Column) -> Column:
-    def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
-
-    return F.transform(F.array(F.sort_array(values)), middle)[0]
+def _week_from(start: date) -> Column:
+    return F.sequence(F.lit(start), F.lit(start + timedelta(days=HORIZON_DAYS - 1)))
 
 
-def _values(points: Column) -> Column:
-    return points["value"].cast("array<double>")
+def _through_week(ledger: DataFrame, start: date) -> DataFrame:
+    return ledger.where(F.col("batch_date") < start + timedelta(days=HORIZON_DAYS))
 
 
-def _typical_on(day: Column, points: Column, level: Column) -> Column:
-    """The median on a day's weekday. The key's overall level joins in, outvoting a lone outlier."""
-    same_weekday = F.filter(points, lambda point: F.weekday(point["batch_date"]) == F.weekday(day))
-    return _median(F.array_append(_values(same_weekday), level))
-
+def volume_forecast(ledger: DataFrame, start: date) -> DataFrame:
+    """Each table's row count on the days from ``start``.
 
-def _series(daily: DataFrame, keys: Sequence[str], value: Column, start: date) -> DataFrame:
-    """Per key with enough history: its ``past`` points, their ``level`` and its ``actual`` values."""
-    day = F.col("batch_date")
-    point = F.struct("batch_date", value.alias("value"))
+    The logarithm of the count is fitted by least squares, per table, as one level for each weekday
+    plus a steady growth. A weekday without any usable count falls back on the table's median.
+    """
+    days_on = F.datediff("batch_date", F.lit(start))
+    points = (
+        daily_successes(_through_week(ledger, start), "row_count")
+        .withColumn("x", days_on)
+        .withColumn("size", F.expr("if(x < 0, log1p(greatest(row_count, 0)), NULL)"))
+        .withColumn("usual", F.percentile("size", 0.5).over(Window.partitionBy(*TABLE_KEY)))
+        .withColumn("y", F.expr(f"if(abs(size - usual) < ln({OUTLIER_FACTOR}), size, NULL)"))
+    )
+    weekdays = points.groupBy(*TABLE_KEY, F.weekday("batch_date").alias("weekday")).agg(
+        F.count("size").alias("dates"),
+        F.max("usual").alias("usual"),
+        *[F.expr(f"regr_{name}(y, x) AS {name}") for name in ("avgx", "avgy", "sxx", "sxy")],
+        F.expr("max(if(x >= 0, row_count, NULL)) AS actual"),
+    )
     return (
-        daily.where(day < start + timedelta(days=HORIZON_DAYS))
-        .groupBy(*hash_first(*keys))
+        weekdays.groupBy(*TABLE_KEY)
         .agg(
-            F.collect_list(F.when(day < start, point)).alias("past"),
-            F.map_from_entries(F.collect_list(F.when(day >= start, point))).alias("actual"),
+            F.sum("dates").alias("dates"),
+            F.max("usual").alias("usual"),
+            F.expr(f"sum(sxy) / (sum(sxx) + {GROWTH_SHRINKAGE}) AS growth"),
+            F.expr("map_from_entries(collect_list((weekday, struct(avgx, avgy, actual)))) AS week"),
+        )
+        .where(F.col("dates") >= MIN_TRAINING_DATES)
+        .withColumn("batch_date", F.explode(_week_from(start)))
+        .withColumns({"x": days_on, "day": F.expr("week[weekday(batch_date)]")})
+        .selectExpr(
+            *TABLE_KEY,
+            "batch_date",
+            "day.actual AS actual_rows",
+            "greatest(expm1(coalesce(day.avgy + growth * (x - day.avgx), usual)), 0D) AS forecast_rows",
         )
-        .where(F.size("past") >= MIN_TRAINING_DATES)
-        .withColumn("level", _median(_values(F.col("past"))))
-    )
-
-
-def _week_ahead(series: DataFrame, start: date) -> DataFrame:
-    """One row per key and day ahead, with the ``actual`` and the ``expected`` value."""
-    days = F.lit([start + timedelta(days=ahead) for ahead in range(HORIZON_DAYS)])
-    day = F.col("batch_date")
-    return series.withColumn("batch_date", F.explode(days)).withColumns(
-        {"actual": F.col("actual")[day], "expected": _typical_on(day, F.col("past"), F.col("level"))}
     )
 
 
-def volume_forecast(ledger: DataFrame, start: date) -> DataFrame:
-    """Each table's row count on the days from ``start``: the robust median for that weekday."""
-    series = _series(daily_successes(ledger, "row_count"), TABLE_KEY, F.col("row_count"), start)
-    return _week_ahead(series, start).selectExpr(
-        *TABLE_KEY, "batch_date", "actual AS actual_rows", "greatest(expected, 0D) AS forecast_rows"
-    )
+def _median(ordered: str) -> str:
+    return f"(get({ordered}, (size({ordered}) - 1) >> 1) + get({ordered}, size({ordered}) >> 1)) / 2"
 
 
 def arrival_forecast(ledger: DataFrame, start: date) -> DataFrame:
     """Each job's arrival, in minutes after 00:00 UTC of the business date, with an upper limit.
 
-    The limit adds a multiple of the job's own spread to the expected time. All jobs share the
-    multiple, which is the least that would have covered enough past arrivals, each one predicted
-    from the job's other dates.
+    A job is expected at the median of its arrivals on that weekday and of its usual time, which
+    outvotes a lone late day. The limit adds a multiple of the job's own spread. All jobs share the
+    multiple: the least that would have covered enough past arrivals, each one predicted without it.
     """
     minutes = floor_div(seconds_between(after_utc_midnight("batch_date"), "arrived_at"), 60)
-    past, level = F.col("past"), F.col("level")
-    deviations = F.transform(_values(past), lambda value: F.abs(value - level))
-    series = _series(upstream_arrivals(ledger), ["job_name"], minutes, start)
-    series = series.withColumn("spread", _median(deviations) + 1)
-
-    def error_in_spreads(point: Column) -> Column:
-        expected = _typical_on(point["batch_date"], F.array_remove(past, point), level)
-        return (point["value"] - expected) / F.col("spread")
-
-    errors = series.select(F.explode(F.transform(past, error_in_spreads)).alias("error"))
+    job = Window.partitionBy("job_name")
+    weekdays = materialize(
+        upstream_arrivals(_through_week(ledger, start))
+        .withColumn("minutes", minutes)
+        .withColumn("past", F.when(F.col("batch_date") < start, F.col("minutes").cast("double")))
+        .withColumn("usual", F.percentile("past", 0.5).over(job))
+        .withColumn("spread", F.expr("percentile(abs(past - usual), 0.5)").over(job) + 1)
+        .groupBy("job_name", "usual", "spread", F.weekday("batch_date").alias("weekday"))
+        .agg(
+            F.collect_list("past").alias("pasts"),
+            F.expr("max(if(past IS NULL, minutes, NULL)) AS actual"),
+        )
+    )
+    errors = (
+        weekdays.selectExpr("*", "posexplode(pasts) AS (place, past)")
+        .withColumn("votes", F.expr("filter(pasts, (_, other) -> other <> place)"))
+        .withColumn("votes", F.expr("sort_array(array_append(votes, usual))"))
+        .selectExpr(f"(past - {_median('votes')}) / spread AS error")
+    )
     width = errors.agg(F.percentile_approx("error", ARRIVAL_COVERAGE)).scalar()
-    margin = F.greatest(F.coalesce(width, F.lit(UNCALIBRATED_WIDTH)), F.lit(0.0)) * F.col("spread")
-    return _week_ahead(series, start).select(
-        "job_name",
-        "batch_date",
-        F.col("actual").alias("actual_minutes"),
-        F.col("expected").alias("expected_minutes"),
-        (F.col("expected") + margin).alias("upper_minutes"),
+    return (
+        weekdays.groupBy("job_name", "usual", "spread")
+        .agg(
+            F.expr("sum(size(pasts)) AS dates"),
+            F.expr("map_from_entries(collect_list((weekday, struct(pasts, actual)))) AS week"),
+        )
+        .where(F.col("dates") >= MIN_TRAINING_DATES)
+        .withColumn("batch_date", F.explode(_week_from(start)))
+        .withColumns({"day": F.expr("week[weekday(batch_date)]"), "width": width})
+        .withColumn("votes", F.expr("sort_array(array_append(coalesce(day.pasts, array()), usual))"))
+        .selectExpr(
+            "job_name",
+            "batch_date",
+            "day.actual AS actual_minutes",
+            f"{_median('votes')} AS expected_minutes",
+            f"{_median('votes')} + greatest(width, 0) * spread AS upper_minutes",
+        )
     )
 
 
@@ -121,10 +143,9 @@ def sla_miss_risk(ledger: DataFrame, manifest: DataFrame, start: date) -> DataFr
     shrunk towards its rate on all days. The job makes its deadline only if every input does.
     """
     day = F.col("batch_date")
-    ledger = ledger.where(day < start + timedelta(days=HORIZON_DAYS))
+    ledger = _through_week(ledger, start)
     calendar = ledger.agg(F.collect_set("batch_date")).scalar()
     needs = use_all_cores(requirements(manifest).where("sla_seconds IS NOT NULL"), "silver_job")
-    deadline = after_utc_midnight("batch_date", F.col("sla_seconds"))
     outcomes = lookup(
         needs.withColumn("batch_date", F.explode(calendar)),
         upstream_arrivals(ledger),
@@ -135,7 +156,7 @@ def sla_miss_risk(ledger: DataFrame, manifest: DataFrame, start: date) -> DataFr
         *BATCH_KEY,
         "job_name",
         F.weekday(day).alias("weekday"),
-        (~(F.col("arrived_at") <= deadline).eqNullSafe(True)).alias("is_late"),
+        (~(F.col("arrived_at") <= batch_deadline()).eqNullSafe(True)).alias("is_late"),
     )
 
     was_late = F.when(day < start, F.col("is_late").cast("int"))

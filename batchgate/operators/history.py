@@ -14,6 +14,7 @@ from batchgate.operators.gate import with_launched
 from batchgate.operators.manifest import for_dependents
 from batchgate.operators.ordered import Next, Previous, Total, along
 from batchgate.operators.readiness import met_by_all, succeeded, within_lookback
+from batchgate.operators.skew import lookup
 from batchgate.schemas import BATCH_KEY, CALL_ORDER, FAILED, LOAD_KEY, SUCCESS, UPSTREAM_KEY
 from batchgate.storage.scratch import materialize
 
@@ -102,23 +103,64 @@ def _upstream_steps(log: DataFrame) -> DataFrame:
     )
 
 
-def first_ready_calls(log: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The call after which each batch was first complete, if the log filled an empty ledger.
+def _chances(steps: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per batch, each stretch of calls during which it would be ready if its busiest input were met.
 
-    Running totals replace a call-by-call replay: good tables per job, then met jobs per batch.
-    Each level passes on only the calls that change its answer.
+    A stretch starts at the row's own call and lasts ``until`` another, or for good. ``job_name``
+    is that busiest input, the one with most steps; only its first step takes part here.
     """
-    steps = for_dependents(materialize(_upstream_steps(log)), manifest)
-    steps = steps.select(*BATCH_KEY, *CALL_ORDER, "required_jobs", "step")
-    is_ready = F.expr("met_jobs = required_jobs")
-    return (
-        along(steps, BATCH_KEY, CALL_ORDER, met_jobs=Total("step"))
+    position = F.struct(*CALL_ORDER)
+    upstreams = steps.groupBy(*hash_first(*UPSTREAM_KEY)).agg(
+        F.count("*").alias("steps"), F.sum("step").alias("is_met"), F.min(position).alias("first")
+    )
+    batches = materialize(
+        for_dependents(upstreams.select(*UPSTREAM_KEY, "steps", "is_met", "first"), manifest)
         .groupBy(*hash_first(*BATCH_KEY), "required_jobs")
         .agg(
-            F.min(F.when(is_ready, F.struct(*CALL_ORDER))).alias("first"),
-            F.expr("sum(step) = required_jobs AS still_ready"),
+            F.collect_list("job_name").alias("inputs"),
+            F.max(F.struct("steps", "job_name", "first")).alias("busiest"),
+            F.expr("sum(is_met) = required_jobs AS still_ready"),
         )
-        .where("first IS NOT NULL")
+        .where("size(inputs) = required_jobs")
+        .selectExpr(*BATCH_KEY, "required_jobs", "still_ready", "inputs", "busiest.*")
+        .withColumnRenamed("job_name", "busiest")
+    )
+    batch = [*BATCH_KEY, "required_jobs", "still_ready", "busiest"]
+    others = batches.selectExpr(*batch, "explode(array_remove(inputs, busiest)) AS job_name")
+    batch_steps = (
+        lookup(others, steps, UPSTREAM_KEY, spread_by=["silver_job"])
+        .drop("job_name")
+        .unionByName(batches.selectExpr(*batch, "first.*", "1 AS step"))
+        .withColumn("position", position)
+    )
+    return (
+        along(batch_steps, BATCH_KEY, CALL_ORDER, met_jobs=Total("step"), until=Next("position"))
+        .where("met_jobs = required_jobs")
+        .selectExpr(*BATCH_KEY, *CALL_ORDER, "until", "still_ready", "busiest AS job_name")
+    )
+
+
+def first_ready_calls(log: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The call after which each batch was first complete, if the log filled an empty ledger.
+
+    Running totals replace a call-by-call replay: good tables per job, then met jobs per batch, each
+    level passing on only the calls that change its answer. A job that keeps failing and recovering
+    is not copied to all its dependents; their few chances are merged into its timeline instead.
+    """
+    steps = materialize(_upstream_steps(log))
+    timelines = (
+        _chances(steps, manifest)
+        .withColumn("step", F.lit(0))
+        .unionByName(steps.withColumn("position", F.struct(*CALL_ORDER)), allowMissingColumns=True)
+    )
+    # A step has no silver_job, so it comes before a chance that starts at the same call.
+    order = [*CALL_ORDER, "silver_job"]
+    return (
+        along(timelines, UPSTREAM_KEY, order, is_met=Total("step"), next_step=Next("position"))
+        .withColumn("ready", F.when(F.col("is_met") == 1, F.struct(*CALL_ORDER)).otherwise(F.col("next_step")))
+        .where("step = 0 AND ready IS NOT NULL AND (until IS NULL OR ready < until)")
+        .groupBy(*hash_first(*BATCH_KEY), "still_ready")
+        .agg(F.min("ready").alias("first"))
         .selectExpr(*BATCH_KEY, "first.call_id", "first.completed_at AS ready_at", "still_ready")
     )
 

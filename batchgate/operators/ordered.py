@@ -99,7 +99,8 @@ def _along_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """Cut the sorted rows into even slices, work within each, and carry values across the cuts."""
-    ranges = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *keys, *order)
+    tasks = shuffle_tasks(rows.sparkSession)
+    ranges = rows.repartitionByRange(tasks, *keys, *order)
     # Range bounds differ from one evaluation to the next, so the slices are stored once.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     carry_of = {name: f"_carried_{name}" for name in measures}
@@ -118,7 +119,7 @@ def _along_slices(
     crossing = F.broadcast(carries.where("_slices > 1").drop("_slices"))
 
     local = Window.partitionBy("_slice", *keys).orderBy(*order)
-    return sliced.join(crossing, ["_slice", *keys], "left").select(
+    return sliced.repartitionById(tasks, "_slice").join(crossing, ["_slice", *keys], "left").select(
         *rows.columns,
         *[
             measure.combine(measure.over(local), carry_of[name]).alias(name)

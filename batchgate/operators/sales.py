@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions.dates import on_dates
 from batchgate.operators.keyed import join_as_of, latest
 
 LINE_KEY = ["batch_date", "order_id", "line_no"]
@@ -29,9 +30,8 @@ def _inputs_of(
     dates: Collection[date], lines: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> Sequence[DataFrame]:
     """The lines of some dates, and the orders and customers loaded up to the last of them."""
-    day = F.col("batch_date")
-    known = day <= max(dates) if dates else F.lit(False)
-    return lines.where(day.isin(*dates)), orders.where(known), customers.where(known)
+    known = f"batch_date <= DATE '{max(dates, default=date.min)}'"
+    return lines.where(on_dates(dates)), orders.where(known), customers.where(known)
 
 
 def sales_lines(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
+from batchgate.functions.dates import on_dates
 from batchgate.operators.gate import held_up_batches
 from batchgate.operators.readiness import within_lookback
 from batchgate.schemas import UPSTREAM_KEY
@@ -67,7 +68,7 @@ def rerun_plan(
             if best is None:
                 break
             picks.append({"round_no": len(picks) + 1, **best.asDict()})
-            rerun.append(F.when(F.col("batch_date") == best.batch_date, best.job_name))
+            rerun.append(F.when(on_dates([best.batch_date]), best.job_name))
     return literal_rows(ledger.sparkSession, picks, _PLAN_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock, parse_batch_date
+from batchgate.functions.dates import on_dates
 from batchgate.operators.gate import ready_batches, trigger_rows
 from batchgate.operators.keyed import distinct_dates
 from batchgate.operators.readiness import succeeded
@@ -52,7 +53,7 @@ def build_dates(
     wanted = {parse_batch_date(text) for text in batch_dates}
     if not wanted:
         raise ValueError("At least one batch date is needed")
-    dates = complete_dates(ledger.where(F.col("batch_date").isin(*wanted)), build.job)
+    dates = complete_dates(ledger.where(on_dates(wanted)), build.job)
     for day in sorted(wanted.difference(dates)):
         logger.warning("%s batch=%s lacks inputs and was not built", build.job.silver_job, day)
     build.write(target, dates)

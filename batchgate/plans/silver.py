@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions.dates import on_dates
 from batchgate.operators.inventory import inventory_levels
 from batchgate.operators.keyed import latest
 from batchgate.operators.sales import sales_lines
@@ -61,7 +62,7 @@ def sales_build(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> Bu
 
 def inventory_build(stock: DataFrame, warehouses: DataFrame) -> Build:
     def levels_on(dates: Sequence[date]) -> DataFrame:
-        return inventory_levels(stock.where(F.col("batch_date").isin(*dates)), warehouses)
+        return inventory_levels(stock.where(on_dates(dates)), warehouses)
 
     return Build(INVENTORY_JOB, INVENTORY, levels_on)
 

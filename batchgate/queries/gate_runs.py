@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
+from batchgate.functions.dates import on_dates
 from batchgate.functions.messages import name_list
 from batchgate.plans import backlog, builds
 from batchgate.plans.gatekeeper import BREACH, LAUNCH, run_gate
@@ -128,9 +129,7 @@ def gated_build(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CL
     def distinct_rows(job: ManifestEntry, source: TableSpec) -> builds.Build:
         rows = read_export(spark, data_dir, source)
         output = replace(source, name=job.silver_job, partition_by="batch_date")
-        return builds.Build(
-            job, output, lambda dates: rows.where(F.col("batch_date").isin(*dates)).distinct()
-        )
+        return builds.Build(job, output, lambda dates: rows.where(on_dates(dates)).distinct())
 
     ops = scratch_copy(spark, data_dir, TRIGGER_LEDGER)
     ledger = read_export(spark, data_dir, COMPLETION_LEDGER)

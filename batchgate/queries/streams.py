@@ -82,11 +82,12 @@ WHERE batch_date >= {SINCE_SQL}
 def debounced_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Run the debounced gate until the log has gone quiet, and list its launches and breaches.
 
-    An export lies in the past, so its clock stands in for the real one and moves on by one quiet
-    period at every poll. ``batchgate watch --debounce`` runs the same job in real time.
+    An export lies in the past, so the real clock is replaced by one that moves on by a quiet period
+    at every poll and reaches ``clock`` as the gate falls due: one reading for the start, one for the
+    calls, one for the run. ``batchgate watch --debounce`` runs the same job in real time.
     """
     ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    readings = (clock.later(timedelta(seconds=seconds)) for seconds in count(0, QUIET_SECONDS))
+    readings = (clock.later(timedelta(seconds=QUIET_SECONDS * poll)) for poll in count(-2))
     has_run = Event()
     running = gate.Gate(
         ops,

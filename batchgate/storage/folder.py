@@ -29,7 +29,8 @@ class Folder:
 
     def new_child(self, prefix: str) -> OwnFolder:
         """Create a uniquely named folder in this one."""
-        child = OwnFolder(self.spark, f"{self.path}/{prefix}-{uuid4().hex}")
+        here = self._files.makeQualified(self._handle).toString()
+        child = OwnFolder(self.spark, f"{here}/{prefix}-{uuid4().hex}")
         self._files.mkdirs(child._handle)
         return child
 

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
 import json
+from contextlib import suppress
+from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.schemas import TableSpec
@@ -21,6 +26,12 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _forget_scratch_namespace(spark: SparkSession, name: str) -> None:
+    """Keep a lasting metastore tidy, unless the session is already gone."""
+    with suppress(Py4JError, PySparkException, ConnectionError):
+        spark.sql(f"DROP NAMESPACE IF EXISTS {name} CASCADE")
+
+
 class Namespace:
     """A schema, named ``schema`` or ``catalog.schema``, that is created if absent.
 
@@ -34,13 +45,16 @@ class Namespace:
         place = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {given}{place}")
         entry = spark.catalog.getDatabase(given)
-        self.catalog, self.schema, self.location = entry.catalog, entry.name, entry.locationUri
+        self.catalog, self.schema, self.location = entry.catalog, entry.name, unquote(entry.locationUri)
         self._tables: dict[str, StoredTable] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Namespace:
         """A new, empty namespace on shared storage that lasts as long as the application."""
-        return cls(spark, f"batchgate_{uuid4().hex}", scratch_folder(spark))
+        name = f"batchgate_{uuid4().hex}"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_forget_scratch_namespace, spark, name)
+        return cls(spark, name, scratch_folder(spark))
 
     def qualified(self, table: str) -> str:
         return _identifier(self.catalog, self.schema, table)

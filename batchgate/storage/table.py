@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.functions.dates import on_dates
 from batchgate.operators.keyed import distinct_dates, without_keys
 from batchgate.schemas import TableSpec
 from batchgate.storage.folder import Folder
@@ -36,7 +37,7 @@ class StoredTable:
         self._finish_interrupted_rewrite()
         self.spark.catalog.refreshTable(self.name)
         rows = self.spark.read.table(self.name).select(*self.spec.columns)
-        return rows if dates is None else rows.where(F.col(self.spec.partition_by).isin(*dates))
+        return rows if dates is None else rows.where(on_dates(dates, self.spec.partition_by))
 
     def dates(self) -> set[date]:
         """The table's partitions, according to the catalog."""
@@ -69,12 +70,15 @@ class StoredTable:
         replaced = (rows if replacing is None else replacing).select(*keys)
         dates = distinct_dates(replaced, partition) if self.dates() else []
         matched = self._dates_holding(replaced, dates)
-        is_matched = F.col(partition).isin(*matched).eqNullSafe(True)
-        if matched:
-            kept = without_keys(self.read(matched), replaced.where(is_matched), keys)
-            self.rewrite(kept.unionByName(rows.where(is_matched).select(*kept.columns)), matched)
-        if not matched or matched != dates:
-            self.append(rows.where(~is_matched))
+        if not matched:
+            self.append(rows)
+            return
+        # A null date goes with the rewrite, which refuses it before anything is changed.
+        is_unmatched = on_dates(matched, partition).eqNullSafe(False)
+        kept = without_keys(self.read(matched), replaced.where(~is_unmatched), keys)
+        self.rewrite(kept.unionByName(rows.where(~is_unmatched).select(*kept.columns)), matched)
+        if matched != dates:
+            self.append(rows.where(is_unmatched))
 
     def overwrite(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows``, which can be computed again after a stop, the content of some dates."""
@@ -140,15 +144,15 @@ class StoredTable:
 
     def _checked(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
         """The declared columns, failing on a null required value or a date outside ``dates``."""
-        casts = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        rules = {name: (F.col(name).isNotNull(), "cannot be null") for name in self.spec.required}
-        if partition := self.spec.partition_by:
-            rules[partition] = (F.col(partition).isNotNull(), "cannot be null")
-            if dates is not None:
-                rules[partition] = (F.col(partition).isin(*dates), "is not a date being replaced")
-        guarded = {name: self._guard(name, *rule) for name, rule in rules.items()}
-        return rows.selectExpr(*casts).withColumns(guarded)
-
-    def _guard(self, column: str, allowed: Column, complaint: str) -> Column:
-        refusal = F.raise_error(f"{self.spec.name}.{column} {complaint}")
-        return F.when(allowed, F.col(column)).otherwise(refusal)
+        table, partition = self.spec.name, self.spec.partition_by
+        columns = []
+        for name, data_type in self.spec.columns.items():
+            value = f"CAST({name} AS {data_type})"
+            if name in self.spec.required or name == partition:
+                value = f"coalesce({value}, raise_error('{table}.{name} cannot be null'))"
+            columns.append(f"{value} AS {name}")
+        rows = rows.selectExpr(*columns)
+        if dates is None:
+            return rows
+        refusal = F.raise_error(f"{table}.{partition} is not a date being replaced")
+        return rows.withColumn(partition, F.when(on_dates(dates, partition), rows[partition]).otherwise(refusal))

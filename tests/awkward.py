@@ -106,7 +106,8 @@ def _report(random: Random, on: date) -> dict:
 
 
 def _ledger(random: Random) -> list[dict]:
-    return [_report(random, random.choice(DATES)) for _ in range(900)]
+    regular = [{**_report(random, on), "job_name": "a"} for on in DATES for _ in range(6)]
+    return regular + [_report(random, random.choice(DATES)) for _ in range(900)]
 
 
 def _log(random: Random) -> list[dict]:

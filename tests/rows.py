@@ -62,6 +62,11 @@ def job(name: str, *requires: str | None, bundle: str = "core", **more) -> dict:
     return {"silver_job": name, "bundle": bundle, "entry_no": 1, "requires": requires, **more}
 
 
+def landed_file(file_id: int, job: str, name: str, body: str | None) -> dict:
+    """A landing table row."""
+    return {**load(job), "file_id": file_id, "file_name": name, "body": body, "landed_at": NOON}
+
+
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pyarrow.Table:
     schema = pyarrow.schema({name: _ARROW_TYPES[kind] for name, kind in spec.columns.items()})
     return pyarrow.Table.from_pylist(list(rows), schema)
