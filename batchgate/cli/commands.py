@@ -15,7 +15,7 @@ from batchgate.clock import GateClock, parse_batch_date
 from batchgate.errors import raise_together
 from batchgate.functions.dates import on_dates
 from batchgate.operators.job_ids import launchable_jobs, resolve_job_ids
-from batchgate.plans import backlog, builds, gatekeeper, ingest, ledgers, silver, trips
+from batchgate.plans import backlog, builds, gatekeeper, ingest, ledgers, maintenance, silver, trips
 from batchgate.queries.catalog import QUERIES
 from batchgate.queries.common import EXPORT_CLOCK
 from batchgate.schemas import (
@@ -43,6 +43,19 @@ from batchgate.streaming.runner import UNTIL_DRAINED, Interval
 
 logger = logging.getLogger(__name__)
 
+APPENDED_TABLES = {
+    spec.name: spec
+    for spec in (
+        COMPLETION_LEDGER,
+        TRIGGER_LEDGER,
+        gatekeeper.GATE_LOG,
+        gatekeeper.LAUNCH_REQUESTS,
+        ingest.RAW_RECORDS,
+        ledger.FOLDED_CALLS,
+        files.FILE_LOG,
+    )
+}
+
 
 @dataclass
 class Context:
@@ -66,12 +79,12 @@ class Context:
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return manifest_of(self.spark) if self.args.silver_job_ids else self.read(MANIFEST)
+        return self.read(MANIFEST) if self.args.silver_job_ids is None else manifest_of(self.spark)
 
     @cached_property
     def id_maps(self) -> DataFrame:
         text = self.args.silver_job_ids
-        return id_map_of(self.spark, text) if text else self.read(JOB_ID_MAPS)
+        return self.read(JOB_ID_MAPS) if text is None else id_map_of(self.spark, text)
 
     def launcher_with_ids(self) -> gatekeeper.Launcher:
         """A launcher for the backlog commands, which refuse to start unless every job has an id."""
@@ -126,6 +139,12 @@ def repair_ledger(run: Context) -> None:
     ledgers.repair_ledger(run.ops)
 
 
+def compact(run: Context) -> None:
+    """Merge the small files that appends have left in a table."""
+    dates = maintenance.compact_table(run.ops.table(APPENDED_TABLES[run.args.table]))
+    logger.info("Compacted %d dates of %s", len(dates), run.args.table)
+
+
 def ingest_landed(run: Context) -> None:
     """Load the landing table's files and record each load; fail if any load failed."""
     ingest.ingest_files(run.ops, run.read(LANDING_FILES)).raise_on_failure()

@@ -25,6 +25,10 @@ def batch_date(text: str) -> str:
     return parse_batch_date(text).isoformat()
 
 
+def day_count(text: str) -> int:
+    return GateClock.now(int(text)).lookback_days
+
+
 def instant(text: str) -> datetime:
     return GateClock(datetime.fromisoformat(text)).as_of
 
@@ -38,7 +42,7 @@ def _namespace(parser: ArgumentParser) -> None:
 
 def _clock(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of", type=instant, help="an instant such as 2024-03-01T23:30Z")
-    parser.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS)
+    parser.add_argument("--lookback-days", type=day_count, default=DEFAULT_LOOKBACK_DAYS)
 
 
 def _manifest(parser: ArgumentParser) -> None:
@@ -96,6 +100,7 @@ def build_parser() -> ArgumentParser:
     record.add_argument("--inbox", help="needed whenever other jobs may report at the same time")
     add(commands.merge_log, _namespace)
     add(commands.repair_ledger, _namespace)
+    add(commands.compact, _namespace).add_argument("table", choices=commands.APPENDED_TABLES)
 
     add(commands.ingest_landed, _namespace)
     add(commands.ingest_folder, _namespace, _load).add_argument("folder")

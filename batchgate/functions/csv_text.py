@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from batchgate.functions.tuning import once
+
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 # A quote opens a field only at its start; if it is never closed, the field runs to the end.
@@ -37,9 +39,12 @@ def _unquote(field: Column) -> Column:
 
 def csv_positions(header: Column) -> Column:
     """A map from each header name to its zero-based position; of a repeated name, the last."""
-    names = F.array_distinct(header)
-    last = F.transform(names, lambda name: F.size(header) - F.array_position(F.reverse(header), name))
-    return F.map_from_arrays(names, last.cast("array<int>"))
+
+    def last_of_each_name(entries: Column) -> Column:
+        return F.filter(entries, lambda entry, at: ~entry["name"].eqNullSafe(F.get(entries, at + 1)["name"]))
+
+    numbered = F.transform(header, lambda name, position: F.struct(name.alias("name"), position))
+    return F.map_from_entries(once(F.sort_array(numbered), last_of_each_name))
 
 
 def csv_named_fields(positions: Column, fields: Column) -> Column:

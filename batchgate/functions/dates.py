@@ -46,9 +46,9 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))
 
 
-def after_utc_midnight(day: Column | str, seconds: Column | int = 0) -> Column:
-    """The instant that lies ``seconds`` after 00:00 UTC of a date."""
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY + seconds)
+def after_utc_midnight(day: str, seconds: str | int = 0) -> Column:
+    """The instant that lies ``seconds``, a column or a number, after 00:00 UTC of a date column."""
+    return F.expr(f"timestamp_seconds(unix_date({day}) * {SECONDS_PER_DAY}L + {seconds})")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -56,17 +56,19 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return floor_div(F.unix_micros(end) - F.unix_micros(start), MICROS_PER_SECOND)
 
 
-def sla_seconds(hour: Column | str, minute: Column | str) -> Column:
-    """Seconds from 00:00 UTC of a business date to its deadline; null for an impossible time.
+def sla_seconds() -> Column:
+    """For a manifest row, the seconds from 00:00 UTC of a business date to its deadline.
 
-    The deadline falls on the day after the business date.
+    The deadline falls on the day after the business date. An impossible time gives null.
     """
-    hour = F.coalesce(hour, F.lit(DEFAULT_SLA_HOUR))
-    minute = F.coalesce(minute, F.lit(DEFAULT_SLA_MINUTE))
-    seconds = SECONDS_PER_DAY + (hour - SLA_UTC_OFFSET_HOURS) * 3600 + minute * 60
-    return F.when(hour.between(0, 23) & minute.between(0, 59), seconds)
+    hour = f"coalesce(sla_hour_jst, {DEFAULT_SLA_HOUR})"
+    minute = f"coalesce(sla_minute_jst, {DEFAULT_SLA_MINUTE})"
+    return F.expr(
+        f"CASE WHEN {hour} BETWEEN 0 AND 23 AND {minute} BETWEEN 0 AND 59"
+        f" THEN {SECONDS_PER_DAY} + ({hour} - {SLA_UTC_OFFSET_HOURS}) * 3600 + {minute} * 60 END"
+    )
 
 
 def batch_deadline() -> Column:
     """The deadline of a row's ``batch_date``, given its job's ``sla_seconds``."""
-    return after_utc_midnight("batch_date", F.col("sla_seconds"))
+    return after_utc_midnight("batch_date", "sla_seconds")

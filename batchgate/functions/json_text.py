@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from batchgate.functions.tuning import once
+
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # VARIANT's type names and the JSON kinds that they stand for.
@@ -29,11 +29,6 @@ def let_last_member_win(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _parse_whole(text: Column, data_type: str) -> Column:
     """Parse a text that is exactly one JSON value; null otherwise.
 
@@ -42,7 +37,7 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     """
     end_mark = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
-    return _once(
+    return once(
         F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON),
         lambda parsed: F.when(F.to_json(F.get(parsed, 1)) == end_mark, F.get(parsed, 0)),
     )
@@ -60,7 +55,7 @@ def json_object(text: Column) -> Column:
 
 def json_objects(text: Column) -> Column:
     """The items of a text that is one well-formed array of objects; null for any other text."""
-    return _once(
+    return once(
         _parse_whole(text, "array<variant>"),
         lambda items: F.when(F.forall(items, lambda item: json_members(item).isNotNull()), items),
     )

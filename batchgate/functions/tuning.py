@@ -1,7 +1,9 @@
-"""Grouping keys that sort quickly."""
+"""Expressions that change how fast Spark gets a result, but not the result."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,3 +15,8 @@ def hash_first(*keys: str) -> list[Column | str]:
     Dates, and names that all begin with ``bronze_``, nearly always tie; a leading hash hardly ever.
     """
     return [F.xxhash64(*keys), *keys]
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.dates import MICROS_PER_SECOND, floor_div, seconds_between
 from batchgate.functions.quantiles import quantile_columns, quantile_sketch
-from batchgate.functions.sorting import hash_first
+from batchgate.functions.tuning import hash_first
 from batchgate.operators.arrivals import arrived_inputs, completion_times
 from batchgate.operators.day_sets import has_date, pack_dates, unpack_dates
 from batchgate.operators.gate import with_launched
@@ -138,3 +138,22 @@ def launch_delays(ledger: DataFrame, triggers: DataFrame, manifest: DataFrame) -
         )
         .select("batch_date", "launches", *quantile_columns("quantiles", "seconds"), "max_seconds")
     )
+
+
+def deadline_slack(ledger: DataFrame, manifest: DataFrame, share: float = 0.9) -> DataFrame:
+    """Per job, how much earlier its deadline could be and still suit a ``share`` of complete batches.
+
+    A negative ``slack_seconds`` says by how much it would have to be later.
+    """
+    overrun = f"percentile_disc({share}) WITHIN GROUP (ORDER BY -slack)"
+    return (
+        completion_times(ledger, manifest)
+        .where("deadline IS NOT NULL")
+        .withColumn("slack", seconds_between("complete_at", "deadline"))
+        .groupBy("silver_job")
+        .agg(
+            F.count("*").alias("complete_batches"),
+            F.expr(f"-bigint({overrun}) AS slack_seconds"),
+            F.min("slack").alias("least_slack_seconds"),
+        )
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.functions.dates import MICROS_PER_DAY, floor_div, seconds_between
-from batchgate.functions.sorting import hash_first
+from batchgate.functions.tuning import hash_first
 from batchgate.operators.calls import distinct_calls, valid_calls, winning_calls
 from batchgate.operators.day_sets import has_date, pack_dates, unpack_dates
 from batchgate.operators.gate import with_launched
@@ -155,9 +155,10 @@ def first_ready_calls(log: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     # A step has no silver_job, so it comes before a chance that starts at the same call.
     order = [*CALL_ORDER, "silver_job"]
+    met_from = F.when(F.col("is_met") == 1, F.struct(*CALL_ORDER)).otherwise(F.col("next_step"))
     return (
         along(timelines, UPSTREAM_KEY, order, is_met=Total("step"), next_step=Next("position"))
-        .withColumn("ready", F.when(F.col("is_met") == 1, F.struct(*CALL_ORDER)).otherwise(F.col("next_step")))
+        .withColumn("ready", met_from)
         .where("step = 0 AND ready IS NOT NULL AND (until IS NULL OR ready < until)")
         .groupBy(*hash_first(*BATCH_KEY), "still_ready")
         .agg(F.min("ready").alias("first"))

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchgate.functions.sorting import hash_first
+from batchgate.functions.tuning import hash_first
 from batchgate.operators.skew import lookup
 
 

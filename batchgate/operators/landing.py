@@ -20,8 +20,9 @@ from batchgate.functions.json_text import (
     let_last_member_win,
     narrow_integers,
 )
-from batchgate.operators.skew import use_all_cores
+from batchgate.operators.skew import lookup, use_all_cores
 from batchgate.schemas import LOAD_KEY, TABLE_KEY
+from batchgate.storage.scratch import materialize
 
 CSV_ORDER_FIELDS = ["order_id", "customer_id", "postal_code", "amount", "note", "coupon"]
 
@@ -48,7 +49,8 @@ def check_files(files: DataFrame) -> DataFrame:
     """Add the ``problem`` that makes a file unreadable, or null."""
     body = F.col("body")
     problem = (
-        F.when(F.col("file_format").isNull(), "unknown_suffix")
+        F.when(F.col("file_name").isNull(), "no_files")
+        .when(F.col("file_format").isNull(), "unknown_suffix")
         .when(body.isNull(), "no_body")
         .when(F.col("file_format") == "csv", None)
         .when(json_objects(body).isNull(), "bad_json")
@@ -107,6 +109,33 @@ def csv_orders(files: DataFrame) -> DataFrame:
     return csv_file_records(files, "file_id").select("file_id", *columns)
 
 
+def resent_files(files: DataFrame) -> DataFrame:
+    """The files whose body had already landed for the same table, each with the first such file.
+
+    Only a digest of each body is shuffled, and every copy points to one first file, not to all.
+    """
+    same_body = [*TABLE_KEY, "digest"]
+    digests = materialize(
+        use_all_cores(files.where("body IS NOT NULL"), "file_id").select(
+            "file_id", *LOAD_KEY, "landed_at", F.unhex(F.sha2("body", 256)).alias("digest")
+        )
+    )
+    firsts = digests.groupBy(*same_body).agg(
+        F.min(F.struct("landed_at", "file_id", "batch_date")).alias("first")
+    )
+    return (
+        lookup(digests, firsts, same_body, spread_by=["file_id"])
+        .where("file_id <> first.file_id")
+        .selectExpr(
+            "file_id",
+            *TABLE_KEY,
+            "batch_date",
+            "first.file_id AS first_file_id",
+            "first.batch_date AS first_batch_date",
+        )
+    )
+
+
 def _typed_members(record: Column) -> Column:
     return F.map_entries(F.transform_values(json_members(record), lambda _, value: json_kind(value)))
 

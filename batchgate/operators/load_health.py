@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchgate.functions.sorting import hash_first
+from batchgate.functions.tuning import hash_first
 from batchgate.operators.day_sets import first_date, from_this_date, pack_dates, unpack_dates
 from batchgate.operators.manifest import required_upstreams
 from batchgate.operators.readiness import succeeded

@@ -24,7 +24,7 @@ def gated_jobs(manifest: DataFrame) -> DataFrame:
         "bundle",
         "entry_no",
         F.expr(_REQUIRED_NAMES).alias("requires"),
-        sla_seconds("sla_hour_jst", "sla_minute_jst").alias("sla_seconds"),
+        sla_seconds().alias("sla_seconds"),
     ).where("size(requires) > 0")
 
 
@@ -61,7 +61,7 @@ def manifest_problems(manifest: DataFrame, ledger: DataFrame) -> DataFrame:
         F.lit("").alias("detail"),
         F.array(
             F.when(F.size(F.array_compact("requires")) == 0, "empty_requires"),
-            F.when(sla_seconds("sla_hour_jst", "sla_minute_jst").isNull(), "impossible_sla"),
+            F.when(sla_seconds().isNull(), "impossible_sla"),
         ).alias("problems"),
     )
     mentions = (

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchgate.functions.sorting import hash_first
-from batchgate.operators.skew import hot_keys, shuffle_tasks
+from batchgate.functions.tuning import hash_first
+from batchgate.operators.skew import hot_keys, is_small, shuffle_tasks
 from batchgate.storage.scratch import materialize
 
 
@@ -99,7 +99,8 @@ def _along_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: dict[str, Measure]
 ) -> DataFrame:
     """Cut the sorted rows into even slices, work within each, and carry values across the cuts."""
-    tasks = shuffle_tasks(rows.sparkSession)
+    spark = rows.sparkSession
+    tasks = spark.sparkContext.defaultParallelism if is_small(rows) else shuffle_tasks(spark)
     ranges = rows.repartitionByRange(tasks, *keys, *order)
     # Range bounds differ from one evaluation to the next, so the slices are stored once.
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))

@@ -22,12 +22,12 @@ from batchgate.schemas import BATCH_KEY, SUCCESS
 
 def succeeded() -> Column:
     """Whether a row's status is exactly ``success``."""
-    return F.col("status") == SUCCESS
+    return F.expr(f"status = '{SUCCESS}'")
 
 
 def within_lookback(rows: DataFrame, since: date) -> DataFrame:
     """The rows of ``since`` and all later dates; on a stored ledger this prunes partitions."""
-    return rows.where(F.col("batch_date") >= since)
+    return rows.where(f"batch_date >= DATE '{since}'")
 
 
 def candidate_dates(ledger: DataFrame) -> DataFrame:

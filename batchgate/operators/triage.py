@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.functions.dates import on_dates
+from batchgate.functions.tuning import hash_first
+from batchgate.operators.arrivals import upstream_arrivals
 from batchgate.operators.gate import held_up_batches
+from batchgate.operators.manifest import required_upstreams
 from batchgate.operators.readiness import within_lookback
-from batchgate.schemas import UPSTREAM_KEY
+from batchgate.operators.skew import lookup
+from batchgate.schemas import SUCCESS, UPSTREAM_KEY
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.scratch import frozen
 
@@ -44,6 +48,33 @@ def blocking_upstreams(
     )
 
 
+def near_misses(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Unmet requirements that a report would meet but for case or spaces in its name or status.
+
+    Such a load needs its report corrected, not a rerun. One example of the report is given.
+    """
+    spelling = F.lower(F.trim("job_name")).alias("spelling")
+    reports = (
+        ledger.where(F.lower(F.trim("status")) == SUCCESS)
+        .select("*", spelling)
+        .groupBy(*hash_first("spelling", "batch_date"))
+        .agg(F.min(F.struct("job_name", "status")).alias("report"))
+        .select("spelling", "batch_date", "report")
+    )
+    required = required_upstreams(manifest).select("*", spelling)
+    return (
+        lookup(required, reports, ["spelling"], spread_by=["job_name"])
+        .where(f"report.job_name <> job_name OR report.status <> '{SUCCESS}'")
+        .join(upstream_arrivals(ledger), UPSTREAM_KEY, "left_anti")
+        .selectExpr(
+            *UPSTREAM_KEY,
+            "report.job_name AS reported_name",
+            "report.status AS reported_status",
+            "dependents",
+        )
+    )
+
+
 def rerun_plan(
     ledger: DataFrame,
     triggers: DataFrame,

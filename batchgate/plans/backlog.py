@@ -55,7 +55,7 @@ def catch_up(
     """Leave both ledgers as if calls had been merged and the gate run once a day, ``runs`` times.
 
     The ledgers are written once, not once per day. Progress is noted before the calls are merged:
-    a rerun must not judge the early runs again by a ledger that already holds the later calls.
+    a rerun must not decide the early runs again from a ledger that already holds the later calls.
     """
     if runs < 1:
         raise ValueError(f"A catch-up needs at least one run, not {runs}")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -130,10 +131,11 @@ def run_gate(
     triggers, gate_log = ops.table(TRIGGER_LEDGER), ops.table(GATE_LOG)
     stamp = {"gate_run_id": uuid4().hex, "run_at": clock.as_of, "run_date": clock.today}
     actions = _due_actions(gate.decide(ledger, triggers.read(), manifest, clock))
-    if id_maps is not None:
-        actions = _for_mapped_bundles(actions, resolve_job_ids(manifest, id_maps))
-
-    with frozen(actions) as fixed:
+    with ExitStack() as scratch:
+        if id_maps is not None:
+            ids = scratch.enter_context(frozen(resolve_job_ids(manifest, id_maps)))
+            actions = _for_mapped_bundles(actions, ids)
+        fixed = scratch.enter_context(frozen(actions))
         launches = fixed.where(F.col("action") == LAUNCH)
         if not launches.isEmpty():
             (launch or request_launches(ops))(launches)

@@ -27,6 +27,7 @@ from batchgate.schemas import (
 )
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.namespace import Namespace
+from batchgate.storage.scratch import frozen
 from batchgate.storage.table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -70,8 +71,8 @@ def record_completions(ops: Namespace, log: DataFrame) -> None:
     nulls replace stored values. Only the dates that the calls mention are rewritten.
     """
     quarantine_calls(ops, log)
-    calls = valid_calls(log)
-    ops.table(COMPLETION_LEDGER).upsert(winning_calls(calls), LOAD_KEY, replacing=calls)
+    with frozen(winning_calls(valid_calls(log))) as winners:
+        ops.table(COMPLETION_LEDGER).upsert(winners, LOAD_KEY)
 
 
 def repair_ledger(ops: Namespace) -> None:

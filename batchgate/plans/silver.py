@@ -17,6 +17,7 @@ from batchgate.plans.builds import Build
 from batchgate.schemas import ORDERS, TableSpec
 from batchgate.sources.manifest import INVENTORY_JOB, SALES_JOB
 from batchgate.storage.namespace import Namespace
+from batchgate.storage.scratch import frozen
 
 SALES = TableSpec(
     "silver_sales",
@@ -75,17 +76,19 @@ def upsert_orders(target: Namespace, delivery: DataFrame) -> None:
     order are rewritten.
     """
     table = target.table(CURRENT_ORDERS)
-    stored = table.read().selectExpr("order_id", "change_id AS stored_id", "batch_date AS stored_on")
-    newer = (
-        latest(delivery.where("order_id IS NOT NULL"), ["order_id"], ["change_id"])
-        .join(stored, "order_id", "left")
-        .where("stored_id IS NULL OR change_id > stored_id")
+    delivery = delivery.where("order_id IS NOT NULL")
+    # The semi join lets Spark broadcast a small delivery instead of shuffling every stored order.
+    stored = (
+        table.read()
+        .join(delivery.select("order_id").distinct(), "order_id", "left_semi")
+        .selectExpr("order_id", "change_id AS stored_id", "batch_date AS stored_on")
     )
-    gaining, losing = newer.agg(F.collect_set("batch_date"), F.collect_set("stored_on")).collect()[0]
-    newer = newer.select(*CURRENT_ORDERS.columns)
-    if losing:
-        dates = {*gaining, *losing}
-        rows = table.read(dates).unionByName(newer)
-        table.rewrite(latest(rows, ["order_id"], ["change_id"]), dates)
-    elif gaining:
-        table.append(newer)
+    changes = latest(delivery, ["order_id"], ["change_id"]).join(stored, "order_id", "left")
+    with frozen(changes.where("stored_id IS NULL OR change_id > stored_id")) as newer:
+        gaining, losing = newer.agg(F.collect_set("batch_date"), F.collect_set("stored_on")).collect()[0]
+        if losing:
+            dates = {*gaining, *losing}
+            kept = table.read(dates).join(newer, "order_id", "left_anti")
+            table.rewrite(kept.unionByName(newer.select(*kept.columns)), dates)
+        elif gaining:
+            table.append(newer)

@@ -14,6 +14,7 @@ from batchgate.queries.common import (
     NOW_SQL,
     REQUIREMENT_CTE,
     SINCE_SQL,
+    TODAY_SQL,
     gate_inputs,
 )
 from batchgate.schemas import COMPLETION_LEDGER, MANIFEST
@@ -154,11 +155,61 @@ FROM blocked b GROUP BY job_name, batch_date
 """
 
 
+def near_miss_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find requirements that are unmet only because a report's name or status is misspelled."""
+    return triage.near_misses(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+
+
+NEAR_MISS_REPORTS_SQL = f"""
+WITH {BATCH_CTES},
+unmet AS (SELECT job_name, batch_date, count(*) AS dependents FROM need WHERE arrived_at IS NULL GROUP BY ALL)
+SELECT u.job_name, u.batch_date, l.job_name AS reported_name, status AS reported_status, dependents
+FROM unmet u JOIN bronze_ingestion_control l
+    ON lower(trim(l.job_name, ' ')) = lower(trim(u.job_name, ' ')) AND l.batch_date = u.batch_date
+WHERE lower(trim(status, ' ')) = 'success'
+QUALIFY row_number() OVER (PARTITION BY u.job_name, u.batch_date ORDER BY l.job_name, status) = 1
+"""
+
+
+def deadline_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far each job's deadline could move and still suit nine in ten complete batches."""
+    return batch_health.deadline_slack(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+
+
+DEADLINE_SLACK_SQL = f"""
+WITH {BATCH_CTES},
+timed AS (
+    SELECT silver_job, floor((epoch_us(deadline) - epoch_us(last_arrival)) / 1e6)::BIGINT AS slack
+    FROM batch WHERE complete AND deadline IS NOT NULL
+)
+SELECT silver_job, count(*) AS complete_batches,
+    list(slack ORDER BY slack DESC)[ceil(0.9 * count(*))::BIGINT] AS slack_seconds,
+    min(slack) AS least_slack_seconds
+FROM timed GROUP BY silver_job
+"""
+
+
 def rerun_plan(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Choose, one after another, the ten bronze reruns that release the most batches."""
     return triage.rerun_plan(*gate_inputs(spark, data_dir), clock)
 
 
+# What the plan chooses from: each pending batch's date and unmet requirements.
+PENDING_NEEDS_SQL = f"""
+WITH {BATCH_CTES}
+SELECT batch_date, unmet FROM batch WHERE NOT triggered AND batch_date BETWEEN {SINCE_SQL} AND {TODAY_SQL}
+"""
+
+
 def launch_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per date how long complete batches waited for the gate to launch them."""
     return batch_health.launch_delays(*gate_inputs(spark, data_dir))
+
+
+# The exact delays that the quantiles summarize.
+LAUNCH_DELAYS_SQL = f"""
+WITH {BATCH_CTES}
+SELECT batch_date, floor((epoch_us(min(triggered_at)) - epoch_us(last_arrival)) / 1e6) AS delay
+FROM batch JOIN silver_trigger_control USING (silver_job, batch_date) WHERE complete
+GROUP BY silver_job, batch_date, last_arrival HAVING delay >= 0
+"""

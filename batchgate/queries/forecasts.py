@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.clock import GateClock
 from batchgate.operators import forecasts
-from batchgate.queries.common import EXPORT_CLOCK
+from batchgate.queries.common import BATCH_CTES, EXPORT_CLOCK, TODAY_SQL
 from batchgate.schemas import COMPLETION_LEDGER, MANIFEST
 from batchgate.sources.exports import read_export, read_exports
 
@@ -23,6 +23,14 @@ def sla_miss_risk(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_
     return forecasts.sla_miss_risk(ledger, manifest, _held_out_from(clock))
 
 
+# The true outcomes that the risks are judged by.
+MISSED_DEADLINES_SQL = f"""
+WITH {BATCH_CTES}
+SELECT silver_job, batch_date, NOT complete OR last_arrival > deadline AS missed FROM batch
+WHERE deadline IS NOT NULL AND {TODAY_SQL} - batch_date BETWEEN 1 AND 7
+"""
+
+
 def load_volume_forecast(
     spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
@@ -31,9 +39,23 @@ def load_volume_forecast(
     return forecasts.volume_forecast(ledger, _held_out_from(clock))
 
 
+# The series that is forecast.
+DAILY_ROW_COUNTS_SQL = """
+SELECT job_name, table_name, batch_date, max(row_count) FROM bronze_ingestion_control
+WHERE status = 'success' AND row_count IS NOT NULL GROUP BY ALL ORDER BY batch_date
+"""
+
+
 def arrival_time_forecast(
     spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """Predict when each bronze job's load arrives, and the time after which it counts as late."""
     ledger = read_export(spark, data_dir, COMPLETION_LEDGER)
     return forecasts.arrival_forecast(ledger, _held_out_from(clock))
+
+
+# The series that is forecast.
+ARRIVAL_MINUTES_SQL = """
+SELECT job_name, batch_date, floor((epoch_us(min(completed_at)) - epoch_us(batch_date)) / 6e7)::BIGINT
+FROM bronze_ingestion_control WHERE status = 'success' GROUP BY 1, 2
+"""

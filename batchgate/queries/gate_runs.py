@@ -39,7 +39,6 @@ from batchgate.schemas import (
 )
 from batchgate.sources.exports import read_export, read_exports
 from batchgate.sources.manifest import INVENTORY_JOB, SALES_JOB, ManifestEntry
-from batchgate.storage.namespace import Namespace
 
 CATCH_UP_RUNS = 11
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.clock import GateClock
-from batchgate.operators.landing import field_kinds
+from batchgate.operators import landing
 from batchgate.plans import ingest
 from batchgate.queries.common import (
     EXPORT_CLOCK,
@@ -91,7 +91,7 @@ WHERE batch_date >= {SINCE_SQL}
 
 def landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the fields and kinds in each table's files, with the dates between which they occur."""
-    return field_kinds(read_export(spark, data_dir, LANDING_FILES))
+    return landing.field_kinds(read_export(spark, data_dir, LANDING_FILES))
 
 
 LANDING_SCHEMA_SQL = rf"""
@@ -121,3 +121,17 @@ SELECT job_name, table_name, file_format, field, kind, count(DISTINCT file_id) A
     min(batch_date) AS first_date, max(batch_date) AS last_date
 FROM shown JOIN landed USING (file_id) WHERE kind <> 'null' GROUP BY ALL
 """
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find landed files that repeat an earlier file's body, and so would load its records again."""
+    return landing.resent_files(read_export(spark, data_dir, LANDING_FILES))
+
+
+RESENT_FILES_SQL = """
+SELECT file_id, job_name, table_name, batch_date, first_value(file_id) OVER copies AS first_file_id,
+    first_value(batch_date) OVER copies AS first_batch_date
+FROM landing_files WHERE body IS NOT NULL
+WINDOW copies AS (PARTITION BY job_name, table_name, body ORDER BY landed_at, file_id)
+QUALIFY row_number() OVER copies > 1
+"""

@@ -204,3 +204,9 @@ FROM load GROUP BY GROUPING SETS ((batch_date), (job_name), ())
 def active_tables_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many tables were loaded on each date, over its past week and up to it."""
     return load_health.active_tables(read_export(spark, data_dir, COMPLETION_LEDGER))
+
+
+# The exact rows that the estimates count: a date and a table for every success.
+SUCCESSFUL_TABLES_SQL = """
+SELECT batch_date, to_json([job_name, table_name]) FROM bronze_ingestion_control WHERE status = 'success'
+"""

@@ -20,6 +20,7 @@ from batchgate.queries.common import (
     EXPORT_CLOCK,
     LEDGER_COLUMNS_SQL,
     MERGED_CTES,
+    NOW_SQL,
     REQUIREMENT_CTE,
     SINCE_SQL,
     TODAY_SQL,
@@ -27,6 +28,7 @@ from batchgate.queries.common import (
     new_triggers,
     scratch_copy,
 )
+from batchgate.queries.gate_runs import GATEKEEPER_RUN_SQL
 from batchgate.queries.landing import LANDING_CTES
 from batchgate.schemas import (
     BATCH_KEY,
@@ -105,6 +107,13 @@ def debounced_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT
     return actions.select("run_at", *BATCH_KEY, "action", "job_id", name_list("missing"))
 
 
+DEBOUNCED_GATE_SQL = f"""
+WITH {MERGED_CTES}
+SELECT {NOW_SQL} AS run_at, *
+FROM (WITH bronze_ingestion_control AS (FROM merged) FROM ({GATEKEEPER_RUN_SQL}))
+"""
+
+
 def update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each job's stream of calls into bursts that end after two minutes of quiet."""
     ops, log = Namespace.scratch(spark), stream_export(spark, data_dir, COMPLETION_LOG)

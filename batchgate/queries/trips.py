@@ -84,3 +84,7 @@ FROM numbered GROUP BY ALL
 def zone_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile fare per pickup zone."""
     return trips.zone_fare_quantiles(read_export(spark, data_dir, TRIPS))
+
+
+# The exact fares that the quantiles summarize.
+KNOWN_FARES_SQL = "SELECT pickup_zip, fare_amount FROM taxi_trips WHERE NOT isnan(fare_amount)"

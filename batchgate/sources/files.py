@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pathlib import PurePosixPath
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchgate.clock import parse_batch_date
+from batchgate.sources.literals import literal_rows
+from batchgate.storage.folder import Folder
 
 
 def read_data_file(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -25,14 +28,11 @@ def read_data_file(spark: SparkSession, path: str, schema: str | None = None) ->
     raise ValueError(f"Neither a .json nor a .csv file: {path}")
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below a folder: ``file_id``, ``file_name``, ``body`` and ``landed_at``.
+def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
 
-    A file named ``<number>~<name>`` has that number as its id; any other has a hash of its path.
-    The body is null unless the file is UTF-8 text. Spark passes over empty files and those whose
-    names start with ``_`` or ``.``.
-    """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+
+def _as_landed(files: DataFrame) -> DataFrame:
     number = F.regexp_extract("path", "/(-?[0-9]+)~[^/]*$", 1).try_cast("bigint")
     return files.select(
         F.coalesce(number, F.xxhash64("path")).alias("file_id"),
@@ -42,14 +42,31 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file below a folder: ``file_id``, ``file_name``, ``body`` and ``landed_at``.
+
+    A file named ``<number>~<name>`` has that number as its id; any other has a hash of its path.
+    The body is null unless the file is UTF-8 text. Spark passes over empty files and those whose
+    names start with ``_`` or ``.``.
+    """
+    return _as_landed(_binary_files(spark, folder))
+
+
 def read_load_folder(
     spark: SparkSession, folder: str, *, job_name: str, table_name: str, batch_date: str
 ) -> DataFrame:
-    """The files of one load, in the shape of the landing table."""
-    return read_folder(spark, folder).withColumns(
-        {
-            "job_name": F.lit(job_name),
-            "table_name": F.lit(table_name),
-            "batch_date": F.lit(parse_batch_date(batch_date)),
-        }
-    )
+    """The files of one load, in the shape of the landing table.
+
+    A load must not pass because a file has no bytes, so empty files are put back from the listing.
+    A folder that is absent or has no files gives one nameless row, which fails the load.
+    """
+    load = {"job_name": job_name, "table_name": table_name, "batch_date": parse_batch_date(batch_date)}
+    read = _binary_files(spark, folder) if Folder(spark, folder).exists() else None
+    paths = [] if read is None else [unquote(urlparse(uri).path) for uri in read.inputFiles()]
+    if paths:
+        listed = literal_rows(spark, [{"path": path} for path in paths], "path string")
+        read = read.withColumn("path", F.regexp_replace("path", "^[^:]+:(//[^/]*)?", ""))
+        files = listed.join(read, "path", "left").withColumn("content", F.expr("coalesce(content, X'')"))
+    else:
+        files = literal_rows(spark, [{}], "path string, content binary, modificationTime timestamp")
+    return _as_landed(files).withColumns({name: F.lit(value) for name, value in load.items()})

@@ -27,11 +27,17 @@ class Folder:
             return []
         return [self / entry.getPath().getName() for entry in self._files.listStatus(self._handle)]
 
+    def qualified(self) -> str:
+        """The absolute path with its file system."""
+        return self._files.makeQualified(self._handle).toString()
+
+    def create(self) -> None:
+        self._files.mkdirs(self._handle)
+
     def new_child(self, prefix: str) -> OwnFolder:
         """Create a uniquely named folder in this one."""
-        here = self._files.makeQualified(self._handle).toString()
-        child = OwnFolder(self.spark, f"{here}/{prefix}-{uuid4().hex}")
-        self._files.mkdirs(child._handle)
+        child = OwnFolder(self.spark, f"{self.qualified()}/{prefix}-{uuid4().hex}")
+        child.create()
         return child
 
     def write_note(self, name: str, text: str = "") -> None:

@@ -42,7 +42,7 @@ class Namespace:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
         given = _identifier(*name.split("."))
-        place = f" LOCATION {_literal(location)}" if location else ""
+        place = f" LOCATION {_literal(Folder(spark, location).qualified())}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {given}{place}")
         entry = spark.catalog.getDatabase(given)
         self.catalog, self.schema, self.location = entry.catalog, entry.name, unquote(entry.locationUri)
@@ -94,10 +94,12 @@ class Namespace:
 
     def _attach(self, spec: TableSpec) -> None:
         name, location = self.qualified(spec.name), f"{self.location}/{spec.name}"
-        has_files = Folder(self.spark, location).exists()
+        folder = Folder(self.spark, location)
+        has_files = folder.exists()
         if self.spark.catalog.tableExists(name):
             self._require_layout(name, spec)
         else:
+            folder.create()
             partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet {partitioning}"

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.dates import on_dates
 from batchgate.operators.keyed import distinct_dates, without_keys
+from batchgate.operators.skew import is_small, use_all_cores
 from batchgate.schemas import TableSpec
 from batchgate.storage.folder import Folder
 
@@ -36,7 +37,7 @@ class StoredTable:
         """The rows stored now, optionally of some partitions only."""
         self._finish_interrupted_rewrite()
         self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.read.table(self.name).select(*self.spec.columns)
+        rows = self.spark.sql(f"SELECT {', '.join(self.spec.columns)} FROM {self.name}")
         return rows if dates is None else rows.where(on_dates(dates, self.spec.partition_by))
 
     def dates(self) -> set[date]:
@@ -63,8 +64,9 @@ class StoredTable:
         """Replace all stored rows of each key in ``rows``, and insert the unknown keys.
 
         Only the dates on which a stored row is replaced are rewritten; the others are appended to.
-        ``keys`` must include the partition column. ``replacing`` names the keys instead, where
-        ``rows`` is costly to compute or some keys are to end up without rows.
+        ``keys`` must include the partition column, and ``rows`` must not read this table.
+        ``replacing`` names the keys instead, where ``rows`` is costly to compute or some keys are to
+        end up without rows.
         """
         partition = self.spec.partition_by
         replaced = (rows if replacing is None else replacing).select(*keys)
@@ -136,10 +138,11 @@ class StoredTable:
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         if partition := self.spec.partition_by:
-            # Inserts go by position, with the partition column last. Rebalancing gives each date
-            # few files and still splits a large date over many tasks.
-            columns = [name for name in self.spec.columns if name != partition]
-            rows = rows.select(*columns, partition).hint("rebalance", partition)
+            # Inserts go by position, with the partition column last.
+            rows = rows.selectExpr(*[name for name in self.spec.columns if name != partition], partition)
+            # Either way each date gets few files. Rebalancing also splits a large date over many
+            # tasks, but would leave a single task to create all the files of a small write.
+            rows = use_all_cores(rows, partition) if is_small(rows) else rows.hint("rebalance", partition)
         rows.write.insertInto(self.name, overwrite=overwrite)
 
     def _checked(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
@@ -155,4 +158,5 @@ class StoredTable:
         if dates is None:
             return rows
         refusal = F.raise_error(f"{table}.{partition} is not a date being replaced")
-        return rows.withColumn(partition, F.when(on_dates(dates, partition), rows[partition]).otherwise(refusal))
+        guarded = F.when(on_dates(dates, partition), F.col(partition)).otherwise(refusal)
+        return rows.withColumn(partition, guarded)

@@ -7,8 +7,9 @@ never expire: a micro-batch reads and rewrites only the days that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from batchgate.operators.calls import OUTCOME_COUNTS, hourly_outcomes, valid_cal
 from batchgate.operators.keyed import distinct_dates
 from batchgate.schemas import TableSpec
 from batchgate.storage.namespace import Namespace
-from batchgate.storage.table import StoredTable
 from batchgate.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream
 
 HOURLY_OUTCOMES = TableSpec(
@@ -49,49 +49,60 @@ UPDATE_BURSTS = TableSpec(
 )
 
 
-def _first_deliveries(ops: Namespace, output: TableSpec, calls: DataFrame, batch_no: int) -> DataFrame:
-    """The calls that no earlier micro-batch had, each once; the same again on a replay."""
+def _first_deliveries(
+    ops: Namespace, output: TableSpec, calls: DataFrame, days: Collection[date], batch_no: int
+) -> DataFrame:
+    """Of some calls made on ``days``, those that no earlier micro-batch had; the same on a replay."""
     columns = {"call_id": "bigint", "batch_no": "bigint", "day": "date"}
     seen = ops.table(TableSpec(f"{output.name}_seen_calls", columns, partition_by="day"))
-    ids = calls.select("call_id", utc_date("completed_at").alias("day"))
-    seen.append(ids.distinct().withColumn("batch_no", F.lit(batch_no)))
-    earlier = seen.read(distinct_dates(ids, "day")).where(F.col("batch_no") < batch_no)
-    return calls.distinct().join(earlier, "call_id", "left_anti")
+    ids = calls.select("call_id", utc_date("completed_at").alias("day")).distinct()
+    seen.append(ids.withColumn("batch_no", F.lit(batch_no)))
+    earlier = seen.read(days).where(F.col("batch_no") < batch_no)
+    # The semi join lets Spark broadcast a small micro-batch instead of shuffling whole days of ids.
+    return calls.distinct().join(earlier.join(ids, "call_id", "left_semi"), "call_id", "left_anti")
 
 
-def _merge_once(
-    table: StoredTable, days: Collection[date], batch_no: int, merge: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Replace some days by ``merge`` of their rows, unless this micro-batch already did.
+def _is_applied(stored: DataFrame, batch_no: int) -> bool:
+    """A rewrite is all or nothing and stamps its rows, so one stamp proves that it happened."""
+    return not stored.where(F.col("batch_no") == batch_no).isEmpty()
 
-    The rewrite is all or nothing and stamps its rows, so one stamp proves that it happened.
-    """
+
+def _add_to_hours(ops: Namespace, calls: DataFrame, batch_no: int) -> None:
+    table, days = ops.table(HOURLY_OUTCOMES), distinct_dates(calls, utc_date("completed_at"))
     stored = table.read(days)
-    if days and stored.where(F.col("batch_no") == batch_no).isEmpty():
-        merged = merge(stored.drop("batch_no", "day"))
-        table.rewrite(merged.withColumn("batch_no", F.lit(batch_no)), days)
+    if not days or _is_applied(stored, batch_no):
+        return
+    totals = (
+        hourly_outcomes(_first_deliveries(ops, HOURLY_OUTCOMES, calls, days, batch_no))
+        .unionByName(stored.drop("batch_no", "day"))
+        .groupBy("hour_start")
+        .agg(*[F.sum(name).alias(name) for name in OUTCOME_COUNTS])
+    )
+    table.rewrite(totals.withColumns({"batch_no": F.lit(batch_no), "day": utc_date("hour_start")}), days)
+
+
+def _add_to_bursts(ops: Namespace, calls: DataFrame, batch_no: int) -> None:
+    table, call_days = ops.table(UPDATE_BURSTS), distinct_dates(calls, utc_date("completed_at"))
+    if not call_days:
+        return
+    # A call can reach only bursts that end on its own day or later, and can end one the day after.
+    days = {day for day in table.dates() if day >= call_days[0]}
+    days.update(call_days, (day + timedelta(days=1) for day in call_days))
+    stored = table.read(days)
+    if _is_applied(stored, batch_no):
+        return
+    added = change_spans(_first_deliveries(ops, UPDATE_BURSTS, calls, call_days, batch_no), ["job_name"])
+    bursts = merge_spans(added.unionByName(stored.drop("batch_no", "day")), ["job_name"])
+    ends_on = utc_date(quiet_at("last_change"))
+    table.rewrite(bursts.withColumns({"batch_no": F.lit(batch_no), "day": ends_on}), days)
 
 
 def stream_hourly_outcomes(
     ops: Namespace, log: DataFrame, *, interval_seconds: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep the counts that ``failure_rates`` reads."""
-
-    def apply(calls: DataFrame, batch_no: int) -> None:
-        added = hourly_outcomes(_first_deliveries(ops, HOURLY_OUTCOMES, calls, batch_no))
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            return (
-                stored.unionByName(added)
-                .groupBy("hour_start")
-                .agg(*[F.sum(name).alias(name) for name in OUTCOME_COUNTS])
-                .withColumn("day", utc_date("hour_start"))
-            )
-
-        days = distinct_dates(calls, utc_date("completed_at"))
-        _merge_once(ops.table(HOURLY_OUTCOMES), days, batch_no, add_to)
-
     needed = log.drop("row_count", "source_version", "run_id")
+    apply = partial(_add_to_hours, ops)
     return start_stream(needed, apply, ops.checkpoint(HOURLY_OUTCOMES.name), interval_seconds)
 
 
@@ -109,22 +120,8 @@ def stream_update_bursts(
     ops: Namespace, log: DataFrame, *, interval_seconds: Interval = DEFAULT_INTERVAL
 ) -> StreamingQuery:
     """Keep the bursts that ``update_bursts`` reads. A late call may join two stored bursts."""
-
-    def apply(calls: DataFrame, batch_no: int) -> None:
-        added = change_spans(_first_deliveries(ops, UPDATE_BURSTS, calls, batch_no), ["job_name"])
-
-        def add_to(stored: DataFrame) -> DataFrame:
-            merged = merge_spans(stored.unionByName(added), ["job_name"])
-            return merged.withColumn("day", utc_date(quiet_at("last_change")))
-
-        # A call can reach only those bursts whose quiet period ends on its own day or later.
-        table = ops.table(UPDATE_BURSTS)
-        if call_days := distinct_dates(calls, utc_date("completed_at")):
-            days = {day for day in table.dates() if day >= call_days[0]}
-            days.update(distinct_dates(calls, utc_date(quiet_at("completed_at"))))
-            _merge_once(table, days, batch_no, add_to)
-
     needed = valid_calls(log).select("call_id", "job_name", "completed_at")
+    apply = partial(_add_to_bursts, ops)
     return start_stream(needed, apply, ops.checkpoint(UPDATE_BURSTS.name), interval_seconds)
 
 

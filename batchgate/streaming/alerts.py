@@ -48,9 +48,9 @@ def _deadlines_passed(day: date, unix_micros: int) -> bool:
 
 
 def update_alerts(ops: Namespace, log: DataFrame, manifest: DataFrame, first_date: date) -> None:
-    """Take in some calls and judge again the dates that they mention or that were still open.
+    """Take in some calls and re-evaluate the dates that they mention or that were still open.
 
-    The log time is saved last, so a replay after a stop judges the same dates.
+    The log time is saved last, so a replay after a stop evaluates the same dates.
     """
     calls = valid_calls(log)
     covered = F.when(F.col("batch_date") >= first_date, F.col("batch_date"))

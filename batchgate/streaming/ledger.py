@@ -20,9 +20,10 @@ from batchgate.plans.ledgers import quarantine_calls
 from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, LOAD_KEY, TableSpec
 from batchgate.sources.exports import stream_files
 from batchgate.storage.namespace import Namespace
+from batchgate.storage.scratch import frozen
 from batchgate.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream
 
-# Each micro-batch's last call per load. The ledger itself keeps no call ids to break ties with.
+# The calls that have gone into the ledger, which itself keeps no call ids to break ties with.
 FOLDED_CALLS = TableSpec(
     "folded_calls", {"call_id": "bigint", **COMPLETION_LEDGER.columns}, partition_by="batch_date"
 )
@@ -54,10 +55,10 @@ def fold_calls(ops: Namespace, log: DataFrame) -> bool:
     if not dates:
         return False
     folded = ops.table(FOLDED_CALLS)
-    folded.append(winning_calls(calls))
-    loads = calls.select(*LOAD_KEY).distinct()
-    winners = winning_calls(folded.read(dates)).join(loads, LOAD_KEY, "left_semi")
-    ops.table(COMPLETION_LEDGER).upsert(winners, LOAD_KEY, replacing=calls)
+    rivals = folded.read(dates).join(calls.select(*LOAD_KEY).distinct(), LOAD_KEY, "left_semi")
+    with frozen(winning_calls(rivals.unionByName(calls))) as winners:
+        folded.append(winners)
+        ops.table(COMPLETION_LEDGER).upsert(winners, LOAD_KEY)
     return True
 
 

@@ -70,7 +70,11 @@ def test_chain_launches_although_a_load_failed(batchgate, stored, inputs):
 
 
 @pytest.mark.parametrize(
-    "lines", [["merge-log", "repair-ledger", "backfill"], ["catch-up --runs 2 --as-of 2024-03-01T00:00Z"]]
+    "lines",
+    [
+        ["merge-log", "repair-ledger", "compact bronze_ingestion_control", "backfill"],
+        ["catch-up --runs 2 --as-of 2024-03-01T00:00Z"],
+    ],
 )
 def test_backlog_commands_request_their_launches(batchgate, stored, inputs, lines):
     assert all(batchgate(line, inputs) == 0 for line in lines)

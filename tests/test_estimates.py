@@ -9,33 +9,13 @@ from statistics import mean, median
 
 import pytest
 
-from batchgate.queries import batch_health, forecasts, load_health, streams, trips
-from batchgate.queries.common import BATCH_CTES, SINCE_SQL, TODAY_SQL
-from batchgate.queries.gate_runs import GATEKEEPER_RUN_SQL
-from batchgate.queries.ledgers import RECORD_COMPLETIONS_SQL
-from batchgate.schemas import BATCH_KEY, COMPLETION_LEDGER, JOB_ID_MAPS, MANIFEST, TRIGGER_LEDGER
+from batchgate.queries import batch_health, forecasts, load_health, trips
+from batchgate.schemas import BATCH_KEY, COMPLETION_LEDGER, MANIFEST
 from tests.comparison import assert_matches_sql, assert_same_rows, run_sql, tuples
 from tests.rows import read_rows, values, write_export
 
 HELD_OUT_FROM = date(2024, 2, 23)
 
-DELAYS_SQL = f"""
-WITH {BATCH_CTES}
-SELECT batch_date, floor((epoch_us(min(triggered_at)) - epoch_us(last_arrival)) / 1e6) AS delay
-FROM batch JOIN silver_trigger_control USING (silver_job, batch_date) WHERE complete
-GROUP BY silver_job, batch_date, last_arrival HAVING delay >= 0
-"""
-
-COUNTS_SQL = """
-SELECT job_name, table_name, batch_date, max(row_count) FROM bronze_ingestion_control
-WHERE status = 'success' AND row_count IS NOT NULL GROUP BY ALL ORDER BY batch_date
-"""
-
-ARRIVALS_SQL = """
-SELECT job_name, batch_date, floor((epoch_us(min(completed_at)) - epoch_us(batch_date)) / 6e7)::BIGINT
-FROM bronze_ingestion_control WHERE status = 'success' GROUP BY 1, 2
-"""
-
 
 @pytest.fixture(params=["medium_export", "awkward_export"])
 def export(request) -> str:
@@ -61,20 +41,19 @@ def assert_quantiles(found: list[tuple], groups: dict[object, list]) -> None:
 
 
 def test_fare_quantiles_are_within_their_rank_error(spark, export):
-    fares = grouped(export, "SELECT pickup_zip, fare_amount FROM taxi_trips WHERE NOT isnan(fare_amount)")
+    fares = grouped(export, trips.KNOWN_FARES_SQL)
     assert_quantiles(values(trips.zone_fare_quantiles(spark, export)), fares)
 
 
 def test_delay_quantiles_are_within_their_rank_error(spark, export):
-    found, delays = values(batch_health.launch_delay_quantiles(spark, export)), grouped(export, DELAYS_SQL)
+    found = values(batch_health.launch_delay_quantiles(spark, export))
+    delays = grouped(export, batch_health.LAUNCH_DELAYS_SQL)
     assert_quantiles(found, delays)
     assert all(row[-1] == delays[row[0]][-1] for row in found)
 
 
 def test_active_tables_are_within_five_percent(spark, export):
-    sql = """SELECT batch_date, to_json([job_name, table_name]) FROM bronze_ingestion_control
-        WHERE status = 'success'"""
-    active = grouped(export, sql)
+    active = grouped(export, load_health.SUCCESSFUL_TABLES_SQL)
     found = values(load_health.active_tables_estimate(spark, export))
     assert [row[:2] for row in found] == sorted((day, len(rows)) for day, rows in active.items())
     for day, _, *estimates in found:
@@ -84,9 +63,8 @@ def test_active_tables_are_within_five_percent(spark, export):
 
 
 def test_rerun_plan_equals_a_plain_greedy_loop(spark, export):
-    sql = f"""WITH {BATCH_CTES} SELECT batch_date, unmet FROM batch
-        WHERE NOT triggered AND batch_date BETWEEN {SINCE_SQL} AND {TODAY_SQL}"""
-    needs = [{(day, name) for name in names} for day, names in tuples(run_sql(export, sql))]
+    pending = tuples(run_sql(export, batch_health.PENDING_NEEDS_SQL))
+    needs = [{(day, name) for name in names} for day, names in pending]
     expected = []
     while len(expected) < 10 and any(needs):
         needed = Counter(rerun for batch in needs for rerun in batch)
@@ -97,14 +75,6 @@ def test_rerun_plan_equals_a_plain_greedy_loop(spark, export):
     assert values(batch_health.rerun_plan(spark, export)) == expected
 
 
-def test_debounced_gate_equals_one_gate_run_on_the_merged_ledger(spark, small_export, tmp_path):
-    merged = run_sql(small_export, RECORD_COMPLETIONS_SQL).to_pylist()
-    others = [(spec, read_rows(small_export, spec)) for spec in (TRIGGER_LEDGER, MANIFEST, JOB_ID_MAPS)]
-    after_merge = write_export(tmp_path, [(COMPLETION_LEDGER, merged), *others])
-    actions = streams.debounced_gate(spark, small_export).drop("run_at")
-    assert_matches_sql(actions, after_merge, GATEKEEPER_RUN_SQL)
-
-
 def split_series(data_dir: str, sql: str) -> tuple[dict[tuple, list], list[tuple]]:
     """Each key's training values, and the held-out rows of the keys with enough of them."""
     rows = tuples(run_sql(data_dir, sql))
@@ -119,7 +89,10 @@ def split_series(data_dir: str, sql: str) -> tuple[dict[tuple, list], list[tuple
 
 @pytest.mark.parametrize(
     "query, sql, predictions",
-    [(forecasts.load_volume_forecast, COUNTS_SQL, 1), (forecasts.arrival_time_forecast, ARRIVALS_SQL, 2)],
+    [
+        (forecasts.load_volume_forecast, forecasts.DAILY_ROW_COUNTS_SQL, 1),
+        (forecasts.arrival_time_forecast, forecasts.ARRIVAL_MINUTES_SQL, 2),
+    ],
     ids=["volume", "arrival"],
 )
 def test_forecast_covers_every_key_with_enough_history(spark, export, query, sql, predictions):
@@ -129,7 +102,7 @@ def test_forecast_covers_every_key_with_enough_history(spark, export, query, sql
 
 
 def test_volume_forecast_beats_repeating_the_last_count(spark, medium_export):
-    training, _ = split_series(medium_export, COUNTS_SQL)
+    training, _ = split_series(medium_export, forecasts.DAILY_ROW_COUNTS_SQL)
     found = [row for row in values(forecasts.load_volume_forecast(spark, medium_export)) if row[3]]
     error = median(abs(forecast - actual) / actual for *_, actual, forecast in found)
     naive = median(abs(training[row[:2]][-1] - row[3]) / row[3] for row in found)
@@ -137,7 +110,7 @@ def test_volume_forecast_beats_repeating_the_last_count(spark, medium_export):
 
 
 def test_arrival_forecast_is_calibrated_and_beats_the_overall_median(spark, medium_export):
-    training, _ = split_series(medium_export, ARRIVALS_SQL)
+    training, _ = split_series(medium_export, forecasts.ARRIVAL_MINUTES_SQL)
     overall = median(minutes for past in training.values() for minutes in past)
     found = values(forecasts.arrival_time_forecast(spark, medium_export).dropna())
     assert 0.86 <= mean(actual <= upper for *_, actual, _, upper in found) <= 0.94
@@ -146,11 +119,8 @@ def test_arrival_forecast_is_calibrated_and_beats_the_overall_median(spark, medi
 
 
 def test_risk_comes_with_the_true_outcome(spark, export):
-    risks = forecasts.sla_miss_risk(spark, export)
-    sql = f"""WITH {BATCH_CTES}
-        SELECT silver_job, batch_date, NOT complete OR last_arrival > deadline AS missed FROM batch
-        WHERE deadline IS NOT NULL AND batch_date - DATE '{HELD_OUT_FROM}' BETWEEN 0 AND 6"""
-    assert_matches_sql(risks.where("risk BETWEEN 0 AND 1").select(*BATCH_KEY, "missed"), export, sql)
+    risks = forecasts.sla_miss_risk(spark, export).where("risk BETWEEN 0 AND 1")
+    assert_matches_sql(risks.select(*BATCH_KEY, "missed"), export, forecasts.MISSED_DEADLINES_SQL)
 
 
 def test_risk_ranks_misses_above_successes(spark, medium_export):

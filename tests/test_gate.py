@@ -151,7 +151,7 @@ def test_backfill_ignores_the_lookback_and_launches_once(spark, ops):
     assert launched == values(ops.table(TRIGGER_LEDGER).read(), *BATCH_KEY) == [("s", day(-400))]
 
 
-def test_catch_up_does_not_judge_early_runs_by_later_calls_when_repeated(spark, ops):
+def test_catch_up_does_not_decide_early_runs_by_later_calls_when_repeated(spark, ops):
     five_days = 5 * 86_400
     calls = [call(1, "late", seconds=five_days), call(2, "undone"), call(3, "undone", "failed", 60)]
     calls.append(call(4, "beyond", seconds=2 * five_days))

@@ -9,6 +9,7 @@ from batchgate.errors import FailedLoads
 from batchgate.plans.gatekeeper import GATE_LOG, LAUNCH_REQUESTS
 from batchgate.plans.ingest import RAW_RECORDS, ingest_and_gate, ingest_files
 from batchgate.schemas import COMPLETION_LEDGER, LANDING_FILES, MANIFEST, TRIGGER_LEDGER
+from batchgate.sources.files import read_load_folder
 from tests.rows import NOON, Stop, frame, job, landed_file, stop, values
 
 FILES = [
@@ -50,6 +51,25 @@ def test_empty_reload_removes_earlier_records_and_a_failed_one_does_not(spark, o
     assert stored_records(ops) == [(2, "{}")]
 
 
+@pytest.mark.parametrize(
+    "bodies, outcome",
+    [
+        ({"a 100%+注.csv": "id\n1\n", "empty.csv": ""}, ("success", 1)),
+        ({"a.csv": "id\n1\n", "empty.json": ""}, ("failed", None)),
+        ({}, ("failed", None)),
+        (None, ("failed", None)),
+    ],
+    ids=["empty csv", "empty json", "no files", "no folder"],
+)
+def test_load_from_a_folder_accounts_for_what_is_not_there(spark, ops, tmp_path, bodies, outcome):
+    for name, body in (bodies or {}).items():
+        (tmp_path / name).write_text(body)
+    folder = tmp_path / "absent" if bodies is None else tmp_path
+    files = read_load_folder(spark, str(folder), job_name="a", table_name="t", batch_date="2024-03-01")
+    ingest_files(ops, files)
+    assert outcomes(ops) == [("a", *outcome)]
+
+
 @pytest.mark.parametrize("spec", [COMPLETION_LEDGER, TRIGGER_LEDGER, GATE_LOG], ids=lambda spec: spec.name)
 def test_chain_stopped_before_a_write_is_completed_by_a_rerun(spark, ops, monkeypatch, spec):
     manifest = frame(spark, MANIFEST, [job("s_good", "good"), job("s_bad", "bad")])

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 import pytest
 
+from batchgate.plans.maintenance import compact_table
 from batchgate.schemas import COMPLETION_LEDGER, LOAD_KEY
 from batchgate.storage.folder import Folder
 from batchgate.storage.namespace import Namespace
@@ -103,6 +104,14 @@ def test_finished_rewrite_leaves_no_staged_copy(spark, ops, table):
     assert Folder(spark, f"{ops.location}/_staging/{COMPLETION_LEDGER.name}").children() == []
 
 
+def test_compaction_merges_the_files_of_crowded_dates_and_keeps_every_row(spark, table):
+    for name in "de":
+        table.append(ledger_rows(spark, load(name)))
+    assert compact_table(table, tolerated=2) == [day(0)]
+    assert (jobs(table), len(table.read().inputFiles())) == ("aabbcde", 2)
+    assert compact_table(table, tolerated=2) == []
+
+
 def test_table_with_another_layout_is_refused(spark, ops):
     name = ops.qualified(COMPLETION_LEDGER.name)
     spark.sql(f"CREATE TABLE {name} ({COMPLETION_LEDGER.ddl}) USING parquet")
