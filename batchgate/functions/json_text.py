@@ -55,10 +55,13 @@ def json_object(text: Column) -> Column:
 
 def json_objects(text: Column) -> Column:
     """The items of a text that is one well-formed array of objects; null for any other text."""
-    return once(
-        _parse_whole(text, "array<variant>"),
-        lambda items: F.when(F.forall(items, lambda item: json_members(item).isNotNull()), items),
-    )
+    parsed = _parse_whole(text, "array<variant>")
+    return once(parsed, lambda items: F.when(F.forall(items, _is_object), items))
+
+
+def _is_object(value: Column) -> Column:
+    """Only an object converts to a struct, and one that names no real member copies nothing."""
+    return F.try_variant_get(value, "$", "struct<_: variant>").isNotNull()
 
 
 def json_kind(value: Column) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.operators.day_sets import PERIOD
+from batchgate.operators.keyed import split_off_repeats
 from batchgate.operators.readiness import input_names, job_periods, succeeded
 from batchgate.schemas import (
     BATCH_KEY,
@@ -28,6 +30,7 @@ def _broken_rules(
     """Per key and rule, the offending rows. Copies are folded first, and all rules share a pass."""
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in spec.required))
     rules = {"duplicate_key": F.lit(True), "null_required": has_null, **row_rules}
+    _, suspects = split_off_repeats(rows, keys, flagged=reduce(or_, row_rules.values(), has_null))
     tallies = [
         F.struct(
             F.lit(rule).alias("rule"),
@@ -37,7 +40,7 @@ def _broken_rules(
         for rule, offends in rules.items()
     ]
     return (
-        rows.groupBy(*spec.columns)
+        suspects.groupBy(*spec.columns)
         .agg(F.count("*").alias("copies"))
         .groupBy(*keys)
         .agg(F.array(*tallies).alias("tallies"))

@@ -194,17 +194,14 @@ def first_ready_runs(
     run_by_run = Window.partitionBy(*hash_first(*LOAD_KEY)).orderBy("run_no")
     next_state = F.lead("run_no").over(run_by_run)
     last_in_lookback = F.datediff("batch_date", F.lit(first_run.since))
-    met = (
+    good_loads = (
         states.withColumn("last_run", F.least(next_state - 1, last_in_lookback, F.lit(runs - 1)))
         .where("good AND run_no <= last_run")
         .selectExpr(*UPSTREAM_KEY, "explode(sequence(run_no, last_run)) AS run_no")
-        .distinct()
     )
+    met = pack_dates(good_loads, ["job_name", "run_no"], met=True)
     return (
-        for_dependents(met, manifest)
-        .groupBy(*BATCH_KEY, "run_no", "required_jobs")
-        .count()
-        .where("count = required_jobs")
+        unpack_dates(met_by_all(met, manifest, "met"), "met")
         .groupBy(*BATCH_KEY)
         .agg(F.timestamp_micros(start + F.min("run_no") * MICROS_PER_DAY).alias("ready_at"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.tuning import hash_first
 from batchgate.operators.skew import lookup
+from batchgate.storage.scratch import materialize
 
 
 def distinct_dates(rows: DataFrame, column: Column | str = "batch_date") -> list[date]:
@@ -36,6 +37,24 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, taken, keys, "left_anti", spread_by=rows.columns).select(*rows.columns)
 
 
+def split_off_repeats(
+    rows: DataFrame, keys: Sequence[str], flagged: Column | bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that are surely alone in their key, and whole keys that may not be.
+
+    Keys with a ``flagged`` row go with the latter. Only hashes of keys are shuffled to find them, so
+    the costly exact work can be kept to the few; a collision merely adds a key to those few.
+    """
+    hashed = rows.withColumn("_key", F.xxhash64(*keys))
+    tallies = hashed.groupBy("_key").agg(((F.count("*") > 1) | F.bool_or(F.lit(flagged))).alias("suspect"))
+    suspects = materialize(tallies.where("suspect").select("_key"))
+    alone, repeats = (
+        lookup(hashed, suspects, ["_key"], how, spread_by=rows.columns).drop("_key")
+        for how in ("left_anti", "left_semi")
+    )
+    return alone, repeats
+
+
 def join_as_of(
     rows: DataFrame, changes: DataFrame, key: str, how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:

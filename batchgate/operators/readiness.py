@@ -53,13 +53,17 @@ def _met_dates(ledger: DataFrame) -> DataFrame:
 
 
 def met_by_all(upstreams: DataFrame, manifest: DataFrame, *sets: str) -> DataFrame:
-    """From sets of dates per bronze job, the dates that all requirements of a silver job share."""
+    """From sets of dates per bronze job, the dates that all requirements of a silver job share.
+
+    The other columns of ``upstreams``, such as ``period``, stay keys of the result.
+    """
+    keys = ["silver_job", *upstreams.drop("job_name", *sets).columns]
     return (
         for_dependents(upstreams, manifest)
-        .groupBy("silver_job", "period", "required_jobs")
+        .groupBy(*keys, "required_jobs")
         .agg(F.count("*").alias("jobs"), *[F.bit_and(name).alias(name) for name in sets])
         .where("jobs = required_jobs")
-        .select("silver_job", "period", *sets)
+        .select(*keys, *sets)
     )
 
 

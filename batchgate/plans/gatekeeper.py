@@ -38,7 +38,7 @@ LAUNCH = "launch"
 BREACH = "breach"
 UNMAPPED = "unmapped"
 
-# The gate log holds every line of a run; this many of each kind are also sent to the logger.
+# The gate log holds every line of a run; this many launch lines are also sent to the logger.
 ECHOED_LINES = 1_000
 MANIFEST_ORDER = ["bundle", "entry_no", *BATCH_KEY]
 

@@ -13,9 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.clock import parse_batch_date
-from batchgate.functions.dates import utc_date
+from batchgate.functions.dates import on_dates, utc_date
 from batchgate.operators.calls import rejected_calls, valid_calls, winning_calls
-from batchgate.operators.keyed import distinct_dates, latest
+from batchgate.operators.keyed import distinct_dates, latest, split_off_repeats
 from batchgate.schemas import (
     COMPLETION_LEDGER,
     COMPLETION_LOG,
@@ -78,8 +78,10 @@ def record_completions(ops: Namespace, log: DataFrame) -> None:
 def repair_ledger(ops: Namespace) -> None:
     """Keep one row per load, the most recent, rewriting only the dates that have repeats."""
     ledger = ops.table(COMPLETION_LEDGER)
-    if dates := distinct_dates(ledger.read().groupBy(*LOAD_KEY).count().where("count > 1")):
-        ledger.rewrite(latest(ledger.read(dates), LOAD_KEY, _REPAIR_ORDER), dates)
+    alone, repeats = split_off_repeats(ledger.read(), LOAD_KEY)
+    if dates := distinct_dates(repeats):
+        repaired = alone.unionByName(latest(repeats, LOAD_KEY, _REPAIR_ORDER))
+        ledger.rewrite(repaired.where(on_dates(dates)), dates)
 
 
 def completion_call(

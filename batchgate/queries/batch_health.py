@@ -55,7 +55,10 @@ FROM load GROUP BY job_name, batch_date HAVING bool_or(good) AND NOT bool_and(go
 
 
 def stale_silver_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the launched batches whose inputs were loaded again afterwards."""
+    """Find the launched batches whose inputs were loaded again afterwards.
+
+    A trigger is final, so these stay out of date until someone rebuilds them.
+    """
     stale = batch_health.stale_batches(*gate_inputs(spark, data_dir))
     return stale.withColumn("changed_inputs", name_list("changed_inputs"))
 

@@ -31,7 +31,11 @@ from batchgate.sources.exports import read_export, read_exports
 
 
 def gate_decisions(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Classify every job and recent date as already triggered, ready, overdue or waiting."""
+    """Classify every job and recent date as already triggered, ready, overdue or waiting.
+
+    Nothing is launched. ``missing`` names the unmet requirements of an overdue or waiting batch. A job
+    that requires nothing is left out, and one with an impossible SLA time has no deadline.
+    """
     decisions = gate.decide(*gate_inputs(spark, data_dir), clock)
     return decisions.select(*BATCH_KEY, "decision", name_list("missing"), "deadline")
 
@@ -63,7 +67,10 @@ FROM need GROUP BY ALL
 
 
 def sla_breaches(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """List the unlaunched, incomplete batches that are past their deadline."""
+    """List the unlaunched, incomplete batches that are past their deadline.
+
+    Complete but late inputs are no breach. ``batchgate check-sla`` fails if there are any rows.
+    """
     overdue = gate.breaches(*gate_inputs(spark, data_dir), clock)
     return overdue.select(*BATCH_KEY, "deadline", "overdue_seconds", name_list("missing"))
 
@@ -79,7 +86,10 @@ FROM batch WHERE {_BREACHED_SQL}
 
 
 def gate_messages(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Render each bundle's breach alert."""
+    """Render each bundle's breach alert.
+
+    Each breach reads ``<job> batch=<date> missing=['a', 'b']``; they are joined in manifest order.
+    """
     return gate.bundle_alerts(gate.breaches(*gate_inputs(spark, data_dir), clock))
 
 

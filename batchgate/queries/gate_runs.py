@@ -44,7 +44,11 @@ CATCH_UP_RUNS = 11
 
 
 def gatekeeper_run(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Run the gate of every bundle with a complete id map, and list its launches and breaches."""
+    """Run the gate of every bundle with a complete id map, and list its launches and breaches.
+
+    Each launch gets a request, a trigger and a log line. Refused bundles and breaches are only logged
+    here; ``batchgate run-gate`` is the same job on a real namespace, and fails on them at the end.
+    """
     ledger, manifest, id_maps = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST, JOB_ID_MAPS)
     ops = scratch_copy(spark, data_dir, TRIGGER_LEDGER)
     run = run_gate(ops, ledger, manifest, clock, id_maps=id_maps)
@@ -62,7 +66,11 @@ WHERE batch_date >= {SINCE_SQL} AND NOT triggered AND (complete OR deadline < {N
 
 
 def gate_backfill(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Record a launch for every complete batch that never had one; return the trigger ledger."""
+    """Record a launch for every complete batch that never had one; return the trigger ledger.
+
+    This reaches the batches that fell out of the lookback while the gate stood still. Stored triggers
+    stay as they are. The command is ``batchgate backfill``.
+    """
     ops = scratch_copy(spark, data_dir, TRIGGER_LEDGER)
     backlog.backfill(ops, *read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST), clock.as_of)
     return ops.table(TRIGGER_LEDGER).read()
@@ -80,7 +88,11 @@ FROM batch WHERE complete AND NOT triggered
 def gate_catch_up(
     spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK, runs: int = CATCH_UP_RUNS
 ) -> DataFrame:
-    """Work off the log with one gate run per day from the clock on, and list the launches."""
+    """Work off the log with one gate run per day from the clock on, and list the launches.
+
+    Each run sees the calls made up to its own clock, and its lookback moves along with it, so the
+    launches are those that the outage prevented. The command is ``batchgate catch-up``.
+    """
     ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
     backlog.catch_up(ops, *read_exports(spark, data_dir, COMPLETION_LOG, MANIFEST), clock, runs)
     return new_triggers(ops, data_dir).select(*BATCH_KEY, "triggered_at")

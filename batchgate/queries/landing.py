@@ -50,7 +50,11 @@ load AS (
 
 
 def audited_ingest(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Load the landed files and return what was recorded in an initially empty ledger."""
+    """Load the landed files and return what was recorded in an initially empty ledger.
+
+    A load succeeds, with the number of records stored, only if all its files are readable. ``batchgate
+    ingest-landed`` is the same job, and fails after recording if any load failed.
+    """
     ops = Namespace.scratch(spark)
     files = read_export(spark, data_dir, LANDING_FILES)
     ingest.ingest_files(ops, files, run_id=f"ingest@{clock.today}", as_of=clock.as_of)
@@ -64,7 +68,11 @@ SELECT *, 'ingest@{EXPORT_CLOCK.today}' AS run_id, {NOW_SQL} AS completed_at FRO
 
 
 def ingest_and_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Load the landed files, record the outcomes, run the gate and list its launches."""
+    """Load the landed files, record the outcomes, run the gate and list its launches.
+
+    ``fresh_inputs`` counts a launch's requirements that this very run loaded. Failed loads don't stop
+    the gate. The command is ``batchgate ingest-and-gate``.
+    """
     ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
     files, manifest = read_exports(spark, data_dir, LANDING_FILES, MANIFEST)
     loaded, run = ingest.ingest_and_gate(ops, files, manifest, clock)

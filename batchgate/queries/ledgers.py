@@ -22,7 +22,11 @@ from batchgate.storage.namespace import Namespace
 
 
 def create_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create and fill both ledgers, set them up once more, and describe their stored columns."""
+    """Create and fill both ledgers, set them up once more, and describe their stored columns.
+
+    Keys are only declared, so repeated rows are kept; a null in a required column fails the load. The
+    commands are ``batchgate create-ledgers`` and ``batchgate import-ledgers``.
+    """
     ops = Namespace.scratch(spark)
     for table in ledgers.create_ledgers(ops):
         table.append(read_export(spark, data_dir, table.spec))
@@ -69,7 +73,11 @@ GROUP BY 1, 2, 3
 
 
 def record_completions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the log into a copy of the completion ledger and return the stored ledger."""
+    """Upsert the log into a copy of the completion ledger and return the stored ledger.
+
+    A load's last valid call replaces its stored rows, invalid calls are quarantined, and all other rows
+    stay. The command is ``batchgate merge-log``.
+    """
     ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER)
     ledgers.record_completions(ops, read_export(spark, data_dir, COMPLETION_LOG))
     return ops.table(COMPLETION_LEDGER).read()
@@ -99,7 +107,10 @@ FROM completion_log WHERE reasons <> ''
 
 
 def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut a copy of the completion ledger to one row per load and return the stored ledger."""
+    """Cut a copy of the completion ledger to one row per load and return the stored ledger.
+
+    The most recent row is kept whole. The command is ``batchgate repair-ledger``.
+    """
     ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER)
     ledgers.repair_ledger(ops)
     return ops.table(COMPLETION_LEDGER).read()

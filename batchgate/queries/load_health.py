@@ -116,7 +116,11 @@ FROM numbered WHERE NOT good GROUP BY job_name, table_name, streak HAVING count(
 def missing_load_dates(
     spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
-    """Find the runs of calendar days on which a required bronze job reported nothing."""
+    """Find the runs of calendar days on which a required bronze job reported nothing.
+
+    The gate never evaluates a date without ledger rows, so a day on which every job was silent shows up
+    only here.
+    """
     ledger, manifest = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST)
     return load_health.silent_gaps(ledger, manifest, clock.today)
 

@@ -40,7 +40,10 @@ launchable AS (
 
 
 def job_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each bundle's id map into rows, warning of the maps that are unusable."""
+    """Parse each bundle's id map into rows, warning of the maps that are unusable.
+
+    A map is usable only if it is one JSON object whose values are all 64-bit integers, bare or quoted.
+    """
     id_maps = read_export(spark, data_dir, JOB_ID_MAPS)
     warn_of_unusable_maps(id_maps)
     return job_ids.job_ids(id_maps)
@@ -50,7 +53,11 @@ JOB_ID_MAP_SQL = f"WITH {JOB_ID_CTES} SELECT * FROM job_id"
 
 
 def unmapped_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the manifest jobs that their bundle gives no scheduler id."""
+    """Find the manifest jobs that their bundle gives no scheduler id.
+
+    The ``reason`` is ``no_map``, ``bad_map`` or ``no_id``. ``batchgate check-ids`` fails if there are
+    any rows, naming the jobs.
+    """
     return job_ids.unmapped_jobs(*read_exports(spark, data_dir, MANIFEST, JOB_ID_MAPS))
 
 
@@ -100,7 +107,10 @@ FROM requirement ANTI JOIN bronze_ingestion_control USING (job_name)
 
 
 def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the silver jobs into groups that share no bronze job."""
+    """Split the silver jobs into groups that share no bronze job.
+
+    Each group could have a gate and a ledger of its own.
+    """
     return manifest.dependency_groups(read_export(spark, data_dir, MANIFEST))
 
 

@@ -20,7 +20,11 @@ def _build_complete_dates(spark: SparkSession, data_dir: str, build: Build) -> D
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the sales table for every date whose three loads succeeded."""
+    """Build and return the sales table for every date whose three loads succeeded.
+
+    Each order line has its order and customer as they were known on that date. ``batchgate build sales
+    --batch-date ...`` builds or rebuilds chosen dates.
+    """
     build = sales_build(*read_exports(spark, data_dir, ORDER_LINES, ORDERS, CUSTOMERS))
     return _build_complete_dates(spark, data_dir, build)
 
@@ -87,7 +91,11 @@ WHERE has_order AND NOT EXISTS (
 
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and return the inventory table for every date whose two loads succeeded."""
+    """Build and return the inventory table for every date whose two loads succeeded.
+
+    Each row sums the latest counts of the bins of one article in one warehouse. ``batchgate build
+    inventory --batch-date ...`` builds or rebuilds chosen dates.
+    """
     build = inventory_build(*read_exports(spark, data_dir, STOCK, WAREHOUSES))
     return _build_complete_dates(spark, data_dir, build)
 

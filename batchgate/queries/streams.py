@@ -57,7 +57,11 @@ STREAM_LEDGER_UPSERT_SQL = f"WITH {CALL_CTES} SELECT {LEDGER_COLUMNS_SQL} FROM w
 
 
 def streaming_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Run the gate as calls arrive, and list its launches whose inputs are still complete."""
+    """Run the gate as calls arrive, and list its launches whose inputs are still complete.
+
+    A launch whose inputs failed afterwards stays recorded but is not listed, so the result does not
+    depend on how calls are batched. ``batchgate watch`` keeps the same job running.
+    """
     ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
     manifest = read_export(spark, data_dir, MANIFEST)
     log = stream_export(spark, data_dir, COMPLETION_LOG)

@@ -25,13 +25,20 @@ TABLE_SCAN_SQL = "SELECT * FROM taxi_trips"
 def trips_preview(
     spark: SparkSession, data_dir: str, catalog: str = "spark_catalog", schema: str = "default"
 ) -> DataFrame:
-    """Select a namespace and show five trips, read by their qualified name from another one."""
+    """Select a namespace and show five trips, read by their qualified name from another one.
+
+    The command is ``batchgate preview --catalog ... --schema ...``.
+    """
     name = Namespace.scratch(spark).register(TRIPS.name, export_path(data_dir, TRIPS))
     return preview_table(spark, name, catalog=catalog, schema=schema)
 
 
 def trips_copy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the first copy of the trips by itself, twice, and return what is stored."""
+    """Refresh the first copy of the trips by itself, twice, and return what is stored.
+
+    A refresh replaces the table, so the second adds nothing. The command is ``batchgate refresh-trips
+    --dataset trips``.
+    """
     target = Namespace.scratch(spark)
     for _ in range(2):
         refresh_trips(target, read_export(spark, data_dir, TRIPS), [TRIPS_COPY])
@@ -50,7 +57,10 @@ GROUPED_TOTAL_SQL = "SELECT pickup_zip, sum(fare_amount) AS total_fare FROM taxi
 
 
 def trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store two copies of the trips and the zone fares of the first; return the stored fares."""
+    """Store two copies of the trips and the zone fares of the first; return the stored fares.
+
+    Nothing is filtered or rounded. The command is ``batchgate refresh-trips``.
+    """
     target = Namespace.scratch(spark)
     refresh_trips(target, read_export(spark, data_dir, TRIPS))
     return target.saved(ZONE_FARES)

@@ -32,5 +32,5 @@ def start_stream(
     if interval_seconds is UNTIL_DRAINED:
         writer = writer.trigger(availableNow=True)
     else:
-        writer = writer.trigger(processingTime=f"{round(interval_seconds * 1000)} milliseconds")
+        writer = writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds")
     return writer.foreachBatch(apply).start()

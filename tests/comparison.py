@@ -51,7 +51,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
                 assert both_nan or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9), (key, a, b)
 
 
+def assert_same_table(actual: pyarrow.Table, expected: pyarrow.Table) -> None:
+    assert actual.column_names == expected.column_names
+    assert_same_rows(tuples(actual), tuples(expected))
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
-    expected = run_sql(data_dir, sql)
-    assert result.columns == expected.column_names
-    assert_same_rows(tuples(result.toArrow()), tuples(expected))
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))

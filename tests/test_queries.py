@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow
 import pytest
 
 from batchgate.queries.catalog import QUERIES, sql_of
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.rows import session_settings
 
 STATED_IN_SQL = [name for name in QUERIES if sql_of(name)]
@@ -36,11 +39,26 @@ WITH_TIME_ARITHMETIC = [
 ]
 
 
-@pytest.mark.parametrize("export", ["small_export", "awkward_export", "empty_export"])
+@pytest.fixture(scope="module", params=["small_export", "awkward_export", "empty_export"])
+def export(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, export) -> dict[str, Future]:
+    """The selected queries, run side by side: on small tables each mostly waits for Spark."""
+    names = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+
+    def run(name: str) -> pyarrow.Table:
+        return QUERIES[name](spark, export).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in reversed(STATED_IN_SQL) if name in names}
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_matches_its_sql(spark, request, name, export):
-    data_dir = request.getfixturevalue(export)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+def test_query_matches_its_sql(export, results, name):
+    assert_same_table(results[name].result(), run_sql(export, sql_of(name)))
 
 
 @pytest.mark.parametrize("name", WITH_HOT_KEY_PATHS)

@@ -136,7 +136,7 @@ def test_frozen_rows_outlast_a_change_of_their_source_and_are_then_removed(spark
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert scratch_folder(spark).startswith(shared_folder(spark).path)
+    assert scratch_folder(spark).startswith(shared_folder(spark).qualified() + "/")
 
 
 def test_cluster_without_a_shared_folder_is_refused():
