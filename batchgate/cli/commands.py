@@ -16,8 +16,8 @@ from batchgate.errors import raise_together
 from batchgate.functions.dates import on_dates
 from batchgate.operators.job_ids import launchable_jobs, resolve_job_ids
 from batchgate.plans import backlog, builds, gatekeeper, ingest, ledgers, maintenance, silver, trips
-from batchgate.queries.catalog import QUERIES
 from batchgate.queries.common import EXPORT_CLOCK
+from batchgate.queries.registry import QUERIES
 from batchgate.schemas import (
     COMPLETION_LEDGER,
     COMPLETION_LOG,

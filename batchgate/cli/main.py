@@ -12,7 +12,7 @@ from batchgate.clock import DEFAULT_LOOKBACK_DAYS, GateClock, parse_batch_date
 from batchgate.errors import JobFailure
 from batchgate.operators.bursts import MIN_INTERVAL_SECONDS, QUIET_SECONDS
 from batchgate.plans.trips import DATASETS
-from batchgate.queries.catalog import QUERIES
+from batchgate.queries.registry import QUERIES
 from batchgate.schemas import FAILED, SUCCESS, TRIPS
 from batchgate.session import get_session
 

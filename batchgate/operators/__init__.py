@@ -1 +1,5 @@
-"""Transformations from DataFrames to a DataFrame. They change no stored table."""
+"""Transformations from DataFrames to a DataFrame.
+
+They change no stored table. Most are lazy; some first look for hot keys or write an intermediate result
+to scratch space.
+"""

@@ -28,6 +28,7 @@ OUTLIER_FACTOR = 3
 GROWTH_SHRINKAGE = 300
 
 ARRIVAL_COVERAGE = 0.9
+WIDEST_LIMIT_SPREADS = 1_000
 
 # The miss rate assumed for an input without history, and how many dates that assumption is worth.
 PRIOR_MISS_RATE = 0.05
@@ -115,7 +116,9 @@ def arrival_forecast(ledger: DataFrame, start: date) -> DataFrame:
         .withColumn("votes", F.expr("sort_array(array_append(votes, usual))"))
         .selectExpr(f"(past - {_median('votes')}) / spread AS error")
     )
-    width = errors.agg(F.percentile_approx("error", ARRIVAL_COVERAGE)).scalar()
+    # In hundredths the errors take few values, so their exact, repeatable percentile is a small tally.
+    graded = F.expr(f"ceil(least(greatest(error, 0), {WIDEST_LIMIT_SPREADS}) * 100) / 100")
+    width = errors.agg(F.percentile(graded, ARRIVAL_COVERAGE)).scalar()
     return (
         weekdays.groupBy("job_name", "usual", "spread")
         .agg(
@@ -131,7 +134,7 @@ def arrival_forecast(ledger: DataFrame, start: date) -> DataFrame:
             "batch_date",
             "day.actual AS actual_minutes",
             f"{_median('votes')} AS expected_minutes",
-            f"{_median('votes')} + greatest(width, 0) * spread AS upper_minutes",
+            f"{_median('votes')} + width * spread AS upper_minutes",
         )
     )
 

@@ -86,7 +86,7 @@ def job_periods(ledger: DataFrame, manifest: DataFrame, dates: DataFrame | None
     """
     periods = pack_dates(ledger if dates is None else dates, [], known=True)
     calendar = periods.selectExpr("collect_list(struct(period, known))").scalar()
-    needs = requirements(manifest).select("*", F.inline(calendar))
+    needs = use_all_cores(requirements(manifest), "silver_job").select("*", F.inline(calendar))
     return (
         lookup(needs, _met_dates(ledger), ["job_name", "period"], "left", spread_by=["silver_job"])
         .fillna({"met": 0})

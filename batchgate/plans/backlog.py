@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.functions.dates import SECONDS_PER_DAY, seconds_between
+from batchgate.operators.first_ready import first_ready_runs
 from batchgate.operators.gate import not_triggered, ready_batches, trigger_rows
-from batchgate.operators.history import first_ready_runs
 from batchgate.plans.gatekeeper import Launcher
 from batchgate.plans.ledgers import create_ledgers, record_completions
 from batchgate.schemas import TRIGGER_LEDGER, TableSpec

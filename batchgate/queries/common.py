@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.clock import GateClock
@@ -24,8 +26,14 @@ def gate_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def scratch_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Namespace:
     """A new namespace that holds a stored copy of each of some exported tables."""
     namespace = Namespace.scratch(spark)
-    for spec in specs:
+
+    def copy(spec: TableSpec) -> None:
         namespace.table(spec).append(read_export(spark, data_dir, spec))
+
+    with ThreadPoolExecutor() as pool:
+        # Wrapping once per table gives each thread its own copy of the job's properties.
+        for copying in [pool.submit(inheritable_thread_target(spark)(copy), spec) for spec in specs]:
+            copying.result()
     return namespace
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.operators import bursts, history
+from batchgate.operators import bursts, first_ready, history
 from batchgate.queries.common import CALL_CTES, MERGED_CTES, REQUIREMENT_CTE, complete_in_sql
 from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, MANIFEST, TRIGGER_LEDGER
 from batchgate.sources.exports import read_export, read_exports
@@ -66,7 +66,7 @@ FROM changed c
 
 def first_ready_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the very call that first made each batch ready."""
-    return history.first_ready_calls(*read_exports(spark, data_dir, COMPLETION_LOG, MANIFEST))
+    return first_ready.first_ready_calls(*read_exports(spark, data_dir, COMPLETION_LOG, MANIFEST))
 
 
 FIRST_READY_TIMES_SQL = f"""

@@ -32,8 +32,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+def write_short_lived(rows: DataFrame, path: str) -> None:
+    """Write Parquet without dictionaries, which cost about as much as the rest of the write."""
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+    write_short_lived(rows, f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

@@ -13,6 +13,7 @@ from batchgate.operators.keyed import distinct_dates, without_keys
 from batchgate.operators.skew import is_small, use_all_cores
 from batchgate.schemas import TableSpec
 from batchgate.storage.folder import Folder
+from batchgate.storage.scratch import write_short_lived
 
 _READY = "ready"
 _PUBLISHED = "published"
@@ -93,16 +94,16 @@ class StoredTable:
         """Replace some dates, or the whole table, all or nothing. ``rows`` may read the table."""
         self._finish_interrupted_rewrite()
         rows = self._checked(rows, dates)
-        if dates is None:
-            dates = self.dates() if self.spec.partition_by else ()
+        stored_dates = self.dates() if self.spec.partition_by else set()
+        replaced = stored_dates if dates is None else stored_dates.intersection(dates)
         stage = self._staging.new_child("rewrite")
         try:
-            rows.write.parquet(f"{stage.path}/rows")
+            write_short_lived(rows, f"{stage.path}/rows")
         except Exception:
             stage.remove()
             raise
         self._settled = False
-        stage.write_note(_READY, " ".join(day.isoformat() for day in dates))
+        stage.write_note(_READY, " ".join(day.isoformat() for day in replaced))
         self._publish(stage)
         self._settled = True
         stage.remove()

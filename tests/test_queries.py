@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow
 import pytest
 
-from batchgate.queries.catalog import QUERIES, sql_of
+from batchgate.queries.registry import QUERIES, sql_of
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.rows import session_settings
 

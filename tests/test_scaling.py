@@ -14,7 +14,7 @@ from batchgate.operators.gate import decide
 from batchgate.operators.ordered import Next, Previous, Total, along
 from batchgate.operators.skew import hot_keys, lookup
 from batchgate.plans.ledgers import create_ledgers
-from batchgate.queries.catalog import QUERIES
+from batchgate.queries.registry import QUERIES
 from batchgate.schemas import COMPLETION_LEDGER, TableSpec
 from batchgate.sources.manifest import manifest_of
 from tests.rows import NOON, day, frame, load, session_settings, values
