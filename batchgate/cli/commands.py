@@ -172,6 +172,7 @@ def run_gate(run: Context) -> None:
         run.ops, completions, run.manifest, run.read_clock(), id_maps=run.id_maps
     )
     gated.raise_on_failure()
+    logger.info("The gate ran and nothing is overdue")
 
 
 def check_ids(run: Context) -> None:

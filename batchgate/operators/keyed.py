@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.tuning import hash_first
-from batchgate.operators.skew import lookup
+from batchgate.operators.skew import lookup, row_identity
 from batchgate.storage.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key does not occur in ``others``."""
     taken = others.select(*keys).distinct()
-    return lookup(rows, taken, keys, "left_anti", spread_by=rows.columns).select(*rows.columns)
+    return lookup(rows, taken, keys, "left_anti", spread_by=row_identity(rows)).select(*rows.columns)
 
 
 def split_off_repeats(
@@ -49,7 +49,7 @@ def split_off_repeats(
     tallies = hashed.groupBy("_key").agg(((F.count("*") > 1) | F.bool_or(F.lit(flagged))).alias("suspect"))
     suspects = materialize(tallies.where("suspect").select("_key"))
     alone, repeats = (
-        lookup(hashed, suspects, ["_key"], how, spread_by=rows.columns).drop("_key")
+        lookup(hashed, suspects, ["_key"], how, spread_by=row_identity(rows)).drop("_key")
         for how in ("left_anti", "left_semi")
     )
     return alone, repeats

@@ -41,6 +41,16 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key)
 
 
+def row_identity(rows: DataFrame) -> list[str]:
+    """Columns to spread rows by that may be identical copies, the same in every task attempt.
+
+    Rows straight from Parquet files differ by their position there; others only by their values.
+    """
+    hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
+    has_position = hidden.size() == 1 and "row_index" in hidden.head().dataType().simpleString()
+    return [*rows.columns, "_metadata.row_index"] if has_position else rows.columns
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the hash of each hot key to the number of pieces that it should be cut into.
 
@@ -69,7 +79,7 @@ def lookup(
 
     A small side needs no care: Spark broadcasts it. Otherwise the keys of ``rows`` are counted
     first. Each hot key's rows are salted by their ``spread_by`` columns and its ``table`` rows are
-    repeated once per salt; all other keys join as usual. The salt depends on values alone, so a
+    repeated once per salt; all other keys join as usual. The salt is never random, so a
     recomputed task sends its rows to the same place. ``how`` is ``inner`` or a kind of left join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):

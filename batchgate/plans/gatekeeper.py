@@ -31,7 +31,8 @@ from batchgate.storage.scratch import frozen
 
 logger = logging.getLogger(__name__)
 
-# Receives the batches to start: ``silver_job``, ``batch_date`` and ``trigger_run_id``.
+# Receives the batches to start: ``silver_job``, ``batch_date`` and ``trigger_run_id``. They can be
+# read only until the launcher returns, and are recorded as launched only if it does.
 Launcher = Callable[[DataFrame], object]
 
 LAUNCH = "launch"

@@ -61,15 +61,12 @@ class Namespace:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table that another job writes."""
-        self._attach(spec)
-        return self.spark.read.table(self.qualified(spec.name)).select(*spec.columns)
+        return self._open(spec).read_without_writing()
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table for writing. It is created if absent and keeps any rows that it has."""
         if spec.name not in self._tables:
-            self._attach(spec)
-            staging = Folder(self.spark, f"{self.location}/_staging/{spec.name}")
-            self._tables[spec.name] = StoredTable(self.qualified(spec.name), spec, staging)
+            self._tables[spec.name] = self._open(spec)
         return self._tables[spec.name]
 
     def save(self, table: str, rows: DataFrame) -> None:
@@ -92,7 +89,7 @@ class Namespace:
         """Where a stream keeps its progress: with the tables whose state it describes."""
         return f"{self.location}/_checkpoints/{stream}"
 
-    def _attach(self, spec: TableSpec) -> None:
+    def _open(self, spec: TableSpec) -> StoredTable:
         name, location = self.qualified(spec.name), f"{self.location}/{spec.name}"
         folder = Folder(self.spark, location)
         has_files = folder.exists()
@@ -107,6 +104,7 @@ class Namespace:
             )
         if has_files and spec.partition_by:
             self.spark.catalog.recoverPartitions(name)
+        return StoredTable(name, spec, Folder(self.spark, f"{self.location}/_staging/{spec.name}"))
 
     def _require_layout(self, name: str, spec: TableSpec) -> None:
         """Refuse a table on which replacing one date would erase the others."""

@@ -37,10 +37,20 @@ class StoredTable:
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The rows stored now, optionally of some partitions only."""
         self._finish_interrupted_rewrite()
-        self.spark.catalog.refreshTable(self.name)
-        rows = self.spark.sql(f"SELECT {', '.join(self.spec.columns)} FROM {self.name}")
+        rows = self._scan()
         return rows if dates is None else rows.where(on_dates(dates, self.spec.partition_by))
 
+    def read_without_writing(self) -> DataFrame:
+        """The rows for a job other than the writer. An unfinished rewrite is read from its stage."""
+        rows = self._scan()
+        for stage in self._unfinished_stages():
+            staged = self._staged_rows(stage)
+            if not (partition := self.spec.partition_by):
+                return staged
+            dates = self._replaced_dates(stage).union(distinct_dates(staged, partition))
+            rows = rows.where(~on_dates(dates, partition)).unionByName(staged)
+        return rows
+
     def dates(self) -> set[date]:
         """The table's partitions, according to the catalog."""
         self._finish_interrupted_rewrite()
@@ -115,18 +125,31 @@ class StoredTable:
         found = stored.join(keys.distinct(), keys.columns, "left_semi")
         return distinct_dates(found, self.spec.partition_by)
 
+    def _scan(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.sql(f"SELECT {', '.join(self.spec.columns)} FROM {self.name}")
+
+    def _unfinished_stages(self) -> list[Folder]:
+        stages = self._staging.children()
+        return [stage for stage in stages if (stage / _READY).exists() and not (stage / _PUBLISHED).exists()]
+
+    def _staged_rows(self, stage: Folder) -> DataFrame:
+        return self.spark.read.schema(self.spec.ddl).parquet(f"{stage.path}/rows")
+
+    @staticmethod
+    def _replaced_dates(stage: Folder) -> set[date]:
+        return {date.fromisoformat(text) for text in stage.read_note(_READY).split()}
+
     def _finish_interrupted_rewrite(self) -> None:
-        if self._settled:
-            return
-        for stage in self._staging.children():
-            if (stage / _READY).exists() and not (stage / _PUBLISHED).exists():
+        if not self._settled:
+            for stage in self._unfinished_stages():
                 self._publish(stage)
-        self._settled = True
+            self._settled = True
 
     def _publish(self, stage: Folder) -> None:
-        rows = self.spark.read.schema(self.spec.ddl).parquet(f"{stage.path}/rows")
+        rows = self._staged_rows(stage)
         self._insert(rows, overwrite=True)
-        if dates := {date.fromisoformat(text) for text in stage.read_note(_READY).split()}:
+        if dates := self._replaced_dates(stage):
             for emptied in dates.difference(distinct_dates(rows, self.spec.partition_by)):
                 self._overwrite_with_nothing(emptied)
         stage.write_note(_PUBLISHED)

@@ -25,8 +25,11 @@ WITH_HOT_KEY_PATHS = [
     "silver_sales",
     "silver_sales_orphans",
     "stock_cover",
+    "constraint_audit",
+    "ledger_repair",
     "record_completions",
     "audited_ingest",
+    "gatekeeper_run",
 ]
 
 WITH_TIME_ARITHMETIC = [

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from batchgate.clock import GateClock
 from batchgate.operators import components, day_sets
 from batchgate.operators.gate import decide
+from batchgate.operators.keyed import without_keys
 from batchgate.operators.ordered import Next, Previous, Total, along
 from batchgate.operators.skew import hot_keys, lookup
 from batchgate.plans.ledgers import create_ledgers
 from batchgate.queries.registry import QUERIES
-from batchgate.schemas import COMPLETION_LEDGER, TableSpec
+from batchgate.schemas import COMPLETION_LEDGER, LOAD_KEY, TableSpec
 from batchgate.sources.manifest import manifest_of
-from tests.rows import NOON, day, frame, load, session_settings, values
+from tests.rows import DAY, NOON, day, frame, load, session_settings, values
 
 ROWS = 60_000
 
@@ -65,6 +66,16 @@ def test_lookup_equals_a_join_with_hot_null_and_repeated_keys(spark, skewed, how
     assert values(lookup(rows, table, ["key"], how, spread_by=["id"])) == expected
 
 
+def test_identical_copies_in_a_stored_table_are_spread(spark, ops, skewed):
+    copies = skewed.selectExpr("string(key) job_name", "'t' table_name", "1L row_count", "'success' status")
+    ledger = ops.table(COMPLETION_LEDGER)
+    stamp = {"batch_date": DAY, "completed_at": NOON, "source_version": None, "run_id": None}
+    ledger.append(copies.withColumns({name: F.lit(value) for name, value in stamp.items()}))
+    kept = without_keys(ledger.read([DAY]), frame(spark, COMPLETION_LEDGER, [load("1")]), LOAD_KEY)
+    assert largest_task_share(kept, "row_count") < 0.25
+    assert (kept.columns, kept.count()) == (list(COMPLETION_LEDGER.columns), ROWS - 1)
+
+
 def test_running_values_of_a_hot_key_cross_tasks(skewed):
     marked = skewed.selectExpr("*", "1 AS one", "if(id = 30000, id, NULL) AS mark")
     result = along(marked, ["key"], ["id"], n=Total("one"), before=Previous("mark"), after=Next("mark"))

@@ -91,7 +91,8 @@ def test_rewrite_that_lost_a_partition_is_finished_by_the_next_process(spark, op
     monkeypatch.setattr(table, "_insert", lose_partition_and_stop)
     with pytest.raises(Stop):
         table.upsert(ledger_rows(spark, load("a")), LOAD_KEY)
-    assert spark.table(table.name).count() == 1
+    assert values(reopened(ops).read(COMPLETION_LEDGER), "job_name") == [(name,) for name in "abbc"]
+    assert spark.read.parquet(f"{ops.location}/{COMPLETION_LEDGER.name}").count() == 1
 
     recovered = reopened(ops).table(COMPLETION_LEDGER)
     assert jobs(recovered) == "abbc"
