@@ -20,3 +20,8 @@ def hash_first(*keys: str) -> list[Column | str]:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, evaluating ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
+
+
+def pinned(value: Column) -> Column:
+    """A column that is computed once per row, not copied into each later expression that uses it."""
+    return F.explode(F.array(value))

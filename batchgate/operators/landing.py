@@ -20,6 +20,7 @@ from batchgate.functions.json_text import (
     let_last_member_win,
     narrow_integers,
 )
+from batchgate.functions.tuning import pinned
 from batchgate.operators.skew import lookup, use_all_cores
 from batchgate.schemas import LOAD_KEY, TABLE_KEY
 from batchgate.storage.scratch import materialize
@@ -82,7 +83,7 @@ def csv_file_records(files: DataFrame, *keep: str) -> DataFrame:
         .select(*keep, csv_records(F.col("body")).alias("lines"))
         .withColumn("positions", csv_positions(csv_fields(F.get("lines", 0))))
         .selectExpr(*keep, "positions", "explode(slice(lines, 2, size(lines))) AS line")
-        .select(*keep, "positions", F.explode(F.array(csv_fields(F.col("line")))).alias("fields"))
+        .select(*keep, "positions", pinned(csv_fields(F.col("line"))).alias("fields"))
         .select(*keep, csv_named_fields(F.col("positions"), F.col("fields")).alias("record"))
     )
 

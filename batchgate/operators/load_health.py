@@ -11,7 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from batchgate.functions.tuning import hash_first
+from batchgate.functions.tuning import hash_first, pinned
 from batchgate.operators.day_sets import first_date, from_this_date, pack_dates, unpack_dates
 from batchgate.operators.manifest import required_upstreams
 from batchgate.operators.readiness import succeeded
@@ -119,7 +119,7 @@ def row_count_anomalies(ledger: DataFrame, factor: int = ANOMALY_FACTOR) -> Data
         daily_successes(ledger, "row_count")
         .withColumn("counts", F.collect_list("row_count").over(recent))
         .where(F.size("counts") >= BASELINE_MIN_COUNTS)
-        .withColumn("counts", F.explode(F.array(F.sort_array("counts"))))
+        .withColumn("counts", pinned(F.sort_array("counts")))
         .withColumn("median", F.expr(median))
         .withColumn("direction", F.expr(direction))
         .where("median > 0 AND direction IS NOT NULL")

@@ -1,11 +1,15 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+PySpark has no public call for a plan's size estimate, so this module alone asks the JVM's plan for it.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Below this many rows a key is not worth splitting, whatever its share.
@@ -52,7 +56,7 @@ def row_identity(rows: DataFrame) -> list[str]:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Map the hash of each hot key to the number of pieces that it should be cut into.
+    """Map the hash of each hot key to the number of pieces, a power of two, to cut it into.
 
     A key is hot if it fills more than half of an average shuffle task, so there are fewer than
     two of them per task however large the data is. Counting is pre-aggregated on the map side.
@@ -62,11 +66,23 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     tasks_filled = F.col("count") * tasks / sizes.agg(F.sum("count")).scalar()
     hot = sizes.where(F.col("count") >= MIN_HOT_ROWS).select("key_hash", tasks_filled.alias("fills"))
     return {
-        row.key_hash: math.ceil(row.fills * PIECES_PER_TASK)
+        row.key_hash: 2 ** math.ceil(math.log2(row.fills * PIECES_PER_TASK))
         for row in hot.where("fills > 0.5").collect()
     }
 
 
+def _pieces(keys: Sequence[str], hot: dict[int, int]) -> Column:
+    """The number of pieces of a row's key: one set lookup per size, however many keys are hot."""
+    by_size = defaultdict(list)
+    for key_hash, pieces in hot.items():
+        by_size[pieces].append(f"{key_hash}L")
+    cases = [
+        f"WHEN xxhash64({', '.join(keys)}) IN ({', '.join(hashes)}) THEN {pieces}"
+        for pieces, hashes in by_size.items()
+    ]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -88,9 +104,7 @@ def lookup(
     if not hot:
         return rows.join(table, list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    hot_pieces = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[key_hash]
-    pieces = F.when(key_hash.isin(*hot), hot_pieces).otherwise(1)
+    pieces = _pieces(keys, hot)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), pieces))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -9,8 +9,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.clock import GateClock
-from batchgate.operators.gate import not_triggered
-from batchgate.schemas import COMPLETION_LEDGER, MANIFEST, TRIGGER_LEDGER, TableSpec
+from batchgate.operators.keyed import without_keys
+from batchgate.schemas import BATCH_KEY, COMPLETION_LEDGER, MANIFEST, TRIGGER_LEDGER, TableSpec
 from batchgate.sources.exports import read_export, read_exports
 from batchgate.storage.namespace import Namespace
 
@@ -40,7 +40,7 @@ def scratch_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Names
 def new_triggers(ops: Namespace, data_dir: str) -> DataFrame:
     """The stored trigger rows of the batches that the exported trigger ledger lacks."""
     exported = read_export(ops.spark, data_dir, TRIGGER_LEDGER)
-    return not_triggered(ops.table(TRIGGER_LEDGER).read(), exported)
+    return without_keys(ops.table(TRIGGER_LEDGER).read(), exported, BATCH_KEY)
 
 
 NOW_SQL = f"TIMESTAMPTZ '{EXPORT_CLOCK.as_of}'"

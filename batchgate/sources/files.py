@@ -65,8 +65,9 @@ def read_load_folder(
     paths = [] if read is None else [unquote(urlparse(uri).path) for uri in read.inputFiles()]
     if paths:
         listed = literal_rows(spark, [{"path": path} for path in paths], "path string")
-        read = read.withColumn("path", F.regexp_replace("path", "^[^:]+:(//[^/]*)?", ""))
-        files = listed.join(read, "path", "left").withColumn("content", F.expr("coalesce(content, X'')"))
+        seen = read.select(F.regexp_replace("path", "^[^:]+:(//[^/]*)?", "").alias("path"))
+        empty = listed.join(seen, "path", "left_anti").withColumn("content", F.lit(b""))
+        files = read.unionByName(empty, allowMissingColumns=True)
     else:
         files = literal_rows(spark, [{}], "path string, content binary, modificationTime timestamp")
     return _as_landed(files).withColumns({name: F.lit(value) for name, value in load.items()})
