@@ -41,11 +41,14 @@ class Folder:
         return child
 
     def write_note(self, name: str, text: str = "") -> None:
-        """Write a small text file that appears whole or not at all."""
+        self.write_file(name, text.encode())
+
+    def write_file(self, name: str, content: bytes) -> None:
+        """Write a small file that appears whole or not at all."""
         draft = self._handle.suffix(f"/.{name}.draft")
         stream = self._files.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._handle.suffix(f"/{name}")):
