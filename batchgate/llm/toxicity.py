@@ -14,13 +14,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.llm.arrays import KeyIndex, distinct_within, lists_of, owners_of, run_heads, sums_of
+from batchgate.llm.arrays import (
+    KeyIndex,
+    distinct_within,
+    lists_of,
+    offsets_of,
+    owners_of,
+    run_heads,
+    sums_of,
+)
 from batchgate.llm.key_sums import count_keys
 from batchgate.llm.tasks import ids_and_texts, map_texts
 from batchgate.llm.texts import LOW_BYTES, Spans, Texts, eight_bytes
 from batchgate.storage.scratch import materialize
 
 THRESHOLD = 0.7
+# The log-odds of a sentence without evidence. A million such sentences stay below the threshold.
+BIAS = -14.0
 # Beginnings of these lengths in bytes carry what was learned about a word over to its other forms.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
@@ -30,11 +40,15 @@ _LETTERS = np.array([code > 127 or chr(code).isalnum() for code in range(256)])
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds are ``bias`` plus the ``weights`` of its hashed ``features``."""
+    """A sentence's evidence is the sum of the ``weights`` of its hashed ``features``.
+
+    Its log-odds are ``BIAS + evidence * (1 + context * density)``, where the density is the document's
+    evidence per length. The labels thus decide whether a word counts as much alone as among its like.
+    """
 
     features: np.ndarray
     weights: np.ndarray
-    bias: float
+    context: float
 
 
 def _letters(data: np.ndarray) -> np.ndarray:
@@ -76,8 +90,8 @@ def _document_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return distinct_within(features, sizes)
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features that lean most clearly to toxic documents, by the likelihood-ratio test."""
+def _telling_features(examples: DataFrame, limit: int) -> pa.Table:
+    """The features (``key``) that lean most clearly to toxic documents, with their log-likelihood ``ratio``."""
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     prior = (n_toxic + 1) / (n_toxic + n_clean + 2)
     in_toxic, in_clean = (
@@ -86,62 +100,75 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
     )
     toxic, clean = F.col("toxic"), F.coalesce("clean", F.lit(0)) + 0.5
     share = toxic / (toxic + clean)
-    evidence = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
+    ratio = toxic * F.log(share / prior) + clean * F.log((1 - share) / (1 - prior))
     counted = in_toxic.where(toxic > 1).join(in_clean, "key", "left")
-    leaning = counted.where(toxic / prior > 4 * clean / (1 - prior))
-    return leaning.orderBy(evidence.desc(), "key").limit(limit).toArrow()["key"].to_numpy()
+    leaning = counted.where(toxic / prior > 4 * clean / (1 - prior)).select("key", ratio.alias("ratio"))
+    return leaning.orderBy(F.desc("ratio"), "key").limit(limit).toArrow()
+
+
+def _extents(texts: Texts) -> np.ndarray:
+    """Lengths in typical sentences of 60 bytes, plus a few so that a tiny text does not seem dense."""
+    return np.diff(texts.offsets) / 60 + 3
 
 
 def _bags(examples: DataFrame, features: np.ndarray) -> pa.Table:
-    """Per example: its label, its number of sentences, and which features occur in which of them."""
+    """Per example: its label and extent, and which of the features occur in which of its sentences."""
     index = KeyIndex(features)
 
     def describe(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sentences, found, sentence_of = _known_features(Texts.of(batch["text"]), index)
+        texts = Texts.of(batch["text"])
+        sentences, found, sentence_of = _known_features(texts, index)
         text_of = owners_of(sentences.per_text)[sentence_of]
         sizes = np.bincount(text_of, minlength=len(batch))
-        earlier = np.cumsum(sentences.per_text) - sentences.per_text
+        within = sentence_of - offsets_of(sentences.per_text)[text_of]
         return pa.record_batch(
             {
                 "digest": batch["digest"],
                 "toxic": batch["toxic"],
-                "n_sentences": sentences.per_text,
+                "extent": _extents(texts),
                 "features": lists_of(found.astype(np.int32), sizes),
-                "sentences": lists_of((sentence_of - earlier[text_of]).astype(np.int32), sizes),
+                "sentences": lists_of(within.astype(np.int32), sizes),
             }
         )
 
-    schema = "digest long, toxic boolean, n_sentences long, features array<int>, sentences array<int>"
-    bags = map_texts(examples, describe, schema).where("n_sentences > 0").toArrow()
+    schema = "digest long, toxic boolean, extent double, features array<int>, sentences array<int>"
+    # An example without any of the features scores the same under all weights.
+    bags = map_texts(examples, describe, schema).where("size(features) > 0").toArrow()
     return bags.sort_by([("digest", "ascending"), ("toxic", "ascending")])
 
 
-def _fit_noisy_or(bags: pa.Table, n_features: int, penalty: float, steps: int) -> np.ndarray:
-    """The weights, none negative, followed by the bias: Adam on the loss plus an L1 ``penalty``."""
-    toxic, n_sentences = bags["toxic"].to_numpy(), bags["n_sentences"].to_numpy()
+def _hazards(evidence: np.ndarray, density: np.ndarray, context: float) -> np.ndarray:
+    """Minus the log of each sentence's chance of being clean. Under noisy-or these add up."""
+    return np.logaddexp(0, BIAS + evidence * (1 + context * density))
+
+
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray, steps: int) -> np.ndarray:
+    """The weights and then the context, none negative: Adam on the log loss plus L2 ``penalties``."""
+    toxic, extents = bags["toxic"].to_numpy(), bags["extent"].to_numpy()
     found, within = (bags[name].combine_chunks() for name in ("features", "sentences"))
     features = found.flatten().to_numpy()
-    marked, sentence_of = np.unique(
+    sentences, sentence_of = np.unique(
         owners_of(found.value_lengths().to_numpy()) << 32 | within.flatten().to_numpy(), return_inverse=True
     )
-    # A bag's sentences without features all score the bias, so they are one instance with a multiplicity.
-    bag_of = np.concatenate([marked >> 32, np.arange(len(bags))])
-    plain = n_sentences - np.bincount(marked >> 32, minlength=len(bags))
-    multiplicity = np.concatenate([np.ones(len(marked)), plain])
-
-    parameters = np.append(np.zeros(n_features), -8.0)
-    lower, upper = np.append(np.zeros(n_features), -16.0), np.append(np.full(n_features, np.inf), -8.0)
-    mean, variance = np.zeros((2, n_features + 1))
-    for step in range(1, steps + 1):
-        logits = parameters[-1] + np.bincount(sentence_of, parameters[features], len(bag_of))
-        hazards = np.logaddexp(0, logits)
-        totals = np.bincount(bag_of, hazards * multiplicity, len(bags))
-        by_total = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)
-        by_logit = by_total[bag_of] * multiplicity * -np.expm1(-hazards)
-        gradient = np.append(np.bincount(features, by_logit[sentence_of], n_features) + penalty, by_logit.sum())
+    bag_of = sentences >> 32
+
+    def gradient_at(weights: np.ndarray, context: float) -> np.ndarray:
+        evidence = np.bincount(sentence_of, weights[features])
+        density = (np.bincount(bag_of, evidence) / extents)[bag_of]
+        hazards = _hazards(evidence, density, context)
+        totals = np.bincount(bag_of, hazards)
+        by_logit = np.where(toxic, np.exp(-totals) / np.expm1(-totals), 1.0)[bag_of] * -np.expm1(-hazards)
+        through_density = context * np.bincount(bag_of, by_logit * evidence) / extents
+        by_evidence = by_logit * (1 + context * density) + through_density[bag_of]
+        by_weight = np.bincount(features, by_evidence[sentence_of], len(weights))
+        return np.append(by_weight, (by_logit * evidence * density).sum())
+
+    parameters, mean, variance = np.zeros((3, len(penalties)))
+    for step in range(steps):
+        gradient = gradient_at(parameters[:-1], parameters[-1]) + penalties * parameters
         mean, variance = 0.8 * mean + 0.2 * gradient, 0.9 * variance + 0.1 * gradient**2
-        rate = 0.3 * (1 - step / (steps + 1))
-        parameters = np.clip(parameters - rate * mean / (np.sqrt(variance) + 1e-9), lower, upper)
+        rate = 0.3 * (1 - step / steps)
+        parameters = np.maximum(parameters - rate * mean / (np.sqrt(variance) + 1e-9), 0)
     return parameters
 
 
@@ -151,13 +178,16 @@ def fit_toxicity(
     *,
     examples_per_class: int = 10_000,
     max_features: int = 2_000,
-    penalty: float = 0.05,
-    steps: int = 400,
+    penalty: float = 12.5,
+    context_penalty: float = 0.1,
+    steps: int = 300,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` as 0 or 1); only the texts become features.
 
     The bounded sample is the first ``examples_per_class`` labels of each class in hash order. Null
     labels are ignored and equal texts count once. Without toxic examples, nothing is found toxic.
+    A feature's ``penalty`` falls with the cube of its log-likelihood ratio, so that a rare word that
+    met toxic documents by chance does not take the blame for them.
     """
     known = labels.selectExpr("doc_id", "CAST(toxic AS BOOLEAN) AS toxic").dropna()
     toxic, clean = (
@@ -165,18 +195,21 @@ def fit_toxicity(
         for condition in ("toxic", "NOT toxic")
     )
     sample = ids_and_texts(documents).join(F.broadcast(toxic.union(clean).distinct()), "doc_id")
-    examples = materialize(sample.withColumn("digest", F.xxhash64("text")).dropDuplicates(["digest", "toxic"]))
-    features = _telling_features(examples, max_features)
-    *weights, bias = _fit_noisy_or(_bags(examples, features), len(features), penalty, steps)
-    used = np.flatnonzero(weights)
-    return ToxicityModel(features[used], np.array(weights)[used], float(bias))
+    sample = sample.withColumn("digest", F.xxhash64("text"))
+    examples = materialize(sample.dropDuplicates(["digest", "toxic"]))
+    features, ratios = (column.to_numpy() for column in _telling_features(examples, max_features).columns)
+    penalties = np.append(penalty / ratios**3, context_penalty)
+    parameters = _fit_noisy_or(_bags(examples, features), penalties, steps)
+    used = np.flatnonzero(parameters[:-1])
+    return ToxicityModel(features[used], parameters[used], float(parameters[-1]))
 
 
 def _scores(texts: Texts, model: ToxicityModel) -> tuple[np.ndarray, Spans, np.ndarray]:
     """The score of each text, the sentences, and the score of each of those."""
     sentences, found, sentence_of = _known_features(texts, KeyIndex(model.features))
-    logits = model.bias + np.bincount(sentence_of, model.weights[found], len(sentences.starts))
-    hazards = np.logaddexp(0, logits)
+    evidence = np.bincount(sentence_of, model.weights[found], len(sentences.starts))
+    density = np.repeat(sums_of(evidence, sentences.per_text) / _extents(texts), sentences.per_text)
+    hazards = _hazards(evidence, density, model.context)
     return 1 - np.exp(-sums_of(hazards, sentences.per_text)), sentences, -np.expm1(-hazards)
 
 
