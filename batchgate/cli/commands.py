@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import Namespace as Arguments
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import cached_property
@@ -14,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgate.clock import GateClock, parse_batch_date
 from batchgate.errors import raise_together
 from batchgate.functions.dates import on_dates
-from batchgate.operators.job_ids import launchable_jobs, resolve_job_ids
 from batchgate.plans import backlog, builds, gatekeeper, ingest, ledgers, maintenance, silver, trips
-from batchgate.queries.common import EXPORT_CLOCK
+from batchgate.plans.findings import FINDINGS
 from batchgate.queries.registry import QUERIES
 from batchgate.schemas import (
     COMPLETION_LEDGER,
@@ -34,8 +34,8 @@ from batchgate.schemas import (
     TableSpec,
 )
 from batchgate.sources.catalog import preview_table
-from batchgate.sources.exports import read_export, stream_files
-from batchgate.sources.files import read_load_folder
+from batchgate.sources.exports import LiveTables, read_input, stream_files
+from batchgate.sources.files import read_data_file, read_load_folder
 from batchgate.sources.manifest import id_map_of, manifest_of
 from batchgate.storage.namespace import Namespace
 from batchgate.streaming import activity, alerts, files, gate, ledger, zones
@@ -53,6 +53,12 @@ APPENDED_TABLES = {
         ingest.RAW_RECORDS,
         ledger.FOLDED_CALLS,
         files.FILE_LOG,
+        files.QUARANTINED_FILES,
+        ledgers.REJECTED_CALLS,
+        alerts.FIRST_REPORTS,
+        activity.seen_calls(activity.HOURLY_OUTCOMES),
+        activity.seen_calls(activity.UPDATE_BURSTS),
+        FINDINGS,
     )
 }
 
@@ -70,35 +76,47 @@ class Context:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """An input table: from ``--data-dir`` if given, or else by its name in the namespace."""
-        if self.args.data_dir:
-            return read_export(self.spark, self.args.data_dir, spec)
-        return self.spark.read.table(self.ops.qualified(spec.name))
+        return read_input(self.spark, LiveTables(self.ops, self.args.data_dir), spec)
 
     def read_clock(self) -> GateClock:
         return GateClock(self.args.as_of or datetime.now(UTC), self.args.lookback_days)
 
     @cached_property
     def manifest(self) -> DataFrame:
-        return self.read(MANIFEST) if self.args.silver_job_ids is None else manifest_of(self.spark)
+        is_built_in = self.args.build or self.args.silver_job_ids is not None
+        return manifest_of(self.spark) if is_built_in else self.read(MANIFEST)
 
     @cached_property
     def id_maps(self) -> DataFrame:
         text = self.args.silver_job_ids
         return self.read(JOB_ID_MAPS) if text is None else id_map_of(self.spark, text)
 
-    def launcher_with_ids(self) -> gatekeeper.Launcher:
-        """A launcher for the backlog commands, which refuse to start unless every job has an id."""
-        gatekeeper.require_job_ids(self.manifest, self.id_maps)
-        job_ids = launchable_jobs(resolve_job_ids(self.manifest, self.id_maps))
-        return gatekeeper.request_launches(self.ops, job_ids)
+    def launching(self) -> dict[str, object]:
+        """How a gate starts its batches: by requests with scheduler ids or, with ``--build``, in place."""
+        if not self.args.build:
+            return {"id_maps": self.id_maps}
+        # The inputs are opened anew for each launch, so that a running gate sees the files added since.
+        return {"launch": lambda batches: builds.build_launcher(self.ops, self.silver_builds())(batches)}
+
+    def silver_builds(self) -> list[builds.Build]:
+        return [self.silver_build("sales"), self.silver_build("inventory")]
 
     def silver_build(self, table: str) -> builds.Build:
         if table == "sales":
             return silver.sales_build(*map(self.read, (ORDER_LINES, ORDERS, CUSTOMERS)))
         return silver.inventory_build(self.read(STOCK), self.read(WAREHOUSES))
 
+    @property
+    def inbox(self) -> ledger.Inbox:
+        return ledger.Inbox(self.args.inbox) if self.args.inbox else ledger.Inbox.of(self.ops)
+
+    @property
+    def report(self) -> Callable[[DataFrame], None] | None:
+        """Where outcomes go with ``--inbox``. Without it they go straight into the ledger."""
+        return None if self.args.inbox is None else self.inbox.submit
+
     def calls(self) -> DataFrame:
-        return ledger.Inbox(self.args.inbox).stream(self.spark)
+        return self.inbox.stream(self.spark)
 
     @property
     def interval(self) -> Interval:
@@ -114,7 +132,7 @@ def import_ledgers(run: Context) -> None:
     """Fill the ledgers from an export; a ledger that has rows is left alone."""
     for table in ledgers.create_ledgers(run.ops):
         if table.read().isEmpty():
-            table.rewrite(read_export(run.spark, run.args.export_dir, table.spec))
+            table.rewrite(read_input(run.spark, run.args.export_dir, table.spec))
         else:
             logger.warning("%s already has rows and was not imported", table.name)
 
@@ -123,8 +141,8 @@ def record(run: Context) -> None:
     """Record the outcome of one load, in the ledger or, with --inbox, for a running gate."""
     fields = ("job_name", "table_name", "batch_date", "status", "row_count", "source_version", "run_id")
     call = ledgers.completion_call(run.spark, **{name: getattr(run.args, name) for name in fields})
-    if run.args.inbox:
-        ledger.Inbox(run.args.inbox).submit(call)
+    if run.report:
+        run.report(call)
     else:
         ledgers.record_completions(run.ops, call)
 
@@ -147,20 +165,20 @@ def compact(run: Context) -> None:
 
 def ingest_landed(run: Context) -> None:
     """Load the landing table's files and record each load; fail if any load failed."""
-    ingest.ingest_files(run.ops, run.read(LANDING_FILES)).raise_on_failure()
+    ingest.ingest_files(run.ops, run.read(LANDING_FILES), report=run.report).raise_on_failure()
 
 
 def ingest_folder(run: Context) -> None:
     """Load a folder of files as one load and record it; fail if it failed."""
     load = {name: getattr(run.args, name) for name in ("job_name", "table_name", "batch_date")}
     landed = read_load_folder(run.spark, run.args.folder, **load)
-    ingest.ingest_files(run.ops, landed, run_id=run.args.run_id).raise_on_failure()
+    ingest.ingest_files(run.ops, landed, run_id=run.args.run_id, report=run.report).raise_on_failure()
 
 
 def ingest_and_gate(run: Context) -> None:
     """Load the landing table's files, then run the gate; fail at the end on any finding."""
     loaded, gated = ingest.ingest_and_gate(
-        run.ops, run.read(LANDING_FILES), run.manifest, run.read_clock(), id_maps=run.id_maps
+        run.ops, run.read(LANDING_FILES), run.manifest, run.read_clock(), **run.launching()
     )
     raise_together([*loaded.failures(), *gated.failures()])
 
@@ -168,35 +186,35 @@ def ingest_and_gate(run: Context) -> None:
 def run_gate(run: Context) -> None:
     """Launch and record the ready batches; then fail on unmapped jobs or breaches."""
     completions = run.ops.read(COMPLETION_LEDGER)
-    gated = gatekeeper.run_gate(
-        run.ops, completions, run.manifest, run.read_clock(), id_maps=run.id_maps
-    )
+    gated = gatekeeper.run_gate(run.ops, completions, run.manifest, run.read_clock(), **run.launching())
     gated.raise_on_failure()
     logger.info("The gate ran and nothing is overdue")
 
 
 def check_ids(run: Context) -> None:
     """Fail, naming them, if manifest jobs have no scheduler id."""
-    gatekeeper.warn_of_unusable_maps(run.id_maps)
-    gatekeeper.require_job_ids(run.manifest, run.id_maps)
+    gatekeeper.warn_of_unusable_maps(run.ops, run.id_maps)
+    gatekeeper.require_job_ids(run.ops, run.manifest, run.id_maps)
 
 
 def check_sla(run: Context) -> None:
     """Fail if any batch is overdue, without launching anything."""
-    completions, triggers = run.ops.read(COMPLETION_LEDGER), run.ops.read(TRIGGER_LEDGER)
-    gatekeeper.require_sla(completions, triggers, run.manifest, run.read_clock())
+    gatekeeper.require_sla(run.ops, run.ops.read(COMPLETION_LEDGER), run.manifest, run.read_clock())
 
 
 def backfill(run: Context) -> None:
-    """Launch every complete batch, of any date, that was never launched."""
-    completions, as_of = run.ops.read(COMPLETION_LEDGER), run.read_clock().as_of
-    backlog.backfill(run.ops, completions, run.manifest, as_of, run.launcher_with_ids())
+    """Launch every complete batch, of any date, that was never launched; then fail on unmapped jobs."""
+    completions = run.ops.read(COMPLETION_LEDGER)
+    backlog.backfill(
+        run.ops, completions, run.manifest, run.read_clock(), **run.launching()
+    ).raise_on_failure()
 
 
 def catch_up(run: Context) -> None:
-    """Merge the completion log and gate it day by day, starting at --as-of."""
-    log, launch = run.read(COMPLETION_LOG), run.launcher_with_ids()
-    backlog.catch_up(run.ops, log, run.manifest, run.read_clock(), run.args.runs, launch)
+    """Merge the completion log and gate it day by day, starting at --as-of; then fail on unmapped jobs."""
+    log, clock = run.read(COMPLETION_LOG), run.read_clock()
+    if gated := backlog.catch_up(run.ops, log, run.manifest, clock, run.args.runs, **run.launching()):
+        gated.raise_on_failure()
 
 
 def build(run: Context) -> None:
@@ -207,8 +225,8 @@ def build(run: Context) -> None:
 
 def build_ready(run: Context) -> None:
     """Build and record the ready dates of the sales and inventory tables."""
-    both = [run.silver_build("sales"), run.silver_build("inventory")]
-    builds.run_gated_builds(run.ops, run.ops, run.ops.read(COMPLETION_LEDGER), both, run.read_clock())
+    completions = run.ops.read(COMPLETION_LEDGER)
+    builds.run_gated_builds(run.ops, run.ops, completions, run.silver_builds(), run.read_clock())
 
 
 def upsert_orders(run: Context) -> None:
@@ -234,9 +252,14 @@ def preview(run: Context) -> None:
     preview_table(run.spark, run.args.table, catalog=run.args.catalog, schema=run.args.schema).show()
 
 
+def import_file(run: Context) -> None:
+    """Store a trusted JSON or CSV file, such as a manifest or a warehouse list, as a named table."""
+    run.ops.save(run.args.table, read_data_file(run.spark, run.args.file, run.args.columns))
+
+
 def watch(run: Context) -> None:
     """Keep the ledger current from an inbox and run the gate as completions arrive."""
-    running = gate.Gate(run.ops, run.manifest, run.id_maps, read_clock=run.read_clock)
+    running = gate.Gate(run.ops, run.manifest, read_clock=run.read_clock, **run.launching())
     if run.args.debounce:
         debounce = gate.Debounce(
             quiet=timedelta(seconds=run.args.quiet_seconds),
@@ -278,11 +301,12 @@ def stream_trips(run: Context) -> None:
 
 
 def query(run: Context) -> None:
-    """Run a report, or rehearse a job, on a folder of exported tables."""
+    """Run a report, or rehearse a job, on a schema's stored ledgers or on a folder of exports."""
     function, options = QUERIES[run.args.name], {}
     if "clock" in inspect.signature(function).parameters:
-        options["clock"] = GateClock(run.args.as_of or EXPORT_CLOCK.as_of, run.args.lookback_days)
-    result = function(run.spark, run.args.data_dir, **options)
+        options["clock"] = run.read_clock()
+    tables = LiveTables(run.ops, run.args.data_dir) if run.args.schema else run.args.data_dir
+    result = function(run.spark, tables, **options)
     if run.args.output:
         result.write.parquet(run.args.output)
     else:

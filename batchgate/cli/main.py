@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from batchgate.cli import commands
 from batchgate.clock import DEFAULT_LOOKBACK_DAYS, GateClock, parse_batch_date
@@ -33,9 +34,9 @@ def instant(text: str) -> datetime:
     return GateClock(datetime.fromisoformat(text)).as_of
 
 
-def _namespace(parser: ArgumentParser) -> None:
+def _namespace(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--catalog", default="spark_catalog")
-    parser.add_argument("--schema", "--ops-schema", required=True, help="holds the job's tables")
+    parser.add_argument("--schema", "--ops-schema", required=required, help="holds the job's tables")
     parser.add_argument("--location", help="the schema's folder, if the catalog does not know it")
     parser.add_argument("--data-dir", help="read inputs from <table>.parquet here, not the schema")
 
@@ -70,7 +71,15 @@ def _pace(parser: ArgumentParser) -> None:
 
 
 def _inbox(parser: ArgumentParser) -> None:
-    parser.add_argument("--inbox", required=True, help="the folder that bronze jobs report to")
+    parser.add_argument(
+        "--inbox", nargs="?", const="", help="the folder that bronze jobs report to, by default the schema's"
+    )
+
+
+def _building(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--build", action="store_true", help="gate the built-in sales and inventory jobs and build them here"
+    )
 
 
 def _source(parser: ArgumentParser) -> None:
@@ -84,31 +93,34 @@ def build_parser() -> ArgumentParser:
     def add(command: Callable[[commands.Context], None], *options: Options) -> ArgumentParser:
         name, text = command.__name__.replace("_", "-"), command.__doc__
         subparser = subparsers.add_parser(name, help=text, description=text)
-        subparser.set_defaults(command=command)
+        subparser.set_defaults(command=command, build=False)
         for add_options in options:
             add_options(subparser)
         return subparser
 
-    gating = (_namespace, _clock, _manifest)
+    gating = (_namespace, _clock, _manifest, _building)
 
     add(commands.create_ledgers, _namespace)
     add(commands.import_ledgers, _namespace).add_argument("export_dir")
-    record = add(commands.record, _namespace, _load)
+    record = add(commands.record, _namespace, _load, _inbox)
     record.add_argument("--status", choices=(SUCCESS, FAILED), required=True)
     record.add_argument("--row-count", type=int)
     record.add_argument("--source-version", type=int)
-    record.add_argument("--inbox", help="needed whenever other jobs may report at the same time")
     add(commands.merge_log, _namespace)
     add(commands.repair_ledger, _namespace)
     add(commands.compact, _namespace).add_argument("table", choices=commands.APPENDED_TABLES)
 
-    add(commands.ingest_landed, _namespace)
-    add(commands.ingest_folder, _namespace, _load).add_argument("folder")
+    add(commands.ingest_landed, _namespace, _inbox)
+    add(commands.ingest_folder, _namespace, _load, _inbox).add_argument("folder")
     add(commands.ingest_and_gate, *gating)
+    imported = add(commands.import_file, _namespace)
+    imported.add_argument("file")
+    imported.add_argument("--table", required=True)
+    imported.add_argument("--columns", help="names and types, such as 'id bigint, name string'")
 
     add(commands.run_gate, *gating)
     add(commands.check_ids, _namespace, _manifest)
-    add(commands.check_sla, *gating)
+    add(commands.check_sla, _namespace, _clock, _manifest)
     add(commands.backfill, *gating)
     add(commands.catch_up, *gating).add_argument("--runs", type=int, required=True)
 
@@ -135,9 +147,8 @@ def build_parser() -> ArgumentParser:
     add(commands.stream_landed, _namespace, _source, _pace)
     add(commands.stream_trips, _namespace, _source, _pace)
 
-    query = add(commands.query, _clock)
+    query = add(commands.query, partial(_namespace, required=False), _clock)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
-    query.add_argument("--data-dir", required=True)
     query.add_argument("--output", help="write the whole result to this new folder as Parquet")
     return parser
 
@@ -148,6 +159,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.command is commands.watch and args.debounce and args.until_drained:
         parser.error("--debounce waits on the clock and cannot be combined with --until-drained")
+    if args.command is commands.query and not (args.schema or args.data_dir):
+        parser.error("query needs --schema, --data-dir or both")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 QUOTED_FINDINGS = 50
 
@@ -16,16 +16,16 @@ class JobFailure(RuntimeError):
     heading = "Job failed"
 
     @classmethod
-    def of(cls, findings: DataFrame, line: Column, order: Sequence[str]) -> Self | None:
-        """The failure for some findings, counting them all and quoting the first few, or None."""
-        first = findings.orderBy(*order).select(line).take(QUOTED_FINDINGS)
-        if not first:
-            return None
-        total = len(first) if len(first) < QUOTED_FINDINGS else findings.count()
-        lines = [row[0] for row in first]
-        if total > len(lines):
-            lines.append(f"and {total - len(lines)} more")
-        return cls(f"{cls.heading} ({total}): " + "; ".join(lines))
+    def of(cls, lines: DataFrame, total: int, stored_in: str) -> Self:
+        """The failure for some ordered lines, quoting the first few and telling where all are stored."""
+        quoted = [row[0] for row in lines.take(QUOTED_FINDINGS)]
+        if total > len(quoted):
+            quoted.append(f"and {total - len(quoted)} more, all in {stored_in}")
+        return cls(f"{cls.heading} ({total}): " + "; ".join(quoted))
+
+
+class WriterBusy(JobFailure):
+    """Another job went on writing a table for longer than this one would wait."""
 
 
 class SlaBreach(JobFailure):

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from batchgate.functions.tuning import once
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_NO_LENGTH_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+
+# What Spark still refuses: a larger VARIANT value, deeper nesting, or a longer member name.
+_MAX_VALUE_BYTES, _MAX_DEPTH, _MAX_NAME_LENGTH = 2**27, 990, 50_000
 
 # VARIANT's type names and the JSON kinds that they stand for.
 _KINDS = {
@@ -38,11 +42,18 @@ def _parse_whole(text: Column, data_type: str) -> Column:
     end_mark = F.concat(F.lit("["), F.xxhash64(text).cast("string"), F.lit("]"))
     wrapped = F.concat(F.lit("["), text, F.lit(","), end_mark, F.lit("]"))
     return once(
-        F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON),
+        F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON | _NO_LENGTH_LIMITS),
         lambda parsed: F.when(F.to_json(F.get(parsed, 1)) == end_mark, F.get(parsed, 0)),
     )
 
 
+def exceeds_json_limits(text: Column) -> Column:
+    """Whether a text that could not be parsed may be well-formed, only too large or too deep."""
+    deep = F.regexp_replace(text, r"[^\[\]{}]+", "").rlike(rf"[\[{{]{{{_MAX_DEPTH}}}")
+    long_name = text.rlike(rf'"[^"]{{{_MAX_NAME_LENGTH},}}+"\s*:')
+    return (F.octet_length(text) > _MAX_VALUE_BYTES) | deep | long_name
+
+
 def json_members(value: Column) -> Column:
     """An object's members as a map to VARIANT values; null for any other value."""
     return F.try_variant_get(value, "$", "map<string,variant>")

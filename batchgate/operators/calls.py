@@ -31,17 +31,28 @@ def winning_calls(calls: DataFrame) -> DataFrame:
     return latest(calls, LOAD_KEY, CALL_ORDER)
 
 
-def rejected_calls(log: DataFrame) -> DataFrame:
-    """Each unacceptable call once, whole, with all the ``reasons`` as comma-separated text."""
+def _reasons() -> Column:
     date_text = F.col("batch_date")
-    reasons = F.concat_ws(
+    return F.concat_ws(
         ",",
         F.when(date_text.isNull(), "missing_date").when(iso_date(date_text).isNull(), "bad_date"),
         F.when(F.col("job_name").isNull(), "missing_job"),
         F.when(F.col("table_name").isNull(), "missing_table"),
         F.when(F.col("status").isNull(), "missing_status"),
     )
-    return log.where(~is_valid()).distinct().withColumn("reasons", reasons)
+
+
+def rejected_calls(log: DataFrame) -> DataFrame:
+    """Each unacceptable call once, whole, with all the ``reasons`` as comma-separated text."""
+    return log.where(~is_valid()).distinct().withColumn("reasons", _reasons())
+
+
+def winning_and_rejected_calls(log: DataFrame) -> DataFrame:
+    """Both in one pass, with the date still as text. The winners are those with empty ``reasons``."""
+    judged = log.withColumn("reasons", _reasons()).withColumn(
+        "apart", F.expr("if(reasons = '', NULL, call_id)")
+    )
+    return latest(judged, [*LOAD_KEY, "apart"], CALL_ORDER).drop("apart")
 
 
 OUTCOME_COUNTS = ["calls", "succeeded", "failed", "unclear", "rejected"]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.tuning import hash_first
-from batchgate.operators.skew import lookup, row_identity
+from batchgate.operators.skew import is_small, lookup, row_identity
 from batchgate.storage.scratch import materialize
 
 
@@ -33,7 +33,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key does not occur in ``others``."""
-    taken = others.select(*keys).distinct()
+    taken = others.select(*keys)
+    if not is_small(taken):
+        taken = taken.distinct()
     return lookup(rows, taken, keys, "left_anti", spread_by=row_identity(rows)).select(*rows.columns)
 
 
@@ -56,7 +58,13 @@ def split_off_repeats(
 
 
 def join_as_of(
-    rows: DataFrame, changes: DataFrame, key: str, how: str = "inner", *, spread_by: Sequence[str]
+    rows: DataFrame,
+    changes: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Attach to each row its key's latest change among those loaded up to the row's batch date.
 
@@ -81,7 +89,7 @@ def join_as_of(
             F.lead("batch_date").over(history).alias("valid_to"),
         )
     )
-    joined = lookup(rows, versions, [key], how, spread_by=spread_by)
+    joined = lookup(rows, versions, [key], how, spread_by=spread_by, sized_by=sized_by)
     joined = joined.where("valid_to IS NULL OR batch_date < valid_to")
     in_force = F.expr("valid_from <= batch_date")
     if how == "inner":

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.csv_text import csv_fields, csv_named_fields, csv_positions, csv_records
 from batchgate.functions.json_text import (
+    exceeds_json_limits,
     json_integer,
     json_kind,
     json_members,
@@ -20,7 +21,7 @@ from batchgate.functions.json_text import (
     let_last_member_win,
     narrow_integers,
 )
-from batchgate.functions.tuning import pinned
+from batchgate.functions.tuning import once, pinned
 from batchgate.operators.skew import lookup, use_all_cores
 from batchgate.schemas import LOAD_KEY, TABLE_KEY
 from batchgate.storage.scratch import materialize
@@ -39,85 +40,79 @@ JSON_ORDER_FIELDS = {
 }
 
 
-def _with_format(files: DataFrame) -> DataFrame:
+def _with_format(files: DataFrame, spread: bool = True) -> DataFrame:
     """Add ``file_format``, which is ``json`` or ``csv`` by the suffix in any case, or null."""
     let_last_member_win(files.sparkSession)
     suffix = F.regexp_substr("file_name", F.lit(r"(?i)(?<=\.)(?:json|csv)\z"))
-    return use_all_cores(files, "file_id").withColumn("file_format", F.lower(suffix))
+    return (use_all_cores(files, "file_id") if spread else files).withColumn("file_format", F.lower(suffix))
 
 
-def check_files(files: DataFrame) -> DataFrame:
-    """Add the ``problem`` that makes a file unreadable, or null."""
-    body = F.col("body")
-    problem = (
-        F.when(F.col("file_name").isNull(), "no_files")
-        .when(F.col("file_format").isNull(), "unknown_suffix")
-        .when(body.isNull(), "no_body")
-        .when(F.col("file_format") == "csv", None)
-        .when(json_objects(body).isNull(), "bad_json")
-    )
-    return _with_format(files).withColumn("problem", problem)
-
+def _csv_objects(body: Column) -> Column:
+    """The data records of a CSV file as objects of text, each named by the file's own header."""
 
-def unreadable_files(files: DataFrame) -> DataFrame:
-    """The files that give no records, each with its ``problem``."""
-    return check_files(files).where("problem IS NOT NULL")
+    def named_by(positions: Column, lines: Column) -> Column:
+        def record(line: Column) -> Column:
+            return F.to_variant_object(
+                once(csv_fields(line), lambda fields: csv_named_fields(positions, fields))
+            )
 
+        return F.transform(F.slice(lines, 2, F.size(lines)), record)
 
-def check_loads(files: DataFrame) -> DataFrame:
-    """One row per load, with a ``problem`` if any of its files has one."""
-    return check_files(files).groupBy(*LOAD_KEY).agg(F.min("problem").alias("problem"))
+    def records(lines: Column) -> Column:
+        return once(csv_positions(csv_fields(F.get(lines, 0))), lambda positions: named_by(positions, lines))
 
+    return once(csv_records(body), records)
 
-def json_file_records(files: DataFrame, *keep: str) -> DataFrame:
-    """The objects of the readable JSON files as the VARIANT ``record``, with the columns ``keep``."""
-    json_files = _with_format(files).where("file_format = 'json'")
-    return json_files.select(*keep, F.explode(json_objects(F.col("body"))).alias("record"))
 
+def parse_files(files: DataFrame, spread: bool = True) -> DataFrame:
+    """Add a file's ``records`` as VARIANT objects and their ``record_count``, or else its ``problem``.
 
-def csv_file_records(files: DataFrame, *keep: str) -> DataFrame:
-    """The data records of the CSV files as the map ``record``, each named by its own header."""
-    return (
-        _with_format(files)
-        .where("file_format = 'csv' AND body IS NOT NULL")
-        .select(*keep, csv_records(F.col("body")).alias("lines"))
-        .withColumn("positions", csv_positions(csv_fields(F.get("lines", 0))))
-        .selectExpr(*keep, "positions", "explode(slice(lines, 2, size(lines))) AS line")
-        .select(*keep, "positions", pinned(csv_fields(F.col("line"))).alias("fields"))
-        .select(*keep, csv_named_fields(F.col("positions"), F.col("fields")).alias("record"))
+    Turn ``spread`` off where the files are already read by many tasks, as those of a folder are.
+    """
+    body, file_format = F.col("body"), F.col("file_format")
+    records = F.when(body.isNull(), None).when(file_format == "csv", _csv_objects(body))
+    problem = (
+        F.when(F.col("records").isNotNull(), None)
+        .when(F.col("file_name").isNull(), "no_files")
+        .when(file_format.isNull(), "unknown_suffix")
+        .when(body.isNull(), "no_body")
+        .when(exceeds_json_limits(body), "beyond_json_limits")
+        .otherwise("bad_json")
+    )
+    parsed = _with_format(files, spread).withColumn(
+        "records", pinned(records.when(file_format == "json", json_objects(body)))
     )
+    return parsed.withColumns({"problem": problem, "record_count": F.array_size("records")})
 
 
-def file_records(files: DataFrame) -> DataFrame:
-    """The records of all readable files as VARIANT objects, with their load and ``file_id``."""
-    keep = [*LOAD_KEY, "file_id"]
-    from_csv = csv_file_records(files, *keep).withColumn("record", F.to_variant_object("record"))
-    return json_file_records(files, *keep).unionByName(from_csv)
+def file_records(parsed: DataFrame, *keep: str) -> DataFrame:
+    """Each ``record`` of the files of ``parse_files``, with its ``file_id`` and the columns ``keep``."""
+    return parsed.select(*keep, "file_id", F.explode("records").alias("record"))
 
 
-def json_orders(files: DataFrame) -> DataFrame:
-    """Typed orders from the JSON files. A member of another type is null, never converted."""
+def json_orders(parsed: DataFrame) -> DataFrame:
+    """Typed orders from the parsed JSON files. A member of another type is null, never converted."""
     columns = [
         typed(F.try_variant_get("record", path, "variant")).alias(name)
         for name, (path, typed) in JSON_ORDER_FIELDS.items()
     ]
-    return json_file_records(files, "file_id").select("file_id", *columns)
+    return file_records(parsed.where("file_format = 'json'")).select("file_id", *columns)
 
 
-def csv_orders(files: DataFrame) -> DataFrame:
-    """Orders from the CSV files, as text. An empty field is '' and an absent one null."""
-    columns = [F.col("record")[name].alias(name) for name in CSV_ORDER_FIELDS]
-    return csv_file_records(files, "file_id").select("file_id", *columns)
+def csv_orders(parsed: DataFrame) -> DataFrame:
+    """Orders from the parsed CSV files, as text. An empty field is '' and an absent one null."""
+    columns = [F.try_variant_get("record", f"$.{name}", "string").alias(name) for name in CSV_ORDER_FIELDS]
+    return file_records(parsed.where("file_format = 'csv'")).select("file_id", *columns)
 
 
 def resent_files(files: DataFrame) -> DataFrame:
-    """The files whose body had already landed for the same table, each with the first such file.
+    """The files with records whose body had already landed for the same table, each with the first such file.
 
     Only a digest of each body is shuffled, and every copy points to one first file, not to all.
     """
     same_body = [*TABLE_KEY, "digest"]
     digests = materialize(
-        use_all_cores(files.where("body IS NOT NULL"), "file_id").select(
+        parse_files(files).where("record_count > 0").select(
             "file_id", *LOAD_KEY, "landed_at", F.unhex(F.sha2("body", 256)).alias("digest")
         )
     )

@@ -32,6 +32,25 @@ class Total:
         return local + F.coalesce(carried, F.lit(0))
 
 
+@dataclass(frozen=True)
+class Greatest:
+    """The greatest non-null value of a column up to and including the row."""
+
+    column: str
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.max(self.column).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+    def of_slice(self, position: Column) -> Column:
+        return F.max(self.column)
+
+    def carried(self, summary: str, slices: WindowSpec) -> Column:
+        return F.max(summary).over(slices.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, local: Column, carried: str) -> Column:
+        return F.greatest(local, carried)
+
+
 @dataclass(frozen=True)
 class Previous:
     """The nearest non-null value of a column before the row."""
@@ -72,7 +91,7 @@ class Next:
         return F.coalesce(local, carried)
 
 
-Measure = Total | Previous | Next
+Measure = Total | Greatest | Previous | Next
 
 
 def along(

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.dates import on_dates
 from batchgate.operators.keyed import join_as_of, latest
+from batchgate.operators.sieve import sieve
+from batchgate.operators.skew import is_small
+from batchgate.storage.scratch import materialize
 
 LINE_KEY = ["batch_date", "order_id", "line_no"]
 HAS_LINE_KEY = "order_id IS NOT NULL AND line_no IS NOT NULL"
@@ -29,9 +32,20 @@ def _daily_lines(lines: DataFrame, *columns: str) -> DataFrame:
 def _inputs_of(
     dates: Collection[date], lines: DataFrame, orders: DataFrame, customers: DataFrame
 ) -> Sequence[DataFrame]:
-    """The lines of some dates, and the orders and customers loaded up to the last of them."""
+    """The lines of some dates, and little more of the orders and customers than those lines need."""
     known = f"batch_date <= DATE '{max(dates, default=date.min)}'"
-    return lines.where(on_dates(dates)), orders.where(known), customers.where(known)
+    lines, orders, customers = lines.where(on_dates(dates)), orders.where(known), customers.where(known)
+    if not is_small(orders):
+        orders, _ = sieve(orders, lines, "order_id")
+    if not is_small(customers):
+        customers, _ = sieve(customers, orders, "customer_id")
+    return lines, orders, customers
+
+
+def _with_customers(ordered: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Finding a hot customer takes a pass over ``ordered``, which must not run its join a second time."""
+    stored = ordered if is_small(customers) else materialize(ordered)
+    return join_as_of(stored, customers, "customer_id", how, spread_by=LINE_KEY)
 
 
 def sales_lines(
@@ -42,8 +56,8 @@ def sales_lines(
     orders = orders.select(*_CHANGE, "order_id", "customer_id", "ordered_at", "channel")
     customers = customers.select(*_CHANGE, "customer_id", "segment", "home_region")
     sold = _daily_lines(lines, "sku_id", "quantity", "unit_price").drop("change_id")
-    ordered = join_as_of(sold, orders, "order_id", spread_by=LINE_KEY).drop("known_from")
-    return join_as_of(ordered, customers, "customer_id", spread_by=LINE_KEY).selectExpr(
+    ordered = join_as_of(sold, orders, "order_id", spread_by=LINE_KEY, sized_by=lines).drop("known_from")
+    return _with_customers(ordered, customers).selectExpr(
         *LINE_KEY,
         "sku_id",
         "quantity",
@@ -63,7 +77,8 @@ def daily_totals(
     """``sales_lines`` totalled by date and customer region.
 
     Lines are summed per order before the joins. On one date an order has one customer and a
-    customer one region, so the distinct counts are plain counts on the way up.
+    customer one region, so the distinct counts are plain counts on the way up, and no key of a
+    join has more rows than there are dates.
     """
     lines, orders, customers = _inputs_of(dates, lines, orders, customers)
     orders = orders.select(*_CHANGE, "order_id", "customer_id")
@@ -75,7 +90,7 @@ def daily_totals(
         .agg(F.count("*").alias("line_count"), F.expr(f"sum({_AMOUNT}) AS revenue"))
     )
     buyers = (
-        join_as_of(baskets, orders, "order_id", spread_by=order_key)
+        join_as_of(baskets, orders, "order_id", spread_by=[])
         .groupBy("batch_date", "customer_id")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -84,7 +99,7 @@ def daily_totals(
         )
     )
     return (
-        join_as_of(buyers, customers, "customer_id", spread_by=["batch_date"])
+        join_as_of(buyers, customers, "customer_id", spread_by=[])
         .groupBy("batch_date", "home_region")
         .agg(
             F.sum("line_count").alias("line_count"),
@@ -99,10 +114,10 @@ def orphan_lines(lines: DataFrame, orders: DataFrame, customers: DataFrame) -> D
     """The lines that ``sales_lines`` leaves out, why, and when the lacking record ``arrives_on``."""
     orders = orders.select(*_CHANGE, "order_id", "customer_id")
     customers = customers.select(*_CHANGE, "customer_id")
-    ordered = join_as_of(_daily_lines(lines), orders, "order_id", "left", spread_by=LINE_KEY)
+    ordered = join_as_of(_daily_lines(lines), orders, "order_id", "left", spread_by=LINE_KEY, sized_by=lines)
     ordered = ordered.withColumnRenamed("known_from", "order_from")
     unmatched = (
-        join_as_of(ordered, customers, "customer_id", "left", spread_by=LINE_KEY)
+        _with_customers(ordered, customers, "left")
         .where("known_from IS NULL OR known_from > batch_date")
         .selectExpr(
             "change_id",

@@ -6,6 +6,7 @@ PySpark has no public call for a plan's size estimate, so this module alone asks
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -33,7 +34,12 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+def _is_expanded(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from an ``explode``, which the size estimate does not allow for."""
+    return "Generate " in rows._jdf.queryExecution().optimizedPlan().treeString()
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that is read by few tasks, ahead of work that multiplies its rows.
 
     An input large enough to give every core a file split is left where it is.
@@ -42,17 +48,19 @@ def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if estimated_bytes(rows) >= cores * spark._jconf.filesMaxPartitionBytes():
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores, *keys)
 
 
 def row_identity(rows: DataFrame) -> list[str]:
     """Columns to spread rows by that may be identical copies, the same in every task attempt.
 
     Rows straight from Parquet files differ by their position there; others only by their values.
+    Maps and VARIANT values cannot be hashed and are left out.
     """
     hidden = rows._jdf.queryExecution().analyzed().metadataOutput()
     has_position = hidden.size() == 1 and "row_index" in hidden.head().dataType().simpleString()
-    return [*rows.columns, "_metadata.row_index"] if has_position else rows.columns
+    hashable = [name for name, data_type in rows.dtypes if not re.search(r"\b(variant|map<)", data_type)]
+    return [*hashable, "_metadata.row_index"] if has_position else hashable
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -90,6 +98,7 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
@@ -97,10 +106,12 @@ def lookup(
     first. Each hot key's rows are salted by their ``spread_by`` columns and its ``table`` rows are
     repeated once per salt; all other keys join as usual. The salt is never random, so a
     recomputed task sends its rows to the same place. ``how`` is ``inner`` or a kind of left join.
+    ``sized_by`` can name a cheaper source of ``rows`` to count. No ``spread_by`` says that no key is hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = {} if is_small(table) or is_small(rows) else hot_keys(rows, keys)
+    needs_care = spread_by and not is_small(table) and (_is_expanded(rows) or not is_small(rows))
+    hot = hot_keys(rows if sized_by is None else sized_by, keys) if needs_care else {}
     if not hot:
         return rows.join(table, list(keys), how)
 

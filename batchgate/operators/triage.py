@@ -51,7 +51,8 @@ def blocking_upstreams(
 def near_misses(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
     """Unmet requirements that a report would meet but for case or spaces in its name or status.
 
-    Such a load needs its report corrected, not a rerun. One example of the report is given.
+    Such a load needs no rerun. One example of the report is given, and ``to_correct`` says whether the
+    ``report``, the ``manifest`` or ``both`` are misspelled; a name in plain lower case is taken as right.
     """
     spelling = F.lower(F.trim("job_name")).alias("spelling")
     reports = (
@@ -62,6 +63,7 @@ def near_misses(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
         .select("spelling", "batch_date", "report")
     )
     required = required_upstreams(manifest).select("*", spelling)
+    manifest_is_wrong = "report.job_name = spelling AND job_name <> spelling"
     return (
         lookup(required, reports, ["spelling"], spread_by=["job_name"])
         .where(f"report.job_name <> job_name OR report.status <> '{SUCCESS}'")
@@ -71,6 +73,8 @@ def near_misses(ledger: DataFrame, manifest: DataFrame) -> DataFrame:
             "report.job_name AS reported_name",
             "report.status AS reported_status",
             "dependents",
+            f"CASE WHEN NOT ({manifest_is_wrong}) THEN 'report'"
+            f" WHEN report.status = '{SUCCESS}' THEN 'manifest' ELSE 'both' END AS to_correct",
         )
     )
 

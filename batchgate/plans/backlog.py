@@ -1,8 +1,11 @@
-"""Launching the batches that the regular gate runs missed."""
+"""Launching the batches that the regular gate runs missed.
+
+Both jobs treat ``id_maps`` and ``launch`` as ``run_gate`` does: a refused bundle holds up no other.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,38 +13,40 @@ from pyspark.sql import functions as F
 from batchgate.clock import GateClock
 from batchgate.functions.dates import SECONDS_PER_DAY, seconds_between
 from batchgate.operators.first_ready import first_ready_runs
-from batchgate.operators.gate import not_triggered, ready_batches, trigger_rows
-from batchgate.plans.gatekeeper import Launcher
+from batchgate.operators.gate import not_triggered, ready_batches
+from batchgate.plans.gatekeeper import LAUNCH, MANIFEST_ORDER, GateRun, Launcher, carry_out
 from batchgate.plans.ledgers import create_ledgers, record_completions
-from batchgate.schemas import TRIGGER_LEDGER, TableSpec
+from batchgate.schemas import BATCH_KEY, TRIGGER_LEDGER, TableSpec
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.namespace import Namespace
-from batchgate.storage.scratch import frozen
-from batchgate.storage.table import StoredTable
 
 CATCH_UP_PROGRESS = TableSpec("catch_up_progress", {"done_through": "timestamp"})
 
 
-def _launch_and_record(triggers: StoredTable, rows: DataFrame, launch: Launcher | None) -> None:
-    if launch is None:
-        triggers.append(rows)
-        return
-    with frozen(rows) as fixed:
-        launch(fixed)
-        triggers.append(fixed)
+def _launches(ready: DataFrame, manifest: DataFrame) -> DataFrame:
+    placed = ready.select(*BATCH_KEY, "ready_at").join(manifest, "silver_job")
+    return placed.selectExpr(
+        *MANIFEST_ORDER,
+        "CAST(array() AS array<string>) AS missing",
+        f"'{LAUNCH}' AS action",
+        "ready_at AS run_at",
+    )
 
 
 def backfill(
     ops: Namespace,
     ledger: DataFrame,
     manifest: DataFrame,
-    as_of: datetime,
+    clock: GateClock,
+    *,
+    id_maps: DataFrame | None = None,
     launch: Launcher | None = None,
-) -> None:
-    """Append a trigger for every complete batch, of any date, that was never launched."""
+) -> GateRun:
+    """Launch and record every complete batch, of any date, that was never launched."""
     triggers = ops.table(TRIGGER_LEDGER)
-    ready = ready_batches(ledger, triggers.read(), manifest)
-    _launch_and_record(triggers, trigger_rows(ready, as_of), launch)
+    with triggers.exclusive():
+        ready = ready_batches(ledger, triggers.read(), manifest).withColumn("ready_at", F.lit(clock.as_of))
+        return carry_out(ops, _launches(ready, manifest), manifest, clock, id_maps, launch)
 
 
 def catch_up(
@@ -50,26 +55,29 @@ def catch_up(
     manifest: DataFrame,
     first_run: GateClock,
     runs: int,
+    *,
+    id_maps: DataFrame | None = None,
     launch: Launcher | None = None,
-) -> None:
+) -> GateRun | None:
     """Leave both ledgers as if calls had been merged and the gate run once a day, ``runs`` times.
 
     The ledgers are written once, not once per day. Progress is noted before the calls are merged:
     a rerun must not decide the early runs again from a ledger that already holds the later calls.
+    The result is None if no run was left; a bundle that was refused therefore needs a ``backfill``.
     """
     if runs < 1:
         raise ValueError(f"A catch-up needs at least one run, not {runs}")
     completions, triggers = create_ledgers(ops)
-    progress = ops.table(CATCH_UP_PROGRESS)
-    last_clock = first_run.later(timedelta(days=runs - 1)).as_of
-
-    elapsed = seconds_between(F.lit(first_run.as_of), F.max("done_through"))
-    seconds_done = progress.read().agg(elapsed).collect()[0][0]
-    runs_done = 0 if seconds_done is None else max(seconds_done // SECONDS_PER_DAY + 1, 0)
-    if runs_done < runs:
-        next_run = first_run.later(timedelta(days=runs_done))
-        ready = first_ready_runs(completions.read(), log, manifest, next_run, runs - runs_done)
-        rows = trigger_rows(not_triggered(ready, triggers.read()), F.col("ready_at"))
-        _launch_and_record(triggers, rows, launch)
-        progress.append(literal_rows(ops.spark, [{"done_through": last_clock}], progress.spec.ddl))
-    record_completions(ops, log.where(F.col("completed_at") <= last_clock))
+    progress, last_run, result = ops.table(CATCH_UP_PROGRESS), first_run.later(timedelta(days=runs - 1)), None
+    with triggers.exclusive():
+        elapsed = seconds_between(F.lit(first_run.as_of), F.max("done_through"))
+        seconds_done = progress.read().agg(elapsed).collect()[0][0]
+        runs_done = 0 if seconds_done is None else max(seconds_done // SECONDS_PER_DAY + 1, 0)
+        if runs_done < runs:
+            next_run = first_run.later(timedelta(days=runs_done))
+            ready = first_ready_runs(completions.read(), log, manifest, next_run, runs - runs_done)
+            launches = _launches(not_triggered(ready, triggers.read()), manifest)
+            result = carry_out(ops, launches, manifest, last_run, id_maps, launch)
+            progress.append(literal_rows(ops.spark, [{"done_through": last_run.as_of}], progress.spec.ddl))
+    record_completions(ops, log.where(F.col("completed_at") <= last_run.as_of))
+    return result

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,21 @@ from batchgate.operators.gate import ready_batches, trigger_rows
 from batchgate.operators.keyed import distinct_dates
 from batchgate.operators.readiness import succeeded
 from batchgate.plans.gatekeeper import Launcher
-from batchgate.schemas import TRIGGER_LEDGER, TableSpec
+from batchgate.schemas import BATCH_KEY, TRIGGER_LEDGER, TableSpec
 from batchgate.sources.literals import literal_rows
 from batchgate.sources.manifest import ManifestEntry, manifest_of
 from batchgate.storage.namespace import Namespace
 
 logger = logging.getLogger(__name__)
 
+BUILD_RUNS = TableSpec(
+    "build_runs", {
+        "silver_job": "string",
+        "batch_date": "date",
+        "build_run_id": "string",
+    }, partition_by="batch_date"
+)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -92,34 +101,48 @@ def run_gated_builds(
     so a stop at any point is made good by the next run. A failed build holds up no other; the
     errors are raised together at the end.
     """
-    ready = ready_dates(ops, ledger, builds, clock)
-    errors = []
-    for build in builds:
-        name = build.job.silver_job
-        if not ready[name]:
-            continue
-        try:
-            build.write(target, ready[name])
-        except Exception as error:
-            error.add_note(f"while building {name}")
-            errors.append(error)
-            continue
-        built = [{"silver_job": name, "batch_date": day} for day in ready[name]]
-        batches = literal_rows(ops.spark, built, "silver_job string, batch_date date")
-        ops.table(TRIGGER_LEDGER).append(trigger_rows(batches, clock.as_of))
+    with ops.table(TRIGGER_LEDGER).exclusive():
+        ready = ready_dates(ops, ledger, builds, clock)
+        errors = []
+        for build in builds:
+            name = build.job.silver_job
+            if not ready[name]:
+                continue
+            try:
+                build.write(target, ready[name])
+            except Exception as error:
+                error.add_note(f"while building {name}")
+                errors.append(error)
+                continue
+            built = [{"silver_job": name, "batch_date": day} for day in ready[name]]
+            batches = literal_rows(ops.spark, built, "silver_job string, batch_date date")
+            ops.table(TRIGGER_LEDGER).append(trigger_rows(batches, clock.as_of))
     if errors:
         raise ExceptionGroup("Some builds failed", errors)
     return ready
 
 
 def build_launcher(target: Namespace, builds: Sequence[Build]) -> Launcher:
-    """A launcher that runs builds in this application instead of asking a scheduler to."""
+    """A launcher that runs builds in this application instead of asking a scheduler to.
+
+    Each built batch gets a new run id, which is kept in ``build_runs`` and handed back to the gate.
+    """
 
-    def run_builds(launches: DataFrame) -> None:
+    def run_builds(launches: DataFrame) -> DataFrame:
         dates = _dates_by_job(launches, builds)
         if stray := launches.where(~F.col("silver_job").isin(*dates)).first():
             raise KeyError(f"There is no build for {stray.silver_job}")
         for build in builds:
             build.write(target, dates[build.job.silver_job])
+        built = [
+            {
+                "silver_job": name,
+                "batch_date": day,
+                "build_run_id": uuid4().hex,
+            } for name in dates for day in dates[name]
+        ]
+        runs = literal_rows(target.spark, built, BUILD_RUNS.ddl)
+        target.table(BUILD_RUNS).upsert(runs, BATCH_KEY)
+        return runs.withColumnRenamed("build_run_id", "trigger_run_id")
 
     return run_builds

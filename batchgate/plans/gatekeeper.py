@@ -1,7 +1,7 @@
-"""Running the gate: decide, launch, record, and only then report.
+"""Running the gate: decide, launch, log, record, and only then report.
 
-Launching comes before recording. A stop between the two therefore repeats a launch, under the same
-run id, and never loses one. Only one gate may run on a namespace at a time.
+The trigger is written last. A stop before it therefore repeats a launch and never loses one, and the
+repeat replaces the launch's line in the log. A run holds the trigger ledger, so runs never overlap.
 """
 
 from __future__ import annotations
@@ -10,9 +10,10 @@ import logging
 from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
@@ -25,15 +26,17 @@ from batchgate.operators.job_ids import (
     unmapped_jobs,
     unusable_id_maps,
 )
+from batchgate.plans.findings import report_findings
 from batchgate.schemas import BATCH_KEY, TRIGGER_LEDGER, TableSpec
 from batchgate.storage.namespace import Namespace
-from batchgate.storage.scratch import frozen
+from batchgate.storage.scratch import frozen, frozen_and_measured
 
 logger = logging.getLogger(__name__)
 
-# Receives the batches to start: ``silver_job``, ``batch_date`` and ``trigger_run_id``. They can be
-# read only until the launcher returns, and are recorded as launched only if it does.
-Launcher = Callable[[DataFrame], object]
+# Receives the batches to start: ``silver_job``, ``batch_date``, ``job_id`` and ``trigger_run_id``. They
+# can be read only until the launcher returns, and are recorded as launched only if it does. It may return
+# a DataFrame of batches with the ``trigger_run_id`` of the runs it started, to be recorded instead.
+Launcher = Callable[[DataFrame], DataFrame | None]
 
 LAUNCH = "launch"
 BREACH = "breach"
@@ -55,12 +58,13 @@ LAUNCH_REQUESTS = TableSpec(
     partition_by="batch_date",
 )
 
+# A launch is filed under its batch date, where a repeat finds it; other lines under the date of the run.
 GATE_LOG = TableSpec(
     "gate_log",
     {
         "gate_run_id": "string",
         "run_at": "timestamp",
-        "run_date": "date",
+        "filed_on": "date",
         "action": "string",
         "bundle": "string",
         "entry_no": "int",
@@ -70,45 +74,53 @@ GATE_LOG = TableSpec(
         "missing": "array<string>",
         "message": "string",
     },
-    partition_by="run_date",
+    partition_by="filed_on",
 )
 
 
 @dataclass(frozen=True)
 class GateRun:
-    """A finished run, as its rows in the gate log: one per launch, breach and unmapped job."""
+    """A finished run: its rows in the gate log, how many there are of each action, and where they lie."""
 
     log: DataFrame
+    totals: dict[str, int]
+    stored_in: str
 
     def actions(self, *kinds: str) -> DataFrame:
         return self.log.where(F.col("action").isin(*kinds))
 
     def failures(self) -> list[JobFailure]:
         """What someone should look at: refused bundles first, then breaches."""
-        found = (
-            kind.of(self.actions(action), F.col("message"), MANIFEST_ORDER)
+        return [
+            kind.of(self._lines(action), self.totals[action], self.stored_in)
             for action, kind in ((UNMAPPED, UnmappedJobs), (BREACH, SlaBreach))
-        )
-        return [failure for failure in found if failure]
+            if self.totals[action]
+        ]
 
     def raise_on_failure(self) -> None:
         raise_together(self.failures())
 
     def log_failures(self) -> None:
         """Report failures without raising, as a gate that keeps running must."""
-        for failure in self.failures():
-            logger.error("%s", failure)
+        if logger.isEnabledFor(logging.ERROR):
+            for failure in self.failures():
+                logger.error("%s", failure)
 
+    def log_launches(self) -> None:
+        if self.totals[LAUNCH] and logger.isEnabledFor(logging.INFO):
+            for line in self._lines(LAUNCH).take(ECHOED_LINES):
+                logger.info("%s", line.message)
+            if self.totals[LAUNCH] > ECHOED_LINES:
+                logger.info("The lines of all %d launches are in %s", self.totals[LAUNCH], self.stored_in)
 
-def request_launches(ops: Namespace, job_ids: DataFrame | None = None) -> Launcher:
-    """A launcher that writes each batch, once, to the table from which a scheduler starts jobs.
+    def _lines(self, action: str) -> DataFrame:
+        return self.actions(action).orderBy(*MANIFEST_ORDER).select("message")
 
-    ``job_ids`` gives the ``job_id`` of each ``silver_job``, for launches that don't carry one.
-    """
+
+def request_launches(ops: Namespace) -> Launcher:
+    """A launcher that writes each batch, once, to the table from which a scheduler starts jobs."""
 
     def write_requests(launches: DataFrame) -> None:
-        if job_ids is not None:
-            launches = launches.join(job_ids, "silver_job", "left")
         ops.table(LAUNCH_REQUESTS).append_new(gate.launch_requests(launches), BATCH_KEY)
 
     return write_requests
@@ -129,74 +141,96 @@ def run_gate(
     the other bundles go ahead. ``launch`` defaults to ``request_launches``. Findings don't raise
     here: call ``raise_on_failure`` on the result.
     """
-    triggers, gate_log = ops.table(TRIGGER_LEDGER), ops.table(GATE_LOG)
-    stamp = {"gate_run_id": uuid4().hex, "run_at": clock.as_of, "run_date": clock.today}
-    actions = _due_actions(gate.decide(ledger, triggers.read(), manifest, clock))
+    triggers = ops.table(TRIGGER_LEDGER)
+    with triggers.exclusive():
+        decision = F.col("decision")
+        due = gate.decide(ledger, triggers.read(), manifest, clock).where(
+            decision.isin(gate.READY, gate.SLA_BREACH)
+        )
+        action = F.when(decision == gate.READY, LAUNCH).otherwise(BREACH).alias("action")
+        actions = due.select(*MANIFEST_ORDER, "missing", action, F.lit(clock.as_of).alias("run_at"))
+        return carry_out(ops, actions, manifest, clock, id_maps, launch)
+
+
+def carry_out(
+    ops: Namespace,
+    actions: DataFrame,
+    manifest: DataFrame,
+    clock: GateClock,
+    id_maps: DataFrame | None,
+    launch: Launcher | None,
+) -> GateRun:
+    """Launch, log and record batches, each with its ``action``, what it is ``missing`` and its ``run_at``."""
+    launch = launch or request_launches(ops)
+    gate_log, run_id, is_launch = ops.table(GATE_LOG), uuid4().hex, F.col("action") == LAUNCH
+    measures = {kind: F.count_if(F.col("action") == kind) for kind in (LAUNCH, BREACH, UNMAPPED)}
+    launch_dates = F.collect_set(F.when(is_launch, gate_log.partitioning.number_of_key()))
     with ExitStack() as scratch:
-        if id_maps is not None:
+        if id_maps is None:
+            actions = actions.withColumns({"job_id": F.lit(None).cast("bigint"), "reason": F.lit("")})
+        else:
             ids = scratch.enter_context(frozen(resolve_job_ids(manifest, id_maps)))
-            actions = _for_mapped_bundles(actions, ids)
-        fixed = scratch.enter_context(frozen(actions))
-        launches = fixed.where(F.col("action") == LAUNCH)
-        if not launches.isEmpty():
-            (launch or request_launches(ops))(launches)
-            triggers.append(gate.trigger_rows(launches, clock.as_of))
-            _echo(launches, gate_log.name)
-        gate_log.append(fixed.withColumns({name: F.lit(value) for name, value in stamp.items()}))
-    return GateRun(gate_log.read([clock.today]).where(F.col("gate_run_id") == stamp["gate_run_id"]))
-
-
-def _due_actions(decisions: DataFrame) -> DataFrame:
-    is_ready = F.col("decision") == gate.READY
-    due = decisions.where(F.col("decision").isin(gate.READY, gate.SLA_BREACH))
-    return gate.with_run_id(due).select(
-        *MANIFEST_ORDER,
-        "missing",
-        "trigger_run_id",
-        F.lit(None).cast("bigint").alias("job_id"),
-        F.when(is_ready, LAUNCH).otherwise(BREACH).alias("action"),
-        F.when(is_ready, triggered_line()).otherwise(breach_line()).alias("message"),
+            actions = _for_mapped_bundles(actions, ids, clock.as_of)
+        filed = gate.with_run_id(actions).withColumns(
+            {
+                "gate_run_id": F.lit(run_id),
+                "filed_on": F.when(is_launch, F.col("batch_date")).otherwise(clock.today),
+            }
+        )
+        fixed, found = scratch.enter_context(frozen_and_measured(filed, partitions=launch_dates, **measures))
+        partitions = found["partitions"] or ()
+        if found[LAUNCH] and isinstance(started := launch(fixed.where(is_launch)), DataFrame):
+            fixed = scratch.enter_context(frozen(_with_own_run_ids(fixed, started)))
+        lines = fixed.withColumn("message", _line())
+        gate_log.upsert(lines, ["filed_on", "action", "silver_job"], lines.where(is_launch), partitions)
+        if found[LAUNCH]:
+            ops.table(TRIGGER_LEDGER).append(
+                fixed.where(is_launch).withColumnRenamed("run_at", "triggered_at")
+            )
+    log = gate_log.read({clock.today, *gate_log.partitioning.dates(partitions)})
+    run = GateRun(
+        log.where(F.col("gate_run_id") == run_id),
+        {kind: found[kind] or 0 for kind in measures},
+        f"{gate_log.name} WHERE gate_run_id = '{run_id}'",
     )
+    run.log_launches()
+    return run
+
 
+def _line() -> Column:
+    action = F.col("action")
+    return F.when(
+        action == LAUNCH, triggered_line()
+    ).when(action == BREACH, breach_line()).otherwise(unmapped_line())
 
-def _for_mapped_bundles(actions: DataFrame, ids: DataFrame) -> DataFrame:
+
+def _for_mapped_bundles(actions: DataFrame, ids: DataFrame, as_of: datetime) -> DataFrame:
     """Give actions their job id, and replace those of a refused bundle by its unmapped jobs."""
-    unmapped = ids.where("job_id IS NULL")
-    refusals = unmapped.withColumns({"action": F.lit(UNMAPPED), "message": unmapped_line()})
-    return (
-        actions.drop("job_id")
-        .join(launchable_jobs(ids), "silver_job")
-        .unionByName(refusals.drop("reason"), allowMissingColumns=True)
-    )
+    refusals = ids.where("job_id IS NULL").withColumns({"action": F.lit(UNMAPPED), "run_at": F.lit(as_of)})
+    return actions.join(launchable_jobs(ids), "silver_job").unionByName(refusals, allowMissingColumns=True)
 
 
-def _echo(launches: DataFrame, log_table: str) -> None:
-    if not logger.isEnabledFor(logging.INFO):
-        return
-    lines = launches.orderBy(*MANIFEST_ORDER).select("message").take(ECHOED_LINES + 1)
-    for line in lines[:ECHOED_LINES]:
-        logger.info("%s", line.message)
-    if len(lines) > ECHOED_LINES:
-        logger.info("The lines of all launches are in %s", log_table)
+def _with_own_run_ids(actions: DataFrame, started: DataFrame) -> DataFrame:
+    own = started.groupBy(*BATCH_KEY).agg(F.max(F.col("trigger_run_id").cast("string")).alias("own_id"))
+    return actions.join(own, BATCH_KEY, "left").withColumn(
+        "trigger_run_id", F.coalesce("own_id", "trigger_run_id")
+    )
 
 
-def warn_of_unusable_maps(id_maps: DataFrame) -> None:
-    """Log the bundles whose id map cannot be used."""
-    if failure := UnusableIdMaps.of(unusable_id_maps(id_maps), F.col("bundle"), ["bundle"]):
+def warn_of_unusable_maps(ops: Namespace, id_maps: DataFrame) -> None:
+    """Store and log the bundles whose id map cannot be used."""
+    if failure := report_findings(ops, UnusableIdMaps, unusable_id_maps(id_maps), F.col("bundle")):
         logger.warning("%s", failure)
 
 
-def require_job_ids(manifest: DataFrame, id_maps: DataFrame) -> None:
-    """Raise ``UnmappedJobs``, naming them, unless every manifest job has a scheduler id."""
-    unmapped = unmapped_jobs(manifest, id_maps)
-    if failure := UnmappedJobs.of(unmapped, unmapped_line(), ["silver_job"]):
+def require_job_ids(ops: Namespace, manifest: DataFrame, id_maps: DataFrame) -> None:
+    """Store the manifest jobs that have no scheduler id, and raise ``UnmappedJobs`` if there are any."""
+    if failure := report_findings(ops, UnmappedJobs, unmapped_jobs(manifest, id_maps), unmapped_line()):
         raise failure
 
 
-def require_sla(
-    ledger: DataFrame, triggers: DataFrame, manifest: DataFrame, clock: GateClock
-) -> None:
-    """Raise ``SlaBreach`` if any batch is overdue. Nothing is launched or written."""
-    overdue = gate.breaches(ledger, triggers, manifest, clock)
-    if failure := SlaBreach.of(overdue, breach_line(), MANIFEST_ORDER):
+def require_sla(ops: Namespace, ledger: DataFrame, manifest: DataFrame, clock: GateClock) -> None:
+    """Store the overdue batches, and raise ``SlaBreach`` if there are any. Nothing is launched."""
+    overdue = gate.breaches(ledger, ops.read(TRIGGER_LEDGER), manifest, clock)
+    if failure := report_findings(ops, SlaBreach, overdue, breach_line()):
         raise failure

@@ -3,39 +3,37 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.errors import FailedLoads, JobFailure, UnreadableFiles, raise_together
+from batchgate.functions.dates import iso_text
 from batchgate.functions.messages import failed_load_line
-from batchgate.operators.keyed import distinct_dates
-from batchgate.operators.landing import (
-    check_loads,
-    csv_orders,
-    file_records,
-    json_orders,
-    unreadable_files,
-)
+from batchgate.operators.landing import csv_orders, file_records, json_orders, parse_files
 from batchgate.operators.manifest import for_dependents
 from batchgate.operators.skew import lookup
+from batchgate.plans.findings import report_findings
 from batchgate.plans.gatekeeper import LAUNCH, GateRun, Launcher, run_gate
 from batchgate.schemas import (
     BATCH_KEY,
     COMPLETION_LEDGER,
+    COMPLETION_LOG,
     FAILED,
     LOAD_KEY,
     SUCCESS,
+    TABLE_KEY,
     UPSTREAM_KEY,
     TableSpec,
 )
 from batchgate.sources.files import read_folder
 from batchgate.storage.namespace import Namespace
-from batchgate.storage.scratch import materialize
+from batchgate.storage.scratch import frozen, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -49,63 +47,75 @@ RAW_RECORDS = TableSpec(
         "record": "variant",
     },
     partition_by="batch_date",
+    bucket_by=tuple(TABLE_KEY),
 )
 
 
 @dataclass(frozen=True)
 class IngestRun:
-    """A finished ingest: one row per load, with the ``problem`` of each that failed."""
+    """A finished ingest: one row per load, with the ``problem`` of each that failed, and their report."""
 
     loads: DataFrame
+    failure: JobFailure | None
 
     def failures(self) -> list[JobFailure]:
-        failed = self.loads.where("problem IS NOT NULL")
-        failure = FailedLoads.of(failed, failed_load_line(), LOAD_KEY)
-        return [failure] if failure else []
+        return [self.failure] if self.failure else []
 
     def raise_on_failure(self) -> None:
         raise_together(self.failures())
 
 
-def read_order_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
-    """The orders in a folder's ``json`` or ``csv`` files. Unreadable files are logged."""
+def read_order_files(ops: Namespace, folder: str, file_format: str) -> DataFrame:
+    """The orders in a folder's ``json`` or ``csv`` files. Unreadable files become findings in ``ops``."""
     to_orders = {"json": json_orders, "csv": csv_orders}[file_format]
-    # Opening small files is the main cost, so they are packed once for both passes below.
-    files = materialize(read_folder(spark, folder).hint("rebalance"))
+    parsed = materialize(parse_files(read_folder(ops.spark, folder), spread=False).drop("body"))
     line = F.concat_ws(": ", "file_name", "problem")
-    if failure := UnreadableFiles.of(unreadable_files(files), line, ["file_name"]):
+    if failure := report_findings(ops, UnreadableFiles, parsed.where("problem IS NOT NULL"), line):
         logger.warning("%s", failure)
-    return to_orders(files)
+    return to_orders(parsed)
 
 
 def ingest_files(
-    ops: Namespace, files: DataFrame, *, run_id: str | None = None, as_of: datetime | None = None
+    ops: Namespace,
+    files: DataFrame,
+    *,
+    run_id: str | None = None,
+    as_of: datetime | None = None,
+    report: Callable[[DataFrame], object] | None = None,
 ) -> IngestRun:
     """Load all files of any number of loads, and record each load as a success or a failure.
 
-    A load with an unreadable file stores nothing and holds up no other. A successful load replaces
-    its earlier records, and its count is read back from the table. Records are stored before the
-    ledger hears of them, so the gate never opens on data that is not there. Failed loads don't
-    raise here: call ``raise_on_failure`` on the result.
+    A load with an unreadable file stores nothing and holds up no other; its problem becomes a finding.
+    A successful load replaces its earlier records. Records are stored before the ledger hears of them,
+    so the gate never opens on data that is not there. ``report``, such as ``Inbox.submit``, gets the
+    outcomes as calls instead of the ledger. Failed loads don't raise here: call ``raise_on_failure``.
     """
-    raw = ops.table(RAW_RECORDS)
-    loads = materialize(check_loads(files))
     is_sound = F.col("problem").isNull()
-    sound_files = lookup(files, loads.where(~is_sound), LOAD_KEY, "left_anti", spread_by=["file_id"])
-    raw.upsert(file_records(sound_files), LOAD_KEY, replacing=loads.where(is_sound))
-
-    stored = raw.read(distinct_dates(loads)).groupBy(*LOAD_KEY).count()
-    outcomes = loads.join(stored, LOAD_KEY, "left").withColumns(
+    with frozen(parse_files(files).drop("body")) as parsed:
+        per_load = parsed.groupBy(*LOAD_KEY)
+        loads = materialize(
+            per_load.agg(F.min("problem").alias("problem"), F.sum("record_count").alias("records"))
+        )
+        sound_files = lookup(parsed, loads.where(~is_sound), LOAD_KEY, "left_anti", spread_by=["file_id"])
+        ops.table(RAW_RECORDS).upsert(file_records(sound_files, *LOAD_KEY), LOAD_KEY, loads.where(is_sound))
+
+    outcomes = loads.withColumns(
         {
+            "call_id": F.xxhash64(F.lit(uuid4().hex), *LOAD_KEY),
             "status": F.when(is_sound, SUCCESS).otherwise(FAILED),
-            "row_count": F.when(is_sound, F.coalesce("count", F.lit(0))),
-            "source_version": F.lit(None),
+            "row_count": F.when(is_sound, F.col("records")),
+            "source_version": F.lit(None).cast("bigint"),
             "run_id": F.lit(run_id or uuid4().hex),
             "completed_at": F.lit(as_of or datetime.now(UTC)),
         }
     )
-    ops.table(COMPLETION_LEDGER).upsert(outcomes, LOAD_KEY, replacing=loads)
-    return IngestRun(loads)
+    if report is None:
+        ops.table(COMPLETION_LEDGER).upsert(outcomes, LOAD_KEY)
+    else:
+        report(
+            outcomes.withColumn("batch_date", iso_text(F.col("batch_date"))).select(*COMPLETION_LOG.columns)
+        )
+    return IngestRun(loads, report_findings(ops, FailedLoads, loads.where(~is_sound), failed_load_line()))
 
 
 def ingest_and_gate(

@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 import secrets
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from batchgate.clock import parse_batch_date
 from batchgate.functions.dates import on_dates, utc_date
-from batchgate.operators.calls import rejected_calls, valid_calls, winning_calls
+from batchgate.operators.calls import winning_and_rejected_calls
 from batchgate.operators.keyed import distinct_dates, latest, split_off_repeats
 from batchgate.schemas import (
     COMPLETION_LEDGER,
@@ -27,7 +29,7 @@ from batchgate.schemas import (
 )
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.namespace import Namespace
-from batchgate.storage.scratch import frozen
+from batchgate.storage.scratch import frozen_and_measured
 from batchgate.storage.table import StoredTable
 
 logger = logging.getLogger(__name__)
@@ -54,34 +56,52 @@ def create_ledgers(ops: Namespace) -> Ledgers:
     return Ledgers(ops.table(COMPLETION_LEDGER), ops.table(TRIGGER_LEDGER))
 
 
-def quarantine_calls(ops: Namespace, log: DataFrame) -> int:
-    """Store the invalid calls of a log, each once, and return their number."""
-    rejected = rejected_calls(log).withColumn("completed_on", utc_date("completed_at"))
-    quarantine = ops.table(REJECTED_CALLS)
-    if count := rejected.count():
-        quarantine.append_new(rejected, ["call_id"])
-        logger.warning("%d invalid calls were set aside in %s", count, quarantine.name)
-    return count
+def quarantine_calls(ops: Namespace, rejected: DataFrame) -> None:
+    """Store calls with the ``reasons`` why they are invalid, each once however often it comes."""
+    ops.table(REJECTED_CALLS).append_new(
+        rejected.withColumn("completed_on", utc_date("completed_at")), ["call_id"]
+    )
+
+
+@contextmanager
+def accepted_calls(ops: Namespace, log: DataFrame) -> Iterator[tuple[DataFrame, list[int]]]:
+    """Read a log once: set its invalid calls aside, and give each load's last call and their partitions."""
+    is_winner = F.col("reasons") == ""
+    judged = winning_and_rejected_calls(log).withColumns(
+        {
+            "date_text": F.col("batch_date"),
+            "batch_date": F.when(is_winner, F.col("batch_date").try_cast("date")),
+        }
+    )
+    partitions = F.collect_set(ops.table(COMPLETION_LEDGER).partitioning.number_of_key())
+    with frozen_and_measured(judged, invalid=F.count_if(~is_winner), partitions=partitions) as (calls, found):
+        if found["invalid"]:
+            quarantine_calls(ops, calls.where(~is_winner).withColumn("batch_date", F.col("date_text")))
+            logger.warning(
+                "%d invalid calls were set aside in %s", found["invalid"], ops.qualified(REJECTED_CALLS.name)
+            )
+        yield calls.where(is_winner).drop("reasons", "date_text"), found["partitions"] or []
 
 
 def record_completions(ops: Namespace, log: DataFrame) -> None:
     """Upsert a log of calls into the completion ledger, setting invalid ones aside.
 
     Each load's last call replaces all of its stored rows, even newer or successful ones, and its
-    nulls replace stored values. Only the dates that the calls mention are rewritten.
+    nulls replace stored values. Only the buckets that hold a replaced row are rewritten. Jobs that
+    call this at the same time take turns; many of them do better to report to an ``Inbox``.
     """
-    quarantine_calls(ops, log)
-    with frozen(winning_calls(valid_calls(log))) as winners:
-        ops.table(COMPLETION_LEDGER).upsert(winners, LOAD_KEY)
+    with accepted_calls(ops, log) as (winners, partitions):
+        ops.table(COMPLETION_LEDGER).upsert(winners, LOAD_KEY, partitions=partitions)
 
 
 def repair_ledger(ops: Namespace) -> None:
     """Keep one row per load, the most recent, rewriting only the dates that have repeats."""
     ledger = ops.table(COMPLETION_LEDGER)
-    alone, repeats = split_off_repeats(ledger.read(), LOAD_KEY)
-    if dates := distinct_dates(repeats):
-        repaired = alone.unionByName(latest(repeats, LOAD_KEY, _REPAIR_ORDER))
-        ledger.rewrite(repaired.where(on_dates(dates)), dates)
+    with ledger.exclusive():
+        alone, repeats = split_off_repeats(ledger.read(), LOAD_KEY)
+        if dates := distinct_dates(repeats):
+            repaired = alone.unionByName(latest(repeats, LOAD_KEY, _REPAIR_ORDER))
+            ledger.rewrite(repaired.where(on_dates(dates)), dates)
 
 
 def completion_call(

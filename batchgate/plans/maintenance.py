@@ -8,22 +8,22 @@ from batchgate.operators.keyed import distinct_dates
 from batchgate.storage.table import StoredTable
 
 SMALL_FILE_BYTES = 8 * 2**20
-TOLERATED_SMALL_FILES = 8
 
 
-def compact_table(table: StoredTable, tolerated: int = TOLERATED_SMALL_FILES) -> list[date]:
-    """Rewrite, with the same rows, the dates that have too many small files, and return them.
-
-    This is a write like any other, so the table's usual writer must not be running.
-    """
-    partition = table.spec.partition_by
-    small_files = (
-        table.read()
-        .where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
-        .select(partition, "_metadata.file_path")
-        .distinct()
-    )
-    crowded = small_files.groupBy(partition).count().where(f"count > {tolerated}")
-    if dates := distinct_dates(crowded, partition):
-        table.rewrite(table.read(dates), dates)
+def compact_table(table: StoredTable, tolerated: int = 1) -> list[date]:
+    """Rewrite, with the same rows, the dates on which a partition has too many small files; return them."""
+    with table.exclusive():
+        small_files = (
+            table.read()
+            .where(f"_metadata.file_size < {SMALL_FILE_BYTES}")
+            .select(
+                table.spec.partition_by,
+                table.partitioning.number_of_key().alias("number"),
+                "_metadata.file_path",
+            )
+            .distinct()
+        )
+        crowded = small_files.groupBy(table.spec.partition_by, "number").count().where(f"count > {tolerated}")
+        if dates := distinct_dates(crowded, table.spec.partition_by):
+            table.rewrite(table.read(dates), dates)
     return dates

@@ -18,6 +18,7 @@ from batchgate.schemas import ORDERS, TableSpec
 from batchgate.sources.manifest import INVENTORY_JOB, SALES_JOB
 from batchgate.storage.namespace import Namespace
 from batchgate.storage.scratch import frozen
+from batchgate.storage.table import StoredTable
 
 SALES = TableSpec(
     "silver_sales",
@@ -76,7 +77,11 @@ def upsert_orders(target: Namespace, delivery: DataFrame) -> None:
     order are rewritten.
     """
     table = target.table(CURRENT_ORDERS)
-    delivery = delivery.where("order_id IS NOT NULL")
+    with table.exclusive():
+        _apply_changes(table, delivery.where("order_id IS NOT NULL"))
+
+
+def _apply_changes(table: StoredTable, delivery: DataFrame) -> None:
     # The semi join lets Spark broadcast a small delivery instead of shuffling every stored order.
     stored = (
         table.read()

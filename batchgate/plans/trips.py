@@ -47,21 +47,22 @@ def add_delivery(target: Namespace, delivery: str, trips: DataFrame) -> bool:
     one write. That name moves to the list of earlier deliveries before the next replaces it.
     """
     totals, earlier = target.table(RUNNING_ZONE_TOTALS), target.table(EARLIER_DELIVERIES)
-    stored = totals.read()
-    last = stored.select("delivery").distinct()
-    if not earlier.read().union(last).where(F.col("delivery") == delivery).isEmpty():
-        return False
-    earlier.append(last)
-    merged = (
-        zone_totals(trips)
-        .withColumn("updated", F.lit(True))
-        .unionByName(stored.drop("delivery").withColumn("updated", F.lit(False)))
-        .groupBy("pickup_zip")
-        .agg(
-            F.sum("trips").alias("trips"),
-            F.sum("total_fare").alias("total_fare"),
-            F.bool_or("updated").alias("updated"),
+    with totals.exclusive():
+        stored = totals.read()
+        last = stored.select("delivery").distinct()
+        if not earlier.read().union(last).where(F.col("delivery") == delivery).isEmpty():
+            return False
+        earlier.append(last)
+        merged = (
+            zone_totals(trips)
+            .withColumn("updated", F.lit(True))
+            .unionByName(stored.drop("delivery").withColumn("updated", F.lit(False)))
+            .groupBy("pickup_zip")
+            .agg(
+                F.sum("trips").alias("trips"),
+                F.sum("total_fare").alias("total_fare"),
+                F.bool_or("updated").alias("updated"),
+            )
         )
-    )
-    totals.rewrite(merged.withColumn("delivery", F.lit(delivery)))
+        totals.rewrite(merged.withColumn("delivery", F.lit(delivery)))
     return True

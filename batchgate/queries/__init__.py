@@ -1,6 +1,6 @@
-"""Every report and job as a function of ``(spark, data_dir)`` over a folder of exported tables.
+"""Every report and job as a function of ``(spark, tables)`` over exports or live ledgers.
 
 Jobs that write are rehearsed on their own copies in a scratch namespace and return what they
-stored; the export is never changed. Where SQL can state a result, it stands beside the function,
+stored; the input is never changed. Where SQL can state a result, it stands beside the function,
 in DuckDB's dialect, and the tests hold the two against each other.
 """

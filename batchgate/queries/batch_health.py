@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from batchgate.clock import GateClock
 from batchgate.functions.messages import name_list
-from batchgate.operators import batch_health, triage
+from batchgate.operators import batch_health, lineage, triage
 from batchgate.operators.audits import suspect_triggers
 from batchgate.queries.common import (
     BATCH_CTES,
@@ -18,12 +18,12 @@ from batchgate.queries.common import (
     gate_inputs,
 )
 from batchgate.schemas import COMPLETION_LEDGER, MANIFEST
-from batchgate.sources.exports import read_exports
+from batchgate.sources.exports import Tables, read_inputs
 
 
-def stranded_batches(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def stranded_batches(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Count the batches that were never launched and have fallen out of the lookback."""
-    return batch_health.stranded_batches(*gate_inputs(spark, data_dir), clock.since)
+    return batch_health.stranded_batches(*gate_inputs(spark, tables), clock.since)
 
 
 STRANDED_BATCHES_SQL = f"""
@@ -35,9 +35,9 @@ FROM batch WHERE batch_date < {SINCE_SQL} AND NOT triggered GROUP BY silver_job
 """
 
 
-def masked_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_failures(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the jobs that pass the gate on one table while other tables of theirs did not succeed."""
-    return batch_health.masked_failures(*gate_inputs(spark, data_dir))
+    return batch_health.masked_failures(*gate_inputs(spark, tables))
 
 
 MASKED_FAILURES_SQL = f"""
@@ -54,12 +54,12 @@ FROM load GROUP BY job_name, batch_date HAVING bool_or(good) AND NOT bool_and(go
 """
 
 
-def stale_silver_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_silver_batches(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the launched batches whose inputs were loaded again afterwards.
 
     A trigger is final, so these stay out of date until someone rebuilds them.
     """
-    stale = batch_health.stale_batches(*gate_inputs(spark, data_dir))
+    stale = batch_health.stale_batches(*gate_inputs(spark, tables))
     return stale.withColumn("changed_inputs", name_list("changed_inputs"))
 
 
@@ -78,9 +78,9 @@ WHERE status = 'success' AND completed_at > launched_at GROUP BY ALL
 """
 
 
-def trigger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def trigger_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find launches that were doubled, belong to no known job or lack successful loads."""
-    return suspect_triggers(*gate_inputs(spark, data_dir)).withColumn("unmet", name_list("unmet"))
+    return suspect_triggers(*gate_inputs(spark, tables)).withColumn("unmet", name_list("unmet"))
 
 
 TRIGGER_AUDIT_SQL = f"""
@@ -99,9 +99,9 @@ WHERE launches > 1 OR NOT in_manifest OR unmet IS NOT NULL
 """
 
 
-def sla_attainment(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def sla_attainment(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Measure per silver job how often all its inputs arrived by the deadline."""
-    ledger, manifest = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST)
+    ledger, manifest = read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST)
     return batch_health.sla_attainment(ledger, manifest, clock.as_of)
 
 
@@ -115,9 +115,9 @@ FROM batch WHERE deadline < {NOW_SQL} GROUP BY silver_job
 """
 
 
-def critical_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
+def critical_upstreams(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the bronze jobs that arrive last, and how much waiting they cause."""
-    return batch_health.critical_upstreams(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+    return batch_health.critical_upstreams(*read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST))
 
 
 CRITICAL_UPSTREAMS_SQL = f"""
@@ -136,10 +136,10 @@ FROM critical WHERE wait IS NOT NULL GROUP BY job_name
 
 
 def blocking_upstreams(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """Show which missing loads hold up how many batches, and how urgently."""
-    return triage.blocking_upstreams(*gate_inputs(spark, data_dir), clock.since)
+    return triage.blocking_upstreams(*gate_inputs(spark, tables), clock.since)
 
 
 BLOCKING_UPSTREAMS_SQL = f"""
@@ -158,15 +158,42 @@ FROM blocked b GROUP BY job_name, batch_date
 """
 
 
-def near_miss_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find requirements that are unmet only because a report's name or status is misspelled."""
-    return triage.near_misses(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+def launch_lineage(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Trace each launched batch back to the bronze runs and source versions that it was built from."""
+    return lineage.launch_lineage(*gate_inputs(spark, tables))
+
+
+LAUNCH_LINEAGE_SQL = f"""
+WITH {REQUIREMENT_CTE},
+launch AS (
+    SELECT * FROM silver_trigger_control
+    QUALIFY row_number() OVER (
+        PARTITION BY silver_job, batch_date ORDER BY triggered_at, trigger_run_id DESC NULLS LAST) = 1
+)
+SELECT silver_job, t.batch_date, r.job_name, triggered_at, trigger_run_id,
+    count(DISTINCT table_name) OVER need AS input_tables, count(DISTINCT run_id) OVER need AS input_runs,
+    table_name, run_id, source_version, completed_at
+FROM launch t JOIN requirement r USING (silver_job)
+LEFT JOIN (FROM bronze_ingestion_control WHERE status = 'success') l
+    ON l.job_name = r.job_name AND l.batch_date = t.batch_date AND completed_at <= triggered_at
+WINDOW need AS (PARTITION BY silver_job, t.batch_date, r.job_name)
+QUALIFY row_number() OVER (
+    need ORDER BY completed_at DESC, table_name DESC,
+        run_id DESC NULLS LAST, source_version DESC NULLS LAST) = 1
+"""
+
+
+def near_miss_reports(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Find requirements that are unmet only for a misspelled name or status, and which side has it."""
+    return triage.near_misses(*read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST))
 
 
 NEAR_MISS_REPORTS_SQL = f"""
 WITH {BATCH_CTES},
 unmet AS (SELECT job_name, batch_date, count(*) AS dependents FROM need WHERE arrived_at IS NULL GROUP BY ALL)
-SELECT u.job_name, u.batch_date, l.job_name AS reported_name, status AS reported_status, dependents
+SELECT u.job_name, u.batch_date, l.job_name AS reported_name, status AS reported_status, dependents,
+    CASE WHEN l.job_name = u.job_name OR l.job_name <> lower(trim(l.job_name, ' ')) THEN 'report'
+         WHEN status = 'success' THEN 'manifest' ELSE 'both' END AS to_correct
 FROM unmet u JOIN bronze_ingestion_control l
     ON lower(trim(l.job_name, ' ')) = lower(trim(u.job_name, ' ')) AND l.batch_date = u.batch_date
 WHERE lower(trim(status, ' ')) = 'success'
@@ -174,9 +201,9 @@ QUALIFY row_number() OVER (PARTITION BY u.job_name, u.batch_date ORDER BY l.job_
 """
 
 
-def deadline_slack(spark: SparkSession, data_dir: str) -> DataFrame:
+def deadline_slack(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell how far each job's deadline could move and still suit nine in ten complete batches."""
-    return batch_health.deadline_slack(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+    return batch_health.deadline_slack(*read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST))
 
 
 DEADLINE_SLACK_SQL = f"""
@@ -192,9 +219,9 @@ FROM timed GROUP BY silver_job
 """
 
 
-def rerun_plan(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def rerun_plan(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Choose, one after another, the ten bronze reruns that release the most batches."""
-    return triage.rerun_plan(*gate_inputs(spark, data_dir), clock)
+    return triage.rerun_plan(*gate_inputs(spark, tables), clock)
 
 
 # What the plan chooses from: each pending batch's date and unmet requirements.
@@ -204,9 +231,9 @@ SELECT batch_date, unmet FROM batch WHERE NOT triggered AND batch_date BETWEEN {
 """
 
 
-def launch_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def launch_delay_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate per date how long complete batches waited for the gate to launch them."""
-    return batch_health.launch_delays(*gate_inputs(spark, data_dir))
+    return batch_health.launch_delays(*gate_inputs(spark, tables))
 
 
 # The exact delays that the quantiles summarize.

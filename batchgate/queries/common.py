@@ -11,24 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from batchgate.clock import GateClock
 from batchgate.operators.keyed import without_keys
 from batchgate.schemas import BATCH_KEY, COMPLETION_LEDGER, MANIFEST, TRIGGER_LEDGER, TableSpec
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 from batchgate.storage.namespace import Namespace
 
 # The instant as of which an export is read unless a query is given another clock.
 EXPORT_CLOCK = GateClock(datetime(2024, 3, 1, 23, 30, tzinfo=UTC))
 
 
-def gate_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def gate_inputs(spark: SparkSession, tables: Tables) -> list[DataFrame]:
     """The completion ledger, the trigger ledger and the manifest."""
-    return read_exports(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER, MANIFEST)
+    return read_inputs(spark, tables, COMPLETION_LEDGER, TRIGGER_LEDGER, MANIFEST)
 
 
-def scratch_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Namespace:
+def scratch_copy(spark: SparkSession, tables: Tables, *specs: TableSpec) -> Namespace:
     """A new namespace that holds a stored copy of each of some exported tables."""
     namespace = Namespace.scratch(spark)
 
     def copy(spec: TableSpec) -> None:
-        namespace.table(spec).append(read_export(spark, data_dir, spec))
+        namespace.table(spec).append(read_input(spark, tables, spec))
 
     with ThreadPoolExecutor() as pool:
         # Wrapping once per table gives each thread its own copy of the job's properties.
@@ -37,9 +37,9 @@ def scratch_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Names
     return namespace
 
 
-def new_triggers(ops: Namespace, data_dir: str) -> DataFrame:
+def new_triggers(ops: Namespace, tables: Tables) -> DataFrame:
     """The stored trigger rows of the batches that the exported trigger ledger lacks."""
-    exported = read_export(ops.spark, data_dir, TRIGGER_LEDGER)
+    exported = read_input(ops.spark, tables, TRIGGER_LEDGER)
     return without_keys(ops.table(TRIGGER_LEDGER).read(), exported, BATCH_KEY)
 
 

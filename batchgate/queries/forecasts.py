@@ -10,16 +10,16 @@ from batchgate.clock import GateClock
 from batchgate.operators import forecasts
 from batchgate.queries.common import BATCH_CTES, EXPORT_CLOCK, TODAY_SQL
 from batchgate.schemas import COMPLETION_LEDGER, MANIFEST
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 
 
 def _held_out_from(clock: GateClock) -> date:
     return clock.today - timedelta(days=forecasts.HORIZON_DAYS)
 
 
-def sla_miss_risk(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def sla_miss_risk(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Predict how likely each silver job is to miss its deadline on each day."""
-    ledger, manifest = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST)
+    ledger, manifest = read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST)
     return forecasts.sla_miss_risk(ledger, manifest, _held_out_from(clock))
 
 
@@ -32,10 +32,10 @@ WHERE deadline IS NOT NULL AND {TODAY_SQL} - batch_date BETWEEN 1 AND 7
 
 
 def load_volume_forecast(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """Forecast each table's daily row count."""
-    ledger = read_export(spark, data_dir, COMPLETION_LEDGER)
+    ledger = read_input(spark, tables, COMPLETION_LEDGER)
     return forecasts.volume_forecast(ledger, _held_out_from(clock))
 
 
@@ -47,10 +47,10 @@ WHERE status = 'success' AND row_count IS NOT NULL GROUP BY ALL ORDER BY batch_d
 
 
 def arrival_time_forecast(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """Predict when each bronze job's load arrives, and the time after which it counts as late."""
-    ledger = read_export(spark, data_dir, COMPLETION_LEDGER)
+    ledger = read_input(spark, tables, COMPLETION_LEDGER)
     return forecasts.arrival_forecast(ledger, _held_out_from(clock))
 
 

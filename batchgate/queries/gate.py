@@ -27,16 +27,16 @@ from batchgate.schemas import (
     TRIGGER_LEDGER,
     UPSTREAM_KEY,
 )
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 
 
-def gate_decisions(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def gate_decisions(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Classify every job and recent date as already triggered, ready, overdue or waiting.
 
     Nothing is launched. ``missing`` names the unmet requirements of an overdue or waiting batch. A job
     that requires nothing is left out, and one with an impossible SLA time has no deadline.
     """
-    decisions = gate.decide(*gate_inputs(spark, data_dir), clock)
+    decisions = gate.decide(*gate_inputs(spark, tables), clock)
     return decisions.select(*BATCH_KEY, "decision", name_list("missing"), "deadline")
 
 
@@ -50,9 +50,9 @@ FROM batch WHERE batch_date >= {SINCE_SQL}
 """
 
 
-def dependency_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_readiness(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell for every job and every ledger date which required loads succeeded and which did not."""
-    report = readiness.readiness(*read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST))
+    report = readiness.readiness(*read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST))
     return report.withColumns({"met": name_list("met"), "missing": name_list("missing")})
 
 
@@ -66,12 +66,12 @@ FROM need GROUP BY ALL
 """
 
 
-def sla_breaches(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def sla_breaches(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """List the unlaunched, incomplete batches that are past their deadline.
 
     Complete but late inputs are no breach. ``batchgate check-sla`` fails if there are any rows.
     """
-    overdue = gate.breaches(*gate_inputs(spark, data_dir), clock)
+    overdue = gate.breaches(*gate_inputs(spark, tables), clock)
     return overdue.select(*BATCH_KEY, "deadline", "overdue_seconds", name_list("missing"))
 
 
@@ -85,12 +85,12 @@ FROM batch WHERE {_BREACHED_SQL}
 """
 
 
-def gate_messages(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def gate_messages(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Render each bundle's breach alert.
 
     Each breach reads ``<job> batch=<date> missing=['a', 'b']``; they are joined in manifest order.
     """
-    return gate.bundle_alerts(gate.breaches(*gate_inputs(spark, data_dir), clock))
+    return gate.bundle_alerts(gate.breaches(*gate_inputs(spark, tables), clock))
 
 
 GATE_MESSAGES_SQL = f"""
@@ -104,27 +104,27 @@ FROM batch WHERE {_BREACHED_SQL} GROUP BY bundle
 """
 
 
-def lookback_filter(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def lookback_filter(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Keep the ledger rows that the gate still looks at."""
-    return readiness.within_lookback(read_export(spark, data_dir, COMPLETION_LEDGER), clock.since)
+    return readiness.within_lookback(read_input(spark, tables, COMPLETION_LEDGER), clock.since)
 
 
 LOOKBACK_FILTER_SQL = f"SELECT * FROM bronze_ingestion_control WHERE batch_date >= {SINCE_SQL}"
 
 
 def candidate_batches(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """List the dates that the gate evaluates, oldest first."""
-    return readiness.candidate_dates(lookback_filter(spark, data_dir, clock)).orderBy("batch_date")
+    return readiness.candidate_dates(lookback_filter(spark, tables, clock)).orderBy("batch_date")
 
 
 CANDIDATE_BATCHES_SQL = f"SELECT DISTINCT batch_date FROM ({LOOKBACK_FILTER_SQL}) ORDER BY 1"
 
 
-def successful_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
+def successful_upstreams(spark: SparkSession, tables: Tables) -> DataFrame:
     """List each required bronze job and date with a success, and when it first succeeded."""
-    ledger, manifest = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST)
+    ledger, manifest = read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST)
     arrivals = upstream_arrivals(ledger).select(*UPSTREAM_KEY, "arrived_at")
     return arrivals.join(required_upstreams(manifest), "job_name", "left_semi")
 
@@ -135,10 +135,10 @@ SELECT DISTINCT job_name, batch_date, arrived_at FROM need WHERE arrived_at IS N
 """
 
 
-def job_batch_grid(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def job_batch_grid(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """List the batches that the gate decides on: every gated job on every candidate date."""
-    manifest = read_export(spark, data_dir, MANIFEST)
-    return readiness.batch_grid(manifest, lookback_filter(spark, data_dir, clock)).select(*BATCH_KEY)
+    manifest = read_input(spark, tables, MANIFEST)
+    return readiness.batch_grid(manifest, lookback_filter(spark, tables, clock)).select(*BATCH_KEY)
 
 
 JOB_BATCH_GRID_SQL = f"""
@@ -146,9 +146,9 @@ WITH {BATCH_CTES} SELECT silver_job, batch_date FROM batch WHERE batch_date >= {
 """
 
 
-def sla_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
+def sla_deadline(spark: SparkSession, tables: Tables) -> DataFrame:
     """Give the deadline of every job on every ledger date."""
-    grid = readiness.batch_grid(*read_exports(spark, data_dir, MANIFEST, COMPLETION_LEDGER))
+    grid = readiness.batch_grid(*read_inputs(spark, tables, MANIFEST, COMPLETION_LEDGER))
     return grid.select(*BATCH_KEY, "deadline")
 
 
@@ -156,29 +156,29 @@ SLA_DEADLINE_SQL = f"WITH {BATCH_CTES} SELECT silver_job, batch_date, deadline F
 
 
 def already_triggered(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """List the batches in the lookback that were launched."""
-    triggers = readiness.within_lookback(read_export(spark, data_dir, TRIGGER_LEDGER), clock.since)
-    return gate.only_triggered(job_batch_grid(spark, data_dir, clock), triggers)
+    triggers = readiness.within_lookback(read_input(spark, tables, TRIGGER_LEDGER), clock.since)
+    return gate.only_triggered(job_batch_grid(spark, tables, clock), triggers)
 
 
 ALREADY_TRIGGERED_SQL = f"{JOB_BATCH_GRID_SQL} AND triggered"
 
 
-def pending_batches(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def pending_batches(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """List the batches in the lookback that were not launched."""
-    return gate.pending_batches(*gate_inputs(spark, data_dir), clock.since).select(*BATCH_KEY)
+    return gate.pending_batches(*gate_inputs(spark, tables), clock.since).select(*BATCH_KEY)
 
 
 PENDING_BATCHES_SQL = f"{JOB_BATCH_GRID_SQL} AND NOT triggered"
 
 
 def missing_upstreams(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """List each pending batch with each bronze job that it still waits for."""
-    pending = gate.pending_batches(*gate_inputs(spark, data_dir), clock.since)
+    pending = gate.pending_batches(*gate_inputs(spark, tables), clock.since)
     return pending.selectExpr(*BATCH_KEY, "explode(missing) AS job_name")
 
 
@@ -189,10 +189,10 @@ WHERE batch_date >= {SINCE_SQL} AND NOT triggered AND arrived_at IS NULL
 """
 
 
-def launch_requests(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def launch_requests(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Show the requests, with job id and date parameter, that a gate run would send."""
-    ledger, triggers, manifest = gate_inputs(spark, data_dir)
-    jobs = launchable_jobs(resolve_job_ids(manifest, read_export(spark, data_dir, JOB_ID_MAPS)))
+    ledger, triggers, manifest = gate_inputs(spark, tables)
+    jobs = launchable_jobs(resolve_job_ids(manifest, read_input(spark, tables, JOB_ID_MAPS)))
     ready = gate.ready_batches(ledger, triggers, manifest, clock.since)
     return gate.launch_requests(ready.join(jobs, "silver_job"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from batchgate.clock import GateClock
 from batchgate.functions.dates import on_dates
 from batchgate.functions.messages import name_list
-from batchgate.plans import backlog, builds
+from batchgate.plans import backlog, builds, silver
 from batchgate.plans.gatekeeper import BREACH, LAUNCH, run_gate
 from batchgate.queries.common import (
     BATCH_CTES,
@@ -26,31 +26,35 @@ from batchgate.queries.common import (
     scratch_copy,
 )
 from batchgate.queries.manifest import JOB_ID_CTES
+from batchgate.queries.silver import SILVER_INVENTORY_SQL, SILVER_SALES_SQL
 from batchgate.schemas import (
     BATCH_KEY,
     COMPLETION_LEDGER,
     COMPLETION_LOG,
+    CUSTOMERS,
     JOB_ID_MAPS,
     MANIFEST,
     ORDER_LINES,
+    ORDERS,
     STOCK,
     TRIGGER_LEDGER,
+    WAREHOUSES,
     TableSpec,
 )
-from batchgate.sources.exports import read_export, read_exports
-from batchgate.sources.manifest import INVENTORY_JOB, SALES_JOB, ManifestEntry
+from batchgate.sources.exports import Tables, read_input, read_inputs
+from batchgate.sources.manifest import INVENTORY_JOB, SALES_JOB, ManifestEntry, manifest_of
 
 CATCH_UP_RUNS = 11
 
 
-def gatekeeper_run(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def gatekeeper_run(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Run the gate of every bundle with a complete id map, and list its launches and breaches.
 
     Each launch gets a request, a trigger and a log line. Refused bundles and breaches are only logged
     here; ``batchgate run-gate`` is the same job on a real namespace, and fails on them at the end.
     """
-    ledger, manifest, id_maps = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST, JOB_ID_MAPS)
-    ops = scratch_copy(spark, data_dir, TRIGGER_LEDGER)
+    ledger, manifest, id_maps = read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST, JOB_ID_MAPS)
+    ops = scratch_copy(spark, tables, TRIGGER_LEDGER)
     run = run_gate(ops, ledger, manifest, clock, id_maps=id_maps)
     run.log_failures()
     return run.actions(LAUNCH, BREACH).select(*BATCH_KEY, "action", "job_id", name_list("missing"))
@@ -65,14 +69,14 @@ WHERE batch_date >= {SINCE_SQL} AND NOT triggered AND (complete OR deadline < {N
 """
 
 
-def gate_backfill(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def gate_backfill(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Record a launch for every complete batch that never had one; return the trigger ledger.
 
     This reaches the batches that fell out of the lookback while the gate stood still. Stored triggers
     stay as they are. The command is ``batchgate backfill``.
     """
-    ops = scratch_copy(spark, data_dir, TRIGGER_LEDGER)
-    backlog.backfill(ops, *read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST), clock.as_of)
+    ops = scratch_copy(spark, tables, TRIGGER_LEDGER)
+    backlog.backfill(ops, *read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST), clock)
     return ops.table(TRIGGER_LEDGER).read()
 
 
@@ -86,16 +90,16 @@ FROM batch WHERE complete AND NOT triggered
 
 
 def gate_catch_up(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK, runs: int = CATCH_UP_RUNS
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK, runs: int = CATCH_UP_RUNS
 ) -> DataFrame:
     """Work off the log with one gate run per day from the clock on, and list the launches.
 
     Each run sees the calls made up to its own clock, and its lookback moves along with it, so the
     launches are those that the outage prevented. The command is ``batchgate catch-up``.
     """
-    ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    backlog.catch_up(ops, *read_exports(spark, data_dir, COMPLETION_LOG, MANIFEST), clock, runs)
-    return new_triggers(ops, data_dir).select(*BATCH_KEY, "triggered_at")
+    ops = scratch_copy(spark, tables, COMPLETION_LEDGER, TRIGGER_LEDGER)
+    backlog.catch_up(ops, *read_inputs(spark, tables, COMPLETION_LOG, MANIFEST), clock, runs)
+    return new_triggers(ops, tables).select(*BATCH_KEY, "triggered_at")
 
 
 GATE_CATCH_UP_SQL = f"""
@@ -130,7 +134,7 @@ FROM ready ANTI JOIN silver_trigger_control USING (silver_job, batch_date) GROUP
 """
 
 
-def gated_build(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def gated_build(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Rehearse recovery: write the ready dates, stop before recording them, then run twice more.
 
     The builds store a date's distinct order lines or stock counts. The result counts the stored
@@ -138,12 +142,12 @@ def gated_build(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CL
     """
 
     def distinct_rows(job: ManifestEntry, source: TableSpec) -> builds.Build:
-        rows = read_export(spark, data_dir, source)
+        rows = read_input(spark, tables, source)
         output = replace(source, name=job.silver_job, partition_by="batch_date")
         return builds.Build(job, output, lambda dates: rows.where(on_dates(dates)).distinct())
 
-    ops = scratch_copy(spark, data_dir, TRIGGER_LEDGER)
-    ledger = read_export(spark, data_dir, COMPLETION_LEDGER)
+    ops = scratch_copy(spark, tables, TRIGGER_LEDGER)
+    ledger = read_input(spark, tables, COMPLETION_LEDGER)
     both = [distinct_rows(SALES_JOB, ORDER_LINES), distinct_rows(INVENTORY_JOB, STOCK)]
 
     ready = builds.ready_dates(ops, ledger, both, clock)
@@ -158,7 +162,7 @@ def gated_build(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CL
     ]
     stored = reduce(DataFrame.union, outputs).toDF(*BATCH_KEY).groupBy(*BATCH_KEY).count()
     return (
-        new_triggers(ops, data_dir)
+        new_triggers(ops, tables)
         .groupBy(*BATCH_KEY)
         .agg(F.count("*").alias("trigger_rows"))
         .join(stored, BATCH_KEY, "left")
@@ -186,3 +190,46 @@ FROM ({complete_in_sql("bronze_ingestion_control")}) c
 ANTI JOIN silver_trigger_control USING (silver_job, batch_date)
 WHERE batch_date >= {SINCE_SQL}
 """
+
+
+def gate_and_build(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+    """Let the gate start the sales and inventory builds, and list what each launch stored under which run id.
+
+    The id is the build's own, and the trigger ledger records it. Breaches are only logged here;
+    ``batchgate run-gate --build`` is the same job on a real namespace, and fails on them at the end.
+    """
+    ops = scratch_copy(spark, tables, TRIGGER_LEDGER)
+    counted = {
+        "quantity": silver.sales_build(*read_inputs(spark, tables, ORDER_LINES, ORDERS, CUSTOMERS)),
+        "on_hand": silver.inventory_build(*read_inputs(spark, tables, STOCK, WAREHOUSES)),
+    }
+    launch = builds.build_launcher(ops, list(counted.values()))
+    run = run_gate(
+        ops, read_input(spark, tables, COMPLETION_LEDGER), manifest_of(spark), clock, launch=launch
+    )
+    run.log_failures()
+
+    outputs = [
+        ops.read(build.output).select(F.lit(build.job.silver_job), "batch_date", units)
+        for units, build in counted.items()
+    ]
+    stored = reduce(DataFrame.union, outputs).toDF(*BATCH_KEY, "units").groupBy(*BATCH_KEY)
+    return (
+        ops.read(builds.BUILD_RUNS)
+        .join(ops.read(TRIGGER_LEDGER), BATCH_KEY)
+        .join(stored.agg(F.count("*").alias("stored_rows"), F.sum("units").alias("units")), BATCH_KEY, "left")
+        .fillna({"stored_rows": 0, "units": 0})
+        .select(*BATCH_KEY, "stored_rows", "units", "build_run_id", "trigger_run_id")
+    )
+
+
+# What each launched build stores. Run ids are new in every run.
+BUILT_BATCHES_SQL = f"""
+SELECT silver_job, batch_date, count(is_row) AS stored_rows, coalesce(sum(units), 0)::BIGINT AS units
+FROM (SELECT silver_job, batch_date FROM ({GATED_BUILD_SQL})) LEFT JOIN (
+    SELECT 'silver_sales' AS silver_job, batch_date, true AS is_row, quantity AS units
+    FROM ({SILVER_SALES_SQL})
+    UNION ALL
+    SELECT 'silver_inventory', batch_date, true, on_hand FROM ({SILVER_INVENTORY_SQL})
+) USING (silver_job, batch_date) GROUP BY ALL
+"""

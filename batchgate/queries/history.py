@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.operators import bursts, first_ready, history
-from batchgate.queries.common import CALL_CTES, MERGED_CTES, REQUIREMENT_CTE, complete_in_sql
-from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, MANIFEST, TRIGGER_LEDGER
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.clock import GateClock
+from batchgate.operators import bursts, first_ready, history, lineage
+from batchgate.queries.common import CALL_CTES, EXPORT_CLOCK, MERGED_CTES, REQUIREMENT_CTE, complete_in_sql
+from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, COMPLETION_RECEIPTS, MANIFEST, TRIGGER_LEDGER
+from batchgate.sources.exports import Tables, read_input, read_inputs
 
 
-def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_history(spark: SparkSession, tables: Tables) -> DataFrame:
     """Rebuild the versions of every load, each with the period in which it was in force."""
-    return history.ledger_versions(read_export(spark, data_dir, COMPLETION_LOG))
+    return history.ledger_versions(read_input(spark, tables, COMPLETION_LOG))
 
 
 LEDGER_HISTORY_SQL = f"""
@@ -24,9 +25,9 @@ WINDOW versions AS (PARTITION BY batch_date, job_name, table_name ORDER BY compl
 """
 
 
-def ledger_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_change_feed(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show what merging the log does to each load, including lost successes."""
-    return history.change_feed(*read_exports(spark, data_dir, COMPLETION_LEDGER, COMPLETION_LOG))
+    return history.change_feed(*read_inputs(spark, tables, COMPLETION_LEDGER, COMPLETION_LOG))
 
 
 LEDGER_CHANGE_FEED_SQL = f"""
@@ -42,10 +43,10 @@ GROUP BY batch_date, job_name, table_name, calls, call_id, w.status
 """
 
 
-def readiness_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def readiness_changes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the batches that become complete, or stop being so, when the log is merged."""
     return history.readiness_changes(
-        *read_exports(spark, data_dir, COMPLETION_LEDGER, COMPLETION_LOG, TRIGGER_LEDGER, MANIFEST)
+        *read_inputs(spark, tables, COMPLETION_LEDGER, COMPLETION_LOG, TRIGGER_LEDGER, MANIFEST)
     )
 
 
@@ -64,9 +65,9 @@ FROM changed c
 """
 
 
-def first_ready_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_ready_times(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the very call that first made each batch ready."""
-    return first_ready.first_ready_calls(*read_exports(spark, data_dir, COMPLETION_LOG, MANIFEST))
+    return first_ready.first_ready_calls(*read_inputs(spark, tables, COMPLETION_LOG, MANIFEST))
 
 
 FIRST_READY_TIMES_SQL = f"""
@@ -93,9 +94,9 @@ FROM state GROUP BY ALL HAVING bool_or(ready)
 """
 
 
-def retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def retry_recovery(spark: SparkSession, tables: Tables) -> DataFrame:
     """Measure per bronze job how often, and how soon, a retry recovers a failed load."""
-    return history.retry_recovery(read_export(spark, data_dir, COMPLETION_LOG))
+    return history.retry_recovery(read_input(spark, tables, COMPLETION_LOG))
 
 
 RETRY_RECOVERY_SQL = f"""
@@ -119,9 +120,9 @@ FROM incident GROUP BY job_name
 """
 
 
-def gate_wakeups(spark: SparkSession, data_dir: str) -> DataFrame:
+def gate_wakeups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Work out when the log's changes wake a gate that waits for quiet across all jobs."""
-    return bursts.gate_wakeups(read_export(spark, data_dir, COMPLETION_LOG))
+    return bursts.gate_wakeups(read_input(spark, tables, COMPLETION_LOG))
 
 
 GATE_WAKEUPS_SQL = f"""
@@ -138,3 +139,31 @@ SELECT min(completed_at) AS first_change, max(completed_at) AS last_change,
     count(*) AS changes, count(DISTINCT job_name) AS jobs
 FROM numbered GROUP BY burst
 """
+
+
+def completion_lateness(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+    """Measure how late each job's calls arrive, and count those out of order or beyond the lookback."""
+    log, receipts = read_inputs(spark, tables, COMPLETION_LOG, COMPLETION_RECEIPTS)
+    return lineage.completion_lateness(log, receipts, clock.lookback_days)
+
+
+COMPLETION_LATENESS_SQL = f"""
+WITH {CALL_CTES},
+receipt AS (
+    SELECT call_id, min(received_at) AS arrival, count(DISTINCT received_at) AS deliveries
+    FROM completion_receipts GROUP BY call_id
+),
+arrived AS (
+    SELECT *, if(arrival < completed_at, 0, (epoch_us(arrival) - epoch_us(completed_at)) // 1000000) AS lag
+    FROM valid_call LEFT JOIN receipt USING (call_id)
+)
+SELECT job_name, count(*) AS calls, count(*) - count(arrival) AS no_receipt,
+    count(*) FILTER (deliveries > 1) AS redelivered,
+    count(*) FILTER (call_id IN (
+        SELECT a.call_id FROM arrived a JOIN arrived b USING (batch_date, job_name, table_name)
+        WHERE b.completed_at > a.completed_at AND b.arrival < a.arrival)) AS overtaken,
+    count(*) FILTER (timezone('UTC', arrival)::DATE - batch_date > {EXPORT_CLOCK.lookback_days})
+        AS past_lookback,
+    avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+FROM arrived GROUP BY job_name
+"""

@@ -17,7 +17,7 @@ from batchgate.queries.common import (
 )
 from batchgate.queries.manifest import STRICT_JSON_SQL
 from batchgate.schemas import COMPLETION_LEDGER, LANDING_FILES, MANIFEST, TRIGGER_LEDGER
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 from batchgate.storage.namespace import Namespace
 
 _CSV_FIELD_PATTERN = r'(?:"(?:[^"]|"")*(?:"|\z))?[^,\n]*'
@@ -49,14 +49,14 @@ load AS (
 )"""
 
 
-def audited_ingest(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def audited_ingest(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Load the landed files and return what was recorded in an initially empty ledger.
 
     A load succeeds, with the number of records stored, only if all its files are readable. ``batchgate
     ingest-landed`` is the same job, and fails after recording if any load failed.
     """
     ops = Namespace.scratch(spark)
-    files = read_export(spark, data_dir, LANDING_FILES)
+    files = read_input(spark, tables, LANDING_FILES)
     ingest.ingest_files(ops, files, run_id=f"ingest@{clock.today}", as_of=clock.as_of)
     return ops.table(COMPLETION_LEDGER).read().drop("source_version")
 
@@ -67,14 +67,14 @@ SELECT *, 'ingest@{EXPORT_CLOCK.today}' AS run_id, {NOW_SQL} AS completed_at FRO
 """
 
 
-def ingest_and_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def ingest_and_gate(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Load the landed files, record the outcomes, run the gate and list its launches.
 
     ``fresh_inputs`` counts a launch's requirements that this very run loaded. Failed loads don't stop
     the gate. The command is ``batchgate ingest-and-gate``.
     """
-    ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    files, manifest = read_exports(spark, data_dir, LANDING_FILES, MANIFEST)
+    ops = scratch_copy(spark, tables, COMPLETION_LEDGER, TRIGGER_LEDGER)
+    files, manifest = read_inputs(spark, tables, LANDING_FILES, MANIFEST)
     loaded, run = ingest.ingest_and_gate(ops, files, manifest, clock)
     return ingest.launches_with_fresh_inputs(loaded, run, manifest)
 
@@ -97,9 +97,9 @@ WHERE batch_date >= {SINCE_SQL}
 """
 
 
-def landing_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_schema(spark: SparkSession, tables: Tables) -> DataFrame:
     """Infer the fields and kinds in each table's files, with the dates between which they occur."""
-    return landing.field_kinds(read_export(spark, data_dir, LANDING_FILES))
+    return landing.field_kinds(read_input(spark, tables, LANDING_FILES))
 
 
 LANDING_SCHEMA_SQL = rf"""
@@ -131,15 +131,16 @@ FROM shown JOIN landed USING (file_id) WHERE kind <> 'null' GROUP BY ALL
 """
 
 
-def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def resent_files(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find landed files that repeat an earlier file's body, and so would load its records again."""
-    return landing.resent_files(read_export(spark, data_dir, LANDING_FILES))
+    return landing.resent_files(read_input(spark, tables, LANDING_FILES))
 
 
-RESENT_FILES_SQL = """
+RESENT_FILES_SQL = f"""
+WITH {LANDING_CTES}
 SELECT file_id, job_name, table_name, batch_date, first_value(file_id) OVER copies AS first_file_id,
     first_value(batch_date) OVER copies AS first_batch_date
-FROM landing_files WHERE body IS NOT NULL
+FROM landed WHERE records > 0
 WINDOW copies AS (PARTITION BY job_name, table_name, body ORDER BY landed_at, file_id)
 QUALIFY row_number() OVER copies > 1
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.dates import iso_date, iso_text
 from batchgate.operators import audits
-from batchgate.operators.calls import valid_calls
+from batchgate.operators.calls import rejected_calls, valid_calls
 from batchgate.plans import ledgers
 from batchgate.queries.common import (
     CALL_CTES,
@@ -17,11 +17,11 @@ from batchgate.queries.common import (
     scratch_copy,
 )
 from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, TRIGGER_LEDGER
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 from batchgate.storage.namespace import Namespace
 
 
-def create_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+def create_ledgers(spark: SparkSession, tables: Tables) -> DataFrame:
     """Create and fill both ledgers, set them up once more, and describe their stored columns.
 
     Keys are only declared, so repeated rows are kept; a null in a required column fails the load. The
@@ -29,7 +29,7 @@ def create_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ops = Namespace.scratch(spark)
     for table in ledgers.create_ledgers(ops):
-        table.append(read_export(spark, data_dir, table.spec))
+        table.append(read_input(spark, tables, table.spec))
     reopened = ledgers.create_ledgers(Namespace(spark, f"{ops.catalog}.{ops.schema}"))
     completions, triggers = (audits.column_census(table.spec.name, table.read()) for table in reopened)
     return completions.unionByName(triggers)
@@ -43,18 +43,18 @@ CREATE_LEDGERS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def completion_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_records(spark: SparkSession, tables: Tables) -> DataFrame:
     """Shape each valid call into the eight typed columns of the ledger."""
-    calls = valid_calls(read_export(spark, data_dir, COMPLETION_LOG))
+    calls = valid_calls(read_input(spark, tables, COMPLETION_LOG))
     return calls.distinct().select(*COMPLETION_LEDGER.columns)
 
 
 COMPLETION_RECORDS_SQL = f"WITH {CALL_CTES} SELECT {LEDGER_COLUMNS_SQL} FROM valid_call"
 
 
-def batch_date_iso(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_date_iso(spark: SparkSession, tables: Tables) -> DataFrame:
     """Show each way a date was written in the log, the date it means if any, and how often."""
-    spellings = read_export(spark, data_dir, COMPLETION_LOG).groupBy("batch_date").count()
+    spellings = read_input(spark, tables, COMPLETION_LOG).groupBy("batch_date").count()
     day = iso_date(F.col("batch_date"))
     return spellings.select(
         F.col("batch_date").alias("batch_date_text"),
@@ -72,24 +72,24 @@ GROUP BY 1, 2, 3
 """
 
 
-def record_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_completions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Upsert the log into a copy of the completion ledger and return the stored ledger.
 
     A load's last valid call replaces its stored rows, invalid calls are quarantined, and all other rows
     stay. The command is ``batchgate merge-log``.
     """
-    ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER)
-    ledgers.record_completions(ops, read_export(spark, data_dir, COMPLETION_LOG))
+    ops = scratch_copy(spark, tables, COMPLETION_LEDGER)
+    ledgers.record_completions(ops, read_input(spark, tables, COMPLETION_LOG))
     return ops.table(COMPLETION_LEDGER).read()
 
 
 RECORD_COMPLETIONS_SQL = f"WITH {MERGED_CTES} SELECT * FROM merged"
 
 
-def rejected_completions(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_completions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Quarantine the calls that the ledger cannot accept, and list them with every reason."""
     ops = Namespace.scratch(spark)
-    ledgers.quarantine_calls(ops, read_export(spark, data_dir, COMPLETION_LOG))
+    ledgers.quarantine_calls(ops, rejected_calls(read_input(spark, tables, COMPLETION_LOG)))
     stored = ops.table(ledgers.REJECTED_CALLS).read()
     return stored.selectExpr("call_id", "batch_date AS batch_date_text", "job_name", "reasons")
 
@@ -106,12 +106,12 @@ FROM completion_log WHERE reasons <> ''
 """
 
 
-def ledger_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_repair(spark: SparkSession, tables: Tables) -> DataFrame:
     """Cut a copy of the completion ledger to one row per load and return the stored ledger.
 
     The most recent row is kept whole. The command is ``batchgate repair-ledger``.
     """
-    ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER)
+    ops = scratch_copy(spark, tables, COMPLETION_LEDGER)
     ledgers.repair_ledger(ops)
     return ops.table(COMPLETION_LEDGER).read()
 
@@ -125,10 +125,10 @@ QUALIFY row_number() OVER (
 """
 
 
-def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def constraint_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check both ledgers' keys, required columns and statuses."""
     return audits.constraint_violations(
-        *read_exports(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
+        *read_inputs(spark, tables, COMPLETION_LEDGER, TRIGGER_LEDGER)
     )
 
 

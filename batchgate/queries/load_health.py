@@ -21,15 +21,15 @@ from batchgate.schemas import (
     TRIPS,
     WAREHOUSES,
 )
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 
 CHANGE_TABLES = (ORDERS, ORDER_LINES, CUSTOMERS, STOCK)
 SOURCE_TABLES = (TRIPS, *CHANGE_TABLES, WAREHOUSES)
 
 
-def table_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_row_checks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check that each source table can be read and holds more than five rows."""
-    return check_row_counts(spark, SOURCE_TABLES, partial(read_export, spark, data_dir))
+    return check_row_counts(spark, SOURCE_TABLES, partial(read_input, spark, tables))
 
 
 TABLE_ROW_CHECKS_SQL = "\nUNION ALL\n".join(
@@ -39,10 +39,10 @@ TABLE_ROW_CHECKS_SQL = "\nUNION ALL\n".join(
 )
 
 
-def row_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare the row counts that loads reported with the rows in the change tables."""
-    tables = {spec.name: read_export(spark, data_dir, spec) for spec in CHANGE_TABLES}
-    return reconcile_row_counts(read_export(spark, data_dir, COMPLETION_LEDGER), tables)
+    tables = {spec.name: read_input(spark, tables, spec) for spec in CHANGE_TABLES}
+    return reconcile_row_counts(read_input(spark, tables, COMPLETION_LEDGER), tables)
 
 
 _RAW_ROWS_SQL = " UNION ALL ".join(
@@ -73,9 +73,9 @@ FROM counted
 """
 
 
-def table_freshness(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def table_freshness(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Show every table's newest successful date and how far behind it is."""
-    return load_health.table_freshness(read_export(spark, data_dir, COMPLETION_LEDGER), clock.today)
+    return load_health.table_freshness(read_input(spark, tables, COMPLETION_LEDGER), clock.today)
 
 
 TABLE_FRESHNESS_SQL = f"""
@@ -93,9 +93,9 @@ FROM dated GROUP BY job_name, table_name, last_success_date
 """
 
 
-def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def failure_streaks(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find tables that failed on several dates in a row, and when they recovered."""
-    return load_health.failure_streaks(read_export(spark, data_dir, COMPLETION_LEDGER))
+    return load_health.failure_streaks(read_input(spark, tables, COMPLETION_LEDGER))
 
 
 FAILURE_STREAKS_SQL = """
@@ -114,14 +114,14 @@ FROM numbered WHERE NOT good GROUP BY job_name, table_name, streak HAVING count(
 
 
 def missing_load_dates(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """Find the runs of calendar days on which a required bronze job reported nothing.
 
     The gate never evaluates a date without ledger rows, so a day on which every job was silent shows up
     only here.
     """
-    ledger, manifest = read_exports(spark, data_dir, COMPLETION_LEDGER, MANIFEST)
+    ledger, manifest = read_inputs(spark, tables, COMPLETION_LEDGER, MANIFEST)
     return load_health.silent_gaps(ledger, manifest, clock.today)
 
 
@@ -145,9 +145,9 @@ FROM numbered GROUP BY job_name, gap
 """
 
 
-def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_count_anomalies(spark: SparkSession, tables: Tables) -> DataFrame:
     """Flag successful loads with far fewer or far more rows than their table usually has."""
-    return load_health.row_count_anomalies(read_export(spark, data_dir, COMPLETION_LEDGER))
+    return load_health.row_count_anomalies(read_input(spark, tables, COMPLETION_LEDGER))
 
 
 ROW_COUNT_ANOMALIES_SQL = """
@@ -166,9 +166,9 @@ WHERE baseline > 0 AND (row_count::DOUBLE * 3 < baseline OR row_count > 3 * base
 """
 
 
-def source_version_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_version_regressions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find successful loads of a source version no newer than one loaded for an earlier date."""
-    return load_health.version_regressions(read_export(spark, data_dir, COMPLETION_LEDGER))
+    return load_health.version_regressions(read_input(spark, tables, COMPLETION_LEDGER))
 
 
 SOURCE_VERSION_REGRESSIONS_SQL = """
@@ -185,9 +185,9 @@ GROUP BY ALL
 """
 
 
-def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_summary(spark: SparkSession, tables: Tables) -> DataFrame:
     """Summarize load outcomes and volumes per date, per job and overall."""
-    return load_health.load_summary(read_export(spark, data_dir, COMPLETION_LEDGER))
+    return load_health.load_summary(read_input(spark, tables, COMPLETION_LEDGER))
 
 
 LOAD_SUMMARY_SQL = """
@@ -205,9 +205,9 @@ FROM load GROUP BY GROUPING SETS ((batch_date), (job_name), ())
 """
 
 
-def active_tables_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_tables_estimate(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate how many tables were loaded on each date, over its past week and up to it."""
-    return load_health.active_tables(read_export(spark, data_dir, COMPLETION_LEDGER))
+    return load_health.active_tables(read_input(spark, tables, COMPLETION_LEDGER))
 
 
 # The exact rows that the estimates count: a date and a table for every success.

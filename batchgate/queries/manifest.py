@@ -8,7 +8,8 @@ from batchgate.operators import job_ids, manifest
 from batchgate.plans.gatekeeper import warn_of_unusable_maps
 from batchgate.queries.common import REQUIREMENT_CTE
 from batchgate.schemas import COMPLETION_LEDGER, JOB_ID_MAPS, MANIFEST
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
+from batchgate.storage.namespace import Namespace
 
 # DuckDB also accepts NaN, Infinity and trailing commas, which standard JSON does not.
 STRICT_JSON_SQL = r"""(
@@ -39,26 +40,27 @@ launchable AS (
 )"""
 
 
-def job_id_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def job_id_map(spark: SparkSession, tables: Tables) -> DataFrame:
     """Parse each bundle's id map into rows, warning of the maps that are unusable.
 
     A map is usable only if it is one JSON object whose values are all 64-bit integers, bare or quoted.
+    ``batchgate check-ids`` keeps the full list of the others in a namespace.
     """
-    id_maps = read_export(spark, data_dir, JOB_ID_MAPS)
-    warn_of_unusable_maps(id_maps)
+    id_maps = read_input(spark, tables, JOB_ID_MAPS)
+    warn_of_unusable_maps(Namespace.scratch(spark), id_maps)
     return job_ids.job_ids(id_maps)
 
 
 JOB_ID_MAP_SQL = f"WITH {JOB_ID_CTES} SELECT * FROM job_id"
 
 
-def unmapped_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmapped_jobs(spark: SparkSession, tables: Tables) -> DataFrame:
     """Find the manifest jobs that their bundle gives no scheduler id.
 
     The ``reason`` is ``no_map``, ``bad_map`` or ``no_id``. ``batchgate check-ids`` fails if there are
     any rows, naming the jobs.
     """
-    return job_ids.unmapped_jobs(*read_exports(spark, data_dir, MANIFEST, JOB_ID_MAPS))
+    return job_ids.unmapped_jobs(*read_inputs(spark, tables, MANIFEST, JOB_ID_MAPS))
 
 
 UNMAPPED_JOBS_SQL = f"""
@@ -70,9 +72,9 @@ FROM silver_dependencies ANTI JOIN job_id USING (bundle, silver_job)
 """
 
 
-def all_upstreams(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_upstreams(spark: SparkSession, tables: Tables) -> DataFrame:
     """List every required bronze job once, with its place in sorted order."""
-    return manifest.ranked_upstreams(read_export(spark, data_dir, MANIFEST))
+    return manifest.ranked_upstreams(read_input(spark, tables, MANIFEST))
 
 
 ALL_UPSTREAMS_SQL = f"""
@@ -82,9 +84,9 @@ FROM requirement GROUP BY job_name
 """
 
 
-def manifest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def manifest_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     """Check the manifest against its own rules and against the names in the ledger."""
-    return manifest.manifest_problems(*read_exports(spark, data_dir, MANIFEST, COMPLETION_LEDGER))
+    return manifest.manifest_problems(*read_inputs(spark, tables, MANIFEST, COMPLETION_LEDGER))
 
 
 MANIFEST_AUDIT_SQL = f"""
@@ -106,12 +108,12 @@ FROM requirement ANTI JOIN bronze_ingestion_control USING (job_name)
 """
 
 
-def dependency_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def dependency_groups(spark: SparkSession, tables: Tables) -> DataFrame:
     """Split the silver jobs into groups that share no bronze job.
 
     Each group could have a gate and a ledger of its own.
     """
-    return manifest.dependency_groups(read_export(spark, data_dir, MANIFEST))
+    return manifest.dependency_groups(read_input(spark, tables, MANIFEST))
 
 
 DEPENDENCY_GROUPS_SQL = f"""

@@ -8,25 +8,25 @@ from batchgate.operators import inventory, sales
 from batchgate.plans.builds import Build, complete_dates
 from batchgate.plans.silver import inventory_build, sales_build
 from batchgate.schemas import COMPLETION_LEDGER, CUSTOMERS, ORDER_LINES, ORDERS, STOCK, WAREHOUSES
-from batchgate.sources.exports import read_export, read_exports
+from batchgate.sources.exports import Tables, read_input, read_inputs
 from batchgate.sources.manifest import SALES_JOB
 from batchgate.storage.namespace import Namespace
 
 
-def _build_complete_dates(spark: SparkSession, data_dir: str, build: Build) -> DataFrame:
+def _build_complete_dates(spark: SparkSession, tables: Tables, build: Build) -> DataFrame:
     target = Namespace.scratch(spark)
-    build.write(target, complete_dates(read_export(spark, data_dir, COMPLETION_LEDGER), build.job))
+    build.write(target, complete_dates(read_input(spark, tables, COMPLETION_LEDGER), build.job))
     return target.table(build.output).read()
 
 
-def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Build and return the sales table for every date whose three loads succeeded.
 
     Each order line has its order and customer as they were known on that date. ``batchgate build sales
     --batch-date ...`` builds or rebuilds chosen dates.
     """
-    build = sales_build(*read_exports(spark, data_dir, ORDER_LINES, ORDERS, CUSTOMERS))
-    return _build_complete_dates(spark, data_dir, build)
+    build = sales_build(*read_inputs(spark, tables, ORDER_LINES, ORDERS, CUSTOMERS))
+    return _build_complete_dates(spark, tables, build)
 
 
 # ``ordered``: the latest line per date and key, with its order as of that date if there is one.
@@ -55,10 +55,10 @@ QUALIFY row_number() OVER (PARTITION BY l.change_id ORDER BY c.change_id DESC) =
 """
 
 
-def sales_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_daily_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Total the gated sales by business date and customer region."""
-    dates = complete_dates(read_export(spark, data_dir, COMPLETION_LEDGER), SALES_JOB)
-    return sales.daily_totals(*read_exports(spark, data_dir, ORDER_LINES, ORDERS, CUSTOMERS), dates)
+    dates = complete_dates(read_input(spark, tables, COMPLETION_LEDGER), SALES_JOB)
+    return sales.daily_totals(*read_inputs(spark, tables, ORDER_LINES, ORDERS, CUSTOMERS), dates)
 
 
 SALES_DAILY_TOTALS_SQL = f"""
@@ -68,9 +68,9 @@ FROM ({SILVER_SALES_SQL}) GROUP BY ALL
 """
 
 
-def silver_sales_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_sales_orphans(spark: SparkSession, tables: Tables) -> DataFrame:
     """Account for the order lines that the sales build cannot use."""
-    return sales.orphan_lines(*read_exports(spark, data_dir, ORDER_LINES, ORDERS, CUSTOMERS))
+    return sales.orphan_lines(*read_inputs(spark, tables, ORDER_LINES, ORDERS, CUSTOMERS))
 
 
 SILVER_SALES_ORPHANS_SQL = f"""
@@ -90,14 +90,14 @@ WHERE has_order AND NOT EXISTS (
 """
 
 
-def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_inventory(spark: SparkSession, tables: Tables) -> DataFrame:
     """Build and return the inventory table for every date whose two loads succeeded.
 
     Each row sums the latest counts of the bins of one article in one warehouse. ``batchgate build
     inventory --batch-date ...`` builds or rebuilds chosen dates.
     """
-    build = inventory_build(*read_exports(spark, data_dir, STOCK, WAREHOUSES))
-    return _build_complete_dates(spark, data_dir, build)
+    build = inventory_build(*read_inputs(spark, tables, STOCK, WAREHOUSES))
+    return _build_complete_dates(spark, tables, build)
 
 
 _BIN_CTE = """
@@ -120,9 +120,9 @@ GROUP BY ALL
 """
 
 
-def stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_cover(spark: SparkSession, tables: Tables) -> DataFrame:
     """Tell for how many days each article's stock would last at its recent rate of sale."""
-    return inventory.stock_cover(*read_exports(spark, data_dir, STOCK, WAREHOUSES, ORDER_LINES))
+    return inventory.stock_cover(*read_inputs(spark, tables, STOCK, WAREHOUSES, ORDER_LINES))
 
 
 STOCK_COVER_SQL = f"""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from itertools import count
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +10,8 @@ from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
 from batchgate.functions.messages import name_list
-from batchgate.operators.bursts import QUIET_SECONDS
 from batchgate.operators.readiness import complete_batches, within_lookback
-from batchgate.plans.gatekeeper import BREACH, GATE_LOG, LAUNCH, GateRun
+from batchgate.plans.gatekeeper import BREACH, GATE_LOG, LAUNCH
 from batchgate.queries.common import (
     CALL_CTES,
     DEADLINE_SQL,
@@ -40,15 +38,15 @@ from batchgate.schemas import (
     TRIGGER_LEDGER,
     TRIPS,
 )
-from batchgate.sources.exports import read_export, read_exports, stream_export
+from batchgate.sources.exports import Tables, read_input, read_inputs, stream_export
 from batchgate.storage.namespace import Namespace
 from batchgate.streaming import activity, alerts, files, gate, ledger, zones
 from batchgate.streaming.runner import UNTIL_DRAINED
 
 
-def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_upsert(spark: SparkSession, tables: Tables) -> DataFrame:
     """Fold the stream of calls into an initially empty ledger and return that ledger."""
-    ops, log = Namespace.scratch(spark), stream_export(spark, data_dir, COMPLETION_LOG)
+    ops, log = Namespace.scratch(spark), stream_export(spark, tables, COMPLETION_LOG)
     ledger.stream_ledger(ops, log, interval_seconds=UNTIL_DRAINED).awaitTermination()
     return ops.table(COMPLETION_LEDGER).read()
 
@@ -56,21 +54,21 @@ def stream_ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LEDGER_UPSERT_SQL = f"WITH {CALL_CTES} SELECT {LEDGER_COLUMNS_SQL} FROM winner"
 
 
-def streaming_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
+def streaming_gate(spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
     """Run the gate as calls arrive, and list its launches whose inputs are still complete.
 
     A launch whose inputs failed afterwards stays recorded but is not listed, so the result does not
     depend on how calls are batched. ``batchgate watch`` keeps the same job running.
     """
-    ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    manifest = read_export(spark, data_dir, MANIFEST)
-    log = stream_export(spark, data_dir, COMPLETION_LOG)
+    ops = scratch_copy(spark, tables, COMPLETION_LEDGER, TRIGGER_LEDGER)
+    manifest = read_input(spark, tables, MANIFEST)
+    log = stream_export(spark, tables, COMPLETION_LOG)
     running = gate.Gate(ops, manifest, read_clock=lambda: clock)
     gate.stream_gate(running, log, interval_seconds=UNTIL_DRAINED).awaitTermination()
 
     recent = within_lookback(ops.table(COMPLETION_LEDGER).read(), clock.since)
     return (
-        within_lookback(new_triggers(ops, data_dir), clock.since)
+        within_lookback(new_triggers(ops, tables), clock.since)
         .groupBy(*BATCH_KEY)
         .agg(F.count("*").alias("trigger_rows"))
         .join(complete_batches(recent, manifest), BATCH_KEY, "left_semi")
@@ -85,29 +83,32 @@ WHERE batch_date >= {SINCE_SQL}
 """
 
 
-def debounced_gate(spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK) -> DataFrame:
-    """Run the debounced gate until the log has gone quiet, and list its launches and breaches.
+def debounced_gate(
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK, quiet_seconds: float = 2
+) -> DataFrame:
+    """Run the debounced gate until the log has been quiet for a while, and list its launches and breaches.
 
-    An export lies in the past, so the real clock is replaced by one that moves on by a quiet period
-    at every poll and reaches ``clock`` as the gate falls due: one reading for the start, one for the
-    calls, one for the run. ``batchgate watch --debounce`` runs the same job in real time.
+    The wait is real. An export has nothing more to come, so it is short here unless told otherwise, and
+    the gate judges deadlines by ``clock``. ``batchgate watch --debounce`` waits two minutes, for good.
     """
-    ops = scratch_copy(spark, data_dir, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    readings = (clock.later(timedelta(seconds=QUIET_SECONDS * poll)) for poll in count(-2))
+    ops = scratch_copy(spark, tables, COMPLETION_LEDGER, TRIGGER_LEDGER)
     has_run = Event()
     running = gate.Gate(
         ops,
-        *read_exports(spark, data_dir, MANIFEST, JOB_ID_MAPS),
-        read_clock=lambda: next(readings),
+        *read_inputs(spark, tables, MANIFEST, JOB_ID_MAPS),
+        read_clock=lambda: clock,
         report=lambda _: has_run.set(),
     )
-    query = gate.debounced_gate(running, stream_export(spark, data_dir, COMPLETION_LOG), poll_seconds=1)
+    log, debounce = stream_export(spark, tables, COMPLETION_LOG), gate.Debounce(
+        timedelta(seconds=quiet_seconds)
+    )
+    query = gate.debounced_gate(running, log, debounce=debounce, poll_seconds=1)
     try:
         while not has_run.is_set() and not query.awaitTermination(0.05):
             pass
     finally:
         query.stop()
-    actions = GateRun(ops.table(GATE_LOG).read()).actions(LAUNCH, BREACH)
+    actions = ops.read(GATE_LOG).where(F.col("action").isin(LAUNCH, BREACH))
     return actions.select("run_at", *BATCH_KEY, "action", "job_id", name_list("missing"))
 
 
@@ -118,9 +119,9 @@ FROM (WITH bronze_ingestion_control AS (FROM merged) FROM ({GATEKEEPER_RUN_SQL})
 """
 
 
-def update_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def update_bursts(spark: SparkSession, tables: Tables) -> DataFrame:
     """Group each job's stream of calls into bursts that end after two minutes of quiet."""
-    ops, log = Namespace.scratch(spark), stream_export(spark, data_dir, COMPLETION_LOG)
+    ops, log = Namespace.scratch(spark), stream_export(spark, tables, COMPLETION_LOG)
     activity.stream_update_bursts(ops, log, interval_seconds=UNTIL_DRAINED).awaitTermination()
     return activity.update_bursts(ops)
 
@@ -143,9 +144,9 @@ FROM numbered GROUP BY job_name, burst
 """
 
 
-def stream_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_rates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Track hourly counts of successful and failed loads from the stream of calls."""
-    ops, log = Namespace.scratch(spark), stream_export(spark, data_dir, COMPLETION_LOG)
+    ops, log = Namespace.scratch(spark), stream_export(spark, tables, COMPLETION_LOG)
     activity.stream_hourly_outcomes(ops, log, interval_seconds=UNTIL_DRAINED).awaitTermination()
     return activity.failure_rates(ops)
 
@@ -165,11 +166,11 @@ GROUP BY 1
 
 
 def stream_sla_alerts(
-    spark: SparkSession, data_dir: str, clock: GateClock = EXPORT_CLOCK
+    spark: SparkSession, tables: Tables, clock: GateClock = EXPORT_CLOCK
 ) -> DataFrame:
     """Keep one alert per batch that missed its deadline, for the dates after the clock's."""
-    ops, log = Namespace.scratch(spark), stream_export(spark, data_dir, COMPLETION_LOG)
-    manifest, first_date = read_export(spark, data_dir, MANIFEST), clock.today + timedelta(days=1)
+    ops, log = Namespace.scratch(spark), stream_export(spark, tables, COMPLETION_LOG)
+    manifest, first_date = read_input(spark, tables, MANIFEST), clock.today + timedelta(days=1)
     query = alerts.stream_sla_alerts(ops, log, manifest, first_date, interval_seconds=UNTIL_DRAINED)
     query.awaitTermination()
     return ops.table(alerts.SLA_ALERTS).read().withColumn("missing", name_list("missing"))
@@ -192,9 +193,9 @@ GROUP BY ALL
 """
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(spark: SparkSession, tables: Tables) -> DataFrame:
     """Load files as they land, each once, and count what was loaded and rejected per load."""
-    ops, landed = Namespace.scratch(spark), stream_export(spark, data_dir, LANDING_FILES)
+    ops, landed = Namespace.scratch(spark), stream_export(spark, tables, LANDING_FILES)
     files.stream_file_ingest(ops, landed, interval_seconds=UNTIL_DRAINED).awaitTermination()
     return files.ingest_progress(ops)
 
@@ -207,9 +208,9 @@ FROM landed GROUP BY ALL
 """
 
 
-def stream_zone_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_totals(spark: SparkSession, tables: Tables) -> DataFrame:
     """Keep the fare totals per pickup zone current from the stream of trips."""
-    target, trips = Namespace.scratch(spark), stream_export(spark, data_dir, TRIPS)
+    target, trips = Namespace.scratch(spark), stream_export(spark, tables, TRIPS)
     zones.stream_zone_totals(target, trips, interval_seconds=UNTIL_DRAINED).awaitTermination()
     return target.table(zones.LIVE_ZONE_TOTALS).read()
 

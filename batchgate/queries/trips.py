@@ -8,14 +8,14 @@ from batchgate.operators import trips
 from batchgate.plans.trips import TRIPS_COPY, ZONE_FARES, refresh_trips
 from batchgate.schemas import TRIPS
 from batchgate.sources.catalog import preview_table, scan_table
-from batchgate.sources.exports import export_path, read_export
+from batchgate.sources.exports import Tables, export_path, read_input
 from batchgate.storage.namespace import Namespace
 
 
-def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_scan(spark: SparkSession, tables: Tables) -> DataFrame:
     """Read all trips by their bare table name in a selected namespace."""
     source = Namespace.scratch(spark)
-    source.register(TRIPS.name, export_path(data_dir, TRIPS))
+    source.register(TRIPS.name, export_path(tables, TRIPS))
     return scan_table(spark, TRIPS.name, catalog=source.catalog, schema=source.schema)
 
 
@@ -23,17 +23,17 @@ TABLE_SCAN_SQL = "SELECT * FROM taxi_trips"
 
 
 def trips_preview(
-    spark: SparkSession, data_dir: str, catalog: str = "spark_catalog", schema: str = "default"
+    spark: SparkSession, tables: Tables, catalog: str = "spark_catalog", schema: str = "default"
 ) -> DataFrame:
     """Select a namespace and show five trips, read by their qualified name from another one.
 
     The command is ``batchgate preview --catalog ... --schema ...``.
     """
-    name = Namespace.scratch(spark).register(TRIPS.name, export_path(data_dir, TRIPS))
+    name = Namespace.scratch(spark).register(TRIPS.name, export_path(tables, TRIPS))
     return preview_table(spark, name, catalog=catalog, schema=schema)
 
 
-def trips_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_copy(spark: SparkSession, tables: Tables) -> DataFrame:
     """Refresh the first copy of the trips by itself, twice, and return what is stored.
 
     A refresh replaces the table, so the second adds nothing. The command is ``batchgate refresh-trips
@@ -41,37 +41,37 @@ def trips_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     target = Namespace.scratch(spark)
     for _ in range(2):
-        refresh_trips(target, read_export(spark, data_dir, TRIPS), [TRIPS_COPY])
+        refresh_trips(target, read_input(spark, tables, TRIPS), [TRIPS_COPY])
     return target.saved(TRIPS_COPY)
 
 
 TRIPS_COPY_SQL = TABLE_SCAN_SQL
 
 
-def grouped_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_total(spark: SparkSession, tables: Tables) -> DataFrame:
     """Sum the fares per pickup zone straight from the source."""
-    return trips.zone_fares(read_export(spark, data_dir, TRIPS))
+    return trips.zone_fares(read_input(spark, tables, TRIPS))
 
 
 GROUPED_TOTAL_SQL = "SELECT pickup_zip, sum(fare_amount) AS total_fare FROM taxi_trips GROUP BY ALL"
 
 
-def trips_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_refresh(spark: SparkSession, tables: Tables) -> DataFrame:
     """Store two copies of the trips and the zone fares of the first; return the stored fares.
 
     Nothing is filtered or rounded. The command is ``batchgate refresh-trips``.
     """
     target = Namespace.scratch(spark)
-    refresh_trips(target, read_export(spark, data_dir, TRIPS))
+    refresh_trips(target, read_input(spark, tables, TRIPS))
     return target.saved(ZONE_FARES)
 
 
 TRIPS_REFRESH_SQL = GROUPED_TOTAL_SQL
 
 
-def trips_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_profile(spark: SparkSession, tables: Tables) -> DataFrame:
     """Count the repeated and implausible trips per day."""
-    return trips.daily_profile(read_export(spark, data_dir, TRIPS))
+    return trips.daily_profile(read_input(spark, tables, TRIPS))
 
 
 TRIPS_PROFILE_SQL = """
@@ -91,9 +91,9 @@ FROM numbered GROUP BY ALL
 """
 
 
-def zone_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_fare_quantiles(spark: SparkSession, tables: Tables) -> DataFrame:
     """Estimate the median, 90th and 99th percentile fare per pickup zone."""
-    return trips.zone_fare_quantiles(read_export(spark, data_dir, TRIPS))
+    return trips.zone_fare_quantiles(read_input(spark, tables, TRIPS))
 
 
 # The exact fares that the quantiles summarize.

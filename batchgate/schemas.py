@@ -8,12 +8,16 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its column types, the columns that refuse nulls and its date partition."""
+    """A table's name, its column types, the columns that refuse nulls and its date partition.
+
+    Within a date, the rows that agree on ``bucket_by`` are stored, and rewritten, together.
+    """
 
     name: str
     columns: Mapping[str, str]
     required: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:
@@ -49,6 +53,7 @@ COMPLETION_LEDGER = TableSpec(
     },
     required=("batch_date", "job_name", "table_name", "status", "completed_at"),
     partition_by="batch_date",
+    bucket_by=tuple(TABLE_KEY),
 )
 
 TRIGGER_LEDGER = TableSpec(
@@ -71,6 +76,9 @@ COMPLETION_LOG = TableSpec(
     required=("call_id", "completed_at"),
 )
 
+# One row per delivery of a call, by the receiver's clock.
+COMPLETION_RECEIPTS = TableSpec("completion_receipts", {"call_id": "bigint", "received_at": "timestamp"})
+
 MANIFEST = TableSpec(
     "silver_dependencies",
     {

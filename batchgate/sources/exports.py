@@ -1,23 +1,48 @@
-"""Tables exported to a folder as ``<table>.parquet``, each one file or a folder of files."""
+"""The input tables of a query: a folder of exports, or the tables of a live namespace.
+
+An export is ``<table>.parquet`` in the folder, either one file or a folder of files.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
-from batchgate.schemas import TableSpec
+from batchgate.schemas import COMPLETION_LEDGER, TRIGGER_LEDGER, TableSpec
+from batchgate.storage.namespace import Namespace
+
+
+@dataclass(frozen=True)
+class LiveTables:
+    """The stored ledgers of a namespace. Other inputs come from ``data_dir``, or else from it by name."""
+
+    ops: Namespace
+    data_dir: str | None = None
+
+
+Tables = str | LiveTables
 
 
-def export_path(data_dir: str, spec: TableSpec) -> str:
+def export_path(tables: Tables, spec: TableSpec) -> str:
+    data_dir = tables.data_dir if isinstance(tables, LiveTables) else tables
+    if data_dir is None:
+        raise ValueError(f"This needs {spec.name} as files in a folder of exports")
     return f"{data_dir}/{spec.name}.parquet"
 
 
-def read_export(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one table with its declared schema, which saves a pass over the file footers."""
-    return spark.read.schema(spec.ddl).parquet(export_path(data_dir, spec))
+def read_input(spark: SparkSession, tables: Tables, spec: TableSpec) -> DataFrame:
+    """Read one table. An export is read with its declared schema, which saves a pass over its footers."""
+    if isinstance(tables, LiveTables):
+        if spec in (COMPLETION_LEDGER, TRIGGER_LEDGER):
+            return tables.ops.read(spec)
+        if tables.data_dir is None:
+            return tables.ops.saved(spec.name)
+    return spark.read.schema(spec.ddl).parquet(export_path(tables, spec))
 
 
-def read_exports(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_export(spark, data_dir, spec) for spec in specs]
+def read_inputs(spark: SparkSession, tables: Tables, *specs: TableSpec) -> list[DataFrame]:
+    return [read_input(spark, tables, spec) for spec in specs]
 
 
 def stream_files(
@@ -30,7 +55,8 @@ def stream_files(
     return reader.parquet(path)
 
 
-def stream_export(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+def stream_export(spark: SparkSession, tables: Tables, spec: TableSpec) -> DataFrame:
     """Read one table as a stream."""
     # Spark refuses to stream a plain path to a single file, but accepts a pattern that matches it.
-    return stream_files(spark, f"{data_dir}/{{{spec.name}.parquet}}", spec)
+    folder, _, name = export_path(tables, spec).rpartition("/")
+    return stream_files(spark, f"{folder}/{{{name}}}", spec)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from itertools import islice
 from pathlib import PurePosixPath
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,9 @@ from pyspark.sql import functions as F
 from batchgate.clock import parse_batch_date
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.folder import Folder
+from batchgate.storage.scratch import scratch_folder
+
+_LISTED_PER_NOTE = 10_000
 
 
 def read_data_file(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -29,7 +34,40 @@ def read_data_file(spark: SparkSession, path: str, schema: str | None = None) ->
 
 
 def _binary_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).drop("length")
+
+
+def _passed_over(folder: Folder, copies: Folder) -> Iterator[dict]:
+    """The files that Spark's readers skip: empty ones, and those with ``_`` or ``.`` before a name.
+
+    The latter are copied under a name that Spark reads. Only Hadoop's own markers are left out.
+    """
+    for number, (names, size, modified) in enumerate(folder.walk()):
+        is_hidden = any(name.startswith(("_", ".")) for name in names)
+        is_marker = names[-1] == "_SUCCESS" or names[-1].startswith(".") and names[-1].endswith(".crc")
+        if (is_hidden or size == 0) and not is_marker:
+            file = folder / "/".join(names)
+            if size:
+                file.copy_to(copies / str(number))
+            yield {"path": file.qualified(), "copy": str(number), "modified": modified}
+
+
+def _remaining_files(folder: Folder) -> DataFrame:
+    spark = folder.spark
+    copies, notes = (Folder(spark, scratch_folder(spark)) for _ in range(2))
+    entries = _passed_over(folder, copies)
+    while listed := list(islice(entries, _LISTED_PER_NOTE)):
+        notes.write_note(listed[0]["copy"], "\n".join(map(json.dumps, listed)))
+    contents = _binary_files(spark, copies.path).selectExpr(
+        "substring_index(path, '/', -1) AS copy", "content"
+    )
+    return (
+        spark.read.json(notes.path, "path string, copy string, modified bigint")
+        .join(contents, "copy", "left")
+        .selectExpr(
+            "path", "timestamp_millis(modified) AS modificationTime", "coalesce(content, X'') AS content"
+        )
+    )
 
 
 def _as_landed(files: DataFrame) -> DataFrame:
@@ -46,10 +84,13 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below a folder: ``file_id``, ``file_name``, ``body`` and ``landed_at``.
 
     A file named ``<number>~<name>`` has that number as its id; any other has a hash of its path.
-    The body is null unless the file is UTF-8 text. Spark passes over empty files and those whose
-    names start with ``_`` or ``.``.
+    The body is null unless the file is UTF-8 text. Empty and hidden files count like any other;
+    only ``_SUCCESS`` and ``.<name>.crc`` do not.
     """
-    return _as_landed(_binary_files(spark, folder))
+    files, root = _binary_files(spark, folder), Folder(spark, folder)
+    if root.count_files() > files.count():
+        files = files.unionByName(_remaining_files(root).join(files.select("path"), "path", "left_anti"))
+    return _as_landed(files)
 
 
 def read_load_folder(
@@ -57,17 +98,12 @@ def read_load_folder(
 ) -> DataFrame:
     """The files of one load, in the shape of the landing table.
 
-    A load must not pass because a file has no bytes, so empty files are put back from the listing.
     A folder that is absent or has no files gives one nameless row, which fails the load.
     """
     load = {"job_name": job_name, "table_name": table_name, "batch_date": parse_batch_date(batch_date)}
-    read = _binary_files(spark, folder) if Folder(spark, folder).exists() else None
-    paths = [] if read is None else [unquote(urlparse(uri).path) for uri in read.inputFiles()]
-    if paths:
-        listed = literal_rows(spark, [{"path": path} for path in paths], "path string")
-        seen = read.select(F.regexp_replace("path", "^[^:]+:(//[^/]*)?", "").alias("path"))
-        empty = listed.join(seen, "path", "left_anti").withColumn("content", F.lit(b""))
-        files = read.unionByName(empty, allowMissingColumns=True)
-    else:
-        files = literal_rows(spark, [{}], "path string, content binary, modificationTime timestamp")
-    return _as_landed(files).withColumns({name: F.lit(value) for name, value in load.items()})
+    files = read_folder(spark, folder) if Folder(spark, folder).exists() else None
+    if files is None or files.isEmpty():
+        files = _as_landed(
+            literal_rows(spark, [{}], "path string, content binary, modificationTime timestamp")
+        )
+    return files.withColumns({name: F.lit(value) for name, value in load.items()})

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import re
+import time
+from collections.abc import Iterator
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +17,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._handle = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._handle = self._hadoop("Path")(self.path)
         self._files = self._handle.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
@@ -22,10 +26,36 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
-    def children(self) -> list[Folder]:
-        if not self.exists():
-            return []
-        return [self / entry.getPath().getName() for entry in self._files.listStatus(self._handle)]
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def children(self, changed_since: float = 0) -> list[Folder]:
+        """What lies in this folder, optionally only what was changed since a Unix time."""
+        entries = self._files.listStatus(self._handle) if self.exists() else []
+        recent = (entry for entry in entries if entry.getModificationTime() >= 1000 * changed_since)
+        return [self / entry.getPath().getName() for entry in recent]
+
+    def walk(self, above: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], int, int]]:
+        """Each file below this folder: the names that lead to it, its bytes and its Unix time in ms."""
+        for entry in self._files.listStatus(self._handle):
+            names = (*above, entry.getPath().getName())
+            if entry.isDirectory():
+                yield from (self / names[-1]).walk(names)
+            else:
+                yield names, entry.getLen(), entry.getModificationTime()
+
+    def count_files(self) -> int:
+        return self._files.getContentSummary(self._handle).getFileCount()
+
+    def count_matches(self, pattern: str) -> int:
+        """The number of paths below this folder that match a glob."""
+        literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        return len(self._files.globStatus(self._hadoop("Path")(f"{literal}/{pattern}")) or ())
+
+    def copy_to(self, target: Folder) -> None:
+        copy = self._hadoop("FileUtil").copy
+        copy(self._files, self._handle, target._files, target._handle, False, self._files.getConf())
 
     def qualified(self) -> str:
         """The absolute path with its file system."""
@@ -61,10 +91,16 @@ class Folder:
         finally:
             stream.close()
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
 
 class OwnFolder(Folder):
     """A folder that this run created, and therefore the only kind that it may remove."""
 
+    def touch(self) -> None:
+        self._files.setTimes(self._handle, int(1000 * time.time()), -1)
+
     def remove(self) -> None:
         self._files.delete(self._handle, True)
 

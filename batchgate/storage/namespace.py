@@ -5,18 +5,27 @@ from __future__ import annotations
 import atexit
 import json
 from contextlib import suppress
+from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from batchgate.schemas import TableSpec
 from batchgate.storage.folder import Folder
+from batchgate.storage.lease import lease
+from batchgate.storage.partitions import Partitioning
 from batchgate.storage.scratch import scratch_folder
 from batchgate.storage.table import StoredTable
 
+DEFAULT_BUCKETS = 16
+
+_BUCKETS_NOTE = "_buckets"
+_CONTENTS = "saved_contents"
+
 
 def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
@@ -36,48 +45,64 @@ class Namespace:
     """A schema, named ``schema`` or ``catalog.schema``, that is created if absent.
 
     Its tables are external, one folder each under ``location``. A session without a lasting
-    metastore therefore finds their rows again by opening the same location.
+    metastore therefore finds their rows again by opening the same location. New tables that take
+    upserts cut each date into ``buckets``; an upsert rewrites one bucket per key that it replaces.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, name: str, location: str | None = None, buckets: int = DEFAULT_BUCKETS
+    ) -> None:
         self.spark = spark
+        self._buckets = buckets
         given = _identifier(*name.split("."))
         place = f" LOCATION {_literal(Folder(spark, location).qualified())}" if location else ""
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {given}{place}")
         entry = spark.catalog.getDatabase(given)
         self.catalog, self.schema, self.location = entry.catalog, entry.name, unquote(entry.locationUri)
         self._tables: dict[str, StoredTable] = {}
+        self._opening = Lock()
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Namespace:
+    def scratch(cls, spark: SparkSession, buckets: int = 1) -> Namespace:
         """A new, empty namespace on shared storage that lasts as long as the application."""
         name = f"batchgate_{uuid4().hex}"
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(_forget_scratch_namespace, spark, name)
-        return cls(spark, name, scratch_folder(spark))
+        return cls(spark, name, scratch_folder(spark), buckets)
 
     def qualified(self, table: str) -> str:
         return _identifier(self.catalog, self.schema, table)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Read a table that another job writes."""
-        return self._open(spec).read_without_writing()
+        return self.table(spec).read()
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Open a table for writing. It is created if absent and keeps any rows that it has."""
-        if spec.name not in self._tables:
-            self._tables[spec.name] = self._open(spec)
+        with self._opening:
+            if spec.name not in self._tables:
+                self._tables[spec.name] = self._open(spec)
         return self._tables[spec.name]
 
     def save(self, table: str, rows: DataFrame) -> None:
-        """Store a derived dataset under a name, replacing its earlier rows and schema."""
-        writer = rows.write.format("parquet").mode("overwrite")
-        writer.saveAsTable(self.qualified(table), path=f"{self.location}/{table}")
+        """Store a derived dataset under a name, replacing its earlier rows and schema.
+
+        The rows form one partition, which Spark swaps in only once all are written. A source that
+        fails therefore leaves the earlier rows in place.
+        """
+        written = Observation()
+        marked = rows.observe(written, F.count("*").alias("rows")).withColumn(_CONTENTS, F.lit("current"))
+        writer = marked.write.partitionBy(_CONTENTS).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.location}/{table}", mode="overwrite")
+        if not written.get.get("rows"):
+            rows.limit(0).write.parquet(self._saved_in(table), mode="overwrite")
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.register(table, self._saved_in(table))
 
     def saved(self, table: str) -> DataFrame:
         """Read a dataset stored by ``save``."""
         if not self.spark.catalog.tableExists(self.qualified(table)):
-            self.register(table, f"{self.location}/{table}")
+            self.register(table, self._saved_in(table))
         return self.spark.read.table(self.qualified(table))
 
     def register(self, table: str, path: str) -> str:
@@ -89,31 +114,42 @@ class Namespace:
         """Where a stream keeps its progress: with the tables whose state it describes."""
         return f"{self.location}/_checkpoints/{stream}"
 
+    def _saved_in(self, table: str) -> str:
+        return f"{self.location}/{table}/{_CONTENTS}=current"
+
     def _open(self, spec: TableSpec) -> StoredTable:
-        name, location = self.qualified(spec.name), f"{self.location}/{spec.name}"
-        folder = Folder(self.spark, location)
-        has_files = folder.exists()
+        name, root = self.qualified(spec.name), Folder(self.spark, self.location)
+        partitioning = Partitioning(spec, self._buckets_of(root / spec.name) if spec.bucket_by else 1)
         if self.spark.catalog.tableExists(name):
-            self._require_layout(name, spec)
+            self._require_layout(name, partitioning)
         else:
-            folder.create()
-            partitioning = f"PARTITIONED BY ({spec.partition_by})" if spec.partition_by else ""
+            (root / spec.name).create()
+            clause = f"PARTITIONED BY ({', '.join(partitioning.columns)})" if spec.partition_by else ""
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet {partitioning}"
-                f" OPTIONS (partitionOverwriteMode 'dynamic') LOCATION {_literal(location)}"
+                f"CREATE TABLE IF NOT EXISTS {name} ({partitioning.ddl}) USING parquet {clause} OPTIONS"
+                f" (partitionOverwriteMode 'dynamic') LOCATION {_literal(f'{self.location}/{spec.name}')}"
             )
-        if has_files and spec.partition_by:
-            self.spark.catalog.recoverPartitions(name)
-        return StoredTable(name, spec, Folder(self.spark, f"{self.location}/_staging/{spec.name}"))
-
-    def _require_layout(self, name: str, spec: TableSpec) -> None:
-        """Refuse a table on which replacing one date would erase the others."""
+        return StoredTable(name, partitioning, root)
+
+    def _buckets_of(self, table: Folder) -> int:
+        """A table keeps the number of buckets that it was made with. More than one is noted in its folder."""
+        note = table / _BUCKETS_NOTE
+        if self._buckets > 1 and not note.exists():
+            with lease(Folder(self.spark, f"{self.location}/_writers/{table.name}{_BUCKETS_NOTE}")):
+                if not table.exists():
+                    table.write_note(_BUCKETS_NOTE, str(self._buckets))
+        return int(table.read_note(_BUCKETS_NOTE)) if note.exists() else 1
+
+    def _require_layout(self, name: str, partitioning: Partitioning) -> None:
+        """Refuse a table on which replacing one partition would erase the others."""
         details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()[0][0])
         options = {key.lower(): value for key, value in details.get("storage_properties", {}).items()}
-        partitions = [spec.partition_by] if spec.partition_by else []
         if (
-            {column["name"] for column in details["columns"]} != set(spec.columns)
-            or details.get("partition_columns", []) != partitions
+            {column["name"] for column in details["columns"]} != {
+                *partitioning.spec.columns,
+                *partitioning.columns,
+            }
+            or details.get("partition_columns", []) != partitioning.columns
             or options.get("partitionoverwritemode") != "dynamic"
         ):
             raise ValueError(f"{name} exists with other columns, partitions or overwrite mode")

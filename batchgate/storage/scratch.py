@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from batchgate.storage.folder import Folder
 
@@ -32,13 +33,19 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def write_short_lived(rows: DataFrame, path: str) -> None:
-    """Write Parquet without dictionaries, which cost about as much as the rest of the write."""
+def write_short_lived(rows: DataFrame, path: str, **measures: Column) -> dict[str, Any]:
+    """Write Parquet without dictionaries, which cost about as much as the rest of the write.
+
+    ``measures`` are aggregates to take on the way. Where Spark knows that there are no rows, they are None.
+    """
+    observation = Observation()
+    if measures:
+        rows = rows.observe(observation, *[measure.alias(name) for name, measure in measures.items()])
     rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    return dict.fromkeys(measures) | observation.get if measures else {}
 
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    write_short_lived(rows, f"{folder}/rows")
+def _read_back(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -47,7 +54,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the Parquet copy has a known size and can be read column by column.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+    folder = scratch_folder(rows.sparkSession)
+    write_short_lived(rows, f"{folder}/rows")
+    return _read_back(rows, folder)
+
+
+@contextmanager
+def frozen_and_measured(rows: DataFrame, **measures: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """As ``frozen``, together with some aggregates of the rows that cost no further pass."""
+    folder = shared_folder(rows.sparkSession).new_child("batchgate")
+    try:
+        measured = write_short_lived(rows, f"{folder.path}/rows", **measures)
+        yield _read_back(rows, folder.path), measured
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -56,8 +76,5 @@ def frozen(rows: DataFrame) -> Iterator[DataFrame]:
 
     A cache would not do: Spark recomputes it when those tables change or an executor is lost.
     """
-    folder = shared_folder(rows.sparkSession).new_child("batchgate")
-    try:
-        yield _write_and_read(rows, folder.path)
-    finally:
-        folder.remove()
+    with frozen_and_measured(rows) as (fixed, _):
+        yield fixed

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
+from threading import RLock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.dates import on_dates
 from batchgate.operators.keyed import distinct_dates, without_keys
 from batchgate.operators.skew import is_small, use_all_cores
-from batchgate.schemas import TableSpec
 from batchgate.storage.folder import Folder
+from batchgate.storage.lease import lease
+from batchgate.storage.partitions import BUCKET, Partitioning, is_among
 from batchgate.storage.scratch import write_short_lived
 
 _READY = "ready"
@@ -20,114 +23,162 @@ _PUBLISHED = "published"
 
 
 class StoredTable:
-    """The handle of a table's only writer. Get one from ``Namespace.table``.
+    """A table for writing. Get one from ``Namespace.table``.
 
-    Parquet has no transactions: Spark replaces a partition by deleting it and then moving the new
-    files in, so a stop in between loses rows. ``rewrite`` therefore stages the new rows beside the
-    table first, and the next use of the table finishes a rewrite that was cut short.
+    Parquet has no transactions. Writers therefore take turns, and as Spark replaces a partition by
+    deleting it and then moving the new files in, a rewrite stages the new rows beside the table
+    first. The next writer finishes a rewrite that was cut short.
     """
 
-    def __init__(self, name: str, spec: TableSpec, staging: Folder) -> None:
-        self.spark = staging.spark
+    def __init__(self, name: str, partitioning: Partitioning, namespace: Folder) -> None:
+        self.spark = namespace.spark
         self.name = name
-        self.spec = spec
-        self._staging = staging
-        self._settled = False
+        self.spec = partitioning.spec
+        self.partitioning = partitioning
+        self._folder = namespace / self.spec.name
+        self._staging = namespace / f"_staging/{self.spec.name}"
+        self._writers = namespace / f"_writers/{self.spec.name}"
+        self._turn = RLock()
+        self._is_held = False
+
+    @contextmanager
+    def exclusive(self) -> Iterator[None]:
+        """Keep other writers out. Each write does this; a job must, around a read that it writes back."""
+        with self._turn:
+            if self._is_held:
+                yield
+                return
+            with lease(self._writers):
+                self._register_new_partitions()
+                for stage in self._unfinished_stages():
+                    self._publish(stage)
+                self._is_held = True
+                try:
+                    yield
+                finally:
+                    self._is_held = False
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The rows stored now, optionally of some partitions only."""
-        self._finish_interrupted_rewrite()
+        """The rows stored now, optionally of some dates. An unfinished rewrite is read from its stage."""
+        if not self._is_held:
+            self._register_new_partitions()
         rows = self._scan()
-        return rows if dates is None else rows.where(on_dates(dates, self.spec.partition_by))
-
-    def read_without_writing(self) -> DataFrame:
-        """The rows for a job other than the writer. An unfinished rewrite is read from its stage."""
-        rows = self._scan()
-        for stage in self._unfinished_stages():
+        for stage in [] if self._is_held else self._unfinished_stages():
             staged = self._staged_rows(stage)
-            if not (partition := self.spec.partition_by):
-                return staged
-            dates = self._replaced_dates(stage).union(distinct_dates(staged, partition))
-            rows = rows.where(~on_dates(dates, partition)).unionByName(staged)
-        return rows
+            if self.spec.partition_by:
+                replaced = self.partitioning.is_stored_in(self._noted_partitions(stage)[0])
+                staged = self._scan(~replaced).unionByName(staged)
+            rows = staged
+        return rows if dates is None else rows.where(on_dates(dates, self.spec.partition_by))
 
     def dates(self) -> set[date]:
-        """The table's partitions, according to the catalog."""
-        self._finish_interrupted_rewrite()
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {date.fromisoformat(row[0].partition("=")[2]) for row in partitions}
+        """The dates that have a partition."""
+        with self.exclusive():
+            return self.partitioning.dates(self._partitions())
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A null in a required column fails the write and stores nothing."""
-        self._finish_interrupted_rewrite()
-        self._insert(self._checked(rows), overwrite=False)
+        with self.exclusive():
+            self._insert(self._checked(rows), overwrite=False)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a replay adds nothing."""
-        if self.dates():
-            stored = self.read(distinct_dates(rows, self.spec.partition_by))
-            rows = without_keys(rows, stored, keys)
-        self.append(rows)
+        with self.exclusive():
+            if self.dates():
+                stored = self.read(distinct_dates(rows, self.spec.partition_by))
+                rows = without_keys(rows, stored, keys)
+            self.append(rows)
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        replacing: DataFrame | None = None,
+        partitions: Collection[int] | None = None,
     ) -> None:
         """Replace all stored rows of each key in ``rows``, and insert the unknown keys.
 
-        Only the dates on which a stored row is replaced are rewritten; the others are appended to.
-        ``keys`` must include the partition column, and ``rows`` must not read this table.
-        ``replacing`` names the keys instead, where ``rows`` is costly to compute or some keys are to
-        end up without rows.
+        Only the partitions in which a stored row is replaced are rewritten; the others are appended
+        to. ``keys`` must include the date and the columns of the buckets, and ``rows`` must not read
+        this table. ``replacing`` names the keys instead, where ``rows`` is costly to compute or some
+        keys are to end up without rows. Giving the ``partitions`` of the keys saves a pass over them.
         """
-        partition = self.spec.partition_by
         replaced = (rows if replacing is None else replacing).select(*keys)
-        dates = distinct_dates(replaced, partition) if self.dates() else []
-        matched = self._dates_holding(replaced, dates)
-        if not matched:
-            self.append(rows)
-            return
-        # A null date goes with the rewrite, which refuses it before anything is changed.
-        is_unmatched = on_dates(matched, partition).eqNullSafe(False)
-        kept = without_keys(self.read(matched), replaced.where(~is_unmatched), keys)
-        self.rewrite(kept.unionByName(rows.where(~is_unmatched).select(*kept.columns)), matched)
-        if matched != dates:
-            self.append(rows.where(is_unmatched))
+        with self.exclusive():
+            stored = self._partitions()
+            if partitions is None:
+                partitions = self._partitions_of(replaced) if stored else ()
+            matched = self._partitions_holding(replaced, stored.intersection(partitions))
+            if not matched:
+                self.append(rows)
+                return
+            # A null date goes with the rewrite, which refuses it before anything is changed.
+            is_unmatched = is_among(self.partitioning.number_of_key(), matched).eqNullSafe(False)
+            kept = without_keys(self._scan(self.partitioning.is_stored_in(matched)), replaced, keys)
+            merged = kept.unionByName(rows.where(~is_unmatched).select(*kept.columns))
+            self._replace(self._checked(merged), matched)
+            if replacing is not None or matched != set(partitions):
+                self.append(rows.where(is_unmatched))
 
     def overwrite(self, rows: DataFrame, dates: Collection[date]) -> None:
         """Make ``rows``, which can be computed again after a stop, the content of some dates."""
-        if self.dates().isdisjoint(dates):
-            self._insert(self._checked(rows, dates), overwrite=True)
-        else:
-            self.rewrite(rows, dates)
+        with self.exclusive():
+            if self.dates().isdisjoint(dates):
+                self._insert(self._checked(rows, dates), overwrite=True)
+            else:
+                self.rewrite(rows, dates)
 
     def rewrite(self, rows: DataFrame, dates: Collection[date] | None = None) -> None:
         """Replace some dates, or the whole table, all or nothing. ``rows`` may read the table."""
-        self._finish_interrupted_rewrite()
-        rows = self._checked(rows, dates)
-        stored_dates = self.dates() if self.spec.partition_by else set()
-        replaced = stored_dates if dates is None else stored_dates.intersection(dates)
+        with self.exclusive():
+            date_of = self.partitioning.date_of
+            replaced = {number for number in self._partitions() if dates is None or date_of(number) in dates}
+            self._replace(self._checked(rows, dates), replaced)
+
+    def _replace(self, rows: DataFrame, replaced: set[int]) -> None:
         stage = self._staging.new_child("rewrite")
+        measures = {
+            "filled": F.collect_set(self.partitioning.number_of_key())
+        } if self.spec.partition_by else {}
         try:
-            write_short_lived(rows, f"{stage.path}/rows")
+            filled = write_short_lived(rows, f"{stage.path}/rows", **measures).get("filled") or ()
         except Exception:
             stage.remove()
             raise
-        self._settled = False
-        stage.write_note(_READY, " ".join(day.isoformat() for day in replaced))
+        lines = (replaced.union(filled), replaced.difference(filled))
+        stage.write_note(_READY, "\n".join(" ".join(map(str, numbers)) for numbers in lines))
         self._publish(stage)
-        self._settled = True
         stage.remove()
 
-    def _dates_holding(self, keys: DataFrame, dates: Collection[date]) -> list[date]:
-        if not dates:
-            return []
-        stored = self.read(dates).select(*keys.columns).distinct()
-        found = stored.join(keys.distinct(), keys.columns, "left_semi")
-        return distinct_dates(found, self.spec.partition_by)
-
-    def _scan(self) -> DataFrame:
+    def _partitions(self) -> set[int]:
+        if not self.spec.partition_by:
+            return set()
+        return {
+            self.partitioning.parse(row[0])
+            for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        }
+
+    def _register_new_partitions(self) -> None:
+        """A catalog that lasts only a session has not heard of the partitions that others added."""
+        pattern = "/".join(f"{name}=*" for name in self.partitioning.columns)
+        if pattern and (found := self._folder.count_matches(pattern)) and found != len(self._partitions()):
+            self.spark.catalog.recoverPartitions(self.name)
+
+    def _partitions_of(self, keys: DataFrame) -> set[int]:
+        return set(keys.agg(F.collect_set(self.partitioning.number_of_key())).collect()[0][0])
+
+    def _partitions_holding(self, keys: DataFrame, partitions: set[int]) -> set[int]:
+        if not partitions:
+            return set()
+        stored = self._scan(self.partitioning.is_stored_in(partitions)).select(*keys.columns)
+        if not is_small(keys):
+            stored, keys = stored.distinct(), keys.distinct()
+        return self._partitions_of(stored.join(keys, keys.columns, "left_semi"))
+
+    def _scan(self, partitions: Column | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.sql(f"SELECT {', '.join(self.spec.columns)} FROM {self.name}")
+        rows = self.spark.read.table(self.name)
+        return (rows if partitions is None else rows.where(partitions)).selectExpr(*self.spec.columns)
 
     def _unfinished_stages(self) -> list[Folder]:
         stages = self._staging.children()
@@ -137,36 +188,31 @@ class StoredTable:
         return self.spark.read.schema(self.spec.ddl).parquet(f"{stage.path}/rows")
 
     @staticmethod
-    def _replaced_dates(stage: Folder) -> set[date]:
-        return {date.fromisoformat(text) for text in stage.read_note(_READY).split()}
-
-    def _finish_interrupted_rewrite(self) -> None:
-        if not self._settled:
-            for stage in self._unfinished_stages():
-                self._publish(stage)
-            self._settled = True
+    def _noted_partitions(stage: Folder) -> list[set[int]]:
+        """The partitions that a stage replaces, and those of them that it leaves without rows."""
+        return [set(map(int, line.split())) for line in stage.read_note(_READY).split("\n")]
 
     def _publish(self, stage: Folder) -> None:
-        rows = self._staged_rows(stage)
-        self._insert(rows, overwrite=True)
-        if dates := self._replaced_dates(stage):
-            for emptied in dates.difference(distinct_dates(rows, self.spec.partition_by)):
-                self._overwrite_with_nothing(emptied)
+        self._insert(self._staged_rows(stage), overwrite=True)
+        for emptied in self._noted_partitions(stage)[1]:
+            self._overwrite_with_nothing(emptied)
         stage.write_note(_PUBLISHED)
 
-    def _overwrite_with_nothing(self, day: date) -> None:
-        """A dynamic overwrite passes over a date without new rows, so that date must be named."""
-        nulls = ", ".join(["NULL"] * (len(self.spec.columns) - 1))
-        partition = f"{self.spec.partition_by} = '{day.isoformat()}'"
+    def _overwrite_with_nothing(self, number: int) -> None:
+        """A dynamic overwrite passes over a partition without new rows, so that one must be named."""
+        nulls, partition = ", ".join(
+            ["NULL"] * (len(self.spec.columns) - 1)
+        ), self.partitioning.clause(number)
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        if partition := self.spec.partition_by:
-            # Inserts go by position, with the partition column last.
-            rows = rows.selectExpr(*[name for name in self.spec.columns if name != partition], partition)
-            # Either way each date gets few files. Rebalancing also splits a large date over many
+        if partition := self.partitioning.columns:
+            # Inserts go by position, with the partition columns last.
+            rows = rows.withColumn(BUCKET, self.partitioning.bucket_of_key())
+            rows = rows.selectExpr(*[name for name in self.spec.columns if name not in partition], *partition)
+            # Either way each partition gets few files. Rebalancing also splits a large one over many
             # tasks, but would leave a single task to create all the files of a small write.
-            rows = use_all_cores(rows, partition) if is_small(rows) else rows.hint("rebalance", partition)
+            rows = use_all_cores(rows, *partition) if is_small(rows) else rows.hint("rebalance", *partition)
         rows.write.insertInto(self.name, overwrite=overwrite)
 
     def _checked(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:

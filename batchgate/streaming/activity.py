@@ -7,8 +7,8 @@ never expire: a micro-batch reads and rewrites only the days that it touches.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from collections.abc import Callable, Collection
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,6 +21,7 @@ from batchgate.operators.calls import OUTCOME_COUNTS, hourly_outcomes, valid_cal
 from batchgate.operators.keyed import distinct_dates
 from batchgate.schemas import TableSpec
 from batchgate.storage.namespace import Namespace
+from batchgate.storage.scratch import frozen_and_measured
 from batchgate.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream
 
 HOURLY_OUTCOMES = TableSpec(
@@ -49,12 +50,17 @@ UPDATE_BURSTS = TableSpec(
 )
 
 
+def seen_calls(output: TableSpec) -> TableSpec:
+    """The table in which the stream that keeps ``output`` remembers the ids of its calls."""
+    columns = {"call_id": "bigint", "batch_no": "bigint", "day": "date"}
+    return TableSpec(f"{output.name}_seen_calls", columns, partition_by="day")
+
+
 def _first_deliveries(
     ops: Namespace, output: TableSpec, calls: DataFrame, days: Collection[date], batch_no: int
 ) -> DataFrame:
     """Of some calls made on ``days``, those that no earlier micro-batch had; the same on a replay."""
-    columns = {"call_id": "bigint", "batch_no": "bigint", "day": "date"}
-    seen = ops.table(TableSpec(f"{output.name}_seen_calls", columns, partition_by="day"))
+    seen = ops.table(seen_calls(output))
     ids = calls.select("call_id", utc_date("completed_at").alias("day")).distinct()
     seen.append(ids.withColumn("batch_no", F.lit(batch_no)))
     earlier = seen.read(days).where(F.col("batch_no") < batch_no)
@@ -82,19 +88,36 @@ def _add_to_hours(ops: Namespace, calls: DataFrame, batch_no: int) -> None:
 
 
 def _add_to_bursts(ops: Namespace, calls: DataFrame, batch_no: int) -> None:
+    """Merge the calls with the bursts of their own jobs, and rewrite the days that gain or lose one."""
     table, call_days = ops.table(UPDATE_BURSTS), distinct_dates(calls, utc_date("completed_at"))
     if not call_days:
         return
-    # A call can reach only bursts that end on its own day or later, and can end one the day after.
-    days = {day for day in table.dates() if day >= call_days[0]}
-    days.update(call_days, (day + timedelta(days=1) for day in call_days))
-    stored = table.read(days)
-    if _is_applied(stored, batch_no):
+    # A call can reach only bursts that end on its own day or later.
+    later = table.read().where(f"day >= DATE '{call_days[0].isoformat()}'")
+    if _is_applied(later, batch_no):
         return
+    burst = ["job_name", "first_change", "last_change", "changes"]
+    before = later.join(calls.select("job_name").distinct(), "job_name", "left_semi").select(*burst)
     added = change_spans(_first_deliveries(ops, UPDATE_BURSTS, calls, call_days, batch_no), ["job_name"])
-    bursts = merge_spans(added.unionByName(stored.drop("batch_no", "day")), ["job_name"])
-    ends_on = utc_date(quiet_at("last_change"))
-    table.rewrite(bursts.withColumns({"batch_no": F.lit(batch_no), "day": ends_on}), days)
+    after = merge_spans(added.unionByName(before), ["job_name"])
+    differences = (
+        after.withColumn("gain", F.lit(1))
+        .unionByName(before.withColumn("gain", F.lit(-1)))
+        .groupBy(*burst, utc_date(quiet_at("last_change")).alias("day"))
+        .agg(F.sum("gain").alias("gain"), F.lit(batch_no).alias("batch_no"))
+        .where("gain <> 0")
+    )
+    with frozen_and_measured(
+        differences, days=F.collect_set(table.partitioning.number_of_key())
+    ) as (changed, found):
+        if days := table.partitioning.dates(found["days"] or ()):
+            kept = table.read(days).join(changed, burst, "left_anti")
+            table.rewrite(kept.unionByName(changed.where("gain > 0").drop("gain")), days)
+
+
+def _in_turn(add: Callable, ops: Namespace, output: TableSpec, calls: DataFrame, batch_no: int) -> None:
+    with ops.table(output).exclusive():
+        add(ops, calls, batch_no)
 
 
 def stream_hourly_outcomes(
@@ -102,7 +125,7 @@ def stream_hourly_outcomes(
 ) -> StreamingQuery:
     """Keep the counts that ``failure_rates`` reads."""
     needed = log.drop("row_count", "source_version", "run_id")
-    apply = partial(_add_to_hours, ops)
+    apply = partial(_in_turn, _add_to_hours, ops, HOURLY_OUTCOMES)
     return start_stream(needed, apply, ops.checkpoint(HOURLY_OUTCOMES.name), interval_seconds)
 
 
@@ -121,7 +144,7 @@ def stream_update_bursts(
 ) -> StreamingQuery:
     """Keep the bursts that ``update_bursts`` reads. A late call may join two stored bursts."""
     needed = valid_calls(log).select("call_id", "job_name", "completed_at")
-    apply = partial(_add_to_bursts, ops)
+    apply = partial(_in_turn, _add_to_bursts, ops, UPDATE_BURSTS)
     return start_stream(needed, apply, ops.checkpoint(UPDATE_BURSTS.name), interval_seconds)
 
 

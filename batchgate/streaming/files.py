@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from batchgate.functions.json_text import let_last_member_win
-from batchgate.operators.keyed import distinct_dates
-from batchgate.operators.landing import check_files, file_records
+from batchgate.operators.landing import file_records, parse_files
 from batchgate.plans.ingest import RAW_RECORDS
 from batchgate.schemas import LANDING_FILES, LOAD_KEY, TABLE_KEY, TableSpec
 from batchgate.storage.namespace import Namespace
+from batchgate.storage.scratch import frozen
 from batchgate.streaming.runner import DEFAULT_INTERVAL, Interval, start_stream
 
 FILE_LOG = TableSpec(
@@ -30,7 +30,7 @@ QUARANTINED_FILES = TableSpec(
     "quarantined_files", {**LANDING_FILES.columns, "problem": "string"}, partition_by="batch_date"
 )
 
-_FILE_KEY = ["batch_date", "file_id"]
+_FILE_KEY = [*LOAD_KEY, "file_id"]
 
 
 def load_files(ops: Namespace, files: DataFrame) -> None:
@@ -38,12 +38,11 @@ def load_files(ops: Namespace, files: DataFrame) -> None:
 
     Every write is keyed by file, so a file that is handed over again is not loaded twice.
     """
-    ops.table(RAW_RECORDS).upsert(file_records(files), _FILE_KEY, replacing=files)
-    file_log = ops.table(FILE_LOG)
-    file_log.upsert(check_files(files), _FILE_KEY, replacing=files)
-    problems = file_log.read(distinct_dates(files)).where("problem IS NOT NULL")
-    rejected = files.join(problems.select("file_id", "problem"), "file_id")
-    ops.table(QUARANTINED_FILES).upsert(rejected, _FILE_KEY, replacing=files)
+    is_rejected = F.col("problem").isNotNull()
+    with frozen(parse_files(files).withColumn("body", F.when(is_rejected, F.col("body")))) as parsed:
+        ops.table(RAW_RECORDS).upsert(file_records(parsed, *LOAD_KEY), _FILE_KEY, replacing=parsed)
+        ops.table(FILE_LOG).upsert(parsed, _FILE_KEY)
+        ops.table(QUARANTINED_FILES).upsert(parsed.where(is_rejected), _FILE_KEY, replacing=parsed)
 
 
 def stream_file_ingest(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -82,19 +82,17 @@ def debounced_gate(
 
     A quiet period has to end by the clock, with no call to end it, so an empty heartbeat source
     makes a micro-batch happen at every poll. Starting counts as a change: calls that were folded
-    just before a stop still get their gate run.
+    just before a stop still get their gate run. Waiting is always in real time, whatever the gate's clock.
     """
     debounce = debounce or Debounce()
-    debounce.changed_at = gate.read_clock().as_of
+    debounce.changed_at = datetime.now(UTC)
 
     def apply(calls: DataFrame, _: int) -> None:
-        has_changed = not calls.isEmpty() and fold_calls(gate.ops, calls)
-        clock = gate.read_clock()
-        if has_changed:
-            debounce.changed_at = clock.as_of
-        if debounce.is_due(clock.as_of):
-            gate.run(gate.ops.table(COMPLETION_LEDGER).read(), clock)
-            debounce.ran(clock.as_of)
+        if not calls.isEmpty() and fold_calls(gate.ops, calls):
+            debounce.changed_at = datetime.now(UTC)
+        if debounce.is_due(now := datetime.now(UTC)):
+            gate.run(gate.ops.read(COMPLETION_LEDGER), gate.read_clock())
+            debounce.ran(now)
 
     ticks = gate.ops.spark.readStream.format("rate-micro-batch")
     heartbeat = ticks.load(rowsPerBatch=1, numPartitions=1).where("value < 0").select()

@@ -1,12 +1,13 @@
 """Keeping the completion ledger current from calls that many jobs make at the same time.
 
-A Parquet table can have only one writer. Bronze jobs therefore drop their calls into an inbox, and
-one stream folds the inbox into the ledger.
+Writers of a Parquet table have to take turns. Bronze jobs therefore drop their calls into an inbox,
+which keeps none waiting, and one stream folds the inbox into the ledger.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -14,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from batchgate.operators.calls import valid_calls, winning_calls
-from batchgate.operators.keyed import distinct_dates
-from batchgate.plans.ledgers import quarantine_calls
+from batchgate.operators.calls import winning_calls
+from batchgate.plans.ledgers import accepted_calls
 from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, LOAD_KEY, TableSpec
 from batchgate.sources.exports import stream_files
 from batchgate.storage.namespace import Namespace
@@ -35,6 +35,11 @@ class Inbox:
 
     path: str
 
+    @classmethod
+    def of(cls, ops: Namespace) -> Inbox:
+        """The inbox that lies with a namespace's tables."""
+        return cls(f"{ops.location}/inbox")
+
     def submit(self, calls: DataFrame) -> None:
         """Add calls in a folder of their own, so that no two writers share a commit."""
         calls.to(StructType.fromDDL(COMPLETION_LOG.ddl)).write.parquet(f"{self.path}/{uuid4().hex}")
@@ -49,16 +54,15 @@ def fold_calls(ops: Namespace, log: DataFrame) -> bool:
     A call competes with the earlier calls of its load, so one that arrives late or twice replaces
     nothing newer. Only the dates that the calls mention are read and written.
     """
-    quarantine_calls(ops, log)
-    calls = valid_calls(log)
-    dates = distinct_dates(calls)
-    if not dates:
-        return False
-    folded = ops.table(FOLDED_CALLS)
-    rivals = folded.read(dates).join(calls.select(*LOAD_KEY).distinct(), LOAD_KEY, "left_semi")
-    with frozen(winning_calls(rivals.unionByName(calls))) as winners:
+    ledger, folded = ops.table(COMPLETION_LEDGER), ops.table(FOLDED_CALLS)
+    with accepted_calls(ops, log) as (winners, partitions), ledger.exclusive(), ExitStack() as scratch:
+        if not partitions:
+            return False
+        if dates := folded.dates() & ledger.partitioning.dates(partitions):
+            rivals = folded.read(dates).join(winners, LOAD_KEY, "left_semi")
+            winners = scratch.enter_context(frozen(winning_calls(rivals.unionByName(winners))))
         folded.append(winners)
-        ops.table(COMPLETION_LEDGER).upsert(winners, LOAD_KEY)
+        ledger.upsert(winners, LOAD_KEY, partitions=partitions)
     return True
 
 

@@ -74,6 +74,7 @@ def awkward_tables(seed: int) -> list[tuple[TableSpec, list[dict]]]:
         (schemas.WAREHOUSES, [{"warehouse_id": n, "warehouse_name": "same"} for n in (1, 2, 9)]),
         (schemas.TRIPS, _with_repeats(random, _trips(random))),
         *_change_tables(random),
+        (schemas.COMPLETION_RECEIPTS, _with_repeats(random, _receipts(random))),
     ]
 
 
@@ -124,6 +125,13 @@ def _log(random: Random) -> list[dict]:
     return calls
 
 
+def _receipts(random: Random) -> list[dict]:
+    return [
+        {"call_id": random.randrange(-100, 2_000), "received_at": _moment(random, day(random.randint(-2, 2)))}
+        for _ in range(4_000)
+    ]
+
+
 def _manifest(random: Random) -> list[dict]:
     lists = [[], [None], ["t", "retired", "retired"], CORE_JOBS[:3]]
     lists = [random.choices([*JOBS, None], k=random.randint(1, 4)) for _ in range(20)] + lists

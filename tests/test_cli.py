@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
 import pytest
@@ -129,3 +130,41 @@ def test_query_takes_the_clock_and_the_lookback(spark, small_export, tmp_path):
     output = ["--data-dir", small_export, "--output", f"{tmp_path}/result"]
     assert main(["query", "candidate_batches", *clock, *output]) == 0
     assert spark.read.parquet(f"{tmp_path}/result").count() == 1
+
+
+def test_folder_load_wakes_the_gate_which_builds_in_place(batchgate, stored, small_export, tmp_path):
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "rows.csv").write_text("id\n1\n")
+    for name in ("bronze_stock", "bronze_warehouse"):
+        load = f"--job-name {name} --table-name t --batch-date 2024-03-01 --inbox"
+        assert batchgate(f"ingest-folder {tmp_path}/landed {load}") == 0
+    assert batchgate("watch --build --until-drained --as-of 2024-03-01T13:00Z --data-dir", small_export) == 0
+    assert values(stored("silver_trigger_control"), "trigger_run_id") == values(
+        stored("build_runs"), "build_run_id"
+    )
+    assert stored("silver_inventory").count() > 0
+    assert batchgate("run-gate --build --as-of 2024-03-02T00:01Z --data-dir", small_export) == 1
+    assert stored("silver_trigger_control").count() == 1
+
+
+@pytest.mark.parametrize(
+    "lines", [["merge-log", "backfill"], ["catch-up --runs 2 --as-of 2024-03-01T00:00Z"]]
+)
+def test_backlog_commands_launch_the_mapped_bundles_and_then_fail(
+    batchgate, stored, inputs, tmp_path, lines, caplog
+):
+    write_export(tmp_path, [(MANIFEST, [job("s", "a"), job("stray", "a", bundle="other")])])
+    assert [batchgate(line, inputs) for line in lines][-1] == 1
+    assert values(stored("silver_trigger_control"), "silver_job") == [("s",)]
+    assert "stray bundle=other reason=no_map" in caplog.text
+
+
+def test_query_reads_the_stored_ledgers_at_the_current_time(batchgate, spark, tmp_path):
+    (tmp_path / "manifest.json").write_text('[{"silver_job": "s", "bundle": "core", "requires": ["a"]}]')
+    assert batchgate(
+        f"import-file {tmp_path}/manifest.json --table {MANIFEST.name} --columns", MANIFEST.ddl
+    ) == 0
+    overdue = datetime.now(UTC).date() - timedelta(days=2)
+    batchgate(f"record --job-name a --table-name t --batch-date {overdue} --status failed")
+    assert batchgate("query sla_breaches --output", f"{tmp_path}/result") == 0
+    assert values(spark.read.parquet(f"{tmp_path}/result"), "silver_job", "batch_date") == [("s", overdue)]

@@ -49,23 +49,23 @@ def random_csv(random: Random) -> str:
 def test_json_agrees_with_python_on_random_files(spark):
     random = Random(1)
     files = as_files(".json", [random_json(random) for _ in range(3_000)])
-    landed = frame(spark, LANDING_FILES, files)
+    landed = landing.parse_files(frame(spark, LANDING_FILES, files))
     assert_same_rows(values(landing.json_orders(landed)), plain_parsers.json_orders(files))
     broken = [(file["file_id"],) for file in files if plain_parsers.json_objects(file["body"]) is None]
-    assert values(landing.unreadable_files(landed), "file_id") == broken
+    assert values(landed.where("problem = 'bad_json'"), "file_id") == broken
 
 
 def test_csv_agrees_with_python_on_random_files(spark):
     random = Random(2)
     files = as_files(".CSV", [random_csv(random) for _ in range(3_000)])
-    found = values(landing.csv_orders(frame(spark, LANDING_FILES, files)))
+    found = values(landing.csv_orders(landing.parse_files(frame(spark, LANDING_FILES, files))))
     assert_same_rows(found, plain_parsers.csv_orders(files))
 
 
 def test_csv_keeps_a_lone_carriage_return_and_a_very_long_field(spark):
     note = 'line "one",\n' * 200_000
     body = 'order_id,note\na\rb,"' + note.replace('"', '""') + '"\n'
-    orders = landing.csv_orders(frame(spark, LANDING_FILES, as_files(".csv", [body])))
+    orders = landing.csv_orders(landing.parse_files(frame(spark, LANDING_FILES, as_files(".csv", [body]))))
     assert values(orders, "order_id", "note") == [("a\rb", note)]
 
 
@@ -75,13 +75,13 @@ def test_id_map_decodes_keys_and_takes_only_plain_integers(spark):
     assert values(job_ids(frame(spark, JOB_ID_MAPS, maps))) == [("0", "A ", 0), ("0", "a", 1)]
 
 
-def test_folder_gives_its_orders_and_reports_its_unreadable_files(spark, tmp_path, caplog):
+def test_folder_gives_its_orders_and_reports_its_unreadable_files(ops, tmp_path, caplog):
     (tmp_path / "nested").mkdir()
     (tmp_path / "nested" / "12~a.JSON").write_text('[{"order_id": 5}]')
     (tmp_path / "cut off.json").write_text('[{"order_id": 6}, {')
     (tmp_path / "binary.json").write_bytes(b"\xff")
     (tmp_path / "notes.txt").write_text("[]")
-    assert values(read_order_files(spark, str(tmp_path), "json"), "file_id", "order_id") == [(12, 5)]
+    assert values(read_order_files(ops, str(tmp_path), "json"), "file_id", "order_id") == [(12, 5)]
     assert "binary.json: no_body; cut off.json: bad_json; notes.txt: unknown_suffix" in caplog.text
 
 

@@ -21,7 +21,7 @@ from batchgate.schemas import (
     MANIFEST,
     TRIGGER_LEDGER,
 )
-from batchgate.sources.exports import read_exports
+from batchgate.sources.exports import read_inputs
 from batchgate.sources.manifest import ManifestEntry, id_map_of, manifest_of
 from tests.comparison import assert_matches_sql
 from tests.rows import NOON, Stop, call, day, frame, job, load, stop, values
@@ -110,15 +110,35 @@ def test_run_launches_then_reports_and_a_second_run_only_reports(ops, run_gate,
     assert str(raised.value) == f"SLA breach (1): {line}"
 
 
-def test_stop_between_launch_and_record_loses_and_doubles_nothing(ops, run_gate, triggers, monkeypatch):
+@pytest.mark.parametrize(
+    "spec", [gatekeeper.LAUNCH_REQUESTS, gatekeeper.GATE_LOG, TRIGGER_LEDGER], ids=lambda spec: spec.name
+)
+def test_stop_after_any_write_loses_and_doubles_nothing(ops, run_gate, triggers, monkeypatch, spec):
+    append = ops.table(spec).append
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(triggers, "append", stop)
+        patch.setattr(ops.table(spec), "append", lambda rows: stop(append(rows)))
         run_gate()
     run_gate()
     assert values(ops.table(gatekeeper.LAUNCH_REQUESTS).read(), *BATCH_KEY) == LAUNCHED
+    assert values(ops.read(gatekeeper.GATE_LOG).where("message LIKE '[triggered]%'"), *BATCH_KEY) == LAUNCHED
     assert triggers.read().count() == 3
 
 
+def test_trigger_and_line_carry_the_launchers_latest_run_id(ops, run_gate, triggers, monkeypatch):
+    def launcher(attempt: int):
+        return lambda batches: batches.selectExpr(*BATCH_KEY, f"job_id * 10 + {attempt} AS trigger_run_id")
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(triggers, "append", stop)
+        run_gate(launch=launcher(1))
+    run_gate(launch=launcher(2))
+    assert values(triggers.read(), "trigger_run_id") == [(None,), ("1012",), ("1022",)]
+    assert values(ops.read(gatekeeper.GATE_LOG).where("action = 'launch'"), "message") == [
+        ("[triggered] silver_inventory batch=2024-02-27 run_id=1022",),
+        ("[triggered] silver_sales batch=2024-03-01 run_id=1012",),
+    ]
+
+
 def test_failed_launch_is_not_recorded(run_gate, triggers):
     with pytest.raises(Stop):
         run_gate(launch=stop)
@@ -131,10 +151,12 @@ def test_bundle_with_an_unmapped_job_launches_nothing(run_gate, triggers):
     assert triggers.read().count() == 1
 
 
-def test_failure_counts_all_findings_and_quotes_the_first(spark):
+def test_failure_counts_all_findings_and_quotes_the_first(spark, ops):
     manifest = frame(spark, MANIFEST, [job(f"s{number:03}") for number in range(60)])
-    with pytest.raises(errors.UnmappedJobs, match=r"\(60\): s000 .*s049 [^;]*; and 10 more$"):
-        gatekeeper.require_job_ids(manifest, frame(spark, JOB_ID_MAPS, []))
+    with pytest.raises(
+        errors.UnmappedJobs, match=r"\(60\): s000 .*s049 [^;]*; and 10 more, all in .*findings"
+    ):
+        gatekeeper.require_job_ids(ops, manifest, frame(spark, JOB_ID_MAPS, []))
 
 
 @pytest.mark.parametrize("entry", [((),), ("one name",), (("a",), 24), (("a",), 9, 60)])
@@ -147,7 +169,9 @@ def test_backfill_ignores_the_lookback_and_launches_once(spark, ops):
     ledger = frame(spark, COMPLETION_LEDGER, [load("a", on=day(-400))])
     manifest, launched = frame(spark, MANIFEST, [job("s", "a")]), []
     for _ in range(2):
-        backlog.backfill(ops, ledger, manifest, NOON, lambda rows: launched.extend(values(rows, *BATCH_KEY)))
+        backlog.backfill(
+            ops, ledger, manifest, MIDNIGHT, launch=lambda rows: launched.extend(values(rows, *BATCH_KEY))
+        )
     assert launched == values(ops.table(TRIGGER_LEDGER).read(), *BATCH_KEY) == [("s", day(-400))]
 
 
@@ -166,7 +190,7 @@ def test_catch_up_does_not_decide_early_runs_by_later_calls_when_repeated(spark,
 
 def test_catch_up_in_stopped_parts_equals_one_run(spark, awkward_export, monkeypatch):
     ops = scratch_copy(spark, awkward_export, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    log, manifest = read_exports(spark, awkward_export, COMPLETION_LOG, MANIFEST)
+    log, manifest = read_inputs(spark, awkward_export, COMPLETION_LOG, MANIFEST)
     backlog.catch_up(ops, log, manifest, EXPORT_CLOCK, runs=2)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(backlog, "record_completions", stop)

@@ -7,6 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow
 import pytest
 
+from batchgate.queries.gate_runs import BUILT_BATCHES_SQL
 from batchgate.queries.registry import QUERIES, sql_of
 from tests.comparison import assert_matches_sql, assert_same_table, run_sql
 from tests.rows import session_settings
@@ -30,6 +31,8 @@ WITH_HOT_KEY_PATHS = [
     "record_completions",
     "audited_ingest",
     "gatekeeper_run",
+    "launch_lineage",
+    "completion_lateness",
 ]
 
 WITH_TIME_ARITHMETIC = [
@@ -79,3 +82,12 @@ def test_session_time_zone_and_ansi_mode_change_no_result(spark, awkward_export,
 @pytest.mark.parametrize("name", [name for name in QUERIES if not sql_of(name)])
 def test_query_without_sql_gives_no_rows_for_empty_tables(spark, empty_export, name):
     assert QUERIES[name](spark, empty_export).collect() == []
+
+
+def test_gate_starts_the_builds_and_records_their_own_run_ids(spark, medium_export):
+    launches = QUERIES["gate_and_build"](spark, medium_export).toArrow()
+    assert_same_table(launches.select(range(4)), run_sql(medium_export, BUILT_BATCHES_SQL))
+    run_ids = launches["build_run_id"].to_pylist()
+    assert run_ids == launches["trigger_run_id"].to_pylist() and len(
+        set(run_ids) - {None}
+    ) == len(run_ids) > 0

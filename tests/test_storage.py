@@ -85,7 +85,7 @@ def test_rows_outside_the_replaced_dates_are_refused(spark, table):
 
 def test_rewrite_that_lost_a_partition_is_finished_by_the_next_process(spark, ops, table, monkeypatch):
     def lose_partition_and_stop(*_, **__):
-        table._overwrite_with_nothing(day(0))
+        table._overwrite_with_nothing(table.partitioning.parse(f"batch_date={day(0)}"))
         raise Stop
 
     monkeypatch.setattr(table, "_insert", lose_partition_and_stop)

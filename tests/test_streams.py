@@ -30,7 +30,7 @@ from batchgate.schemas import (
     TRIPS,
     TableSpec,
 )
-from batchgate.sources.exports import read_export, stream_files
+from batchgate.sources.exports import read_input, stream_files
 from batchgate.streaming import activity, alerts, files, gate, ledger, zones
 from batchgate.streaming.runner import UNTIL_DRAINED
 from tests.awkward import BAD_FILES
@@ -69,7 +69,7 @@ def deliver(spark, awkward_export, tmp_path, monkeypatch) -> Callable:
 
 def test_gate_keeps_the_ledger_and_launches_each_batch_once(spark, awkward_export, deliver, caplog):
     ops = scratch_copy(spark, awkward_export, COMPLETION_LEDGER, TRIGGER_LEDGER)
-    manifest, launched = read_export(spark, awkward_export, MANIFEST), []
+    manifest, launched = read_input(spark, awkward_export, MANIFEST), []
     running = gate.Gate(
         ops,
         manifest,
@@ -100,7 +100,7 @@ def test_hourly_outcomes(ops, awkward_export, deliver):
 
 
 def test_sla_alerts(spark, ops, awkward_export, deliver):
-    manifest = read_export(spark, awkward_export, MANIFEST)
+    manifest = read_input(spark, awkward_export, MANIFEST)
     deliver(COMPLETION_LOG, alerts.stream_sla_alerts, ops, manifest, day(1))
     stored = ops.table(alerts.SLA_ALERTS).read().withColumn("missing", name_list("missing"))
     assert_matches_sql(stored, awkward_export, streams.STREAM_SLA_ALERTS_SQL)
