@@ -99,7 +99,9 @@ def _compare_windows(tile: pa.Table, passes: Passes, threshold: float) -> pa.Tab
     vectors = _matrix(tile["embedding"].combine_chunks())
     squares = np.einsum("vd,vd->v", vectors, vectors)
     lower = np.flatnonzero(own == low)
-    left, right = np.nonzero(vectors[lower] @ vectors.T / np.sqrt(squares[lower, None] * squares) >= threshold)
+    left, right = np.nonzero(
+        vectors[lower] @ vectors.T / np.sqrt(squares[lower, None] * squares) >= threshold
+    )
     left = lower[left]
     is_due = (own[right] == high) | ((high == low + 1) & (left < right))
     left, right = left[is_due], right[is_due]
@@ -141,7 +143,11 @@ def embedding_components(
     vectors = materialize(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.first("embedding").alias("embedding"),
+        )
         .withColumn("vector", F.xxhash64("digest"))
     )
     passes = Passes.reaching(recall, threshold, vectors.count() / window, seed)
@@ -150,9 +156,8 @@ def embedding_components(
         .join(vectors, "vector")
         .withColumn("other", F.explode(F.sequence("first", "last")))
         .where("other <> own")
-        .selectExpr(
-            "sweep", "least(own, other) AS low", "greatest(own, other) AS high", "own", "node", "copies", "embedding"
-        )
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .select("sweep", "low", "high", "own", "node", "copies", "embedding")
     )
     found = materialize(
         map_groups(
@@ -166,7 +171,9 @@ def embedding_components(
     outcomes = vectors.join(linked, "node", "left").selectExpr(
         "digest", "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS links"
     )
-    joined = lookup(rows.drop("embedding"), outcomes.where("links > 0"), ["digest"], "left", spread_by=["vec_id"])
+    joined = lookup(
+        rows.drop("embedding"), outcomes.where("links > 0"), ["digest"], "left", spread_by=["vec_id"]
+    )
     return joined.selectExpr(
         "vec_id",
         "coalesce(links, 0) AS n_links",

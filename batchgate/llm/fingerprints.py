@@ -33,7 +33,9 @@ def _vector(paragraph: Column) -> Column:
 
     def sign_lanes(bits: Column) -> Column:
         single_bits = _longs([1 << bit for bit in range(63)] + [-1 << 63])
-        return F.transform(single_bits, lambda bit: F.when(bits.bitwiseAND(bit) == 0, F.expr("1L")).otherwise(-1))
+        return F.transform(
+            single_bits, lambda bit: F.when(bits.bitwiseAND(bit) == 0, F.expr("1L")).otherwise(-1)
+        )
 
     signs = [once(F.xxhash64(F.lit(seed), paragraph), sign_lanes) for seed in range(SIGN_LANES // 64)]
     return F.concat(once(F.sha2(paragraph, 512).cast("binary"), hash_lanes), *signs)
@@ -74,7 +76,9 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     """
 
     def tallies(lanes: Column | str) -> Column:
-        return F.transform(F.slice(lanes, HASH_LANES + 1, SIGN_LANES), lambda lane: lane.bitwiseXOR(0x8000) - 0x8000)
+        return F.transform(
+            F.slice(lanes, HASH_LANES + 1, SIGN_LANES), lambda lane: lane.bitwiseXOR(0x8000) - 0x8000
+        )
 
     def total(terms: Column) -> Column:
         return F.aggregate(terms, F.expr("0L"), lambda a, b: a + b)
@@ -86,7 +90,9 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def to_hex(lanes: Column | str) -> Column:
     """A fingerprint as lower-case text of fixed length."""
-    digits = F.transform(lanes, lambda lane, at: F.lpad(F.hex(lane), F.when(at < HASH_LANES, 8).otherwise(4), "0"))
+    digits = F.transform(
+        lanes, lambda lane, at: F.lpad(F.hex(lane), F.when(at < HASH_LANES, 8).otherwise(4), "0")
+    )
     return F.lower(F.array_join(digits, ""))
 
 

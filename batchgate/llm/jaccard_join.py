@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from batchgate.llm.arrays import lists_of
 from batchgate.llm.linking import merge_reports
-from batchgate.llm.selection import split_by_ids
 from batchgate.llm.set_groups import GROUP_TYPE, SetGroup
 from batchgate.llm.shingles import count_shared, profile_sets, set_keys, shingle_sets
 from batchgate.llm.tasks import Batches, ids_and_texts, map_batches, map_groups, map_rows, text_slices
+from batchgate.operators.sieve import sieve
 from batchgate.operators.skew import lookup, row_identity
 from batchgate.storage.scratch import materialize
 
@@ -65,10 +65,12 @@ def _build_groups(documents: DataFrame, members: DataFrame, width: int) -> DataF
         rows = rows.take(np.unique(rows["set_key"].to_numpy(), return_index=True)[1])
         sets = rows["shingles"].combine_chunks()
         sizes = sets.value_lengths().to_numpy().astype(np.int64)
-        group = SetGroup.of(rows["doc_id"].to_numpy(), rows["copies"].to_numpy(), sizes, sets.flatten().to_numpy())
+        group = SetGroup.of(
+            rows["doc_id"].to_numpy(), rows["copies"].to_numpy(), sizes, sets.flatten().to_numpy()
+        )
         return pa.table({"group": rows["group"][:1], "sets": [vars(group)]})
 
-    wanted, _ = split_by_ids(documents, members)
+    wanted, _ = sieve(documents, members, "doc_id")
     schema = "doc_id long, set_key long, copies long, group long, shingles array<long>"
     sets = map_batches(wanted.join(members, "doc_id"), read_sets, schema)
     return materialize(map_groups(sets, ["group"], unite, f"group long, sets {GROUP_TYPE}"))
@@ -78,7 +80,9 @@ def _with_probes(groups: DataFrame, percent: int) -> DataFrame:
     """The groups with a member whose rarest tokens occur in another group, and those tokens."""
     matrix = groups.select("group", F.explode("sets.tokens").alias("token"))
     frequencies = materialize(matrix.groupBy("token").count().where("count > 1"))
-    common = matrix.join(frequencies, "token").groupBy("group").agg(F.collect_list(F.struct("token", "count")))
+    common = matrix.join(frequencies, "token").groupBy("group").agg(
+        F.collect_list(F.struct("token", "count"))
+    )
 
     def probe(number: pa.Int64Scalar, sets: pa.StructScalar, counted: pa.ListScalar) -> dict | None:
         group = SetGroup.from_arrow(sets)
@@ -162,7 +166,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     Rows that are linked to nothing all stay, and their texts are not shuffled.
     """
     linked = materialize(jaccard_components(documents, width, percent).where("n_links > 0"))
-    suspects, clear = split_by_ids(documents, linked)
+    suspects, clear = sieve(documents, linked, "doc_id")
     bystanders = suspects.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
     firsts = suspects.join(linked.where("doc_id = component_id").distinct(), "doc_id", "left_semi")
     return clear.unionByName(bystanders).unionByName(firsts.dropDuplicates(["doc_id"]))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.tuning import pinned
 from batchgate.llm.license_templates import Template, default_templates
-from batchgate.llm.selection import split_by_ids
+from batchgate.operators.sieve import sieve
 from batchgate.sources.literals import literal_rows
 from batchgate.storage.scratch import materialize
 
@@ -57,7 +57,9 @@ def _bands(worded: DataFrame, owner: str, length: int, bands: int, rows_per_band
     return (
         worded.select(owner, pinned(_shingles("xxhash64(")).alias("hashes"))
         .selectExpr(owner, f"explode({windows}) AS cells")
-        .selectExpr(owner, *[f"coalesce(get(cells, {at}), cells[0]) AS {cell}" for at, cell in enumerate(cells)])
+        .selectExpr(
+            owner, *[f"coalesce(get(cells, {at}), cells[0]) AS {cell}" for at, cell in enumerate(cells)]
+        )
         .withColumn("band", F.explode(F.lit(list(range(0, bands * rows_per_band, rows_per_band)))))
         .select(owner, F.xxhash64(*minima).alias("signature"))
     )
@@ -82,7 +84,9 @@ def scan_licenses(
     if sum(len(template.text or "") for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
     listed = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
-    catalog = literal_rows(documents.sparkSession, listed, "template int, license string, category string, text string")
+    catalog = literal_rows(
+        documents.sparkSession, listed, "template int, license string, category string, text string"
+    )
     catalog = _with_words(catalog, "template", "license", "category")
     documents = documents.select("doc_id", "text")
 
@@ -92,7 +96,7 @@ def scan_licenses(
     collisions = windows.join(F.broadcast(pieces), "signature").select("doc_id", "template").distinct()
     retrieved = materialize(collisions.groupBy("doc_id").agg(F.collect_list("template").alias("templates")))
 
-    suspects, _ = split_by_ids(documents, retrieved)
+    suspects, _ = sieve(documents, retrieved, "doc_id")
     candidates = suspects.join(retrieved.toDF("retrieved_id", "templates"), F.expr("doc_id <=> retrieved_id"))
     spelled = F.array_distinct(_shingles("concat_ws(' ', "))
     wanted = F.broadcast(catalog.withColumn("wanted", spelled).drop("words"))

@@ -44,7 +44,9 @@ _NOTICES = [
     ),
     Template("MPL-2.0", "copyleft", "subject to the terms of the Mozilla Public License, v. 2.0"),
     Template("MPL-2.0", "copyleft", "Mozilla Public License Version 2.0"),
-    Template("Unlicense", "public_domain", "This is free and unencumbered software released into the public domain"),
+    Template(
+        "Unlicense", "public_domain", "This is free and unencumbered software released into the public domain"
+    ),
     Template("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
     Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved"),
 ]
@@ -78,5 +80,7 @@ def default_templates() -> list[Template]:
         for text in (f"CC {terms} 4.0", f"Creative Commons {spelled} 4.0"):
             templates.append(Template(f"CC-{terms}-4.0", category, text))
     categories = {template.license: template.category for template in templates}
-    tags = [Template(name, category, f"SPDX-License-Identifier: {name}") for name, category in categories.items()]
+    tags = [
+        Template(name, category, f"SPDX-License-Identifier: {name}") for name, category in categories.items()
+    ]
     return templates + tags

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchgate.llm.selection import spare_name
 from batchgate.llm.texts import WORD_PATTERN
 from batchgate.operators.ordered import Total, along
+from batchgate.operators.sieve import spare_name
 from batchgate.storage.scratch import materialize
 
 # The plan has a quota per source and shard. It is made in one place and broadcast.
@@ -42,7 +42,9 @@ class MixPlan:
 def measure_documents(documents: DataFrame) -> DataFrame:
     """Per row: ``doc_id``, ``source`` and its ``size`` in words, which is 0 for a null text."""
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
-    return materialize(documents.select("doc_id", F.col("source").cast("string"), words.cast("long").alias("size")))
+    return materialize(
+        documents.select("doc_id", F.col("source").cast("string"), words.cast("long").alias("size"))
+    )
 
 
 def source_sizes(measured: DataFrame) -> dict[Source, int]:
@@ -133,12 +135,15 @@ def select_blocks(measured: DataFrame, plan: MixPlan, seed: int = 0) -> DataFram
     drawn = measured.join(sources, F.expr("source <=> planned")).select(
         *measured.columns, "stream", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    placed = along(drawn, ["stream"], ["draw", "doc_id", "size"], filled=Total("size")).join(sources, "stream")
+    placed = along(
+        drawn, ["stream"], ["draw", "doc_id", "size"], filled=Total("size")
+    ).join(sources, "stream")
 
     start = "(epoch * source_size + filled - size)"
     first, end = f"greatest({start}, bounds[shard])", f"least({start} + size, bounds[shard + 1])"
-    piece = f"struct(shard AS shard, epoch AS epoch, {first} - {start} AS first_word, {end} - {first} AS words)"
-    in_epoch = f"transform(filter(sequence(0, size(bounds) - 2), shard -> {first} < {end}), shard -> {piece})"
+    piece = f"shard AS shard, epoch AS epoch, {first} - {start} AS first_word, {end} - {first} AS words"
+    takers = f"filter(sequence(0, size(bounds) - 2), shard -> {first} < {end})"
+    in_epoch = f"transform({takers}, shard -> struct({piece}))"
     pieces = f"flatten(transform(sequence(0, {plan.max_epochs - 1}), epoch -> {in_epoch})) AS pieces"
     return placed.selectExpr(*measured.columns, "source_size", "target", pieces).withColumn(
         "taken", F.expr("aggregate(pieces, 0L, (words, piece) -> words + piece.words)")

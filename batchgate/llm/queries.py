@@ -27,7 +27,8 @@ from batchgate.storage.scratch import materialize, scratch_folder
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
-_WORDS_SQL = f"regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD_PATTERN}')"
+_LOWERED_SQL = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS_SQL = f"regexp_extract_all({_LOWERED_SQL}, '{WORD_PATTERN}')"
 # DuckDB has no crc32. This is the bitwise form, over the digits of the id.
 _CRC32_SQL = """xor(4294967295, list_reduce(
     flatten([[ascii(digit)::BIGINT >> i & 1 FOR i IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]),
@@ -43,11 +44,15 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     return PieceModel.load(path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
 
 
-def weighted_mix(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), growth: float = 1.5) -> DataFrame:
+def weighted_mix(
+    documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), growth: float = 1.5
+) -> DataFrame:
     """Select ``growth`` times the corpus, giving the sources, in order, the ``weights`` in turn."""
     measured = measure_documents(documents)
     sizes = source_sizes(measured)
-    return select_blocks(measured, plan_mix(sizes, dict(zip(sizes, cycle(weights))), growth * sum(sizes.values())))
+    return select_blocks(
+        measured, plan_mix(sizes, dict(zip(sizes, cycle(weights))), growth * sum(sizes.values()))
+    )
 
 
 def _fold(folds: int) -> Column:
@@ -110,7 +115,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = documents.where(_fold(10) != 0)
     unigrams = fit_unigram(training)
     baseline = score_unigram(documents, unigrams)
-    matched = score_ppm(documents, fit_ppm(training)).groupBy("doc_id").agg(F.max("log10_probability").alias("score"))
+    matched = score_ppm(documents, fit_ppm(training)).groupBy("doc_id").agg(
+        F.max("log10_probability").alias("score")
+    )
     return baseline.join(matched, "doc_id", "left").select(
         "doc_id",
         (_fold(10) == 0).alias("held_out"),
@@ -143,14 +150,16 @@ NEAR_DUPLICATE_CLASSES_SQL = f"""
 WITH RECURSIVE worded AS (SELECT doc_id, {_WORDS_SQL} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+           unnest([array_to_string(words[i:i + 4], ' ')
+                   FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 common AS (
     SELECT a.doc_id, b.doc_id AS other, count(*) AS n
     FROM shingles a JOIN shingles b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id GROUP BY ALL
 ), links AS (
-    SELECT c.doc_id, c.other FROM common c JOIN sizes a ON a.doc_id = c.doc_id JOIN sizes b ON b.doc_id = c.other
+    SELECT c.doc_id, c.other
+    FROM common c JOIN sizes a ON a.doc_id = c.doc_id JOIN sizes b ON b.doc_id = c.other
     WHERE 100 * c.n >= 80 * (a.n + b.n - c.n)
 ), reach AS (
     SELECT doc_id, doc_id AS other FROM documents

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from batchgate.llm.selection import spare_name
 from batchgate.llm.transport import cheapest_flows
+from batchgate.operators.sieve import spare_name
 
 BLOCKS_PER_SHARD = 512
 # The plan holds one entry per block; its tables are broadcast. The flow is a dense matrix of shards.
@@ -41,7 +41,9 @@ class Layout:
     def of_folder(cls, spark: SparkSession, path: str, shards: int = MAX_SHARDS) -> Layout:
         """A table as it lies: its files, in name order, belong to the shards in turn."""
         table = spark.read.parquet(path)
-        return cls({file: number % shards for number, file in enumerate(sorted(table.inputFiles()))}, table.schema)
+        return cls(
+            {file: number % shards for number, file in enumerate(sorted(table.inputFiles()))}, table.schema
+        )
 
     def read(self, spark: SparkSession, *columns: Column | str) -> DataFrame:
         """The ``shard`` of every row, followed by ``columns`` of the files."""
@@ -79,7 +81,10 @@ def _read_files(spark: SparkSession, layout: Layout, blocks: Mapping[str, int])
     ]
     files = spark.createDataFrame(pa.table({entry: pa.array(described, pa.struct(fields))}))
     # Spark writes a URI without a host with one slash in some places and with three in others.
-    here, there = (F.regexp_replace(uri, ":/+", ":/") for uri in (rows.metadataColumn("_metadata")["file_path"], F.col(entry)["uri"]))
+    here, there = (
+        F.regexp_replace(uri, ":/+", ":/")
+        for uri in (rows.metadataColumn("_metadata")["file_path"], F.col(entry)["uri"])
+    )
     return rows.join(F.broadcast(files), here == there), entry
 
 
@@ -150,8 +155,12 @@ def reshard(
             targets[block] = target
             transfers[shard, target] += sizes[block]
 
-    affected = {uris[block >> 32] for block, target in targets.items() if target != layout.shards[uris[block >> 32]]}
-    kept = {file: shard for file, shard in layout.shards.items() if file not in affected and shard < len(room)}
+    affected = {
+        uris[block >> 32] for block, target in targets.items() if target != layout.shards[uris[block >> 32]]
+    }
+    kept = {
+        file: shard for file, shard in layout.shards.items() if file not in affected and shard < len(room)
+    }
     written = _rewrite(spark, layout, {file: blocks[file] for file in sorted(affected)}, targets, output)
     return Resharding(Layout(kept | written, layout.schema), transfers)
 

@@ -42,7 +42,9 @@ class _Examples(random.Random):
         return " ".join(self.drawn("etaoinshrdlu", 2, 9) for _ in range(self.randint(0, 6)))
 
     def random_value(self) -> str:
-        alphabet = self.choice([_HEX, _HEX.upper(), _BASE62, _BASE62 + "+/", _BASE62.lower(), _BASE62.upper()])
+        alphabet = self.choice(
+            [_HEX, _HEX.upper(), _BASE62, _BASE62 + "+/", _BASE62.lower(), _BASE62.upper()]
+        )
         return self.drawn(alphabet, 16, 88)
 
     def placeholder(self) -> str:
@@ -55,7 +57,9 @@ class _Examples(random.Random):
                 f"${{{'_'.join(words).upper()}}}",
                 f"{'.'.join(words)}(",
                 "".join(word.title() for word in words),
-                self.choice(["", *(prefix for prefix, _, _ in _TOKEN_FORMATS)]) + self.drawn(self.choice("xX0*"), 8, 40),
+                self.choice(["", *(prefix for prefix, _, _ in _TOKEN_FORMATS)]) + self.drawn(
+                    self.choice("xX0*"), 8, 40
+                ),
                 self.drawn("etaoinshrdlu", 8, 16),
             ]
         )
@@ -63,9 +67,13 @@ class _Examples(random.Random):
     def long_name(self) -> str:
         joined = self.choice(["", "_", "-", "/"]).join(self.words(5, 9))
         word = self.drawn("eeettaaoinnshrdlucgb", 24, 60)
-        return self.choice([joined, joined.upper(), word, word.title(), word.upper(), self.drawn(string.digits, 24, 40)])
+        return self.choice(
+            [joined, joined.upper(), word, word.title(), word.upper(), self.drawn(string.digits, 24, 40)]
+        )
 
-    def finding(self, value: str, names: tuple[str, ...], is_secret: bool, paths: tuple = _LIVE_PATHS) -> dict:
+    def finding(
+        self, value: str, names: tuple[str, ...], is_secret: bool, paths: tuple = _LIVE_PATHS
+    ) -> dict:
         """The value assigned to one of ``names``, or standing in prose if there are none."""
         lead = quote = ""
         if names:
@@ -84,7 +92,10 @@ class _Examples(random.Random):
         prefix, alphabet, length = self.choice(_TOKEN_FORMATS)
         token = prefix + self.drawn(alphabet, length, length)
         password = self.drawn(_BASE62 + "0123456789!#%&", 8, 20)
-        in_url = {"before": f"{self.prose()} postgres://{self.choice(DICTIONARY)}:", "after": "@db.example.com/app"}
+        in_url = {
+            "before": f"{self.prose()} postgres://{self.choice(DICTIONARY)}:",
+            "after": "@db.example.com/app",
+        }
         in_pem = {"before": "-----BEGIN RSA PRIVATE KEY-----\n", "after": "\n-----END RSA PRIVATE KEY-----"}
         any_path = _LIVE_PATHS + _HARMLESS_PATHS
         return [
@@ -99,7 +110,9 @@ class _Examples(random.Random):
             self.finding(self.random_value(), HARMLESS_WORDS, False, any_path),
             self.finding(self.random_value(), (), False, any_path),
             self.finding(self.random_value(), SECRET_WORDS, False, _HARMLESS_PATHS),
-            self.finding(self.choice([self.long_name(), str(uuid.UUID(int=self.getrandbits(128)))]), (), False),
+            self.finding(
+                self.choice([self.long_name(), str(uuid.UUID(int=self.getrandbits(128)))]), (), False
+            ),
             self.finding(self.long_name(), (), False, any_path),
         ]
 

@@ -1,4 +1,4 @@
-"""What the secret classifier sees of a finding: its ``value``, ``path``, and text ``before`` and ``after``."""
+"""What the secret classifier sees of a finding: ``value``, ``path``, ``before`` and ``after``."""
 
 from __future__ import annotations
 
@@ -28,7 +28,9 @@ TOKEN_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_li
 
 def feature_columns() -> dict[str, Column]:
     """Numbers by name. A null counts as empty text."""
-    value, before, after, path = (F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path"))
+    value, before, after, path = (
+        F.coalesce(name, F.lit("")) for name in ("value", "before", "after", "path")
+    )
     length = F.greatest(F.length(value), F.lit(1))
 
     def per_character(pattern: str) -> Column:

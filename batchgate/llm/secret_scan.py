@@ -13,19 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm.secret_features import SECRET_WORDS, TOKEN_PREFIX, feature_columns
-from batchgate.llm.selection import spare_name, split_by_ids
 from batchgate.llm.tasks import map_texts
+from batchgate.operators.sieve import sieve, spare_name
 from batchgate.storage.scratch import materialize
 
 CONTEXT_CHARACTERS = 40
 REDACTION = "[SECRET]"
 
+_SECRET_NAME = rf"(?i:{'|'.join(SECRET_WORDS)})\w{{0,20}}"
 # The group of each pattern is the candidate. Where two overlap, the earlier rule wins.
 RULES = {
     "private_key": r"PRIVATE KEY-----\s{0,4}([A-Za-z0-9+/][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=])",
     "service_token": rf"\b({TOKEN_PREFIX}[\w.-]{{15,}}\w)",
     "url_password": r"://[^\s:/@]{1,64}:([^\s/@]{6,})@",
-    "assignment": rf"""(?i:{"|".join(SECRET_WORDS)})\w{{0,20}}["']?[ \t]{{0,4}}[:=]>?[ \t]{{0,4}}["']?([^\s"'`,;]{{8,}})""",
+    "assignment": _SECRET_NAME + r"""["']?[ \t]{0,4}(?::=|=>|[:=])[ \t]{0,4}["']?([^\s"'`,;]{8,})""",
     "long_string": r"([\w+/-]{24,}={0,2})",
 }
 _PATTERNS = {rule: re.compile(pattern, re.ASCII) for rule, pattern in RULES.items()}
@@ -46,7 +47,9 @@ def _candidates_in(text: str) -> Iterator[dict]:
             start, end = match.span(1)
             if taken.find(1, start, end) < 0:
                 taken[start:end] = b"\1" * (end - start)
-                before, after = text[max(0, start - CONTEXT_CHARACTERS) : start], text[end : end + CONTEXT_CHARACTERS]
+                before, after = text[max(0, start - CONTEXT_CHARACTERS) : start], text[
+                    end : end + CONTEXT_CHARACTERS
+                ]
                 yield dict(zip(_CANDIDATE_FIELDS.names, (start, end, rule, match[1], before, after)))
 
 
@@ -60,10 +63,16 @@ def find_candidates(documents: DataFrame, path: str | None = None) -> DataFrame:
     def find(batch: pa.RecordBatch) -> pa.RecordBatch:
         # Arrow's automaton tells in one fast pass which texts have a match at all.
         batch = batch.filter(pc.match_substring_regex(batch["text"], "|".join(RULES.values())))
-        found = [(row, match) for row, text in enumerate(batch["text"].to_pylist()) for match in _candidates_in(text)]
+        found = [
+            (row, match)
+            for row, text in enumerate(batch["text"].to_pylist())
+            for match in _candidates_in(text)
+        ]
         origins = batch.drop_columns("text").take(pa.array([row for row, _ in found], pa.int64()))
         matches = pa.RecordBatch.from_pylist([match for _, match in found], _CANDIDATE_FIELDS)
-        return pa.record_batch([*origins.columns, *matches.columns], [*origins.column_names, *matches.column_names])
+        return pa.record_batch(
+            [*origins.columns, *matches.columns], [*origins.column_names, *matches.column_names]
+        )
 
     inputs = documents.select(
         F.col("doc_id").cast("long"),
@@ -88,7 +97,9 @@ def fit_secret_forest(
     same however the findings are partitioned. Findings without a verdict are ignored; both verdicts
     must occur.
     """
-    labelled = findings.select("value", "before", "after", "path", F.col("is_secret").cast("double").alias("label"))
+    labelled = findings.select(
+        "value", "before", "after", "path", F.col("is_secret").cast("double").alias("label")
+    )
     sample = labelled.dropna(subset="label").orderBy(F.xxhash64(*labelled.columns)).limit(max_findings)
     examples = materialize(sample.select(_features(), "label")).coalesce(1)
     if examples.agg(F.min("label"), F.max("label")).first() != (0, 1):
@@ -98,7 +109,10 @@ def fit_secret_forest(
 
 
 def scan_secrets(
-    documents: DataFrame, forest: RandomForestClassificationModel, path: str | None = None, threshold: float = 0.5
+    documents: DataFrame,
+    forest: RandomForestClassificationModel,
+    path: str | None = None,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Per candidate: ``doc_id``, ``digest``, ``start``, ``end``, ``rule``, ``score`` and ``is_secret``.
 
@@ -108,7 +122,9 @@ def scan_secrets(
     scored = forest.transform(find_candidates(documents, path).select("*", _features()))
     score = vector_to_array("probability")[1]
     return scored.select(
-        "doc_id", "digest", "start", "end", "rule", score.alias("score"), (score >= threshold).alias("is_secret")
+        "doc_id", "digest", "start", "end", "rule", score.alias("score"), (
+            score >= threshold
+        ).alias("is_secret")
     )
 
 
@@ -127,13 +143,17 @@ def redact_secrets(documents: DataFrame, findings: DataFrame) -> DataFrame:
     key, spans = spare_name(documents, "key"), spare_name(documents, "spans")
     per_text = findings.where("is_secret").groupBy("doc_id", "digest")
     secrets = materialize(per_text.agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias(spans)))
-    suspects, clean = split_by_ids(documents, secrets)
+    suspects, clean = sieve(documents, secrets, "doc_id")
     identity = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest"))
     keyed = secrets.select(F.struct("doc_id", "digest").alias(key), spans)
-    marked = suspects.join(keyed, identity == F.col(key), "left").withColumn("text", F.make_valid_utf8("text"))
+    marked = suspects.join(keyed, identity == F.col(key), "left").withColumn(
+        "text", F.make_valid_utf8("text")
+    )
 
     def redact(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = pa.array(map(_redacted, batch["text"].to_pylist(), batch[spans].to_pylist()), batch["text"].type)
+        texts = pa.array(
+            map(_redacted, batch["text"].to_pylist(), batch[spans].to_pylist()), batch["text"].type
+        )
         return batch.drop_columns(spans).set_column(batch.schema.get_field_index("text"), "text", texts)
 
     return clean.union(map_texts(marked.drop(key), redact, documents.schema.toDDL()))

@@ -91,7 +91,7 @@ def _document_features(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _telling_features(examples: DataFrame, limit: int) -> pa.Table:
-    """The features (``key``) that lean most clearly to toxic documents, with their log-likelihood ``ratio``."""
+    """The features (``key``) that lean most to toxic documents, with their log-likelihood ``ratio``."""
     n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
     prior = (n_toxic + 1) / (n_toxic + n_clean + 2)
     in_toxic, in_clean = (

@@ -27,7 +27,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = "word bits key copies spans entry block shard size group node score digest count Row _salt".split()
+CLASHING_NAMES = "word bits key copies spans entry block shard size node digest count Row _salt".split()
 
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _COLUMNS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})

@@ -48,11 +48,19 @@ def test_recall_just_above_the_threshold_and_no_link_below(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    rows = [(1, [1.0, 1.0]), (1, [1.0, 1.0]), (2, [1e300, 1e300]), (3, [1e-300, 1e-300]), (4, [1.0, 1.0, 0.0])]
+    rows = [
+        (1, [1.0, 1.0]),
+        (1, [1.0, 1.0]),
+        (2, [1e300, 1e300]),
+        (3, [1e-300, 1e-300]),
+        (4, [1.0, 1.0, 0.0]),
+    ]
     rows += [(5, [-1.0, -1.0]), (None, [1.0, 1.0]), *enumerate(unusable * 2, 10)]
     alone = [(vec_id, 0, vec_id, True) for vec_id, _ in rows[4:]]
     found = embedding_components(embeddings_of(spark, rows)).collect()
-    assert Counter(map(tuple, found)) == Counter([*[(1, 3, 1, True)] * 2, (2, 3, 1, False), (3, 3, 1, False), *alone])
+    assert Counter(map(tuple, found)) == Counter(
+        [*[(1, 3, 1, True)] * 2, (2, 3, 1, False), (3, 3, 1, False), *alone]
+    )
 
 
 def test_no_vectors(spark):

@@ -33,8 +33,15 @@ def test_hash_lanes_are_sums_of_sha512_words(spark):
 
 
 def test_order_is_immaterial_but_repeats_and_edits_are_not(spark):
-    variants = [PARAGRAPHS, ["", *PARAGRAPHS[::-1]], PARAGRAPHS + PARAGRAPHS[:1], ["paragraph 0, länger.", *PARAGRAPHS[1:]]]
-    plain, reordered, repeated, edited = spark.range(1).select(*[to_hex(of(parts)) for parts in variants]).first()
+    variants = [
+        PARAGRAPHS,
+        ["", *PARAGRAPHS[::-1]],
+        PARAGRAPHS + PARAGRAPHS[:1],
+        ["paragraph 0, länger.", *PARAGRAPHS[1:]],
+    ]
+    plain, reordered, repeated, edited = spark.range(1).select(
+        *[to_hex(of(parts)) for parts in variants]
+    ).first()
     assert plain == reordered and len({plain, repeated, edited}) == 3
     assert len(plain) == 640 and bytes.fromhex(plain)
 

@@ -29,7 +29,9 @@ def all_pairs(rows: list[tuple], width: int, percent: int) -> Counter:
     ]
     degrees = Counter(end for link in links for end in link)
     labels = least_reachable([doc_id for doc_id, _ in rows], [(rows[a][0], rows[b][0]) for a, b in links])
-    return Counter((doc_id, len(sets[at]), labels[doc_id], degrees[at]) for at, (doc_id, _) in enumerate(rows))
+    return Counter(
+        (doc_id, len(sets[at]), labels[doc_id], degrees[at]) for at, (doc_id, _) in enumerate(rows)
+    )
 
 
 def hard_rows() -> list[tuple]:

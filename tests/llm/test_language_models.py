@@ -49,7 +49,12 @@ def test_the_plain_coder_is_a_distribution():
 
 
 @pytest.mark.parametrize(
-    ("training", "order", "broadcast_grams"), [(TRAINING, 5, 1 << 20), (TRAINING, 4, 200), (TRAINING, 1, 0), ([], 5, 9)]
+    ("training", "order", "broadcast_grams"), [
+        (TRAINING, 5, 1 << 20),
+        (TRAINING, 4, 200),
+        (TRAINING, 1, 0),
+        ([], 5, 9),
+    ]
 )
 def test_code_lengths_whatever_is_broadcast(spark, training, order, broadcast_grams):
     coder, expected = PlainCoder(training, order), []
@@ -67,7 +72,9 @@ def test_unigram_scores(spark, training, broadcast_words):
     mass, expected = counts.total() + 0.1 * (len(counts) + 1), []
     for doc_id, text in SCORED:
         seen = [counts[token] for token in [*words_of(text), None]]
-        expected.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((n + 0.1) / mass) for n in seen)))
+        expected.append(
+            (doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((n + 0.1) / mass) for n in seen))
+        )
     model = fit_unigram(documents_of(spark, enumerate(training)))
     found = score_unigram(documents_of(spark, SCORED), model, broadcast_words=broadcast_words)
     assert_same_rows(list(map(tuple, found.collect())), expected)

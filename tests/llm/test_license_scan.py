@@ -41,7 +41,12 @@ def test_notices_anywhere_in_any_case_and_with_edits(spark):
     for template in default_templates():
         words = template.text.split()
         texts += [f"{prose(rng, rng.randrange(30))} {template.text} {prose(rng, 9)}" for _ in range(4)]
-        texts += [template.text, "\n * ".join(words).upper(), " ".join(words[1:]), " ".join(words[: len(words) // 2])]
+        texts += [
+            template.text,
+            "\n * ".join(words).upper(),
+            " ".join(words[1:]),
+            " ".join(words[: len(words) // 2]),
+        ]
     texts.append(f"{prose(rng, 200_000)} Licensed under CC BY-NC 4.0. All rights reserved")
     rows = [*enumerate(texts), (20, texts[20]), (None, "All rights reserved.")]
     assert as_dict(scan_licenses(documents_of(spark, rows))) == every_template(rows)
@@ -53,8 +58,13 @@ def test_each_template_is_told_from_its_relatives():
 
 
 def test_own_templates_and_wider_bands(spark):
-    templates = [Template("House", "restricted", "for use in this house only"), Template("Short", "x", "de fi")]
-    documents = documents_of(spark, [(1, "ba de fi go, for use in this house only! ku me no pe"), (2, "this house")])
+    templates = [
+        Template("House", "restricted", "for use in this house only"),
+        Template("Short", "x", "de fi"),
+    ]
+    documents = documents_of(
+        spark, [(1, "ba de fi go, for use in this house only! ku me no pe"), (2, "this house")]
+    )
     found = scan_licenses(documents, [*templates, Template("Null", "x", None)], rows_per_band=2)
     assert as_dict(found) == {(1, "House", "restricted"): 1.0}
     assert scan_licenses(documents, []).isEmpty() and scan_licenses(documents_of(spark, [])).isEmpty()
@@ -69,4 +79,6 @@ def test_query_finds_every_notice_without_python(spark, medium_export):
     table = pq.read_table(f"{medium_export}/documents.parquet").to_pydict()
     findings = queries.license_findings(spark, medium_export)
     assert as_dict(findings) == every_template(zip(table["doc_id"], table["text"])) != {}
-    assert not re.search("Python|MapInArrow|Cartesian", findings._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|MapInArrow|Cartesian", findings._jdf.queryExecution().executedPlan().toString()
+    )

@@ -27,7 +27,14 @@ def mixed_rows() -> list[tuple]:
     sources = rng.choices(["hot", "Z", "é", None], [8, 1, 2, 1], k=300)
     rows = [(doc_id, prose(rng, rng.randint(1, 120)), source) for doc_id, source in enumerate(sources)]
     odd = [(doc_id, text, "odd") for doc_id, text in enumerate(ODD_TEXTS, 400)]
-    return [*rows, *odd, rows[0], (None, "no id", "hot"), (500, None, "void"), (501, prose(rng, 20_000), "hot")]
+    return [
+        *rows,
+        *odd,
+        rows[0],
+        (None, "no id", "hot"),
+        (500, None, "void"),
+        (501, prose(rng, 20_000), "hot"),
+    ]
 
 
 def test_seats_are_those_of_awarding_one_at_a_time():
@@ -61,12 +68,16 @@ def test_shards_get_their_quotas_and_no_word_is_taken_twice_in_an_epoch(spark, r
     assert list(sizes) == ["Z", "hot", "odd", "void", "é", None]
     plan = plan_mix(sizes, {"Z": 9, "hot": 3, "é": 1, "void": 1, None: 1}, 25_000, shards=5)
     selection = select_blocks(measured, plan).collect()
-    assert Counter((row.doc_id, row.size) for row in selection) == Counter((i, len(words_of(t))) for i, t, _ in rows)
+    assert Counter((row.doc_id, row.size) for row in selection) == Counter(
+        (i, len(words_of(t))) for i, t, _ in rows
+    )
 
     filled = np.zeros_like(plan.quotas)
     for row in selection:
         spots = [(part.epoch, part.first_word + word) for part in row.pieces for word in range(part.words)]
-        assert len(set(spots)) == row.taken and all(epoch < 2 and 0 <= word < row.size for epoch, word in spots)
+        assert len(set(spots)) == row.taken and all(
+            epoch < 2 and 0 <= word < row.size for epoch, word in spots
+        )
         for part in row.pieces:
             filled[plan.sources.index(row.source), part.shard] += part.words
     assert (-(-filled // plan.block_words) == plan.quotas).all()
@@ -81,7 +92,9 @@ def test_the_seed_alone_decides(spark):
         plan = plan_mix(source_sizes(measured), {"hot": 1, "é": 1}, 3_000)
         return Counter(select_blocks(measured, plan, seed).select("doc_id", "taken").collect())
 
-    assert taken(mixed_rows(), 2, seed=1) == taken(mixed_rows()[::-1], 5, seed=1) != taken(mixed_rows(), 2, seed=2)
+    assert taken(mixed_rows(), 2, seed=1) == taken(
+        mixed_rows()[::-1], 5, seed=1
+    ) != taken(mixed_rows(), 2, seed=2)
 
 
 def test_whole_documents_follow_the_selection(spark):
@@ -105,7 +118,9 @@ def test_nothing_to_mix(spark, rows):
 
 def test_query_meets_its_targets(spark, medium_export):
     rows = queries.source_mix(spark, medium_export).toPandas()
-    sources = rows.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
+    sources = rows.groupby("source").agg(
+        {"size": "sum", "source_size": "max", "target": "max", "taken": "sum"}
+    )
     assert sources["size"].equals(sources["source_size"]) and (rows["taken"] <= 2 * rows["size"]).all()
     assert sources["target"].sum() == pytest.approx(1.5 * rows["size"].sum())
     assert (sources["taken"] - sources["target"]).abs().max() <= 32

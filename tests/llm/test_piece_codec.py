@@ -38,8 +38,12 @@ def test_random_strings_of_pieces_spaces_and_rare_characters(model, library):
     rng = random.Random(0)
     pieces = [library.id_to_piece(number) for number in range(32_000)]
     awkward = [" ", " ", "▁", "\n", "\t", "a", "a", "=", "-", "🙂", "\x00", "\U0010ffff", "é", "é", "1"]
-    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for parts in (pieces, awkward) for _ in range(2_000)]
-    texts += [unit * count for unit in (" ", "a", "ab", "-", " a") for count in (*range(40), 511, 513, 20_001)]
+    texts = [
+        "".join(rng.choices(parts, k=rng.randrange(40))) for parts in (pieces, awkward) for _ in range(2_000)
+    ]
+    texts += [
+        unit * count for unit in (" ", "a", "ab", "-", " a") for count in (*range(40), 511, 513, 20_001)
+    ]
     texts.append(prose(rng, 20_000).replace(" ", "").replace("\n", ""))
     ids = encode_array(model, pa.array(texts))
     assert ids.to_pylist() == library.encode(texts)
@@ -47,7 +51,17 @@ def test_random_strings_of_pieces_spaces_and_rare_characters(model, library):
 
 
 def test_ids_that_no_text_encodes_to(model, library):
-    lists = [[1, 264, 2], [0, 264], [1], [], [35, 264], [230, 264], [233, 154], [258, 258], [28705, 28705, 264]]
+    lists = [
+        [1, 264, 2],
+        [0, 264],
+        [1],
+        [],
+        [35, 264],
+        [230, 264],
+        [233, 154],
+        [258, 258],
+        [28705, 28705, 264],
+    ]
     assert decode_array(model, pa.array(lists)).to_pylist() == [library.decode(row) for row in lists]
     with pytest.raises(ValueError, match="Ids must be"):
         decode_array(model, pa.array([[32_000]]))
@@ -60,7 +74,9 @@ def test_odd_rows_make_the_round_trip(spark, model, library):
         (doc_id, tuple(library.encode(text or ""))) for doc_id, text in rows
     )
     decoded = decode_documents(encoded.union(spark.sql("SELECT 100, NULL")), model)
-    assert Counter(map(tuple, decoded.collect())) == Counter((i, text or "") for i, text in [*rows, (100, None)])
+    assert Counter(map(tuple, decoded.collect())) == Counter(
+        (i, text or "") for i, text in [*rows, (100, None)]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])

@@ -24,7 +24,9 @@ def test_each_stage_takes_effect(spark, medium_export):
         kept[name] = docs.collect()
 
     civil = {row.doc_id for row in kept["toxicity"]}
-    verdicts = Counter((row.toxic, row.doc_id in civil) for row in read_table(spark, medium_export, "labels").collect())
+    verdicts = Counter(
+        (row.toxic, row.doc_id in civil) for row in read_table(spark, medium_export, "labels").collect()
+    )
     assert verdicts[1, False] >= 19 * verdicts[1, True] and verdicts[0, True] >= 99 * verdicts[0, False]
 
     unique = [row.text for row in kept["near_duplicates"]]

@@ -47,7 +47,9 @@ def test_offending_sentences_are_located_and_combine_by_noisy_or(spark, model):
 
 def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     long = prose(random.Random(7), 200_000)
-    documents = documents_of(spark, [*enumerate(ODD_TEXTS), (4, "One"), (50, long), (51, f"{long} quimp"), (None, "ba")])
+    documents = documents_of(
+        spark, [*enumerate(ODD_TEXTS), (4, "One"), (50, long), (51, f"{long} quimp"), (None, "ba")]
+    )
     scores = score_toxicity(documents, model).collect()
     assert [row.doc_id for row in scores if row.score >= 0.7] == [51]
     assert {row.score for row in scores if row.doc_id in (0, 1, 2, 3)} == {0.0}
@@ -57,7 +59,8 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
 
 def test_training_does_not_depend_on_the_partitions(spark, model):
     again = fit(spark, labelled_rows()[::-1], partitions=5)
-    assert again.features.tolist() == model.features.tolist() and again.weights.tolist() == model.weights.tolist()
+    assert again.features.tolist() == model.features.tolist()
+    assert again.weights.tolist() == model.weights.tolist()
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "ba de", 0)], [(1, None, 1)]])
