@@ -7,12 +7,15 @@ The index is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similari
 3. The matrix of tokens and groups tells which groups hold one of a set's rarest tokens.
 4. The set goes to those groups as a query. Its overlap with the union bounds its similarity to every
    member, and only a group that passes this bound is opened.
+5. The largest of those groups are asked first, and the others only where components still differ.
 
 The grouping decides only the cost. No candidate is capped, and pairs never leave their task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,7 +34,6 @@ GROUP_SHINGLES = 1 << 18
 GROUP_MEMBERS = 256
 
 _SET = ["set_key", "n_shingles"]
-_REPORTS = "node array<long>, root array<long>, links array<long>"
 
 
 def _assign_groups(classes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
@@ -99,17 +101,56 @@ def _with_probes(groups: DataFrame, percent: int) -> DataFrame:
     return materialize(map_rows(groups.join(common, "group"), probe, schema))
 
 
-def _links_between(groups: DataFrame, percent: int) -> DataFrame:
-    """Send queries from the smaller group of a pair to the larger, one parcel per pair of groups."""
-    probing = _with_probes(groups, percent)
-    probes = probing.selectExpr("group", "size(sets.nodes) AS members", "inline(arrays_zip(token, lanes))")
-    targets = probes.selectExpr("token", "group AS target", "members AS target_members")
-    routes = (
-        probes.join(targets, "token")
-        .where("members < target_members OR members = target_members AND group < target")
-        .groupBy("group", "target")
-        .agg(F.bit_or("lanes").alias("lanes"))
+def _probes(probing: DataFrame) -> DataFrame:
+    """Each ``token`` that some ``lanes`` of a ``group`` probe with. ``standing`` orders groups by size."""
+    return probing.selectExpr(
+        "group", "struct(size(sets.nodes), group) AS standing", "inline(arrays_zip(token, lanes))"
+    )
+
+
+def _routes_to_all(probes: DataFrame) -> DataFrame:
+    """From the smaller to the larger of any two groups that probe with one token."""
+    targets = probes.selectExpr("token", "group AS target", "standing AS target_standing")
+    return probes.join(targets, "token").where("standing < target_standing")
+
+
+def _routes_to_hubs(probes: DataFrame) -> DataFrame:
+    """From each group that probes with a token to the largest that does."""
+    hubs = probes.groupBy("token").agg(F.max("standing")["group"].alias("target"))
+    return lookup(probes, hubs, ["token"], spread_by=["group"]).where("group <> target")
+
+
+def _remaining_routes(probing: DataFrame, to_hubs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The routes that could still join two components, once the hubs have answered.
+
+    Per token, the component that most groups have part in needs to ask nobody: any link that it still
+    lacks is found from the other end. Of a crowd of near copies, only the fringe is left.
+    """
+    members = probing.selectExpr("group", "posexplode(sets.nodes) AS (member, node)")
+    parts = (
+        members.join(linked, "node", "left")
+        .groupBy("group", F.coalesce("component", "node").alias("component"))
+        .agg(F.expr("bit_or(shiftleft(1L, member)) AS lanes"))
+        .groupBy("group")
+        .agg(F.expr("collect_list(struct(component, lanes)) AS parts"))
+    )
+    labelled = materialize(
+        to_hubs.join(parts, "group")
+        .selectExpr("*", "explode(filter(parts, part -> part.lanes & lanes <> 0)) AS part")
+        .selectExpr("token", "group", "part.component", "part.lanes & lanes AS lanes")
     )
+    spread = labelled.groupBy("token", "component").count().groupBy("token")
+    contested = spread.agg(
+        F.expr("max(struct(count, component)).component AS widest"), F.count("*").alias("n")
+    )
+    asking = lookup(labelled, materialize(contested.where("n > 1")), ["token"], spread_by=["group"])
+    targets = labelled.selectExpr("token", "group AS target", "component AS target_component")
+    routes = asking.where("component <> widest").join(targets, "token")
+    return routes.where("component <> target_component AND group <> target")
+
+
+def _follow(routes: DataFrame, probing: DataFrame, percent: int) -> DataFrame:
+    """Send the ``lanes`` of each ``group`` to its ``target`` as queries, in one parcel per pair of groups."""
 
     def pack(target: pa.Int64Scalar, lanes: pa.Int64Scalar, sets: pa.StructScalar) -> dict:
         group = SetGroup.from_arrow(sets)
@@ -119,17 +160,43 @@ def _links_between(groups: DataFrame, percent: int) -> DataFrame:
         return SetGroup.from_arrow(sets).links_from(SetGroup.from_arrow(queries), percent)
 
     contents = probing.select("group", "sets")
-    outgoing = routes.join(contents, "group").select("target", "lanes", "sets")
-    parcels = map_rows(outgoing, pack, f"group long, queries {GROUP_TYPE}")
-    return map_rows(parcels.join(contents, "group").select("sets", "queries"), answer, _REPORTS)
+    outgoing = routes.groupBy("group", "target").agg(F.bit_or("lanes").alias("lanes")).join(contents, "group")
+    parcels = map_rows(outgoing.select("target", "lanes", "sets"), pack, f"group long, queries {GROUP_TYPE}")
+    return _reports(parcels.join(contents, "group").select("sets", "queries"), answer)
+
+
+def _reports(blocks: DataFrame, compare: Callable[..., dict | None]) -> DataFrame:
+    lists = map_rows(blocks, compare, "node array<long>, root array<long>, links array<long>")
+    return lists.selectExpr("inline(arrays_zip(node, root, links))")
+
+
+def _link_groups(groups: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """As ``merge_reports``. Without ``count_links``, ``links`` says only that there are some."""
+    several = groups.where("size(sets.nodes) > 1").select("sets")
+    within = _reports(several, lambda sets: SetGroup.from_arrow(sets).links_within(percent))
+    probing = _with_probes(groups, percent)
+    if count_links:
+        return merge_reports(within.union(_follow(_routes_to_all(_probes(probing)), probing, percent)))
+    to_hubs = materialize(_routes_to_hubs(_probes(probing)))
+    linked = materialize(merge_reports(within.union(_follow(to_hubs, probing, percent))))
+    further = materialize(_follow(_remaining_routes(probing, to_hubs, linked), probing, percent))
+    if further.isEmpty():
+        return linked
+    return merge_reports(further.union(linked.select("node", "component", "links")))
 
 
-def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_components(
+    documents: DataFrame, width: int = 5, percent: int = 80, *, count_links: bool = False
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, and ``is_linked`` or else ``n_links``.
 
     Two rows are linked when their sets of ``width``-word shingles, with A to Z in lower case, have a
     Jaccard similarity of at least ``percent``. A component is named by its least ``doc_id``. Repeated
-    rows are linked to each other; rows without words or without an id are linked to nothing.
+    rows are linked to each other; rows without words or without an id are linked to nothing. Different
+    texts under one id share their component and their count.
+
+    The components are exact either way. ``count_links`` has to compare every two groups of a crowd of
+    near copies, which components alone do not need.
     """
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("The width must be positive and the similarity from 1 to 100 percent")
@@ -143,20 +210,16 @@ def jaccard_components(documents: DataFrame, width: int = 5, percent: int = 80)
     shared = count_shared(documents, width, percent, profiles.agg(F.sum("n_screened")).first()[0] or 0)
     groups = _build_groups(documents, _assign_groups(classes, shared, percent), width)
 
-    several = groups.where("size(sets.nodes) > 1").select("sets")
-    within = map_rows(several, lambda sets: SetGroup.from_arrow(sets).links_within(percent), _REPORTS)
-    reports = within.union(_links_between(groups, percent))
-    linked = merge_reports(reports.selectExpr("inline(arrays_zip(node, root, links))"))
-
-    outcomes = classes.join(linked, "node", "left").selectExpr(
+    outcomes = classes.join(_link_groups(groups, percent, count_links), "node", "left").selectExpr(
         *_SET, "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS links"
     )
     rows = lookup(profiles, outcomes.where("links > 0"), _SET, "left", spread_by=row_identity(profiles))
+    links = "nvl2(doc_id, coalesce(links, 0), 0)"
     return rows.selectExpr(
         "doc_id",
         "n_shingles",
         "nvl2(doc_id, coalesce(component, doc_id), NULL) AS component_id",
-        "nvl2(doc_id, coalesce(links, 0), 0) AS n_links",
+        f"{links} AS n_links" if count_links else f"{links} > 0 AS is_linked",
     )
 
 
@@ -165,7 +228,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
 
     Rows that are linked to nothing all stay, and their texts are not shuffled.
     """
-    linked = materialize(jaccard_components(documents, width, percent).where("n_links > 0"))
+    linked = materialize(jaccard_components(documents, width, percent).where("is_linked"))
     suspects, clear = sieve(documents, linked, "doc_id")
     bystanders = suspects.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
     firsts = suspects.join(linked.where("doc_id = component_id").distinct(), "doc_id", "left_semi")

@@ -142,7 +142,7 @@ FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and links under a Jaccard similarity of 0.8 on five-word shingles."""
+    """Each document's component under a Jaccard similarity of 0.8 on five-word shingles."""
     return jaccard_components(read_table(spark, data_dir, "documents"))
 
 
@@ -166,7 +166,7 @@ common AS (
     UNION SELECT r.doc_id, l.other FROM reach r JOIN links l ON l.doc_id = r.other
 )
 SELECT doc_id, coalesce(any_value(n), 0) AS n_shingles, min(other) AS component_id,
-       (SELECT count(*) FROM links l WHERE l.doc_id = r.doc_id) AS n_links
+       count(*) > 1 AS is_linked
 FROM reach r LEFT JOIN sizes USING (doc_id) GROUP BY doc_id
 """
 

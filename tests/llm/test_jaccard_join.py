@@ -61,7 +61,7 @@ def hard_rows() -> list[tuple]:
 
 def test_links_are_those_of_all_pairs(spark):
     rows = hard_rows()
-    found = jaccard_components(documents_of(spark, rows)).collect()
+    found = jaccard_components(documents_of(spark, rows), count_links=True).collect()
     assert Counter(map(tuple, found)) == all_pairs(rows, 5, 80)
 
 
@@ -72,8 +72,11 @@ def test_small_groups_slices_and_blocks_lose_no_link(spark, as_if_large, monkeyp
     monkeypatch.setattr(shingles, "POSTINGS_PER_BUCKET", 2_000)
     monkeypatch.setattr(linking, "EDGES_PER_BLOCK", 700)
     rows = hard_rows()
-    found = jaccard_components(documents_of(spark, rows), width, percent).collect()
-    assert Counter(map(tuple, found)) == all_pairs(rows, width, percent)
+    documents, expected = documents_of(spark, rows), all_pairs(rows, width, percent)
+    counted = jaccard_components(documents, width, percent, count_links=True).collect()
+    assert Counter(map(tuple, counted)) == expected
+    found = jaccard_components(documents, width, percent).collect()
+    assert Counter(map(tuple, found)) == Counter((*row[:3], row[3] > 0) for row in expected.elements())
 
 
 def test_a_group_is_opened_only_if_its_union_covers_the_query(monkeypatch):
