@@ -20,8 +20,8 @@ KeysOf = Callable[[Texts], tuple[np.ndarray, np.ndarray]]
 KEYS_PER_TALLY = 1 << 22
 
 
-def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in order, and the sum of the counts of each."""
+def _merged(tallies: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = map(np.concatenate, zip(*tallies))
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     starts = np.flatnonzero(run_heads(keys))
@@ -31,20 +31,17 @@ def totals_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
 def count_keys(documents: DataFrame, keys_of: KeysOf) -> DataFrame:
     """Each ``key`` of the documents with its ``count``. Tasks add up their own keys first."""
 
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        return totals_by_key(*map(np.concatenate, zip(*parts)))
-
     def tally(batches: Batches) -> Batches:
         parts = []
         for batch in text_slices(batches):
             keys, _ = keys_of(Texts.of(batch["text"]))
             parts.append(np.unique(keys.view(np.int64), return_counts=True))
             if sum(len(keys) for keys, _ in parts) > KEYS_PER_TALLY // 2:
-                parts = [merged(parts)]
+                parts = [_merged(parts)]
                 if len(parts[0][0]) > KEYS_PER_TALLY // 4:
                     yield pa.record_batch(list(parts.pop()), names=["key", "count"])
         if parts:
-            yield pa.record_batch(list(merged(parts)), names=["key", "count"])
+            yield pa.record_batch(list(_merged(parts)), names=["key", "count"])
 
     tallies = map_batches(ids_and_texts(documents), tally, "key long, count long")
     return tallies.groupBy("key").agg(F.sum("count").alias("count"))

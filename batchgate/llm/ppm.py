@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm.arrays import KeyIndex, offsets_of, ranges, sums_of
-from batchgate.llm.key_sums import count_keys, sum_key_values, totals_by_key
+from batchgate.llm.key_sums import count_keys, sum_key_values
 from batchgate.llm.tasks import map_groups
 from batchgate.llm.texts import LOW_BYTES, Texts, eight_bytes, is_blank
 from batchgate.operators.skew import shuffle_tasks
@@ -37,7 +37,7 @@ _SPACE, _END = ord(" "), ord("\n")
 
 @dataclass(frozen=True)
 class PpmModel:
-    """The ``count`` of each gram (``key``) in training. Shorter contexts follow by summing."""
+    """The ``count`` of each gram (``key``) in training. The shorter contexts follow from these."""
 
     order: int
     counts: DataFrame
@@ -51,7 +51,6 @@ class _Level:
     """The trie's nodes for contexts of one length. An entry is a context with a byte that followed it."""
 
     def __init__(self, depth: int, entries: np.ndarray, counts: np.ndarray, parent: _Level | None) -> None:
-        entries, counts = totals_by_key(entries, counts)
         contexts, node_of = np.unique(entries & LOW_BYTES[depth], return_inverse=True)
         self.entries, self.contexts = KeyIndex(entries), KeyIndex(contexts)
         # Each array ends with a zero, which is what an unseen entry or context finds.
@@ -65,11 +64,17 @@ class _Level:
 
 
 def _grow(trie: list[_Level], counted: pa.Table, depth: int) -> list[_Level]:
-    """Extend a trie down to ``depth``, from the counts of entries at that depth."""
-    entries, counts = counted["key"].to_numpy().view(np.uint64), counted["count"].to_numpy()
+    """Extend a trie down to ``depth``, from the counts of the distinct entries at that depth.
+
+    A shorter context counts a byte only when a longer one had to escape for it (update exclusion),
+    which happens once per distinct longer entry.
+    """
+    levels = [(counted["key"].to_numpy().view(np.uint64), counted["count"].to_numpy())]
+    for _ in range(len(trie), depth):
+        levels.append(np.unique(levels[-1][0] >> 8, return_counts=True))
     trie = list(trie)
-    for level in range(len(trie), depth + 1):
-        trie.append(_Level(level, entries >> 8 * (depth - level), counts, trie[-1] if trie else None))
+    for entries, counts in reversed(levels):
+        trie.append(_Level(len(trie), entries, counts, trie[-1] if trie else None))
     return trie
 
 
@@ -111,8 +116,8 @@ def fit_ppm(documents: DataFrame, order: int = MAX_ORDER) -> PpmModel:
 
 
 def _trunk(model: PpmModel) -> list[_Level]:
-    entry = F.shiftright("key", 8 * (model.order + 1 - model.trunk_depth)).alias("key")
-    counted = model.counts.groupBy(entry).agg(F.sum("count").alias("count"))
+    below = model.counts.select(F.shiftright("key", 8 * (model.order - model.trunk_depth)).alias("key"))
+    counted = below.distinct().groupBy(F.shiftright("key", 8).alias("key")).count()
     return _grow([], counted.toArrow(), model.trunk_depth - 1)
 
 

@@ -25,6 +25,8 @@ class PlainCoder:
             for context, byte in self.steps(text):
                 for cut in range(order + 1):
                     self.followers[context[cut:]][byte] += 1
+                    if self.followers[context[cut:]][byte] > 1:
+                        break
 
     def steps(self, text: str | None) -> list[tuple[bytes, int]]:
         stream = ("\n" * self.order + "".join(f"{word} " for word in words_of(text)) + "\n").encode()
