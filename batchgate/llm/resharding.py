@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from urllib.parse import unquote
@@ -25,8 +25,8 @@ from batchgate.llm.transport import cheapest_flows
 from batchgate.operators.sieve import spare_name
 
 BLOCKS_PER_SHARD = 512
-# The plan holds one entry per block; its tables are broadcast. The flow is a dense matrix of shards.
-MAX_BLOCKS = 1 << 21
+# The plan, which is broadcast, has an entry per file and per block. The flow is a matrix of shards.
+MAX_FILES = 1 << 20
 MAX_SHARDS = 1024
 
 
@@ -37,18 +37,21 @@ class Layout:
     shards: Mapping[str, int]
     schema: StructType
 
+    def __post_init__(self) -> None:
+        if len(self.shards) > MAX_FILES or not set(self.shards.values()) <= set(range(MAX_SHARDS)):
+            raise ValueError(f"A layout has at most {MAX_FILES} files, in shards 0 to {MAX_SHARDS - 1}")
+
     @classmethod
     def of_folder(cls, spark: SparkSession, path: str, shards: int = MAX_SHARDS) -> Layout:
         """A table as it lies: its files, in name order, belong to the shards in turn."""
         table = spark.read.parquet(path)
-        return cls(
-            {file: number % shards for number, file in enumerate(sorted(table.inputFiles()))}, table.schema
-        )
+        files = sorted(table.inputFiles())
+        return cls({file: number % shards for number, file in enumerate(files)}, table.schema)
 
     def read(self, spark: SparkSession, *columns: Column | str) -> DataFrame:
         """The ``shard`` of every row, followed by ``columns`` of the files."""
-        rows, entry = _read_files(spark, self, {file: 1 for file in self.shards})
-        return rows.select(F.col(entry)["shard"].alias("shard"), *columns)
+        rows, shard = _read_labelled(spark, self.schema, {file: [n] for file, n in self.shards.items()})
+        return rows.select(shard[0].cast("int").alias("shard"), *columns)
 
 
 @dataclass(frozen=True)
@@ -68,47 +71,94 @@ def document_size() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
 
 
-def _read_files(spark: SparkSession, layout: Layout, blocks: Mapping[str, int]) -> tuple[DataFrame, str]:
-    """The rows of the files in ``blocks``, and the name of an added column that describes their file."""
-    paths = [unquote(file) for file in blocks]
-    rows = spark.read.schema(layout.schema).parquet(*paths)
-    entry = spare_name(rows, "entry")
-    fields = {"uri": pa.string(), "file": pa.int64(), "shard": pa.int32(), "blocks": pa.int64()}
-    described = [
-        dict(zip(fields, (file, number, shard, blocks[file])))
-        for number, (file, shard) in enumerate(layout.shards.items())
-        if file in blocks
-    ]
-    files = spark.createDataFrame(pa.table({entry: pa.array(described, pa.struct(fields))}))
+def _read_labelled(
+    spark: SparkSession, schema: StructType, labels: Mapping[str, list[int]]
+) -> tuple[DataFrame, Column]:
+    """The rows of some files, and a column that gives each row the labels of its file."""
+    rows = spark.read.schema(schema).parquet(*map(unquote, labels))
+    uri, label = spare_name(rows, "uri"), spare_name(rows, "label")
+    listed = {
+        uri: pa.array(iter(labels), pa.string()),
+        label: pa.array(labels.values(), pa.list_(pa.int64())),
+    }
     # Spark writes a URI without a host with one slash in some places and with three in others.
-    here, there = (
-        F.regexp_replace(uri, ":/+", ":/")
-        for uri in (rows.metadataColumn("_metadata")["file_path"], F.col(entry)["uri"])
-    )
-    return rows.join(F.broadcast(files), here == there), entry
+    here, there = (F.regexp_replace(name, ":/+", ":/") for name in ("_metadata.file_path", uri))
+    labelled = rows.join(F.broadcast(spark.createDataFrame(pa.table(listed))), here == there, "left")
+    return labelled, F.coalesce(label, F.raise_error("A layout must name files as inputFiles() does"))
 
 
-def _block(entry: str) -> Column:
-    """The file's number in the high half, and the row's hash range within the file in the low half."""
-    within = F.pmod(F.xxhash64("doc_id", "_metadata.row_index"), F.col(entry)["blocks"])
-    return F.shiftleft(F.col(entry)["file"], 32) + within
+class _Blocks:
+    """The rows of each file, cut by a hash of the text so that a file's equal texts travel together.
+
+    A block's id has the number of its file in the high half. A block that would fill half of a new
+    shard is dissolved, and its rows are spread over the file's blocks by their position.
+    """
+
+    def __init__(self, spark: SparkSession, layout: Layout, new_shards: int) -> None:
+        self._spark, self._layout, self._files = spark, layout, list(layout.shards)
+        files_in = Counter(layout.shards.values())
+        per_shard = BLOCKS_PER_SHARD * max(1, new_shards / max(1, len(files_in)))
+        self._labels = {
+            file: [number, math.ceil(per_shard / files_in[shard])]
+            for number, (file, shard) in enumerate(layout.shards.items())
+        }
+        self._dissolved: list[int] = []
+        self.sizes = self._measure()
+        limit = sum(self.sizes.values()) / new_shards / 2
+        self._dissolved = [block for block, size in self.sizes.items() if size > limit]
+        if self._dissolved:
+            self.sizes = self._measure()
+
+    def file_of(self, block: int) -> str:
+        return self._files[block >> 32]
+
+    def shard_of(self, block: int) -> int:
+        return self._layout.shards[self.file_of(block)]
+
+    def rewrite(self, files: Collection[str], targets: Mapping[int, int], output: str) -> dict[str, int]:
+        """Write the blocks of some files to a subfolder per target shard; return the new files' shards."""
+        rows, own_block = self._read(files)
+        block, shard = spare_name(rows, "block"), spare_name(rows, "shard")
+        routes = self._spark.createDataFrame(pa.table({block: list(targets), shard: list(targets.values())}))
+        routed = rows.join(F.broadcast(routes), own_block == F.col(block))
+        added = set(routed.columns) - {*self._layout.schema.names, shard}
+        routed.drop(*added).write.partitionBy(shard).parquet(output)
+        written = self._spark.read.schema(self._layout.schema).parquet(output).inputFiles()
+        return {file: int(file.rsplit("/", 2)[1].partition("=")[2]) for file in sorted(written)}
+
+    def _measure(self) -> dict[int, int]:
+        rows, block = self._read(self._files)
+        return dict(sorted(rows.groupBy(block).agg(F.sum(document_size())).collect()))
+
+    def _read(self, files: Iterable[str]) -> tuple[DataFrame, Column]:
+        labels = {file: self._labels[file] for file in files}
+        rows, label = _read_labelled(self._spark, self._layout.schema, labels)
+        by_text, by_position = (
+            F.shiftleft(label[0], 32) + F.pmod(F.xxhash64(column), label[1])
+            for column in ("text", "_metadata.row_index")
+        )
+        return rows, F.when(by_text.isin(self._dissolved), by_position).otherwise(by_text)
 
 
-def _deal_blocks(files: list[dict[int, int]], shard: int, quotas: np.ndarray) -> dict[int, int]:
-    """The new shard of each block of an old one, given per file with its size.
+def _deal(blocks: _Blocks, flows: np.ndarray) -> dict[int, int]:
+    """The new shard of each block.
 
     Whole files stay while they fit. The other blocks go, largest first, where most is still due.
     """
-    targets, loose = {}, {}
-    for blocks in sorted(files, key=lambda blocks: -sum(blocks.values())):
-        if shard < len(quotas) and (size := sum(blocks.values())) <= quotas[shard]:
-            quotas[shard] -= size
-            targets.update(dict.fromkeys(blocks, shard))
-        else:
-            loose.update(blocks)
-    for block in sorted(loose, key=lambda block: (-loose[block], block)):
-        targets[block] = int(quotas.argmax())
-        quotas[targets[block]] -= loose[block]
+    due, targets, by_file = flows.copy(), {}, defaultdict(dict)
+    for block, size in blocks.sizes.items():
+        by_file[blocks.file_of(block)][block] = size
+    for sizes in sorted(by_file.values(), key=lambda sizes: -sum(sizes.values())):
+        shard, size = blocks.shard_of(min(sizes)), sum(sizes.values())
+        if shard < due.shape[1] and size <= due[shard, shard]:
+            due[shard, shard] -= size
+            targets.update(dict.fromkeys(sizes, shard))
+    for block in sorted(
+        blocks.sizes.keys() - targets.keys(), key=lambda block: (-blocks.sizes[block], block)
+    ):
+        shard = blocks.shard_of(block)
+        targets[block] = int(due[shard].argmax())
+        due[shard, targets[block]] -= blocks.sizes[block]
     return targets
 
 
@@ -127,54 +177,20 @@ def reshard(
     """
     if not 0 < len(capacities) <= MAX_SHARDS or min(capacities) < 0 or sum(capacities) <= 0:
         raise ValueError(f"Give 1 to {MAX_SHARDS} capacities, none negative and not all zero")
-    files_in = Counter(layout.shards.values())
-    if not all(0 <= shard < MAX_SHARDS for shard in files_in):
-        raise ValueError(f"Old shards must be numbered from 0 to {MAX_SHARDS - 1}")
-    per_shard = BLOCKS_PER_SHARD * max(1, len(capacities) / max(1, len(files_in)))
-    blocks = {file: math.ceil(per_shard / files_in[shard]) for file, shard in layout.shards.items()}
-    if sum(blocks.values()) > MAX_BLOCKS:
-        raise ValueError(f"{len(blocks)} files are too many to plan at once; compact them first")
-
-    rows, entry = _read_files(spark, layout, blocks)
-    uris = list(layout.shards)
-    contents: dict[int, dict[str, dict[int, int]]] = defaultdict(lambda: defaultdict(dict))
-    sizes = dict(sorted(rows.groupBy(_block(entry)).agg(F.sum(document_size())).collect()))
-    supplies = np.zeros(max(files_in, default=0) + 1, np.int64)
-    for block, size in sizes.items():
-        file = uris[block >> 32]
-        contents[layout.shards[file]][file][block] = size
-        supplies[layout.shards[file]] += size
-
+    blocks = _Blocks(spark, layout, len(capacities))
+    supplies = np.zeros(max(layout.shards.values(), default=0) + 1, np.int64)
+    for block, size in blocks.sizes.items():
+        supplies[blocks.shard_of(block)] += size
     scale = int(supplies.sum()) / sum(map(Fraction, capacities))
     room = np.array([math.ceil(Fraction(capacity) * scale) for capacity in capacities])
     costs = np.array([[distance(old, new) for new in range(len(room))] for old in range(len(supplies))], int)
-    flows = cheapest_flows(supplies, room, costs)
-    targets, transfers = {}, np.zeros_like(flows)
-    for shard, files in contents.items():
-        for block, target in _deal_blocks(list(files.values()), shard, flows[shard].copy()).items():
-            targets[block] = target
-            transfers[shard, target] += sizes[block]
-
-    affected = {
-        uris[block >> 32] for block, target in targets.items() if target != layout.shards[uris[block >> 32]]
-    }
-    kept = {
-        file: shard for file, shard in layout.shards.items() if file not in affected and shard < len(room)
-    }
-    written = _rewrite(spark, layout, {file: blocks[file] for file in sorted(affected)}, targets, output)
+    targets = _deal(blocks, cheapest_flows(supplies, room, costs))
+
+    transfers, affected = np.zeros_like(costs), set()
+    for block, target in targets.items():
+        transfers[blocks.shard_of(block), target] += blocks.sizes[block]
+        if target != blocks.shard_of(block):
+            affected.add(blocks.file_of(block))
+    kept = {file: n for file, n in layout.shards.items() if file not in affected and n < len(room)}
+    written = blocks.rewrite(sorted(affected), targets, output) if affected else {}
     return Resharding(Layout(kept | written, layout.schema), transfers)
-
-
-def _rewrite(
-    spark: SparkSession, layout: Layout, blocks: Mapping[str, int], targets: Mapping[int, int], output: str
-) -> dict[str, int]:
-    """Write the blocks of some files to a subfolder per target shard, and return the new files' shards."""
-    if not blocks:
-        return {}
-    rows, entry = _read_files(spark, layout, blocks)
-    block, shard = spare_name(rows, "block"), spare_name(rows, "shard")
-    routes = spark.createDataFrame(pa.table({block: list(targets), shard: list(targets.values())}))
-    routed = rows.join(F.broadcast(routes), _block(entry) == F.col(block))
-    routed.drop(entry, block).write.partitionBy(shard).parquet(output)
-    files = spark.read.schema(layout.schema).parquet(output).inputFiles()
-    return {file: int(file.rsplit("/", 2)[1].partition("=")[2]) for file in sorted(files)}

@@ -40,8 +40,8 @@ def ship_library(spark: SparkSession) -> None:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
         folder = Folder(spark, scratch_folder(spark))
-        folder.write_file("batchgate.zip", content.getvalue())
-        context.addPyFile(f"{folder.path}/batchgate.zip")
+        folder.write_file(f"{folder.name}.zip", content.getvalue())
+        context.addPyFile(f"{folder.path}/{folder.name}.zip")
     _supplied.add(context)
 
 

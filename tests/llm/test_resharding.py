@@ -72,6 +72,13 @@ def test_shrinking_rewrites_only_the_shard_that_goes(spark, old_layout, tmp_path
     assert stored_rows(spark, result.layout) == stored_rows(spark, old_layout)
 
 
+def test_a_text_too_common_for_one_shard_is_spread(spark, tmp_path):
+    rows = [(doc_id, f"text {doc_id if doc_id % 3 else 0:05}") for doc_id in range(9_000)]
+    documents_of(spark, rows, partitions=1).write.parquet(str(tmp_path / "old"))
+    result = reshard(spark, Layout.of_folder(spark, str(tmp_path / "old")), [1] * 8, str(tmp_path / "new"))
+    assert shard_bytes(spark, result.layout) == pytest.approx([9_000 * 11 / 8] * 8, rel=0.01)
+
+
 def test_an_empty_table_and_impossible_capacities(spark, tmp_path):
     documents_of(spark, []).write.parquet(str(tmp_path / "old"))
     layout = Layout.of_folder(spark, str(tmp_path / "old"))
@@ -88,3 +95,4 @@ def test_query_fills_eight_even_shards_without_gaps(spark, small_export):
     sizes = rows.groupby("shard")["size"].sum()
     assert sizes.index.tolist() == list(range(8)) and sizes.max() < 1.02 * sizes.min()
     assert all(sorted(slots) == list(range(len(slots))) for _, slots in rows.groupby("shard")["slot"])
+    assert rows.groupby("text_crc32")["shard"].nunique().max() == 1
