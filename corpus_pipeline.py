@@ -2,6 +2,10 @@
 
 Each stage takes the documents that its predecessor kept. ``sf_dir`` is the folder that holds
 ``documents.parquet`` and ``labels.parquet``.
+
+Extra columns pass through all stages but the last, and an empty table stays empty. Rows with a null
+or blank text pass the first three stages and leave at mixing, which counts words. Of repeated rows,
+the second stage keeps one. A null source is a source of its own; a row without an id is never a copy.
 """
 
 from __future__ import annotations
@@ -42,8 +46,10 @@ def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give ``doc_id``, SentencePiece ``ids`` and ``n_tokens`` for every row; a null text has no ids."""
-    return encode_documents(docs, load_piece_model()).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Give every row's SentencePiece ids, none for a null text, and a digest of what they decode to."""
+    return encode_documents(docs, load_piece_model(), round_trip=True).selectExpr(
+        "doc_id", "ids", "CAST(size(ids) AS BIGINT) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256"
+    )
 
 
 STAGES = [
