@@ -72,7 +72,8 @@ class Context:
 
     @cached_property
     def ops(self) -> Namespace:
-        return Namespace(self.spark, f"{self.args.catalog}.{self.args.schema}", self.args.location)
+        name = f"{self.args.catalog}.{self.args.schema}"
+        return Namespace(self.spark, name, self.args.location, self.args.buckets)
 
     def read(self, spec: TableSpec) -> DataFrame:
         """An input table: from ``--data-dir`` if given, or else by its name in the namespace."""

@@ -16,6 +16,7 @@ from batchgate.plans.trips import DATASETS
 from batchgate.queries.registry import QUERIES
 from batchgate.schemas import FAILED, SUCCESS, TRIPS
 from batchgate.session import get_session
+from batchgate.storage.namespace import DEFAULT_BUCKETS
 
 logger = logging.getLogger("batchgate")
 
@@ -39,6 +40,7 @@ def _namespace(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--schema", "--ops-schema", required=required, help="holds the job's tables")
     parser.add_argument("--location", help="the schema's folder, if the catalog does not know it")
     parser.add_argument("--data-dir", help="read inputs from <table>.parquet here, not the schema")
+    parser.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="per date, in new tables")
 
 
 def _clock(parser: ArgumentParser) -> None:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 MIN_HOT_ROWS = 5_000
 # Pieces land on tasks by hash, so several small ones per task even out better than one large one.
 PIECES_PER_TASK = 8
+TINY_BYTES = 128 * 2**10
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -39,6 +40,11 @@ def _is_expanded(rows: DataFrame) -> bool:
     return "Generate " in rows._jdf.queryExecution().optimizedPlan().treeString()
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether one task is done with ``rows`` sooner than a shuffle could share them out."""
+    return is_small(rows) and estimated_bytes(rows) <= TINY_BYTES and not _is_expanded(rows)
+
+
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread an input that is read by few tasks, ahead of work that multiplies its rows.
 

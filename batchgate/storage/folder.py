@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import time
 from collections.abc import Iterator
 from uuid import uuid4
 
@@ -66,10 +65,14 @@ class Folder:
 
     def new_child(self, prefix: str) -> OwnFolder:
         """Create a uniquely named folder in this one."""
-        child = OwnFolder(self.spark, f"{self.qualified()}/{prefix}-{uuid4().hex}")
+        child = self.new_path(prefix)
         child.create()
         return child
 
+    def new_path(self, prefix: str) -> OwnFolder:
+        """A unique name in this folder, at which there is nothing yet."""
+        return OwnFolder(self.spark, f"{self.qualified()}/{prefix}-{uuid4().hex}")
+
     def write_note(self, name: str, text: str = "") -> None:
         self.write_file(name, text.encode())
 
@@ -96,10 +99,11 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run created, and therefore the only kind that it may remove."""
+    """A path that this run created, and therefore the only kind that it may remove."""
 
     def touch(self) -> None:
-        self._files.setTimes(self._handle, int(1000 * time.time()), -1)
+        """Make this an empty file, or renew its time. Object stores, too, keep the times of files."""
+        self._files.create(self._handle, True).close()
 
     def remove(self) -> None:
         self._files.delete(self._handle, True)

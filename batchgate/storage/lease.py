@@ -1,4 +1,4 @@
-"""One writer at a time, agreed through marker folders on the shared file system."""
+"""One writer at a time, agreed through marker files on the shared file system."""
 
 from __future__ import annotations
 
@@ -21,7 +21,8 @@ def _claim(markers: Folder) -> OwnFolder:
     """Put down a marker and then look for others. Of two claims at once, at least one sees the other."""
     give_up_at = time.monotonic() + PATIENCE_SECONDS
     while True:
-        marker = markers.new_child("writer")
+        marker = markers.new_path("writer")
+        marker.touch()
         live = markers.children(changed_since=time.time() - LEASE_SECONDS)
         if all(other.name == marker.name for other in live):
             return marker

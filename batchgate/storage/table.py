@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from batchgate.functions.dates import on_dates
 from batchgate.operators.keyed import distinct_dates, without_keys
-from batchgate.operators.skew import is_small, use_all_cores
+from batchgate.operators.skew import is_small, is_tiny, use_all_cores
 from batchgate.storage.folder import Folder
 from batchgate.storage.lease import lease
 from batchgate.storage.partitions import BUCKET, Partitioning, is_among
@@ -210,9 +210,14 @@ class StoredTable:
             # Inserts go by position, with the partition columns last.
             rows = rows.withColumn(BUCKET, self.partitioning.bucket_of_key())
             rows = rows.selectExpr(*[name for name in self.spec.columns if name not in partition], *partition)
-            # Either way each partition gets few files. Rebalancing also splits a large one over many
+            # In every case a partition gets few files. Rebalancing also splits a large one over many
             # tasks, but would leave a single task to create all the files of a small write.
-            rows = use_all_cores(rows, *partition) if is_small(rows) else rows.hint("rebalance", *partition)
+            if is_tiny(rows):
+                rows = rows.coalesce(1)
+            elif is_small(rows):
+                rows = use_all_cores(rows, *partition)
+            else:
+                rows = rows.hint("rebalance", *partition)
         rows.write.insertInto(self.name, overwrite=overwrite)
 
     def _checked(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:

@@ -7,11 +7,21 @@ from dataclasses import replace
 import pytest
 
 from batchgate.clock import GateClock
+from batchgate.operators import sales
 from batchgate.plans import builds, silver, trips
 from batchgate.plans.gatekeeper import run_gate
 from batchgate.queries.load_health import table_row_checks
 from batchgate.queries.trips import trips_preview
-from batchgate.schemas import COMPLETION_LEDGER, ORDERS, STOCK, TRIGGER_LEDGER, TRIPS, WAREHOUSES
+from batchgate.schemas import (
+    COMPLETION_LEDGER,
+    CUSTOMERS,
+    ORDER_LINES,
+    ORDERS,
+    STOCK,
+    TRIGGER_LEDGER,
+    TRIPS,
+    WAREHOUSES,
+)
 from batchgate.sources.catalog import scan_table
 from batchgate.sources.manifest import ManifestEntry, manifest_of
 from batchgate.storage.namespace import Namespace
@@ -134,3 +144,13 @@ def test_unreadable_table_fails_its_own_check_only(spark, tmp_path):
     checks = {name: rest for name, *rest in values(table_row_checks(spark, str(tmp_path)))}
     assert (checks[TRIPS.name], checks[ORDERS.name]) == ([6, True], [5, False])
     assert checks[STOCK.name] == checks[WAREHOUSES.name] == [None, False]
+
+
+def test_one_date_of_sales_brings_only_its_own_orders_and_customers_to_the_joins(spark, as_if_large):
+    def changes(spec, count: int, on=day(-1)):
+        keys = ("change_id", "order_id", "customer_id", "line_no")
+        return frame(spark, spec, [{"batch_date": on, **dict.fromkeys(keys, n)} for n in range(count)])
+
+    inputs = changes(ORDER_LINES, 3, day(0)), changes(ORDERS, 500), changes(CUSTOMERS, 500)
+    assert [rows.count() for rows in sales._inputs_of([day(0)], *inputs)] == [3, 3, 3]
+    assert values(sales.sales_lines(*inputs, [day(0)]), "customer_id") == [(0,), (1,), (2,)]

@@ -178,7 +178,7 @@ def test_live_writer_keeps_others_out_and_a_killed_one_does_not(spark, ops, monk
         rival.append(rows)
     assert rival.read().isEmpty()
 
-    Folder(spark, f"{ops.location}/_writers/{COMPLETION_LEDGER.name}").new_child("killed")
+    Folder(spark, f"{ops.location}/_writers/{COMPLETION_LEDGER.name}").new_path("killed").touch()
     rival.append(rows)
     assert ops.read(COMPLETION_LEDGER).count() == 1
 
