@@ -206,9 +206,8 @@ def check_sla(run: Context) -> None:
 def backfill(run: Context) -> None:
     """Launch every complete batch, of any date, that was never launched; then fail on unmapped jobs."""
     completions = run.ops.read(COMPLETION_LEDGER)
-    backlog.backfill(
-        run.ops, completions, run.manifest, run.read_clock(), **run.launching()
-    ).raise_on_failure()
+    gated = backlog.backfill(run.ops, completions, run.manifest, run.read_clock(), **run.launching())
+    gated.raise_on_failure()
 
 
 def catch_up(run: Context) -> None:

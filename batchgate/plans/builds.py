@@ -135,11 +135,9 @@ def build_launcher(target: Namespace, builds: Sequence[Build]) -> Launcher:
         for build in builds:
             build.write(target, dates[build.job.silver_job])
         built = [
-            {
-                "silver_job": name,
-                "batch_date": day,
-                "build_run_id": uuid4().hex,
-            } for name in dates for day in dates[name]
+            {"silver_job": name, "batch_date": day, "build_run_id": uuid4().hex}
+            for name, days in dates.items()
+            for day in days
         ]
         runs = literal_rows(target.spark, built, BUILD_RUNS.ddl)
         target.table(BUILD_RUNS).upsert(runs, BATCH_KEY)

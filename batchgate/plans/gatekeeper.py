@@ -198,10 +198,11 @@ def carry_out(
 
 
 def _line() -> Column:
-    action = F.col("action")
-    return F.when(
-        action == LAUNCH, triggered_line()
-    ).when(action == BREACH, breach_line()).otherwise(unmapped_line())
+    return (
+        F.when(F.col("action") == LAUNCH, triggered_line())
+        .when(F.col("action") == BREACH, breach_line())
+        .otherwise(unmapped_line())
+    )
 
 
 def _for_mapped_bundles(actions: DataFrame, ids: DataFrame, as_of: datetime) -> DataFrame:

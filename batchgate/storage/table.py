@@ -137,11 +137,11 @@ class StoredTable:
 
     def _replace(self, rows: DataFrame, replaced: set[int]) -> None:
         stage = self._staging.new_child("rewrite")
-        measures = {
-            "filled": F.collect_set(self.partitioning.number_of_key())
-        } if self.spec.partition_by else {}
+        number = self.partitioning.number_of_key() if self.spec.partition_by else F.lit(None).cast("bigint")
         try:
-            filled = write_short_lived(rows, f"{stage.path}/rows", **measures).get("filled") or ()
+            filled = write_short_lived(
+                rows, f"{stage.path}/rows", filled=F.collect_set(number)
+            )["filled"] or ()
         except Exception:
             stage.remove()
             raise

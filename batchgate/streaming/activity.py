@@ -107,9 +107,8 @@ def _add_to_bursts(ops: Namespace, calls: DataFrame, batch_no: int) -> None:
         .agg(F.sum("gain").alias("gain"), F.lit(batch_no).alias("batch_no"))
         .where("gain <> 0")
     )
-    with frozen_and_measured(
-        differences, days=F.collect_set(table.partitioning.number_of_key())
-    ) as (changed, found):
+    partitions = F.collect_set(table.partitioning.number_of_key())
+    with frozen_and_measured(differences, days=partitions) as (changed, found):
         if days := table.partitioning.dates(found["days"] or ()):
             kept = table.read(days).join(changed, burst, "left_anti")
             table.rewrite(kept.unionByName(changed.where("gain > 0").drop("gain")), days)

@@ -88,6 +88,5 @@ def test_gate_starts_the_builds_and_records_their_own_run_ids(spark, medium_expo
     launches = QUERIES["gate_and_build"](spark, medium_export).toArrow()
     assert_same_table(launches.select(range(4)), run_sql(medium_export, BUILT_BATCHES_SQL))
     run_ids = launches["build_run_id"].to_pylist()
-    assert run_ids == launches["trigger_run_id"].to_pylist() and len(
-        set(run_ids) - {None}
-    ) == len(run_ids) > 0
+    assert run_ids == launches["trigger_run_id"].to_pylist()
+    assert len(set(run_ids) - {None}) == len(run_ids) > 0

@@ -61,11 +61,9 @@ SALES = {
         (7, 0, None, 1, 50, 100, Decimal("1.00")),
     ),
     "bronze_ingestion_control": [
-        load(name, on=day(offset)) for name in (
-            "bronze_orders",
-            "bronze_order_lines",
-            "bronze_customer",
-        ) for offset in (0, 1)
+        load(name, on=day(offset))
+        for name in ("bronze_orders", "bronze_order_lines", "bronze_customer")
+        for offset in (0, 1)
     ],
 }
 

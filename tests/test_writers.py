@@ -119,12 +119,8 @@ def test_one_call_or_one_reload_rewrites_one_bucket(spark):
         before = set(ops.read(spec).inputFiles())
         change(reopened(ops))
         after = set(ops.read(spec).inputFiles())
-        assert (
-            len(before),
-            len(before - after),
-            len(after - before),
-            ops.read(spec).count(),
-        ) == (8, 1, 1, 80)
+        assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+        assert ops.read(spec).count() == 80
 
 
 def test_bucket_lost_in_a_stopped_upsert_is_read_from_the_stage_and_restored(spark, monkeypatch):
