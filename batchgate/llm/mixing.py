@@ -135,9 +135,7 @@ def select_blocks(measured: DataFrame, plan: MixPlan, seed: int = 0) -> DataFram
     drawn = measured.join(sources, F.expr("source <=> planned")).select(
         *measured.columns, "stream", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
     )
-    placed = along(
-        drawn, ["stream"], ["draw", "doc_id", "size"], filled=Total("size")
-    ).join(sources, "stream")
+    placed = along(drawn, ["stream"], ["draw", "doc_id", "size"], filled=Total("size"))
 
     start = "(epoch * source_size + filled - size)"
     first, end = f"greatest({start}, bounds[shard])", f"least({start} + size, bounds[shard + 1])"
@@ -145,8 +143,10 @@ def select_blocks(measured: DataFrame, plan: MixPlan, seed: int = 0) -> DataFram
     takers = f"filter(sequence(0, size(bounds) - 2), shard -> {first} < {end})"
     in_epoch = f"transform({takers}, shard -> struct({piece}))"
     pieces = f"flatten(transform(sequence(0, {plan.max_epochs - 1}), epoch -> {in_epoch})) AS pieces"
-    return placed.selectExpr(*measured.columns, "source_size", "target", pieces).withColumn(
-        "taken", F.expr("aggregate(pieces, 0L, (words, piece) -> words + piece.words)")
+    return (
+        placed.join(sources, "stream")
+        .selectExpr(*measured.columns, "source_size", "target", pieces)
+        .withColumn("taken", F.expr("aggregate(pieces, 0L, (words, piece) -> words + piece.words)"))
     )
 
 

@@ -120,12 +120,9 @@ def scan_secrets(
     no obstacle, and a repeated row is reported each time.
     """
     scored = forest.transform(find_candidates(documents, path).select("*", _features()))
-    score = vector_to_array("probability")[1]
-    return scored.select(
-        "doc_id", "digest", "start", "end", "rule", score.alias("score"), (
-            score >= threshold
-        ).alias("is_secret")
-    )
+    score = vector_to_array("probability")[1].alias("score")
+    findings = scored.select("doc_id", "digest", "start", "end", "rule", score)
+    return findings.withColumn("is_secret", F.col("score") >= threshold)
 
 
 def _redacted(text: str | None, spans: list[dict] | None) -> str | None:

@@ -30,9 +30,8 @@ def old_layout(spark, tmp_path_factory) -> Layout:
     """Three shards of four files each. A third of the rows are copies of one."""
     rng, folder = random.Random(0), str(tmp_path_factory.mktemp("shards") / "old 100% ä")
     rows = [(doc_id, prose(rng, rng.randint(1, 100))) for doc_id in range(2_000)]
-    documents_of(
-        spark, [*rows, *[rows[0]] * 1_000, *((None, text) for text in ODD_TEXTS)], 12
-    ).write.parquet(folder)
+    rows += [rows[0]] * 1_000 + [(None, text) for text in ODD_TEXTS]
+    documents_of(spark, rows, partitions=12).write.parquet(folder)
     return Layout.of_folder(spark, folder, shards=3)
 
 
@@ -42,9 +41,8 @@ def test_no_assignment_is_cheaper_than_the_flow():
         supplies, capacities = rng.multinomial(5, [1 / 3] * 3), rng.multinomial(6, [1 / 4] * 4)
         costs = rng.integers(0, 9, (3, 4))
         flows = cheapest_flows(supplies, capacities, costs)
-        assert flows.min() >= 0 and (flows.sum(axis=1) == supplies).all() and (
-            flows.sum(axis=0) <= capacities
-        ).all()
+        assert flows.min() >= 0
+        assert (flows.sum(axis=1) == supplies).all() and (flows.sum(axis=0) <= capacities).all()
         units, places = np.repeat(range(3), supplies), np.repeat(range(4), capacities)
         assert (flows * costs).sum() == min(costs[units, chosen].sum() for chosen in permutations(places, 5))
 
@@ -52,9 +50,8 @@ def test_no_assignment_is_cheaper_than_the_flow():
 def test_growing_moves_only_the_new_shards_share(spark, old_layout, tmp_path):
     result = reshard(spark, old_layout, [1, 1, 1, 1], str(tmp_path / "new"))
     sizes = shard_bytes(spark, result.layout)
-    assert sizes == pytest.approx(
-        [sum(sizes) / 4] * 4, rel=0.01
-    ) and sizes == result.transfers.sum(axis=0).tolist()
+    assert sizes == pytest.approx([sum(sizes) / 4] * 4, rel=0.01)
+    assert sizes == result.transfers.sum(axis=0).tolist()
     assert result.moved_bytes == sizes[3]
     assert len(set(old_layout.shards) & set(result.layout.shards)) >= 6
     assert stored_rows(spark, result.layout) == stored_rows(spark, old_layout)
