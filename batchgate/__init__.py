@@ -5,4 +5,4 @@ Raw-layer ("bronze") jobs report each load to a completion ledger. A gate launch
 in a trigger ledger, and reports the batches that miss their deadline.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

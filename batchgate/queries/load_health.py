@@ -41,8 +41,8 @@ TABLE_ROW_CHECKS_SQL = "\nUNION ALL\n".join(
 
 def row_count_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """Compare the row counts that loads reported with the rows in the change tables."""
-    tables = {spec.name: read_input(spark, tables, spec) for spec in CHANGE_TABLES}
-    return reconcile_row_counts(read_input(spark, tables, COMPLETION_LEDGER), tables)
+    changes = {spec.name: read_input(spark, tables, spec) for spec in CHANGE_TABLES}
+    return reconcile_row_counts(read_input(spark, tables, COMPLETION_LEDGER), changes)
 
 
 _RAW_ROWS_SQL = " UNION ALL ".join(

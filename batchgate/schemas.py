@@ -10,7 +10,8 @@ from dataclasses import dataclass
 class TableSpec:
     """A table's name, its column types, the columns that refuse nulls and its date partition.
 
-    Within a date, the rows that agree on ``bucket_by`` are stored, and rewritten, together.
+    Within a date, the rows that agree on ``bucket_by`` are stored, and rewritten, together. Writes to a
+    table that ``is_watched`` leave a mark by which other jobs notice them.
     """
 
     name: str
@@ -18,6 +19,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     partition_by: str | None = None
     bucket_by: tuple[str, ...] = ()
+    is_watched: bool = False
 
     @property
     def ddl(self) -> str:
@@ -54,6 +56,7 @@ COMPLETION_LEDGER = TableSpec(
     required=("batch_date", "job_name", "table_name", "status", "completed_at"),
     partition_by="batch_date",
     bucket_by=tuple(TABLE_KEY),
+    is_watched=True,
 )
 
 TRIGGER_LEDGER = TableSpec(

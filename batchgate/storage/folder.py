@@ -63,6 +63,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._handle)
 
+    def touch(self) -> None:
+        """Make this an empty file, or renew its time. Object stores, too, keep the times of files."""
+        self._files.create(self._handle, True).close()
+
+    def changed_at(self) -> int | None:
+        """The Unix time in ms of the last change, or None if there is nothing here."""
+        return self._files.getFileStatus(self._handle).getModificationTime() if self.exists() else None
+
     def new_child(self, prefix: str) -> OwnFolder:
         """Create a uniquely named folder in this one."""
         child = self.new_path(prefix)
@@ -101,10 +109,6 @@ class Folder:
 class OwnFolder(Folder):
     """A path that this run created, and therefore the only kind that it may remove."""
 
-    def touch(self) -> None:
-        """Make this an empty file, or renew its time. Object stores, too, keep the times of files."""
-        self._files.create(self._handle, True).close()
-
     def remove(self) -> None:
         self._files.delete(self._handle, True)
 

@@ -38,6 +38,7 @@ class StoredTable:
         self._folder = namespace / self.spec.name
         self._staging = namespace / f"_staging/{self.spec.name}"
         self._writers = namespace / f"_writers/{self.spec.name}"
+        self._last_write = namespace / f"_last_write/{self.spec.name}"
         self._turn = RLock()
         self._is_held = False
 
@@ -76,6 +77,10 @@ class StoredTable:
         with self.exclusive():
             return self.partitioning.dates(self._partitions())
 
+    def last_write(self) -> int | None:
+        """For a watched table, a value that changes with every write, whoever makes it."""
+        return self._last_write.changed_at()
+
     def append(self, rows: DataFrame) -> None:
         """Add rows. A null in a required column fails the write and stores nothing."""
         with self.exclusive():
@@ -139,12 +144,11 @@ class StoredTable:
         stage = self._staging.new_child("rewrite")
         number = self.partitioning.number_of_key() if self.spec.partition_by else F.lit(None).cast("bigint")
         try:
-            filled = write_short_lived(
-                rows, f"{stage.path}/rows", filled=F.collect_set(number)
-            )["filled"] or ()
+            written = write_short_lived(rows, f"{stage.path}/rows", partitions=F.collect_set(number))
         except Exception:
             stage.remove()
             raise
+        filled = written["partitions"] or ()
         lines = (replaced.union(filled), replaced.difference(filled))
         stage.write_note(_READY, "\n".join(" ".join(map(str, numbers)) for numbers in lines))
         self._publish(stage)
@@ -219,6 +223,8 @@ class StoredTable:
             else:
                 rows = rows.hint("rebalance", *partition)
         rows.write.insertInto(self.name, overwrite=overwrite)
+        if self.spec.is_watched:
+            self._last_write.touch()
 
     def _checked(self, rows: DataFrame, dates: Collection[date] | None = None) -> DataFrame:
         """The declared columns, failing on a null required value or a date outside ``dates``."""

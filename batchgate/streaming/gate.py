@@ -78,20 +78,25 @@ def debounced_gate(
     debounce: Debounce | None = None,
     poll_seconds: float = POLL_SECONDS,
 ) -> StreamingQuery:
-    """Fold calls into the ledger as they come, and run the gate once they have gone quiet.
+    """Fold calls into the ledger as they come, and run the gate once the ledger has gone quiet.
 
+    Writes that other jobs make straight to the ledger count as changes too.
     A quiet period has to end by the clock, with no call to end it, so an empty heartbeat source
     makes a micro-batch happen at every poll. Starting counts as a change: calls that were folded
     just before a stop still get their gate run. Waiting is always in real time, whatever the gate's clock.
     """
     debounce = debounce or Debounce()
     debounce.changed_at = datetime.now(UTC)
+    ledger = gate.ops.table(COMPLETION_LEDGER)
+    last_write = ledger.last_write()
 
     def apply(calls: DataFrame, _: int) -> None:
-        if not calls.isEmpty() and fold_calls(gate.ops, calls):
-            debounce.changed_at = datetime.now(UTC)
+        nonlocal last_write
+        has_folded = not calls.isEmpty() and fold_calls(gate.ops, calls)
+        if has_folded or ledger.last_write() != last_write:
+            last_write, debounce.changed_at = ledger.last_write(), datetime.now(UTC)
         if debounce.is_due(now := datetime.now(UTC)):
-            gate.run(gate.ops.read(COMPLETION_LEDGER), gate.read_clock())
+            gate.run(ledger.read(), gate.read_clock())
             debounce.ran(now)
 
     ticks = gate.ops.spark.readStream.format("rate-micro-batch")

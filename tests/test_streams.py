@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from batchgate.functions.messages import name_list
 from batchgate.operators.readiness import complete_batches
-from batchgate.plans.ledgers import REJECTED_CALLS, completion_call
+from batchgate.plans.ledgers import REJECTED_CALLS, completion_call, record_completions
 from batchgate.queries import streams
 from batchgate.queries.common import EXPORT_CLOCK, new_triggers, scratch_copy
 from batchgate.queries.ledgers import RECORD_COMPLETIONS_SQL, REJECTED_COMPLETIONS_SQL
@@ -190,3 +190,18 @@ def test_debounced_gate_runs_on_the_real_clock_after_quiet_and_not_again(spark,
     ((action, run_at),) = values(run.log, "action", "run_at")
     assert action == "launch" and run_at >= reported_at + quiet
     assert runs.empty()
+
+
+def test_debounced_gate_is_woken_by_a_write_straight_to_the_ledger(spark, ops):
+    runs, manifest = Queue(), frame(spark, MANIFEST, [job("s", "a")])
+    running = gate.Gate(ops, manifest, read_clock=lambda: EXPORT_CLOCK, report=runs.put)
+    at_once = gate.Debounce(timedelta(0), timedelta(0))
+    query = gate.debounced_gate(
+        running, ledger.Inbox.of(ops).stream(spark), debounce=at_once, poll_seconds=0.2
+    )
+    try:
+        assert runs.get(timeout=180).totals["launch"] == 0
+        record_completions(ops, frame(spark, COMPLETION_LOG, [call(1, "a")]))
+        assert runs.get(timeout=180).totals["launch"] == 1
+    finally:
+        query.stop()
