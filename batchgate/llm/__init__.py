@@ -1,5 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
-They take documents with ``doc_id`` and ``text``, read a null text as an empty one, and ignore or
-pass on any other column, whatever its name. Nothing else in the library depends on this package.
+They take documents with an integer ``doc_id`` and a ``text``, read a null text as an empty one, and
+ignore or pass on any other column, whatever its name. Most scan their input more than once and
+expect a repeated task to see the same rows in the same order, so give them a stored table.
+Nothing else in the library depends on this package.
 """

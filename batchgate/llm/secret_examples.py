@@ -91,6 +91,8 @@ class _Examples(random.Random):
     def one_of_each_kind(self) -> list[dict]:
         prefix, alphabet, length = self.choice(_TOKEN_FORMATS)
         token = prefix + self.drawn(alphabet, length, length)
+        # By chance, a short token can be all letters, and then looks much like a long word.
+        wordlike = prefix + self.drawn("".join(filter(str.isalpha, alphabet)), length, length)
         password = self.drawn(_BASE62 + "0123456789!#%&", 8, 20)
         in_url = {
             "before": f"{self.prose()} postgres://{self.choice(DICTIONARY)}:",
@@ -103,6 +105,7 @@ class _Examples(random.Random):
             self.finding(self.random_value(), SECRET_WORDS, True),
             self.finding(password, SECRET_WORDS, True),
             self.finding(token, self.choice([SECRET_WORDS, ()]), True, any_path),
+            self.finding(wordlike, (), True, any_path),
             self.finding(password, (), True) | in_url,
             self.finding(self.drawn(_BASE62 + "+/\n", 100, 1600), (), True) | in_pem,
             self.finding(self.placeholder(), SECRET_WORDS, False, any_path),
