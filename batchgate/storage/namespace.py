@@ -90,13 +90,15 @@ class Namespace:
         The rows form one partition, which Spark swaps in only once all are written. A source that
         fails therefore leaves the earlier rows in place.
         """
-        written = Observation()
+        catalog, name, written = self.spark.catalog, self.qualified(table), Observation()
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
         marked = rows.observe(written, F.count("*").alias("rows")).withColumn(_CONTENTS, F.lit("current"))
         writer = marked.write.partitionBy(_CONTENTS).option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{self.location}/{table}", mode="overwrite")
         if not written.get.get("rows"):
             rows.limit(0).write.parquet(self._saved_in(table), mode="overwrite")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.register(table, self._saved_in(table))
 
     def saved(self, table: str) -> DataFrame:
