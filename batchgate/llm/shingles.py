@@ -11,8 +11,8 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from batchgate.llm.arrays import (
     GOLDEN_RATIO,
@@ -32,6 +32,7 @@ POSTINGS_PER_BUCKET = 1 << 19
 POSTING_BYTES = 8 << 20
 
 _SEVERAL_SETS = 0
+_CREDITS = ["set_key", "n_shared", "anchor"]
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,7 +79,17 @@ def profile_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
     return map_texts(documents, profile, "doc_id long, set_key long, n_shingles long, n_screened long")
 
 
-def _find_shared(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+def _packed(bucket_of: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row per bucket, holding its part of each column as a list."""
+    order = np.argsort(bucket_of, kind="stable")
+    used, sizes = np.unique(bucket_of, return_counts=True)
+    lists = {name: lists_of(values[order], sizes) for name, values in columns.items()}
+    return pa.table({"bucket": used, **lists})
+
+
+def _find_shared(
+    codes: np.ndarray, owners: np.ndarray, buckets: int
+) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """Cut postings to one per code, and credit each set with its codes that another set has too."""
     order = np.argsort(codes)
     codes, owners = codes[order], owners[order]
@@ -88,10 +99,18 @@ def _find_shared(codes: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.
     is_shared = np.repeat(holders == _SEVERAL_SETS, np.diff(starts, append=len(codes)))
     credited = is_shared & (owners != _SEVERAL_SETS)
     keys, first, counts = np.unique(owners[credited], return_index=True, return_counts=True)
-    credits = pa.table({"set_key": keys, "n_shared": counts, "anchor": codes[credited][first]})
+    credits = _packed(keys % buckets, set_key=keys, n_shared=counts, anchor=codes[credited][first])
     return codes[starts], holders, credits
 
 
+def _add_credits(rows: pa.Table) -> pa.Table:
+    credits = pa.table({name: pc.list_flatten(rows[name]) for name in _CREDITS})
+    totals = credits.group_by("set_key", use_threads=False).aggregate(
+        [("n_shared", "sum"), ("anchor", "min")]
+    )
+    return totals.rename_columns(_CREDITS)
+
+
 def count_shared(documents: DataFrame, width: int, percent: int, screened: int) -> DataFrame:
     """Per ``set_key``: an upper bound ``n_shared`` on its screened shingles that other sets have.
 
@@ -107,23 +126,20 @@ def count_shared(documents: DataFrame, width: int, percent: int, screened: int)
         owners, shingles = set_keys(shingles, sizes)[owners_of(sizes)[chosen]], shingles[chosen]
         # A code is a bucket and 32 further bits. Two shingles with one code merely loosen the bound.
         codes = (scrambled(shingles.view(np.uint64)) % buckets).view(np.int64) << 32
-        codes, holders, credits = _find_shared(codes | shingles >> 32 & 0xFFFFFFFF, owners)
-        used, per_bucket = np.unique(codes >> 32, return_counts=True)
-        postings = {
-            "bucket": used,
-            "codes": lists_of(codes.astype(np.int32), per_bucket),
-            "holders": lists_of(holders, per_bucket),
-        }
-        credits = credits.append_column("bucket", pa.array(credits["set_key"].to_numpy() % buckets))
-        both = pa.concat_tables([pa.table(postings), credits], promote_options="default")
+        codes, holders, credits = _find_shared(codes | shingles >> 32 & 0xFFFFFFFF, owners, buckets)
+        postings = _packed(codes >> 32, codes=codes.astype(np.int32), holders=holders)
+        both = pa.concat_tables([credits, postings], promote_options="default")
         return pa.record_batch([column.combine_chunks() for column in both.columns], both.column_names)
 
     def compare(rows: pa.Table) -> pa.Table:
-        codes, holders = (rows[name].combine_chunks().flatten().to_numpy() for name in ("codes", "holders"))
-        _, _, credits = _find_shared(np.int64(rows["bucket"][0].as_py() << 32) | codes.view(np.uint32), holders)
+        codes, holders = (pc.list_flatten(rows[name]).to_numpy() for name in ("codes", "holders"))
+        codes = np.int64(rows["bucket"][0].as_py() << 32) | codes.view(np.uint32)
+        _, _, credits = _find_shared(codes, holders, buckets)
         return pa.concat_tables([credits, rows.select(credits.column_names).drop_null()])
 
-    credit_schema = "set_key long, n_shared long, anchor long"
-    schema = f"bucket long, codes array<int>, holders array<long>, {credit_schema}"
-    credits = map_groups(map_texts(documents, post, schema, POSTING_BYTES), ["bucket"], compare, credit_schema)
-    return credits.groupBy("set_key").agg(F.sum("n_shared").alias("n_shared"), F.min("anchor").alias("anchor"))
+    credit_lists = ", ".join(["bucket long", *(f"{name} array<long>" for name in _CREDITS)])
+    posted = map_texts(
+        documents, post, f"{credit_lists}, codes array<int>, holders array<long>", POSTING_BYTES
+    )
+    credited = map_groups(posted, ["bucket"], compare, credit_lists)
+    return map_groups(credited, ["bucket"], _add_credits, ", ".join(f"{name} long" for name in _CREDITS))
