@@ -7,7 +7,8 @@ The index is that of Li, Yu and Koudas, "LES3: Learning-based Exact Set Similari
 3. The matrix of tokens and groups tells which groups hold one of a set's rarest tokens.
 4. The set goes to those groups as a query. Its overlap with the union bounds its similarity to every
    member, and only a group that passes this bound is opened.
-5. The largest of those groups are asked first, and the others only where components still differ.
+5. The largest of those groups are asked first, and the others only where components still differ
+   and the sizes of the sets leave room for a link.
 
 The grouping decides only the cost. No candidate is capped, and pairs never leave their task.
 """
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from batchgate.llm.arrays import lists_of
 from batchgate.llm.linking import merge_reports
-from batchgate.llm.set_groups import GROUP_TYPE, SetGroup
+from batchgate.llm.set_groups import GROUP_TYPE, PROBE_FIELDS, SetGroup
 from batchgate.llm.shingles import count_shared, profile_sets, set_keys, shingle_sets
 from batchgate.llm.tasks import Batches, ids_and_texts, map_batches, map_groups, map_rows, text_slices
 from batchgate.operators.sieve import sieve
@@ -91,13 +92,12 @@ def _with_probes(groups: DataFrame, percent: int) -> DataFrame:
         tokens, counts = (field.to_numpy() for field in counted.values.flatten())
         frequencies = np.ones(len(group.tokens), np.int64)
         frequencies[np.searchsorted(group.tokens, tokens)] = counts
-        lanes = group.prefix_lanes(frequencies, percent)
-        probes = np.flatnonzero((lanes != 0) & (frequencies > 1))
-        if not len(probes):
+        probes = group.probes(frequencies, np.zeros_like(group.nodes), percent)
+        if not len(probes["token"]):
             return None
-        return {"group": number, "sets": vars(group), "token": group.tokens[probes], "lanes": lanes[probes]}
+        return {"group": number, "sets": vars(group), "frequencies": frequencies, **probes}
 
-    schema = f"group long, sets {GROUP_TYPE}, token array<long>, lanes array<long>"
+    schema = f"group long, sets {GROUP_TYPE}, frequencies array<long>, token array<long>, lanes array<long>"
     return materialize(map_rows(groups.join(common, "group"), probe, schema))
 
 
@@ -120,33 +120,62 @@ def _routes_to_hubs(probes: DataFrame) -> DataFrame:
     return lookup(probes, hubs, ["token"], spread_by=["group"]).where("group <> target")
 
 
-def _remaining_routes(probing: DataFrame, to_hubs: DataFrame, linked: DataFrame) -> DataFrame:
-    """The routes that could still join two components, once the hubs have answered.
+def _probes_by_component(probing: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """The entries of ``SetGroup.probes`` for each ``group``, under the components found so far."""
+    members = probing.selectExpr("group", "posexplode(sets.nodes) AS (member, node)")
+    labelled = F.struct("member", F.coalesce("component", "node").alias("component"))
+    labels = members.join(linked, "node", "left").groupBy("group").agg(
+        F.sort_array(F.collect_list(labelled))["component"].alias("components")
+    )
+
+    def probe(
+        number: pa.Int64Scalar, sets: pa.StructScalar, frequencies: pa.ListScalar, components: pa.ListScalar
+    ) -> dict:
+        known = frequencies.values.to_numpy(), components.values.to_numpy()
+        return {"group": number, **SetGroup.from_arrow(sets).probes(*known, percent)}
+
+    schema = ", ".join(["group long", *(f"{name} array<long>" for name in PROBE_FIELDS)])
+    lists = map_rows(probing.select("group", "sets", "frequencies").join(labels, "group"), probe, schema)
+    return materialize(lists.select("group", F.inline(F.arrays_zip(*PROBE_FIELDS))))
+
+
+def _open_cells(probes: DataFrame) -> DataFrame:
+    """What is left of the matrix: the groups (rows) and tokens (``column``) that could join components.
 
-    Per token, the component that most groups have part in needs to ask nobody: any link that it still
-    lacks is found from the other end. Of a crowd of near copies, only the fringe is left.
+    A token of one component is settled, and so is a probe that fits none of its token in size. Tokens
+    with the same holders, such as those of a shared passage, become one column. Per token, the most
+    numerous component never ``asks``: any link that it still lacks is found from the other end.
     """
-    members = probing.selectExpr("group", "posexplode(sets.nodes) AS (member, node)")
-    parts = (
-        members.join(linked, "node", "left")
-        .groupBy("group", F.coalesce("component", "node").alias("component"))
-        .agg(F.expr("bit_or(shiftleft(1L, member)) AS lanes"))
-        .groupBy("group")
-        .agg(F.expr("collect_list(struct(component, lanes)) AS parts"))
+    sole_component = F.expr("if(min(component) = max(component), min(component), NULL) AS sole")
+    tokens = probes.groupBy("token").agg(
+        sole_component,
+        F.expr("min(struct(-members, component)).component AS widest"),
+        F.min("size").alias("least_size"),
+        F.max("reach").alias("greatest_reach"),
+        F.bit_xor(F.xxhash64("group", "component")).alias("column"),
     )
-    labelled = materialize(
-        to_hubs.join(parts, "group")
-        .selectExpr("*", "explode(filter(parts, part -> part.lanes & lanes <> 0)) AS part")
-        .selectExpr("token", "group", "part.component", "part.lanes & lanes AS lanes")
+    return materialize(
+        lookup(probes, materialize(tokens.where("sole IS NULL")), ["token"], spread_by=["group", "component"])
+        .where("size <= greatest_reach AND least_size <= reach")
+        .groupBy("column", "group", F.expr("component <> widest AS asks"))
+        .agg(
+            sole_component,
+            F.bit_or("lanes").alias("lanes"),
+            F.min("size").alias("size"),
+            F.max("reach").alias("reach"),
+        )
     )
-    spread = labelled.groupBy("token", "component").count().groupBy("token")
-    contested = spread.agg(
-        F.expr("max(struct(count, component)).component AS widest"), F.count("*").alias("n")
+
+
+def _remaining_routes(cells: DataFrame) -> DataFrame:
+    """From each cell that asks to those of its column that fit it. Of two that both ask, one does."""
+    return (
+        cells.alias("own")
+        .join(cells.alias("other"), "column")
+        .where("own.asks AND if(other.asks, own.group < other.group, own.group <> other.group)")
+        .where("own.size <= other.reach AND other.size <= own.reach AND (own.sole = other.sole) IS NOT TRUE")
+        .selectExpr("own.group", "own.lanes", "other.group AS target")
     )
-    asking = lookup(labelled, materialize(contested.where("n > 1")), ["token"], spread_by=["group"])
-    targets = labelled.selectExpr("token", "group AS target", "component AS target_component")
-    routes = asking.where("component <> widest").join(targets, "token")
-    return routes.where("component <> target_component AND group <> target")
 
 
 def _follow(routes: DataFrame, probing: DataFrame, percent: int) -> DataFrame:
@@ -177,9 +206,12 @@ def _link_groups(groups: DataFrame, percent: int, count_links: bool) -> DataFram
     probing = _with_probes(groups, percent)
     if count_links:
         return merge_reports(within.union(_follow(_routes_to_all(_probes(probing)), probing, percent)))
-    to_hubs = materialize(_routes_to_hubs(_probes(probing)))
+    to_hubs = _routes_to_hubs(_probes(probing))
     linked = materialize(merge_reports(within.union(_follow(to_hubs, probing, percent))))
-    further = materialize(_follow(_remaining_routes(probing, to_hubs, linked), probing, percent))
+    cells = _open_cells(_probes_by_component(probing, linked, percent))
+    if cells.isEmpty():
+        return linked
+    further = materialize(_follow(_remaining_routes(cells), probing, percent))
     if further.isEmpty():
         return linked
     return merge_reports(further.union(linked.select("node", "component", "links")))

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from batchgate.llm.arrays import owners_of, ranges, sums_of
+from batchgate.llm.arrays import owners_of, ranges, run_heads, sums_of
 from batchgate.llm.linking import link_report
 
 GROUP_TYPE = (
     "struct<nodes: array<long>, copies: array<long>, sizes: array<long>,"
     " tokens: array<long>, cells: array<int>>"
 )
+PROBE_FIELDS = ("token", "component", "members", "lanes", "size", "reach")
 MATRIX_CELLS = 1 << 22
 
 
@@ -45,17 +46,28 @@ class SetGroup:
         sets = self.tokens[self.cells[np.repeat(chosen, self.sizes)]]
         return SetGroup.of(self.nodes[chosen], self.copies[chosen], self.sizes[chosen], sets)
 
-    def prefix_lanes(self, frequencies: np.ndarray, percent: int) -> np.ndarray:
-        """For each token, the lanes of the members that have it among their rarest.
+    def probes(self, frequencies: np.ndarray, components: np.ndarray, percent: int) -> dict[str, np.ndarray]:
+        """The members' rarest tokens that other groups hold too: one entry per token and component.
 
-        Two sets that are ``percent`` similar share one of these (Chaudhuri et al., ICDE 2006).
+        The rarest token that two similar sets share is among these (Chaudhuri et al., ICDE 2006). They
+        have at most the tokens from there on in common, so a partner cannot be larger than ``reach``
+        (Xiao et al., WWW 2008). An entry has the least ``size`` and greatest ``reach`` of its members.
         """
         member_of = owners_of(self.sizes)
-        by_rarity = np.lexsort((self.cells, frequencies[self.cells], member_of))
-        prefixes = by_rarity[ranges(0, self.sizes) <= (self.sizes * (100 - percent) // 100)[member_of]]
-        lanes = np.zeros(len(self.tokens), np.int64)
-        np.bitwise_or.at(lanes, self.cells[prefixes], self.lanes[member_of[prefixes]])
-        return lanes
+        cells = self.cells[np.lexsort((self.cells, frequencies[self.cells], member_of))]
+        left = self.sizes[member_of] - ranges(0, self.sizes)
+        rarest = np.flatnonzero((100 * left >= percent * self.sizes[member_of]) & (frequencies[cells] > 1))
+        rarest = rarest[np.lexsort((components[member_of[rarest]], cells[rarest]))]
+        members, cells, left = member_of[rarest], cells[rarest], left[rarest]
+        starts = np.flatnonzero(run_heads(cells) | run_heads(components[members]))
+        return {
+            "token": self.tokens[cells[starts]],
+            "component": components[members[starts]],
+            "members": np.diff(starts, append=len(members)),
+            "lanes": np.bitwise_or.reduceat(self.lanes[members], starts),
+            "size": np.minimum.reduceat(self.sizes[members], starts),
+            "reach": np.maximum.reduceat((100 + percent) * left // percent - self.sizes[members], starts),
+        }
 
     def links_within(self, percent: int) -> dict[str, np.ndarray]:
         similar = self._similar(self.sizes, owners_of(self.sizes), self.cells, percent)

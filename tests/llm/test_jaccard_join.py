@@ -92,6 +92,14 @@ def test_a_group_is_opened_only_if_its_union_covers_the_query(monkeypatch):
     assert members.links_from(group(9, range(12, 20)), 80)["node"].tolist() == [2, 9]
 
 
+def test_texts_that_are_mostly_one_passage_but_not_alike_ask_only_the_hub(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "GROUP_MEMBERS", 4)
+    monkeypatch.setattr(jaccard_join, "_remaining_routes", lambda cells: pytest.fail("Groups were paired"))
+    passage = " ".join(f"p{number}" for number in range(90))
+    rows = [(row, passage + "".join(f" own{row}x{word}" for word in range(15))) for row in range(80)]
+    assert jaccard_components(documents_of(spark, rows)).where("is_linked").isEmpty()
+
+
 def test_one_row_of_each_component_stays(spark):
     text, other = prose(random.Random(2), 200), prose(random.Random(3), 200)
     rows = [(7, text), (3, text + " more"), (5, text.upper().replace("Ä", "ä")), (8, other), (8, other)]
