@@ -55,11 +55,8 @@ class PieceModel:
         sections = list(_fields(content))
         pieces = [dict(_fields(value)) for number, value in sections if number == _PIECES]
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(sections).get(number, b""))) for number in (
-                _TRAINER,
-                _NORMALIZER,
-                _DENORMALIZER,
-            )
+            dict(_fields(dict(sections).get(number, b"")))
+            for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         types = [piece.get(_TYPE, _NORMAL) for piece in pieces]
         texts = [piece[_TEXT].decode().replace(SPACE_MARK, " ") for piece in pieces]

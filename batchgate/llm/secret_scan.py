@@ -47,9 +47,8 @@ def _candidates_in(text: str) -> Iterator[dict]:
             start, end = match.span(1)
             if taken.find(1, start, end) < 0:
                 taken[start:end] = b"\1" * (end - start)
-                before, after = text[max(0, start - CONTEXT_CHARACTERS) : start], text[
-                    end : end + CONTEXT_CHARACTERS
-                ]
+                before = text[max(0, start - CONTEXT_CHARACTERS) : start]
+                after = text[end : end + CONTEXT_CHARACTERS]
                 yield dict(zip(_CANDIDATE_FIELDS.names, (start, end, rule, match[1], before, after)))
 
 

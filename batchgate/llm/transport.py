@@ -30,9 +30,8 @@ def _cheapest_path(
     while True:
         sending = to_row[:, None] + costs
         shorter = sending.min(axis=0) < to_column
-        to_column[
-            shorter
-        ], before_column[shorter] = sending.min(axis=0)[shorter], sending.argmin(axis=0)[shorter]
+        to_column[shorter] = sending.min(axis=0)[shorter]
+        before_column[shorter] = sending.argmin(axis=0)[shorter]
         undoing = np.where(flows > 0, to_column - costs, np.inf)
         shorter = undoing.min(axis=1) < to_row
         if not shorter.any():
