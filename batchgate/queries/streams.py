@@ -99,9 +99,8 @@ def debounced_gate(
         read_clock=lambda: clock,
         report=lambda _: has_run.set(),
     )
-    log, debounce = stream_export(spark, tables, COMPLETION_LOG), gate.Debounce(
-        timedelta(seconds=quiet_seconds)
-    )
+    log = stream_export(spark, tables, COMPLETION_LOG)
+    debounce = gate.Debounce(timedelta(seconds=quiet_seconds))
     query = gate.debounced_gate(running, log, debounce=debounce, poll_seconds=1)
     try:
         while not has_run.is_set() and not query.awaitTermination(0.05):

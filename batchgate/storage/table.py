@@ -204,9 +204,8 @@ class StoredTable:
 
     def _overwrite_with_nothing(self, number: int) -> None:
         """A dynamic overwrite passes over a partition without new rows, so that one must be named."""
-        nulls, partition = ", ".join(
-            ["NULL"] * (len(self.spec.columns) - 1)
-        ), self.partitioning.clause(number)
+        nulls = ", ".join(["NULL"] * (len(self.spec.columns) - 1))
+        partition = self.partitioning.clause(number)
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
