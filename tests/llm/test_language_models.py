@@ -51,12 +51,8 @@ def test_the_plain_coder_is_a_distribution():
 
 
 @pytest.mark.parametrize(
-    ("training", "order", "broadcast_grams"), [
-        (TRAINING, 5, 1 << 20),
-        (TRAINING, 4, 200),
-        (TRAINING, 1, 0),
-        ([], 5, 9),
-    ]
+    ("training", "order", "broadcast_grams"),
+    [(TRAINING, 5, 1 << 20), (TRAINING, 4, 200), (TRAINING, 1, 0), ([], 5, 9)],
 )
 def test_code_lengths_whatever_is_broadcast(spark, training, order, broadcast_grams):
     coder, expected = PlainCoder(training, order), []
