@@ -38,14 +38,10 @@ def trigger(name: str, seconds: float = 0, run_id: str | None = None, on=DAY) ->
 
 SALES = {
     "bronze_customer": changes(
-        schemas.CUSTOMERS, (
-            1,
-            -1,
-            7,
-            "Ann",
-            "retail",
-            "north",
-        ), (2, 1, 7, "Ann", "retail", "south"), (3, 2, 8)
+        schemas.CUSTOMERS,
+        (1, -1, 7, "Ann", "retail", "north"),
+        (2, 1, 7, "Ann", "retail", "south"),
+        (3, 2, 8),
     ),
     "bronze_orders": changes(
         schemas.ORDERS, (5, 0, 1, 7, NOON, "web"), (4, 1, 1, 7, NOON, "stale"), (6, 0, 2, 8), (7, 3, 3, 7)
