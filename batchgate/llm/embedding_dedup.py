@@ -1,124 +1,159 @@
 """Near-duplicate embeddings by sorted projection passes (Charikar, STOC 2002).
 
-Each pass orders all vectors by a key of random-hyperplane bits and cuts that order into windows. A
-window is compared with itself and its successor. Where more vectors share the key's leading bits than
-two windows hold, all their windows are compared, two at a time, so a crowd loses no links.
-
-A pair with equal leading bits is thus always found, and the number of passes follows from the chance
-of that. Such a pair is counted in the first pass in which it agrees. The other pairs, a bounded number
-per vector, are united across the passes by id.
+1. Each pass orders the vectors' sketches by a key of random-hyperplane bits. The shuffle deals out
+   stretches of that order by the key's first bits, and a task sorts its stretch by the rest.
+2. The order is cut into windows. A window is compared with itself, with its successor, and further
+   for as long as the key's leading bits stay the same, so a crowd loses no links. A stretch that is
+   too long for one task is cut into pieces, which meet two at a time. What a task gets is a *tile*.
+3. Only the ends of pairs whose sketches are close fetch their vectors, for the exact cosine.
+
+A pair is due in the first pass in which its leading bits agree, and so is counted once. The pairs that
+never agree and meet by chance, a bounded number per window, are united across the passes by id.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from batchgate.llm.arrays import lists_of, run_heads
 from batchgate.llm.linking import REPORT_SCHEMA, link_report, merge_reports
-from batchgate.llm.tasks import Batches, map_batches, map_groups
-from batchgate.operators.ordered import Total, along
+from batchgate.llm.projections import NEVER, SKETCH_WORDS, Passes, distances, sketches_of
+from batchgate.llm.tasks import SLICE_BYTES, Batches, map_batches, map_groups, slices
+from batchgate.operators.sieve import sieve
 from batchgate.operators.skew import lookup
 from batchgate.storage.scratch import materialize
 
-KEY_BITS = 48
-VECTORS_PER_STEP = 1024
-
-
-@lru_cache(maxsize=4)
-def _hyperplanes(seed: int, dimensions: int, passes: int) -> np.ndarray:
-    return np.random.default_rng([seed, dimensions]).standard_normal((KEY_BITS * passes, dimensions))
-
-
-@dataclass(frozen=True)
-class Passes:
-    """How many passes to make, and on how many leading bits a pair must agree to be sure to meet."""
+# A stretch has up to 2 ** STRETCH_BITS windows on average, and is cut if it has more than PIECE_WINDOWS.
+STRETCH_BITS = 2
+PIECE_WINDOWS = 8
 
-    count: int
-    leading_bits: int
-    seed: int
+_TILE = ["dimensions", "sweep", "stretch", "low", "high"]
 
-    @classmethod
-    def reaching(cls, recall: float, threshold: float, windows: float, seed: int) -> Passes:
-        """Enough passes to find a pair that lies exactly at the threshold with probability ``recall``."""
-        leading_bits = math.ceil(math.log2(max(windows, 2)))
-        missed = 1 - (1 - math.acos(threshold) / math.pi) ** leading_bits
-        return cls(math.ceil(math.log(1 - recall, missed)) if missed else 1, leading_bits, seed)
 
-    def keys(self, vectors: np.ndarray, bits: int) -> np.ndarray:
-        """The first ``bits`` bits of each vector's key in each pass."""
-        planes = _hyperplanes(self.seed, vectors.shape[1], self.count)[: bits * self.count]
-        signs = (vectors @ planes.T > 0).reshape(len(vectors), bits, self.count)
-        return np.einsum("vbp,b->vp", signs, 1 << np.arange(bits)[::-1])
+def _matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
-def _matrix(lists: pa.ListArray) -> np.ndarray:
+def _scaled(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so that no square overflows."""
-    vectors = lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), -1)
+    vectors = _matrix(lists).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _sorted_windows(vectors: DataFrame, passes: Passes, window: int) -> DataFrame:
-    """For each vector and pass: its window, and the first and last window that it has to meet."""
+def _distinct_vectors(rows: DataFrame, seed: int) -> DataFrame:
+    """Per ``digest``: its least id (``node``), ``copies``, ``embedding``, ``sketch`` and a key ``vector``."""
 
-    def project(batches: Batches) -> Batches:
+    def add_sketches(batches: Batches) -> Batches:
         for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
+            lengths = batch["dimensions"].to_numpy()
             for length in np.unique(lengths):
                 alike = batch.filter(pa.array(lengths == length))
-                for first in range(0, len(alike), VECTORS_PER_STEP):
-                    part = alike.slice(first, VECTORS_PER_STEP)
-                    yield pa.record_batch(
-                        {
-                            "sweep": np.tile(int(length) * passes.count + np.arange(passes.count), len(part)),
-                            "key": passes.keys(_matrix(part["embedding"]), KEY_BITS).ravel(),
-                            "vector": np.repeat(part["vector"].to_numpy(), passes.count),
-                        }
-                    )
-
-    keys = map_batches(vectors.select("vector", "embedding"), project, "sweep long, key long, vector long")
-    ranked = along(keys.withColumn("one", F.lit(1)), [], ["sweep", "key", "vector"], rank=Total("one"))
-    leading = F.shiftright("key", KEY_BITS - passes.leading_bits).alias("leading")
-    placed = materialize(ranked.select("sweep", leading, "vector", F.expr(f"rank DIV {window} AS own")))
-    spans = placed.groupBy("sweep", "leading").agg(F.min("own").alias("first"), F.max("own").alias("last"))
-    crowds = materialize(spans.where("last > first + 1"))
-    return lookup(placed, crowds, ["sweep", "leading"], "left", spread_by=["vector"]).selectExpr(
-        "sweep", "vector", "own", "least(own - 1, first) AS first", "greatest(own + 1, last) AS last"
+                for part in slices(alike, alike["dimensions"], SLICE_BYTES // 8):
+                    words = sketches_of(_scaled(part["embedding"]), seed).ravel()
+                    yield part.append_column("sketch", lists_of(words, np.full(len(part), SKETCH_WORDS)))
+
+    distinct = (
+        rows.where("digest IS NOT NULL")
+        .groupBy("digest")
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.first("embedding").alias("embedding"),
+        )
+        .withColumns({"vector": F.xxhash64("digest"), "dimensions": F.size("embedding")})
     )
+    return materialize(map_batches(distinct, add_sketches, f"{distinct.schema.toDDL()}, sketch array<long>"))
 
 
-def _compare_windows(tile: pa.Table, passes: Passes, threshold: float) -> pa.Table:
-    """Link reports for two windows. A row with ``repeatable`` set is one end of a single pair."""
-    sweep, low, high = (tile[name][0].as_py() for name in ("sweep", "low", "high"))
-    nodes, copies, own = (tile[name].to_numpy() for name in ("node", "copies", "own"))
-    vectors = _matrix(tile["embedding"].combine_chunks())
-    squares = np.einsum("vd,vd->v", vectors, vectors)
-    lower = np.flatnonzero(own == low)
-    left, right = np.nonzero(
-        vectors[lower] @ vectors.T / np.sqrt(squares[lower, None] * squares) >= threshold
+def _tiles(vectors: DataFrame, passes: Passes, window: int) -> DataFrame:
+    """Each ``sketch`` in each of its tiles. Its ``side`` is -1 or 1 where two pieces meet, and else 0."""
+    masks = F.lit(passes.masks(max(0, passes.leading_bits - STRETCH_BITS)).tolist())
+    first_bits = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(SKETCH_WORDS))
+    placed = vectors.select("*", F.posexplode(masks).alias("sweep", "mask")).selectExpr(
+        "dimensions", "sweep", f"xxhash64({first_bits}) AS stretch", "vector", "sketch"
+    )
+    stretch = ["dimensions", "sweep", "stretch"]
+    sizes = placed.groupBy(*stretch).agg(F.ceil(F.count("*") / (PIECE_WINDOWS * window)).alias("pieces"))
+    return (
+        lookup(placed, materialize(sizes.where("pieces > 1")), stretch, "left", spread_by=["vector"])
+        .fillna({"pieces": 1})
+        .selectExpr("*", "pmod(vector, pieces) AS own", "explode(sequence(0, pieces - 1)) AS other")
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+        .selectExpr(*_TILE, "CAST(sign(own - other) AS INT) AS side", "vector", "sketch")
     )
-    left = lower[left]
-    is_due = (own[right] == high) | ((high == low + 1) & (left < right))
-    left, right = left[is_due], right[is_due]
 
-    linked, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
-    left_end, right_end = np.split(ends, 2)
-    first_agreement = np.full(len(left), -1)
-    for number, leading in reversed(list(enumerate(passes.keys(vectors[linked], passes.leading_bits).T))):
-        first_agreement[leading[left_end] == leading[right_end]] = number
 
-    is_ours, is_chance = first_agreement == sweep % passes.count, first_agreement < 0
-    counted = link_report(nodes, copies, left[is_ours], right[is_ours])
-    near = np.concatenate([left[is_chance], right[is_chance]])
-    far = np.concatenate([right[is_chance], left[is_chance]])
-    single = {"node": nodes[near], "root": nodes[far], "links": copies[far]}
-    columns = {name: np.concatenate([counted[name], single[name]]) for name in counted}
-    return pa.table({**columns, "repeatable": np.arange(len(columns["node"])) >= len(counted["node"])})
+def _due_pairs(
+    tile: pa.Table, passes: Passes, are_close: Callable[[slice, slice], np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per window of a sorted tile: both ends of each close pair that is due, and whether it met by chance."""
+    sweep, sketches = tile["sweep"][0].as_py(), _matrix(tile["sketch"])
+    windows, sides = tile["window"].to_numpy(), tile["side"].to_numpy()
+    leading = passes.keys(sketches, sweep, passes.leading_bits)
+    for start, end in pairwise([*np.flatnonzero(run_heads(windows)), len(tile)]):
+        successor_end = np.searchsorted(windows, windows[start] + 1, "right")
+        crowd_end = np.searchsorted(leading, leading[end - 1], "right")
+        own, met = slice(start, end), slice(start, max(successor_end, crowd_end))
+        left, right = np.nonzero(np.triu(are_close(own, met), 1) & (sides[own, None] == -sides[met]))
+        first = passes.first_agreement(sketches[met], left, right)
+        is_due = (first == sweep) | (first == NEVER)
+        yield start + left[is_due], start + right[is_due], first[is_due] == NEVER
+
+
+def _screen(passes: Passes, window: int, tile: pa.Table) -> pa.Table:
+    """The rows of a tile that may have a link there, with their ``place`` and ``window`` in its order."""
+    keys = passes.keys(_matrix(tile["sketch"]), tile["sweep"][0].as_py())
+    places = np.arange(len(tile))
+    tile = tile.take(np.lexsort((tile["vector"].to_numpy(), keys)))
+    tile = tile.append_column("place", [places]).append_column("window", [places // window])
+    sketches, is_suspect = _matrix(tile["sketch"]), np.zeros(len(tile), bool)
+
+    def are_close(own: slice, met: slice) -> np.ndarray:
+        return distances(sketches[own], sketches[met]) <= passes.max_distance
+
+    for left, right, _ in _due_pairs(tile, passes, are_close):
+        is_suspect[left] = is_suspect[right] = True
+    return tile.filter(is_suspect)
+
+
+def _verify(passes: Passes, threshold: float, tile: pa.Table) -> pa.Table:
+    """Link reports for a screened tile. A row with ``repeatable`` set is one end of a single pair."""
+    tile = tile.sort_by("place")
+    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _scaled(tile["embedding"])
+    squares = np.einsum("vd,vd->v", vectors, vectors)
+
+    def are_close(own: slice, met: slice) -> np.ndarray:
+        return vectors[own] @ vectors[met].T / np.sqrt(squares[own, None] * squares[met]) >= threshold
+
+    def marked(report: dict[str, np.ndarray], repeatable: bool) -> pa.Table:
+        return pa.table({**report, "repeatable": np.full(len(report["node"]), repeatable)})
+
+    reports = []
+    for left, right, by_chance in _due_pairs(tile, passes, are_close):
+        reports.append(marked(link_report(nodes, copies, left[~by_chance], right[~by_chance]), False))
+        ends = np.stack([left[by_chance], right[by_chance]])
+        near, far = ends.ravel(), ends[::-1].ravel()
+        reports.append(marked({"node": nodes[near], "root": nodes[far], "links": copies[far]}, True))
+    return pa.concat_tables(reports).combine_chunks()
+
+
+def _links(vectors: DataFrame, passes: Passes, threshold: float, window: int) -> DataFrame:
+    """As ``merge_reports``, for the distinct vectors."""
+    tiles = _tiles(vectors, passes, window)
+    screened = f"{tiles.schema.toDDL()}, place int, window int"
+    suspects = materialize(map_groups(tiles, _TILE, partial(_screen, passes, window), screened))
+    wanted, _ = sieve(vectors.select("vector", "node", "copies", "embedding"), suspects, "vector")
+    verify, reported = partial(_verify, passes, threshold), f"{REPORT_SCHEMA}, repeatable boolean"
+    found = materialize(map_groups(suspects.join(wanted, "vector"), _TILE, verify, reported))
+    return merge_reports(found.where("NOT repeatable").union(found.where("repeatable").distinct()))
 
 
 def embedding_components(
@@ -140,35 +175,9 @@ def embedding_components(
     )
     digest = F.when(usable, F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
     rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").withColumn("digest", digest)
-    vectors = materialize(
-        rows.where("digest IS NOT NULL")
-        .groupBy("digest")
-        .agg(
-            F.min("vec_id").alias("node"),
-            F.count("*").alias("copies"),
-            F.first("embedding").alias("embedding"),
-        )
-        .withColumn("vector", F.xxhash64("digest"))
-    )
+    vectors = _distinct_vectors(rows, seed)
     passes = Passes.reaching(recall, threshold, vectors.count() / window, seed)
-    tiles = (
-        _sorted_windows(vectors, passes, window)
-        .join(vectors, "vector")
-        .withColumn("other", F.explode(F.sequence("first", "last")))
-        .where("other <> own")
-        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
-        .select("sweep", "low", "high", "own", "node", "copies", "embedding")
-    )
-    found = materialize(
-        map_groups(
-            tiles,
-            ["sweep", "low", "high"],
-            lambda tile: _compare_windows(tile, passes, threshold),
-            f"{REPORT_SCHEMA}, repeatable boolean",
-        )
-    )
-    linked = merge_reports(found.where("NOT repeatable").union(found.where("repeatable").distinct()))
-    outcomes = vectors.join(linked, "node", "left").selectExpr(
+    outcomes = vectors.join(_links(vectors, passes, threshold, window), "node", "left").selectExpr(
         "digest", "coalesce(component, node) AS component", "copies - 1 + coalesce(links, 0) AS links"
     )
     joined = lookup(

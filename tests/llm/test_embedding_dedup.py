@@ -7,8 +7,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from batchgate.llm.embedding_dedup import Passes, embedding_components
+from batchgate.llm import queries
+from batchgate.llm.embedding_dedup import embedding_components
+from batchgate.llm.projections import NEVER, Passes, distances, sketches_of
 from tests.llm.corpus import least_reachable
 
 
@@ -25,13 +28,14 @@ def all_pairs(vectors: np.ndarray) -> list[tuple]:
     return [(node, linked[node].sum(), label, label == node) for node, label in labels.items()]
 
 
-def test_a_crowd_larger_than_the_window_keeps_every_link_once(spark, as_if_large):
+@pytest.mark.parametrize("window", [4, 32])
+def test_a_crowd_larger_than_the_window_keeps_every_link_once(spark, as_if_large, window):
     rng = np.random.default_rng(0)
     lone = rng.standard_normal((300, 24))
     crowd = lone[0] + 0.05 * rng.standard_normal((200, 24))
     near = lone[1:60] + 0.4 * rng.standard_normal((59, 24))
     vectors = np.concatenate([lone, crowd, near, crowd[:20], np.tile(lone[1], (30, 1))])
-    found = embedding_components(embeddings_of(spark, list(enumerate(vectors))), window=32, recall=0.9999)
+    found = embedding_components(embeddings_of(spark, list(enumerate(vectors))), window=window, recall=0.9999)
     assert sorted(map(tuple, found.collect())) == all_pairs(vectors)
 
 
@@ -71,3 +75,21 @@ def test_passes_grow_with_the_table_to_hold_the_recall():
     for windows in (0, 100, 1e6):
         passes = Passes.reaching(0.99, 0.9, windows, seed=0)
         assert (1 - 0.8564**passes.leading_bits) ** passes.count <= 0.0101
+
+
+@pytest.mark.parametrize("windows", [100, 1e6])
+def test_the_planned_recall_is_the_measured_one(windows):
+    pairs, rng = 3000, np.random.default_rng(2)
+    first, aside = np.linalg.qr(rng.standard_normal((pairs, 64, 2)))[0].transpose(2, 0, 1)
+    sketches = sketches_of(np.concatenate([first, 0.9 * first + math.sqrt(0.19) * aside]), seed=0)
+    passes = Passes.reaching(0.9, 0.9, windows, seed=0)
+    meet = passes.first_agreement(sketches, np.arange(pairs), pairs + np.arange(pairs)) != NEVER
+    are_close = distances(sketches[:pairs], sketches[pairs:]).diagonal() <= passes.max_distance
+    assert (meet & are_close).mean() == pytest.approx(0.91, abs=0.03)
+
+
+def test_query_finds_the_links_of_all_pairs(spark, medium_export):
+    table = queries.read_table(spark, medium_export, "embeddings").orderBy("vec_id").toPandas()
+    ids, vectors = table["vec_id"], np.stack(table["embedding"]).astype(np.float64)
+    expected = [(ids[node], links, ids[label], kept) for node, links, label, kept in all_pairs(vectors)]
+    assert sorted(map(tuple, queries.embedding_duplicates(spark, medium_export).collect())) == expected
