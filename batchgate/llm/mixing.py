@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.llm.texts import WORD_PATTERN
@@ -116,8 +116,13 @@ def plan_mix(
     return MixPlan(list(sizes), words, targets, np.diff(awarded, axis=0).T, block_words, max_epochs)
 
 
+def _draw(seed: Column) -> Column:
+    """A document's place in the seeded order of its source."""
+    return F.xxhash64(seed, "doc_id")
+
+
 def select_blocks(measured: DataFrame, plan: MixPlan, seed: int = 0) -> DataFrame:
-    """Add ``source_size``, ``target``, ``pieces`` and ``taken`` to each row of ``measure_documents``.
+    """Add ``source_size``, ``target``, ``pieces``, ``taken`` and the ``seed`` to ``measure_documents``.
 
     A piece says that a ``shard`` takes ``words`` words of the document, from ``first_word`` on, in an
     ``epoch``; ``taken`` is their sum. Rows without words have none. Repeated rows count separately.
@@ -133,7 +138,7 @@ def select_blocks(measured: DataFrame, plan: MixPlan, seed: int = 0) -> DataFram
     }
     sources = F.broadcast(measured.sparkSession.createDataFrame(pa.table(planned)))
     drawn = measured.join(sources, F.expr("source <=> planned")).select(
-        *measured.columns, "stream", F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+        *measured.columns, "stream", _draw(F.lit(seed)).alias("draw")
     )
     placed = along(drawn, ["stream"], ["draw", "doc_id", "size"], filled=Total("size"))
 
@@ -147,18 +152,34 @@ def select_blocks(measured: DataFrame, plan: MixPlan, seed: int = 0) -> DataFram
         placed.join(sources, "stream")
         .selectExpr(*measured.columns, "source_size", "target", pieces)
         .withColumn("taken", F.expr("aggregate(pieces, 0L, (words, piece) -> words + piece.words)"))
+        .withColumn("seed", F.lit(seed))
     )
 
 
 def repeat_documents(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """The mix as whole rows with all their columns: each as often as ``select_blocks`` takes it.
 
-    The one document of a source that is taken in part is rounded to the nearer whole number of
-    copies. Rows that share a source and an id, or the lack of one, get the mean of their copies.
+    ``selection`` must be the whole selection for these rows. The one document of a source that is taken
+    in part is rounded to the nearer whole number of copies. Rows that share a source and an id, or the
+    lack of one, get the mean of their copies, and rows without words get none.
+
+    A source's documents have the same number of copies up to some draw, and one fewer beyond it. Only
+    that cut is broadcast, one row per source, so no text is shuffled.
     """
-    key, copies = spare_name(documents, "key"), spare_name(documents, "copies")
-    identity = F.struct("doc_id", F.col("source").cast("string").alias("source"))
-    wanted = selection.where("size > 0").groupBy(identity.alias(key))
-    wanted = wanted.agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(copies))
-    chosen = documents.join(materialize(wanted.where(F.col(copies) > 0)), identity == F.col(key))
-    return chosen.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).drop(key, copies)
+    cut, copy = spare_name(documents, "cut"), spare_name(documents, "copy")
+    cuts = materialize(
+        selection.where("size > 0")
+        .groupBy("source", "seed", _draw(F.col("seed")).alias("draw"))
+        .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+        .groupBy("source")
+        .agg(F.max(F.struct("copies", "draw", "seed", "source")).alias(cut))
+        .select(cut)
+    )
+    last = F.col(cut)
+    copies = last["copies"] - (_draw(last["seed"]) > last["draw"]).cast("int")
+    return (
+        documents.where(F.col("text").rlike(WORD_PATTERN))
+        .join(F.broadcast(cuts), F.col("source").cast("string").eqNullSafe(last["source"]))
+        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
+        .drop(cut, copy)
+    )

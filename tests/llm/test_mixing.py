@@ -19,6 +19,7 @@ from batchgate.llm.mixing import (
     select_blocks,
     source_sizes,
 )
+from batchgate.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, words_of
 
 
@@ -92,9 +93,8 @@ def test_the_seed_alone_decides(spark):
         plan = plan_mix(source_sizes(measured), {"hot": 1, "é": 1}, 3_000)
         return Counter(select_blocks(measured, plan, seed).select("doc_id", "taken").collect())
 
-    assert taken(mixed_rows(), 2, seed=1) == taken(
-        mixed_rows()[::-1], 5, seed=1
-    ) != taken(mixed_rows(), 2, seed=2)
+    rows = mixed_rows()
+    assert taken(rows, 2, seed=1) == taken(rows[::-1], 5, seed=1) != taken(rows, 2, seed=2)
 
 
 def test_whole_documents_follow_the_selection(spark):
@@ -108,6 +108,21 @@ def test_whole_documents_follow_the_selection(spark):
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+@pytest.mark.parametrize("words", [2_000, 20_000, 70_000])
+def test_whole_documents_follow_any_seed_and_share_without_a_shuffle(spark, as_if_large, capsys, words):
+    documents = materialize(documents_of(spark, mixed_rows()).selectExpr("*", "0 AS cut", "0 AS seed"))
+    measured = measure_documents(documents)
+    plan = plan_mix(source_sizes(measured), {"hot": 5, "é": 1, None: 1}, words, max_epochs=3)
+    selection = materialize(select_blocks(measured, plan, seed=7))
+    expected = Counter()
+    for row in selection.where("size > 0").collect():
+        expected[row.doc_id] += int(row.taken / row.size + 0.5)
+    mixed = repeat_documents(documents, selection)
+    assert Counter(row.doc_id for row in mixed.collect()) == expected
+    mixed.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_nothing_to_mix(spark, rows):
     documents = documents_of(spark, rows)
