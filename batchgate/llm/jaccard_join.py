@@ -258,10 +258,19 @@ def jaccard_components(
 def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Keep one row of each component, that with the least ``doc_id``, with all its columns.
 
-    Rows that are linked to nothing all stay, and their texts are not shuffled.
+    Rows that are linked to nothing all stay. The texts that stay are not shuffled, but for the sieve's
+    bystanders and those whose id is repeated.
     """
-    linked = materialize(jaccard_components(documents, width, percent).where("is_linked"))
-    suspects, clear = sieve(documents, linked, "doc_id")
-    bystanders = suspects.join(linked.select("doc_id").distinct(), "doc_id", "left_anti")
-    firsts = suspects.join(linked.where("doc_id = component_id").distinct(), "doc_id", "left_semi")
-    return clear.unionByName(bystanders).unionByName(firsts.dropDuplicates(["doc_id"]))
+    surplus = materialize(
+        jaccard_components(documents, width, percent)
+        .where("is_linked")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("rows"), F.bool_or(F.expr("doc_id = component_id")).alias("keeps_one"))
+        .where("rows > 1 OR NOT keeps_one")
+    )
+    suspects, clear = sieve(documents, surplus, "doc_id")
+    kept = clear.unionByName(suspects.join(surplus, "doc_id", "left_anti"))
+    repeated = surplus.where("keeps_one")
+    if repeated.isEmpty():
+        return kept
+    return kept.unionByName(suspects.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
