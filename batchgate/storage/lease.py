@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import random
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
 
+from py4j.protocol import Py4JJavaError
+
 from batchgate.errors import WriterBusy
 from batchgate.storage.folder import Folder, OwnFolder
 
+logger = logging.getLogger(__name__)
+
 # A marker that was not renewed for this long is a killed writer's. Clocks must agree far closer.
 LEASE_SECONDS = 60.0
 # A writer waits this long for its turn, which outlasts the marker of a killed one.
@@ -39,7 +44,10 @@ def lease(markers: Folder) -> Iterator[None]:
 
     def renew() -> None:
         while not released.wait(LEASE_SECONDS / 6):
-            marker.touch()
+            try:
+                marker.touch()
+            except Py4JJavaError:
+                logger.warning("Could not renew %s; trying again", marker.path, exc_info=True)
 
     heartbeat = Thread(target=renew, daemon=True)
     heartbeat.start()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from uuid import uuid4
 
@@ -179,6 +180,20 @@ def test_live_writer_keeps_others_out_and_a_killed_one_does_not(spark, ops, monk
     assert ops.read(COMPLETION_LEDGER).count() == 1
 
 
+def test_a_failed_renewal_does_not_let_the_marker_lapse(spark, ops, monkeypatch):
+    monkeypatch.setattr(lease, "LEASE_SECONDS", 4)
+    monkeypatch.setattr(lease, "PATIENCE_SECONDS", 6)
+    markers, touch = Folder(spark, f"{ops.location}/markers"), Folder.touch
+    # Touching the folder instead of the marker makes the file system raise an error, once.
+    wrong_targets = [markers]
+    with lease.lease(markers):
+        monkeypatch.setattr(Folder, "touch", lambda own: touch(wrong_targets.pop() if wrong_targets else own))
+        while wrong_targets:
+            time.sleep(0.05)
+        with pytest.raises(WriterBusy), lease.lease(markers):
+            pass
+
+
 def test_failed_refresh_keeps_all_three_datasets_and_an_empty_one_empties_them(spark, ops):
     source = frame(spark, TRIPS, [{"pickup_zip": 1, "fare_amount": 2.5}])
     trips.refresh_trips(ops, source)
