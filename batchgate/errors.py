@@ -40,6 +40,12 @@ class UnmappedJobs(JobFailure):
     heading = "Jobs without a scheduler id"
 
 
+class FailedLaunches(JobFailure):
+    """Ready batches could not be started. They have no trigger, so the next run tries them again."""
+
+    heading = "Failed launches"
+
+
 class UnusableIdMaps(JobFailure):
     """Id maps are not JSON objects of integers."""
 

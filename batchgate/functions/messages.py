@@ -9,6 +9,7 @@ from batchgate.functions.dates import iso_text
 
 # Line formats that log searches and alert rules depend on.
 TRIGGERED_FORMAT = "[triggered] %s batch=%s run_id=%s"
+FAILED_LAUNCH_FORMAT = "%s batch=%s error=%s"
 BREACH_FORMAT = "%s batch=%s missing=['%s']"
 UNMAPPED_FORMAT = "%s bundle=%s reason=%s"
 FAILED_LOAD_FORMAT = "%s table=%s batch=%s problem=%s"
@@ -20,6 +21,12 @@ def triggered_line() -> Column:
     return F.format_string(TRIGGERED_FORMAT, "silver_job", day, "trigger_run_id")
 
 
+def failed_launch_line() -> Column:
+    """A batch that could not be started, from ``silver_job``, ``batch_date`` and ``error``."""
+    day = iso_text(F.col("batch_date"))
+    return F.format_string(FAILED_LAUNCH_FORMAT, "silver_job", day, "error")
+
+
 def breach_line() -> Column:
     """A breach, from ``silver_job``, ``batch_date`` and the sorted array ``missing``."""
     day = iso_text(F.col("batch_date"))

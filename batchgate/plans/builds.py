@@ -25,11 +25,9 @@ from batchgate.storage.namespace import Namespace
 logger = logging.getLogger(__name__)
 
 BUILD_RUNS = TableSpec(
-    "build_runs", {
-        "silver_job": "string",
-        "batch_date": "date",
-        "build_run_id": "string",
-    }, partition_by="batch_date"
+    "build_runs",
+    {"silver_job": "string", "batch_date": "date", "build_run_id": "string"},
+    partition_by="batch_date",
 )
 
 
@@ -122,25 +120,32 @@ def run_gated_builds(
     return ready
 
 
+def _attempt(target: Namespace, build: Build, dates: Sequence[date]) -> list[dict]:
+    """Build some dates, and give each of them a new ``build_run_id`` or else the ``error``."""
+    batches = [{"silver_job": build.job.silver_job, "batch_date": day} for day in dates]
+    try:
+        build.write(target, dates)
+    except Exception as error:
+        logger.exception("%s could not be built", build.job.silver_job)
+        first_line = f"{type(error).__name__}: {error}".splitlines()[0]
+        return [batch | {"error": first_line} for batch in batches]
+    return [batch | {"build_run_id": uuid4().hex} for batch in batches]
+
+
 def build_launcher(target: Namespace, builds: Sequence[Build]) -> Launcher:
     """A launcher that runs builds in this application instead of asking a scheduler to.
 
     Each built batch gets a new run id, which is kept in ``build_runs`` and handed back to the gate.
+    A failed build holds up no other: the gate reports its batches and tries them again on its next run.
     """
 
     def run_builds(launches: DataFrame) -> DataFrame:
         dates = _dates_by_job(launches, builds)
         if stray := launches.where(~F.col("silver_job").isin(*dates)).first():
             raise KeyError(f"There is no build for {stray.silver_job}")
-        for build in builds:
-            build.write(target, dates[build.job.silver_job])
-        built = [
-            {"silver_job": name, "batch_date": day, "build_run_id": uuid4().hex}
-            for name, days in dates.items()
-            for day in days
-        ]
-        runs = literal_rows(target.spark, built, BUILD_RUNS.ddl)
-        target.table(BUILD_RUNS).upsert(runs, BATCH_KEY)
+        attempts = [row for build in builds for row in _attempt(target, build, dates[build.job.silver_job])]
+        runs = literal_rows(target.spark, attempts, f"{BUILD_RUNS.ddl}, error string")
+        target.table(BUILD_RUNS).upsert(runs.where("error IS NULL").drop("error"), BATCH_KEY)
         return runs.withColumnRenamed("build_run_id", "trigger_run_id")
 
     return run_builds

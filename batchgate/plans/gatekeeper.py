@@ -17,8 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.clock import GateClock
-from batchgate.errors import JobFailure, SlaBreach, UnmappedJobs, UnusableIdMaps, raise_together
-from batchgate.functions.messages import breach_line, triggered_line, unmapped_line
+from batchgate.errors import (
+    FailedLaunches,
+    JobFailure,
+    SlaBreach,
+    UnmappedJobs,
+    UnusableIdMaps,
+    raise_together,
+)
+from batchgate.functions.messages import breach_line, failed_launch_line, triggered_line, unmapped_line
 from batchgate.operators import gate
 from batchgate.operators.job_ids import (
     launchable_jobs,
@@ -35,13 +42,17 @@ logger = logging.getLogger(__name__)
 
 # Receives the batches to start: ``silver_job``, ``batch_date``, ``job_id`` and ``trigger_run_id``. They
 # can be read only until the launcher returns, and are recorded as launched only if it does. It may return
-# a DataFrame of batches with the ``trigger_run_id`` of the runs it started, to be recorded instead.
+# a DataFrame of batches with the ``trigger_run_id`` of the runs it started, to be recorded instead. A batch
+# that has an ``error`` there is logged as failed and not recorded.
 Launcher = Callable[[DataFrame], DataFrame | None]
 
 LAUNCH = "launch"
+FAILED = "failed"
 BREACH = "breach"
 UNMAPPED = "unmapped"
 
+_FAILURES = {FAILED: FailedLaunches, UNMAPPED: UnmappedJobs, BREACH: SlaBreach}
+
 # The gate log holds every line of a run; this many launch lines are also sent to the logger.
 ECHOED_LINES = 1_000
 MANIFEST_ORDER = ["bundle", "entry_no", *BATCH_KEY]
@@ -90,10 +101,10 @@ class GateRun:
         return self.log.where(F.col("action").isin(*kinds))
 
     def failures(self) -> list[JobFailure]:
-        """What someone should look at: refused bundles first, then breaches."""
+        """What someone should look at: failed launches first, then refused bundles, then breaches."""
         return [
             kind.of(self._lines(action), self.totals[action], self.stored_in)
-            for action, kind in ((UNMAPPED, UnmappedJobs), (BREACH, SlaBreach))
+            for action, kind in _FAILURES.items()
             if self.totals[action]
         ]
 
@@ -163,30 +174,29 @@ def carry_out(
     """Launch, log and record batches, each with its ``action``, what it is ``missing`` and its ``run_at``."""
     launch = launch or request_launches(ops)
     gate_log, run_id, is_launch = ops.table(GATE_LOG), uuid4().hex, F.col("action") == LAUNCH
-    measures = {kind: F.count_if(F.col("action") == kind) for kind in (LAUNCH, BREACH, UNMAPPED)}
+    measures = {kind: F.count_if(F.col("action") == kind) for kind in (LAUNCH, *_FAILURES)}
     launch_dates = F.collect_set(F.when(is_launch, gate_log.partitioning.number_of_key()))
+    filed_on = F.when(is_launch, F.col("batch_date")).otherwise(clock.today)
     with ExitStack() as scratch:
+
+        def fix(rows: DataFrame) -> tuple[DataFrame, dict]:
+            filed = rows.withColumns({"gate_run_id": F.lit(run_id), "filed_on": filed_on})
+            return scratch.enter_context(frozen_and_measured(filed, partitions=launch_dates, **measures))
+
         if id_maps is None:
             actions = actions.withColumns({"job_id": F.lit(None).cast("bigint"), "reason": F.lit("")})
         else:
             ids = scratch.enter_context(frozen(resolve_job_ids(manifest, id_maps)))
             actions = _for_mapped_bundles(actions, ids, clock.as_of)
-        filed = gate.with_run_id(actions).withColumns(
-            {
-                "gate_run_id": F.lit(run_id),
-                "filed_on": F.when(is_launch, F.col("batch_date")).otherwise(clock.today),
-            }
-        )
-        fixed, found = scratch.enter_context(frozen_and_measured(filed, partitions=launch_dates, **measures))
-        partitions = found["partitions"] or ()
+        fixed, found = fix(gate.with_run_id(actions).withColumn("error", F.lit(None).cast("string")))
         if found[LAUNCH] and isinstance(started := launch(fixed.where(is_launch)), DataFrame):
-            fixed = scratch.enter_context(frozen(_with_own_run_ids(fixed, started)))
+            fixed, found = fix(_with_outcomes(fixed, started))
+        partitions = found["partitions"] or ()
         lines = fixed.withColumn("message", _line())
         gate_log.upsert(lines, ["filed_on", "action", "silver_job"], lines.where(is_launch), partitions)
         if found[LAUNCH]:
-            ops.table(TRIGGER_LEDGER).append(
-                fixed.where(is_launch).withColumnRenamed("run_at", "triggered_at")
-            )
+            triggers = fixed.where(is_launch).withColumnRenamed("run_at", "triggered_at")
+            ops.table(TRIGGER_LEDGER).append(triggers)
     log = gate_log.read({clock.today, *gate_log.partitioning.dates(partitions)})
     run = GateRun(
         log.where(F.col("gate_run_id") == run_id),
@@ -200,6 +210,7 @@ def carry_out(
 def _line() -> Column:
     return (
         F.when(F.col("action") == LAUNCH, triggered_line())
+        .when(F.col("action") == FAILED, failed_launch_line())
         .when(F.col("action") == BREACH, breach_line())
         .otherwise(unmapped_line())
     )
@@ -211,10 +222,18 @@ def _for_mapped_bundles(actions: DataFrame, ids: DataFrame, as_of: datetime) ->
     return actions.join(launchable_jobs(ids), "silver_job").unionByName(refusals, allowMissingColumns=True)
 
 
-def _with_own_run_ids(actions: DataFrame, started: DataFrame) -> DataFrame:
-    own = started.groupBy(*BATCH_KEY).agg(F.max(F.col("trigger_run_id").cast("string")).alias("own_id"))
-    return actions.join(own, BATCH_KEY, "left").withColumn(
-        "trigger_run_id", F.coalesce("own_id", "trigger_run_id")
+def _with_outcomes(actions: DataFrame, started: DataFrame) -> DataFrame:
+    """Take over a launcher's run ids, and turn the launches for which it reports an error into failures."""
+    error = F.col("error") if "error" in started.columns else F.lit(None)
+    outcomes = started.groupBy(*BATCH_KEY).agg(
+        F.max(F.col("trigger_run_id").cast("string")).alias("own_id"),
+        F.max(error.cast("string")).alias("error"),
+    )
+    return (
+        actions.drop("error")
+        .join(outcomes, BATCH_KEY, "left")
+        .withColumn("trigger_run_id", F.coalesce("own_id", "trigger_run_id"))
+        .withColumn("action", F.when(F.col("error").isNull(), F.col("action")).otherwise(FAILED))
     )
 
 

@@ -12,7 +12,7 @@ from batchgate.clock import GateClock
 from batchgate.functions.dates import on_dates
 from batchgate.functions.messages import name_list
 from batchgate.plans import backlog, builds, silver
-from batchgate.plans.gatekeeper import BREACH, LAUNCH, run_gate
+from batchgate.plans.gatekeeper import BREACH, FAILED, LAUNCH, run_gate
 from batchgate.queries.common import (
     BATCH_CTES,
     CALL_CTES,
@@ -204,9 +204,10 @@ def gate_and_build(spark: SparkSession, tables: Tables, clock: GateClock = EXPOR
         "on_hand": silver.inventory_build(*read_inputs(spark, tables, STOCK, WAREHOUSES)),
     }
     launch = builds.build_launcher(ops, list(counted.values()))
-    run = run_gate(
-        ops, read_input(spark, tables, COMPLETION_LEDGER), manifest_of(spark), clock, launch=launch
-    )
+    ledger = read_input(spark, tables, COMPLETION_LEDGER)
+    run = run_gate(ops, ledger, manifest_of(spark), clock, launch=launch)
+    if run.totals[FAILED]:
+        run.raise_on_failure()
     run.log_failures()
 
     outputs = [

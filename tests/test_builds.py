@@ -7,9 +7,10 @@ from dataclasses import replace
 import pytest
 
 from batchgate.clock import GateClock
+from batchgate.errors import FailedLaunches
 from batchgate.operators import sales
 from batchgate.plans import builds, silver, trips
-from batchgate.plans.gatekeeper import run_gate
+from batchgate.plans.gatekeeper import LAUNCH, run_gate
 from batchgate.queries.load_health import table_row_checks
 from batchgate.queries.trips import trips_preview
 from batchgate.schemas import (
@@ -91,6 +92,26 @@ def test_gate_can_hand_its_launches_to_builds(spark, ops, ledger):
     assert stored_inventory(ops) == [(day(0), 4)]
 
 
+def test_gate_reports_a_failed_build_launches_the_others_and_tries_it_again(spark, ops, ledger):
+    working = inventory(spark, {0: 1})
+    job, output = ManifestEntry("flaky", ["bronze_warehouse"]), replace(working.output, name="flaky")
+    mended, manifest = replace(working, job=job, output=output), manifest_of(spark, [job, working.job])
+
+    def gate_with(*both: builds.Build):
+        return run_gate(ops, ledger, manifest, CLOCK, launch=builds.build_launcher(ops, both))
+
+    run = gate_with(replace(mended, compute=stop), working)
+    with pytest.raises(FailedLaunches, match=rf"\(2\): flaky batch={day(-1)} error=Stop"):
+        run.raise_on_failure()
+    for recorded in (ops.read(TRIGGER_LEDGER), ops.read(builds.BUILD_RUNS), run.actions(LAUNCH)):
+        assert values(recorded, "silver_job") == [("silver_inventory",)] * 2
+
+    assert not gate_with(mended, replace(working, compute=stop)).failures()
+    triggers = values(ops.read(TRIGGER_LEDGER), "silver_job", "batch_date", "trigger_run_id")
+    assert triggers == values(ops.read(builds.BUILD_RUNS), "silver_job", "batch_date", "build_run_id")
+    assert len(triggers) == 4
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 2), (2, 1, 0, 1)])
 def test_order_of_deliveries_does_not_matter(spark, ops, order):
     changes = [[(1, 10), (2, 11), (None, 12)], [(1, 20), (2, 21), (2, 21)], [(1, 15), (3, 30)]]
