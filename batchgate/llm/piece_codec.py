@@ -22,8 +22,6 @@ from batchgate.llm.texts import Texts
 
 # A word of n symbols can take n rounds over n symbols, so longer ones are merged from a heap.
 LONG_WORD = 512
-# A larger slice repeats more of its words.
-ENCODING_BYTES = 4 << 20
 
 
 def _merge_in_rounds(model: PieceModel, symbols: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -159,7 +157,7 @@ def encode_documents(documents: DataFrame, model: PieceModel, round_trip: bool =
         return pa.record_batch({"doc_id": batch["doc_id"], "ids": ids, **decoded})
 
     schema = "doc_id long, ids array<int>" + (", decoded string" if round_trip else "")
-    return map_texts(ids_and_texts(documents), encode, schema, ENCODING_BYTES)
+    return map_texts(ids_and_texts(documents), encode, schema)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
