@@ -75,7 +75,8 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per ``doc_id`` and ``license`` found, with its ``category`` and best ``containment``.
 
-    Containment is the share of a template's distinct shingles that occur in the text. A word-for-word
+    Containment is the share of a template's distinct shingles that occur in the text; it must reach
+    ``min_containment``, or 1 for a template that counts only when ``whole``. A word-for-word
     notice is missed with at most ``miss_probability``, and one of several shingles far more rarely.
     Texts and templates that are null or shorter than a shingle match nothing. Rows that share an id,
     or the lack of one, are reported together.
@@ -84,10 +85,9 @@ def scan_licenses(
     if sum(len(template.text or "") for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"Scan for at most {MAX_TEMPLATE_CHARACTERS} characters of templates at a time")
     listed = [{"template": number, **template._asdict()} for number, template in enumerate(templates)]
-    catalog = literal_rows(
-        documents.sparkSession, listed, "template int, license string, category string, text string"
-    )
-    catalog = _with_words(catalog, "template", "license", "category")
+    schema = "template int, license string, category string, text string, whole boolean"
+    catalog = literal_rows(documents.sparkSession, listed, schema)
+    catalog = _with_words(catalog, "template", "license", "category", "whole")
     documents = documents.select("doc_id", "text")
 
     banding = bands_needed(miss_probability, rows_per_band), rows_per_band
@@ -105,7 +105,8 @@ def scan_licenses(
         .select("doc_id", "templates", pinned(spelled).alias("present"))
         .withColumn("template", F.explode("templates"))
         .join(wanted, "template")
+        .withColumn("share", pinned(F.size(F.array_intersect("present", "wanted")) / F.size("wanted")))
+        .where(F.col("share") >= F.when(F.col("whole"), 1.0).otherwise(min_containment))
         .groupBy("doc_id", "license", "category")
-        .agg(F.max(F.size(F.array_intersect("present", "wanted")) / F.size("wanted")).alias("containment"))
-        .where(F.col("containment") >= min_containment)
+        .agg(F.max("share").alias("containment"))
     )

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence, with its SPDX identifier and the kind of use that it allows."""
+    """One wording of a licence, with its SPDX identifier and the kind of use that it allows.
+
+    A wording that differs from another licence's in a word or two counts only when found ``whole``.
+    """
 
     license: str
     category: str
     text: str
+    whole: bool = False
 
 
 # Notices and key sentences as the licences' own texts and their usual short forms give them.
@@ -48,17 +54,21 @@ _NOTICES = [
         "Unlicense", "public_domain", "This is free and unencumbered software released into the public domain"
     ),
     Template("CC0-1.0", "public_domain", "CC0 1.0 Universal"),
+    Template("CC0-1.0", "public_domain", "creativecommons.org/publicdomain/zero/1.0"),
     Template("LicenseRef-All-Rights-Reserved", "proprietary", "All rights reserved"),
 ]
 
 # The GNU licences by identifier, with their titles and versions.
-_GNU = {
-    "GPL": ("GNU General Public License", ("2", "3")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
-    "AGPL": ("GNU Affero General Public License", ("3",)),
-}
+_GNU = [
+    ("GPL", "GNU General Public License", "2"),
+    ("GPL", "GNU General Public License", "3"),
+    ("LGPL", "GNU Library General Public License", "2"),
+    ("LGPL", "GNU Lesser General Public License", "2.1"),
+    ("LGPL", "GNU Lesser General Public License", "3"),
+    ("AGPL", "GNU Affero General Public License", "3"),
+]
 
-# The Creative Commons terms with their names, and the sets of terms with their categories.
+# The Creative Commons terms with their names, the sets of terms with their categories, and the versions.
 _TERMS = {"BY": "Attribution", "SA": "ShareAlike", "NC": "NonCommercial", "ND": "NoDerivatives"}
 _COMMONS = {
     "BY": "permissive",
@@ -68,19 +78,38 @@ _COMMONS = {
     "BY-NC-SA": "restricted",
     "BY-NC-ND": "restricted",
 }
+_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
-def default_templates() -> list[Template]:
-    templates = list(_NOTICES)
-    for name, (title, versions) in _GNU.items():
-        for version in versions:
-            templates.append(Template(f"{name}-{float(version)}", "copyleft", f"{title}, version {version}"))
-    for terms, category in _COMMONS.items():
+def _gnu_templates() -> Iterator[Template]:
+    """The title with its version, and the sentence that the licences ask for at the top of each file."""
+    for name, title, version in _GNU:
+        identifier = f"{name}-{float(version)}"
+        publisher = f"as published by the Free Software Foundation, either version {version} of the License"
+        yield Template(identifier, "copyleft", f"{title}, version {version}")
+        yield Template(identifier, "copyleft", f"{title} {publisher}", whole=True)
+
+
+def _commons_templates() -> Iterator[Template]:
+    """The short name, the long name and the address of each licence."""
+    for (terms, category), version in product(_COMMONS.items(), _COMMONS_VERSIONS):
         spelled = "-".join(_TERMS[term] for term in terms.split("-"))
-        for text in (f"CC {terms} 4.0", f"Creative Commons {spelled} 4.0"):
-            templates.append(Template(f"CC-{terms}-4.0", category, text))
+        if version != "4.0":
+            spelled = spelled.replace("NoDerivatives", "NoDerivs")
+        for text in (
+            f"CC {terms} {version}",
+            f"Creative Commons {spelled} {version}",
+            f"creativecommons.org/licenses/{terms.lower()}/{version}",
+        ):
+            yield Template(f"CC-{terms}-{version}", category, text)
+
+
+def default_templates() -> list[Template]:
+    """All the notices above, and an SPDX tag for each of their licences."""
+    templates = [*_NOTICES, *_gnu_templates(), *_commons_templates()]
     categories = {template.license: template.category for template in templates}
     tags = [
-        Template(name, category, f"SPDX-License-Identifier: {name}") for name, category in categories.items()
+        Template(name, category, f"SPDX-License-Identifier: {name}", whole=True)
+        for name, category in categories.items()
     ]
     return templates + tags

@@ -24,8 +24,8 @@ def every_template(rows) -> dict[tuple, float]:
     wanted = [(template, shingles_of(template.text)) for template in default_templates()]
     for doc_id, text in rows:
         present = shingles_of(text)
-        for (name, category, _), shingles in wanted:
-            if (share := len(present & shingles) / len(shingles)) >= 0.85:
+        for (name, category, _, whole), shingles in wanted:
+            if (share := len(present & shingles) / len(shingles)) >= (1 if whole else 0.85):
                 best[doc_id, name, category] = max(share, best.get((doc_id, name, category), 0))
     return best
 
@@ -57,6 +57,25 @@ def test_each_template_is_told_from_its_relatives():
         assert {name for _, name, _ in every_template([(0, template.text)])} == {template.license}
 
 
+def test_file_headers_and_addresses_name_one_licence_and_version(spark):
+    header = """/* This program is free software; you can redistribute it and/or modify it under the
+ * terms of the GNU {}General Public License as published by the Free Software
+ * Foundation; either version {} of the License, or (at your option) any later version. */"""
+    notices = {
+        "GPL-2.0": header.format("", 2),
+        "GPL-3.0": header.format("", 3),
+        "LGPL-2.0": header.format("Library ", 2),
+        "LGPL-2.1": header.format("Lesser ", 2.1),
+        "LGPL-3.0": header.format("Lesser ", 3),
+        "AGPL-3.0": header.format("Affero ", 3),
+        "CC-BY-NC-4.0": '<a rel="license" href="https://creativecommons.org/licenses/by-nc/4.0/">',
+        "CC-BY-SA-3.0": "Text is available under CC BY-SA 3.0 unless otherwise noted.",
+        "CC-BY-NC-ND-2.5": "a Creative Commons Attribution-NonCommercial-NoDerivs 2.5 License",
+    }
+    found = scan_licenses(documents_of(spark, [*enumerate(notices.values()), (99, header.format("", 7))]))
+    assert sorted(key[:2] for key in as_dict(found)) == list(enumerate(notices))
+
+
 def test_own_templates_and_wider_bands(spark):
     templates = [
         Template("House", "restricted", "for use in this house only"),
