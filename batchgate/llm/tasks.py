@@ -50,10 +50,24 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "make_valid_utf8(text) AS text")
 
 
+def _release_freed_memory() -> None:
+    """Spark keeps idle Python workers, and each would hold on to the most memory that it ever used.
+
+    Arrow's arrays come from its default pool, and numpy's from the allocator behind the system pool.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
+
+    def work_and_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        _release_freed_memory()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_release, schema)
 
 
 def map_groups(
