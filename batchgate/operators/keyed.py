@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchgate.functions.tuning import hash_first
+from batchgate.operators.sieve import sieve
 from batchgate.operators.skew import is_small, lookup, row_identity
 from batchgate.storage.scratch import materialize
 
@@ -39,6 +40,14 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, taken, keys, "left_anti", spread_by=row_identity(rows)).select(*rows.columns)
 
 
+def sieve_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those whose key may occur in ``others`` and the rest."""
+    types = dict(rows.dtypes)
+    # Equal values of different types have different hashes.
+    typed = ", ".join(f"try_cast({name} AS {types[name]})" for name in keys)
+    return sieve(rows, others, f"xxhash64({typed})")
+
+
 def split_off_repeats(
     rows: DataFrame, keys: Sequence[str], flagged: Column | bool = False
 ) -> tuple[DataFrame, DataFrame]:

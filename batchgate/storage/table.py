@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 from threading import RLock
 
@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchgate.functions.dates import on_dates
-from batchgate.operators.keyed import distinct_dates, without_keys
+from batchgate.operators.keyed import distinct_dates, sieve_keys, without_keys
 from batchgate.operators.skew import is_small, is_tiny, use_all_cores
 from batchgate.storage.folder import Folder
 from batchgate.storage.lease import lease
 from batchgate.storage.partitions import BUCKET, Partitioning, is_among
-from batchgate.storage.scratch import write_short_lived
+from batchgate.storage.scratch import frozen_and_measured, write_short_lived
+
+# An upsert merges smaller files with its new rows, so that repeated upserts do not pile them up.
+MIN_COPIED_FILE_BYTES = 2 * 2**20
 
 _READY = "ready"
 _PUBLISHED = "published"
@@ -109,19 +112,17 @@ class StoredTable:
         keys are to end up without rows. Giving the ``partitions`` of the keys saves a pass over them.
         """
         replaced = (rows if replacing is None else replacing).select(*keys)
-        with self.exclusive():
+        with self.exclusive(), ExitStack() as scratch:
             stored = self._partitions()
             if partitions is None:
                 partitions = self._partitions_of(replaced) if stored else ()
-            matched = self._partitions_holding(replaced, stored.intersection(partitions))
+            replaced, matched = self._matches(replaced, stored.intersection(partitions), scratch)
             if not matched:
                 self.append(rows)
                 return
             # A null date goes with the rewrite, which refuses it before anything is changed.
             is_unmatched = is_among(self.partitioning.number_of_key(), matched).eqNullSafe(False)
-            kept = without_keys(self._scan(self.partitioning.is_stored_in(matched)), replaced, keys)
-            merged = kept.unionByName(rows.where(~is_unmatched).select(*kept.columns))
-            self._replace(self._checked(merged), matched)
+            self._merge(rows.where(~is_unmatched).select(*self.spec.columns), replaced, matched)
             if replacing is not None or matched != set(partitions):
                 self.append(rows.where(is_unmatched))
 
@@ -140,7 +141,24 @@ class StoredTable:
             replaced = {number for number in self._partitions() if dates is None or date_of(number) in dates}
             self._replace(self._checked(rows, dates), replaced)
 
-    def _replace(self, rows: DataFrame, replaced: set[int]) -> None:
+    def _merge(self, rows: DataFrame, keys: DataFrame, partitions: set[int]) -> None:
+        """Rewrite some partitions with ``rows`` in place of the stored rows of ``keys``.
+
+        Stored rows already lie by partition, so those that surely stay are copied without a shuffle.
+        """
+        stored = self._scan(self.partitioning.is_stored_in(partitions))
+        if is_small(stored):
+            merged = without_keys(stored, keys, keys.columns).unionByName(rows)
+            self._replace(self._checked(merged), partitions)
+            return
+        suspects, staying = sieve_keys(stored, keys, keys.columns)
+        is_copied = F.col("_metadata.file_size") >= MIN_COPIED_FILE_BYTES
+        kept = without_keys(suspects, keys, keys.columns).unionByName(staying.where(~is_copied))
+        moved = self._checked(kept.unionByName(rows)).withColumn(BUCKET, self.partitioning.bucket_of_key())
+        moved = moved.hint("rebalance", *self.partitioning.columns).drop(BUCKET)
+        self._replace(self._checked(staying.where(is_copied)).unionByName(moved), partitions, is_grouped=True)
+
+    def _replace(self, rows: DataFrame, replaced: set[int], is_grouped: bool = False) -> None:
         stage = self._staging.new_child("rewrite")
         number = self.partitioning.number_of_key() if self.spec.partition_by else F.lit(None).cast("bigint")
         try:
@@ -151,7 +169,7 @@ class StoredTable:
         filled = written["partitions"] or ()
         lines = (replaced.union(filled), replaced.difference(filled))
         stage.write_note(_READY, "\n".join(" ".join(map(str, numbers)) for numbers in lines))
-        self._publish(stage)
+        self._publish(stage, is_grouped)
         stage.remove()
 
     def _partitions(self) -> set[int]:
@@ -171,13 +189,19 @@ class StoredTable:
     def _partitions_of(self, keys: DataFrame) -> set[int]:
         return set(keys.agg(F.collect_set(self.partitioning.number_of_key())).collect()[0][0])
 
-    def _partitions_holding(self, keys: DataFrame, partitions: set[int]) -> set[int]:
-        if not partitions:
-            return set()
-        stored = self._scan(self.partitioning.is_stored_in(partitions)).select(*keys.columns)
-        if not is_small(keys):
-            stored, keys = stored.distinct(), keys.distinct()
-        return self._partitions_of(stored.join(keys, keys.columns, "left_semi"))
+    def _matches(self, keys: DataFrame, among: set[int], scratch: ExitStack) -> tuple[DataFrame, set[int]]:
+        """The keys, cut down to the stored ones if they are many, and the partitions that hold any."""
+        if not among:
+            return keys, set()
+        stored = self._scan(self.partitioning.is_stored_in(among)).select(*keys.columns)
+        if is_small(keys):
+            return keys, self._partitions_of(stored.join(keys, keys.columns, "left_semi"))
+        number = self.partitioning.number_of_key()
+        keys = keys.where(is_among(number, among))
+        suspects, _ = sieve_keys(stored, keys, keys.columns)
+        matches = suspects.distinct().join(keys.distinct(), keys.columns, "left_semi")
+        matches, found = scratch.enter_context(frozen_and_measured(matches, partitions=F.collect_set(number)))
+        return matches, set(found["partitions"] or ())
 
     def _scan(self, partitions: Column | None = None) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
@@ -196,8 +220,8 @@ class StoredTable:
         """The partitions that a stage replaces, and those of them that it leaves without rows."""
         return [set(map(int, line.split())) for line in stage.read_note(_READY).split("\n")]
 
-    def _publish(self, stage: Folder) -> None:
-        self._insert(self._staged_rows(stage), overwrite=True)
+    def _publish(self, stage: Folder, is_grouped: bool = False) -> None:
+        self._insert(self._staged_rows(stage), overwrite=True, is_grouped=is_grouped)
         for emptied in self._noted_partitions(stage)[1]:
             self._overwrite_with_nothing(emptied)
         stage.write_note(_PUBLISHED)
@@ -208,7 +232,8 @@ class StoredTable:
         partition = self.partitioning.clause(number)
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({partition}) SELECT {nulls} LIMIT 0")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _insert(self, rows: DataFrame, overwrite: bool, is_grouped: bool = False) -> None:
+        """``is_grouped`` says that the rows of a partition lie together already."""
         if partition := self.partitioning.columns:
             # Inserts go by position, with the partition columns last.
             rows = rows.withColumn(BUCKET, self.partitioning.bucket_of_key())
@@ -219,7 +244,7 @@ class StoredTable:
                 rows = rows.coalesce(1)
             elif is_small(rows):
                 rows = use_all_cores(rows, *partition)
-            else:
+            elif not is_grouped:
                 rows = rows.hint("rebalance", *partition)
         rows.write.insertInto(self.name, overwrite=overwrite)
         if self.spec.is_watched:

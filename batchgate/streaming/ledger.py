@@ -16,6 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from batchgate.operators.calls import winning_calls
+from batchgate.operators.keyed import sieve_keys
+from batchgate.operators.skew import is_small
 from batchgate.plans.ledgers import accepted_calls
 from batchgate.schemas import COMPLETION_LEDGER, COMPLETION_LOG, LOAD_KEY, TableSpec
 from batchgate.sources.exports import stream_files
@@ -48,6 +50,19 @@ class Inbox:
         return stream_files(spark, f"{self.path}/*", COMPLETION_LOG, files_per_batch)
 
 
+def _last_calls(calls: DataFrame, earlier: DataFrame, scratch: ExitStack) -> DataFrame:
+    """For the one call of each load in ``calls``, the last of it and that load's ``earlier`` calls."""
+    if is_small(calls):
+        rivals = earlier.join(calls, LOAD_KEY, "left_semi")
+        return scratch.enter_context(frozen(winning_calls(rivals.unionByName(calls))))
+    suspects, _ = sieve_keys(earlier, calls, LOAD_KEY)
+    rivals = scratch.enter_context(frozen(suspects.join(calls, LOAD_KEY, "left_semi")))
+    if rivals.isEmpty():
+        return calls
+    contested, unopposed = sieve_keys(calls, rivals, LOAD_KEY)
+    return scratch.enter_context(frozen(winning_calls(rivals.unionByName(contested)).unionByName(unopposed)))
+
+
 def fold_calls(ops: Namespace, log: DataFrame) -> bool:
     """Apply some calls to the ledger, setting invalid ones aside; False if none was valid.
 
@@ -59,8 +74,7 @@ def fold_calls(ops: Namespace, log: DataFrame) -> bool:
         if not partitions:
             return False
         if dates := folded.dates() & ledger.partitioning.dates(partitions):
-            rivals = folded.read(dates).join(winners, LOAD_KEY, "left_semi")
-            winners = scratch.enter_context(frozen(winning_calls(rivals.unionByName(winners))))
+            winners = _last_calls(winners, folded.read(dates), scratch)
         folded.append(winners)
         ledger.upsert(winners, LOAD_KEY, partitions=partitions)
     return True
